@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketflow.functions.payloads import field_types
 from wicketflow.functions.rates import ratio, total
 from wicketflow.functions.times import micros_between, month_of
 from wicketflow.operators.joins import union_all
-from wicketflow.operators.messages import mark_objects
+from wicketflow.operators.messages import sent_fields
 from wicketflow.operators.ordered import max_before, running
 from wicketflow.operators.windows import QUARTER_HOURS
 from wicketflow.schemas import BATTING, DISCIPLINES, Discipline
+from wicketflow.sources.feed import read_messages
 from wicketflow.storage import Location, read_table
 
 LATENESS_LIMIT = timedelta(minutes=15)
@@ -22,8 +22,7 @@ _SECONDS_PER_HOUR = 3600
 
 def feed_schema_drift(spark: SparkSession, source: Location) -> DataFrame:
     """Show which fields and JSON types each topic really carries, and since when."""
-    objects = mark_objects(read_table(spark, source, "feed_messages")).where("is_object")
-    fields = objects.select("topic", "received_at", F.inline(field_types("payload")))
+    fields = sent_fields(read_messages(spark, source))
     return fields.groupBy("topic", "field_name", "json_type").agg(
         F.count("*").alias("messages"),
         F.min("received_at").alias("first_seen"),

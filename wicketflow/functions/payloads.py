@@ -3,71 +3,57 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wicketflow.functions.times import from_instant
+from wicketflow.functions.times import from_epoch_micros, from_instant
+
+END_MARK = "_end"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_ISO_TIME = (
-    rf"^({_DATE})"
-    r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?(Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
-)
+_CLOCK = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
+_ISO_WITH_ZONE = rf"^{_DATE}{_CLOCK}(?:Z|[+-]\d{{2}}(?::?\d{{2}})?)\z"
+_ISO_WITHOUT_ZONE = rf"^{_DATE}(?:{_CLOCK})?\z"
+_OMITTED_SECONDS = r"(?<=[T ]\d{2}:\d{2})(?!:)"
 
 # Epoch seconds of the first and the last second of the years 1 to 9999.
 _EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_TYPE_BY_FIRST_CHARACTER = {
-    "s": "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-}
-
 
-def parse_object(payload: str, fields: str) -> Column:
-    """An array holding the declared ``fields`` of a complete JSON object, or else holding nothing.
 
-    ``from_json`` stops at the end of the first value and would accept whatever follows it. So the
-    payload is parsed as the first element of an array whose second is a checksum of the payload;
-    the checksum is found in that place only if the payload was exactly one value.
+def payload_text(payload: str) -> Column:
+    """The bytes of a payload as text; null unless they are UTF-8."""
+    return F.try_validate_utf8(F.col(payload).cast("string"))
 
-    Explode the result rather than index it: Spark pushes filters through projections by copying
-    their expressions, and would parse the payload again for every field that is filtered on.
-    """
-    text = F.try_validate_utf8(F.col(payload).cast("string"))
-    checksum = F.xxhash64(payload)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), checksum.cast("string"), F.lit("}]"))
-    declared = ", ".join(filter(None, [fields, "_seal bigint"]))
-    parsed = F.array(F.from_json(sealed, f"array<struct<{declared}>>", _STRICT_JSON))
 
-    def is_complete(values: Column) -> Column:
-        sealed_second = (F.size(values) == 2) & (F.get(values, 1)["_seal"] == checksum)
-        return sealed_second & F.get(values, 0).isNotNull()
+def parse_values(text: Column, object_type: str) -> Column:
+    """A JSON text read as a struct or map type, as the first element of an array.
 
-    return F.transform(F.filter(parsed, is_complete), lambda values: F.get(values, 0))
+    ``from_json`` stops at the end of the first value and would accept whatever follows it. So the
+    text is parsed inside an array, followed by an object with the text field ``END_MARK``.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":""}}]'))
+    return F.from_json(wrapped, f"array<{object_type}>", _STRICT_JSON)
 
 
-def read_time(value: Column) -> Column:
-    """The UTC time in a variant that holds integer epoch seconds or ISO-8601 text."""
-    json_type = F.schema_of_variant(value)
-    seconds = value.try_cast("long")
-    instant = F.when(
-        json_type == "BIGINT",
-        F.when(seconds.between(*_EPOCH_SECONDS_RANGE), F.timestamp_seconds(seconds)),
-    ).when(json_type == "STRING", _iso_instant(value.try_cast("string")))
-    return from_instant(instant)
+def is_one_object(values: Column) -> Column:
+    """Whether :func:`parse_values` found one complete object and then the end mark."""
+    ends_there = (F.size(values) == 2) & F.get(values, 1)[END_MARK].isNotNull()
+    return ends_there & F.get(values, 0).isNotNull()
 
 
-def _iso_instant(text: Column) -> Column:
-    """Spell out the parts that ISO-8601 lets one omit, so that no session setting fills them in."""
+def read_epoch_seconds(seconds: Column) -> Column:
+    """The UTC time of a count of epoch seconds, if that lies in the years 1 to 9999."""
+    return F.when(seconds.between(*_EPOCH_SECONDS_RANGE), from_epoch_micros(seconds * 1_000_000))
 
-    def part(group: int, default: str) -> Column:
-        return F.regexp_replace(F.regexp_extract(text, _ISO_TIME, group), "^$", default)
 
-    spelled_out = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return F.when(text.rlike(_ISO_TIME), spelled_out.try_cast("timestamp_ltz"))
+def read_iso_time(text: Column) -> Column:
+    """The UTC time in an ISO-8601 text, which is taken as UTC if it names no zone."""
+    # Spark reads a zone only after the seconds.
+    zoned = F.regexp_replace(text, _OMITTED_SECONDS, ":00").try_cast("timestamp_ltz")
+    return F.when(text.rlike(_ISO_WITH_ZONE), from_instant(zoned)).when(
+        text.rlike(_ISO_WITHOUT_ZONE), text.try_cast("timestamp_ntz")
+    )
 
 
 def read_date(text: Column) -> Column:
@@ -75,28 +61,21 @@ def read_date(text: Column) -> Column:
     return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))
 
 
-def field_types(payload: str) -> Column:
-    """An array of (field_name, json_type) for the top-level fields of a complete JSON object.
+def mark_strings(text: Column) -> Column:
+    """JSON text in which every string, field names included, begins with an added ``s``.
 
-    Read as a map of texts, ``4`` and ``"4"`` would look alike, so every JSON string (names too) is
-    first marked with a leading ``s``. Of a field that is named twice, the last value counts.
+    When JSON is read as a map of texts, this is what still tells ``"4"`` from ``4``.
     """
-    marked = F.regexp_replace(F.col(payload).cast("string"), _JSON_STRING, '"s$1"')
-    parsed = F.array(F.reverse(F.map_entries(F.from_json(marked, "map<string,string>"))))
-    type_names = F.create_map(*[F.lit(x) for pair in _TYPE_BY_FIRST_CHARACTER.items() for x in pair])
-
-    def without_overridden(entries: Column) -> Column:
-        names = entries["key"]
-        return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
-            F.filter(entries, lambda entry, at: F.array_position(names, entry["key"]) == at + 1)
-        )
-
-    def described(entry: Column) -> Column:
-        json_type = F.when(entry["value"].isNull(), "null").otherwise(
-            F.coalesce(F.try_element_at(type_names, entry["value"].substr(1, 1)), F.lit("number"))
-        )
-        return F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type")
-        )
-
-    return F.transform(F.flatten(F.transform(parsed, without_overridden)), described)
+    return F.regexp_replace(text, _JSON_STRING, '"s$1"')
+
+
+def json_type(marked_value: Column) -> Column:
+    """The JSON type of a value that was read as text after :func:`mark_strings`."""
+    return (
+        F.when(marked_value.isNull(), "null")
+        .when(marked_value.startswith("s"), "string")
+        .when(marked_value.startswith("{"), "object")
+        .when(marked_value.startswith("["), "array")
+        .when(marked_value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )

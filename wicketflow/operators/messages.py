@@ -3,17 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketflow.functions.payloads import parse_object, read_date, read_time
+from wicketflow.functions import payloads
 from wicketflow.functions.times import epoch_seconds
 from wicketflow.schemas import ARCHIVES, FIELD_COLUMNS, PAYLOAD_FIELDS, column_names
 
-# Types that Spark's JSON reader takes too leniently: what they are parsed as, and how they are read.
-_STRICT_READERS = {"timestamp": ("variant", read_time), "date": ("string", read_date)}
-
-
-def mark_objects(messages: DataFrame) -> DataFrame:
-    """Add ``is_object``: whether the payload is one complete JSON object."""
-    return _parse(messages, "").drop("_fields")
+# Types that Spark's JSON reader takes too leniently, and what they are parsed as instead.
+_PARSED_AS = {"timestamp": "bigint", "date": "string"}
 
 
 def decode(messages: DataFrame, *topics: str) -> DataFrame:
@@ -23,22 +18,64 @@ def decode(messages: DataFrame, *topics: str) -> DataFrame:
     payload is parsed once, however many topics are asked for.
     """
     types = {field: kind for topic in topics for field, kind in PAYLOAD_FIELDS[topic].items()}
-    declared, columns = [], []
-    for field, kind in types.items():
-        parsed_as, read = _STRICT_READERS.get(kind, (kind, lambda value: value))
-        declared.append(f"{field} {parsed_as}")
-        value = read(F.col(f"_fields.{field}"))
+    columns = []
+    for field in types:
+        value = F.col(f"_fields.{field}")
         owners = [topic for topic in topics if field in PAYLOAD_FIELDS[topic]]
         if len(owners) < len(topics):
             value = F.when(F.col("topic").isin(owners), value)
         columns.append(value.alias(FIELD_COLUMNS.get(field, field)))
-    parsed = _parse(messages.where(F.col("topic").isin(*topics)), ", ".join(declared))
+    parsed = _parse(messages.where(F.col("topic").isin(*topics)), types)
     return parsed.select(*messages.columns, "is_object", *columns)
 
 
-def _parse(messages: DataFrame, fields: str) -> DataFrame:
-    parsed = messages.withColumn("_fields", F.explode_outer(parse_object("payload", fields)))
-    return parsed.withColumn("is_object", F.isnotnull("_fields"))
+def _parse(messages: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Add ``is_object``, and the struct ``_fields`` with the typed values of those that are."""
+    text, values = payloads.payload_text("payload"), F.col("_values")
+    declared = [f"{field} {_PARSED_AS.get(kind, kind)}" for field, kind in types.items()]
+    object_type = f"struct<{', '.join([*declared, payloads.END_MARK + ' string'])}>"
+    first = F.get(values, 0)
+
+    def read(field: str) -> Column:
+        if types[field] == "date":
+            return payloads.read_date(first[field])
+        if types[field] == "timestamp":
+            # Only the few payloads without epoch seconds are looked at a second time.
+            as_text = payloads.read_iso_time(F.get_json_object(text, f"$.{field}"))
+            return F.coalesce(payloads.read_epoch_seconds(first[field]), as_text)
+        return first[field]
+
+    # Spark pushes a filter through a projection by copying its expressions, and would parse the
+    # payload again for every field that is filtered on. No filter is pushed through an explode.
+    fields = F.struct(*[read(field).alias(field) for field in types])
+    one_or_none = F.when(payloads.is_one_object(values), F.array(fields))
+    return (
+        messages.withColumn("_values", payloads.parse_values(text, object_type))
+        .select(*messages.columns, F.explode_outer(one_or_none).alias("_fields"))
+        .withColumn("is_object", F.isnotnull("_fields"))
+    )
+
+
+def sent_fields(messages: DataFrame) -> DataFrame:
+    """One row per top-level field of each complete object, with ``field_name`` and ``json_type``.
+
+    Of a field that is named twice, the last value counts.
+    """
+    marked, values = payloads.mark_strings(payloads.payload_text("payload")), F.col("_values")
+    last_first = F.reverse(F.map_entries(F.get(values, 0)))
+    names = F.map_keys(F.get(values, 0))
+    entries = F.when(F.size(F.array_distinct(names)) == F.size(names), last_first).otherwise(
+        F.filter(last_first, lambda entry, at: F.array_position(last_first.key, entry.key) == at + 1)
+    )
+    return (
+        messages.withColumn("_values", payloads.parse_values(marked, "map<string,string>"))
+        .select(*messages.columns, F.inline(F.when(payloads.is_one_object(values), entries)))
+        .select(
+            *messages.columns,
+            F.substr("key", F.lit(2)).alias("field_name"),
+            payloads.json_type(F.col("value")).alias("json_type"),
+        )
+    )
 
 
 def with_either_balls_field(decoded: DataFrame) -> DataFrame:
@@ -59,7 +96,7 @@ def unreadable_messages(messages: DataFrame) -> DataFrame:
     reason = F.when(~F.col("topic").isin(*ARCHIVES), "unknown_topic").when(
         ~F.col("is_object"), "not_an_object"
     )
-    return _with_reason(mark_objects(messages), messages.columns, reason)
+    return _with_reason(_parse(messages, {}), messages.columns, reason)
 
 
 def faulty_messages(messages: DataFrame) -> DataFrame:

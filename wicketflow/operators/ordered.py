@@ -86,8 +86,7 @@ def running(
     tell the rows of a group apart. The rows are shuffled once, but also counted and sampled at once
     and scanned twice later, so materialise them if they are costly to compute.
     """
-    position = F.struct(F.struct(*group).alias("group"), F.struct(*order).alias("order"))
-    positioned = rows.withColumn("_position", position)
+    positioned = rows.withColumn("_position", _position(rows, group, order))
     levels = _split_points(positioned)
 
     carried = _carried_in(positioned, group, levels, accumulations)
@@ -103,6 +102,12 @@ def running(
     return joined.select(*rows.columns, *columns)
 
 
+def _position(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """Group and order as one value, nullable throughout so that comparing it needs no cast."""
+    position = F.struct(*group, *order)
+    return position.cast(rows.select(position).schema[0].dataType.toNullable())
+
+
 def _split_points(positioned: DataFrame) -> list[Column]:
     """Up to ``_MAX_SPLIT_POINTS`` sampled positions, as the levels of a binary search tree.
 
@@ -143,7 +148,7 @@ def _carried_in(
     """
     if group:
         one_row = positioned.sparkSession.range(1, numPartitions=1)
-        divided = one_row.select(F.inline(F.concat(*levels)["group"]))
+        divided = one_row.select(F.inline(F.concat(*levels))).select(*group)
         positioned = null_safe_join(positioned, F.broadcast(divided), group, "left_semi")
     position = F.col("_position")
     totals = [how.summarise(how.value, position).alias(name) for name, how in accumulations.items()]

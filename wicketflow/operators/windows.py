@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wicketflow.functions import rates
 from wicketflow.functions.times import epoch_micros, from_epoch_micros, to_instant
-from wicketflow.schemas import BATTING, RATE_TYPE, Discipline
+from wicketflow.schemas import BATTING, RATE_TYPE, WINDOW_BOUNDS, Discipline
 
 CLOCK = "event_clock"
 
@@ -58,25 +58,29 @@ def window_totals(
     figures = zip(discipline.event_figures, discipline.window_figures)
     sums = [F.sum(figure).alias(total) for figure, total in figures]
     if events.isStreaming:
-        grouped = _in_live_windows(events, windowing).groupBy("clock_window", "window", *keys)
+        grouped = _in_live_windows(events, windowing).groupBy("window", "earlier_by", *keys)
+        bounds = [
+            from_epoch_micros(F.unix_micros(f"window.{end}") - F.col("earlier_by")).alias(column)
+            for end, column in zip(("start", "end"), WINDOW_BOUNDS)
+        ]
     else:
         grouped = events.groupBy(F.window("event_time", windowing.length, windowing.slide), *keys)
-    return grouped.agg(*sums).select(*window_bounds(), *keys, *discipline.window_figures)
+        bounds = window_bounds()
+    return grouped.agg(*sums).select(*bounds, *keys, *discipline.window_figures)
 
 
 def _in_live_windows(events: DataFrame, windowing: Windowing) -> DataFrame:
-    """Add ``clock_window``, which the watermark closes, and ``window``, its bounds as stored times.
+    """Add the ``window`` on ``CLOCK``, which the watermark closes.
 
-    The two differ only for events before the epoch, whose window lies whole lengths earlier.
+    The true window of an event before the epoch is ``earlier_by`` some whole lengths, given in
+    microseconds. For all other events, that is 0.
     """
     placed = with_lateness_limit(events, windowing.lateness).withColumn(
-        "clock_window", F.window(CLOCK, windowing.length, windowing.slide)
+        "window", F.window(CLOCK, windowing.length, windowing.slide)
     )
-    time, clock_start = epoch_micros("event_time"), F.unix_micros("clock_window.start")
-    length = F.unix_micros("clock_window.end") - clock_start
-    start = time - F.pmod(time - clock_start, length)
-    bounds = from_epoch_micros(start).alias("start"), from_epoch_micros(start + length).alias("end")
-    return placed.withColumn("window", F.struct(*bounds))
+    start = F.unix_micros("window.start")
+    into_window, length = epoch_micros("event_time") - start, F.unix_micros("window.end") - start
+    return placed.withColumn("earlier_by", F.pmod(into_window, length) - into_window)
 
 
 def exact_rate(discipline: Discipline, overs: float = rates.OVERS_PER_WINDOW) -> Column:

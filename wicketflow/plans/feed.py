@@ -10,7 +10,7 @@ from wicketflow.operators.joins import union_all
 from wicketflow.operators.messages import decode, encode, faulty_messages, with_either_balls_field
 from wicketflow.runtime import concurrently, new_folder
 from wicketflow.schemas import ARCHIVES, BATTING, BOWLING
-from wicketflow.sources.feed import FileFeed
+from wicketflow.sources.feed import FileFeed, read_messages
 from wicketflow.storage import Location, open_folder, open_store, read_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 def decode_event_messages(spark: SparkSession, source: Location) -> DataFrame:
     """Decode batting, bowling and score messages into typed columns; bad values become null."""
-    messages = read_table(spark, source, "feed_messages")
+    messages = read_messages(spark, source)
     return with_either_balls_field(decode(messages, "batting", "bowling", "match_stats")).select(
         "message_id",
         "topic",
@@ -37,7 +37,7 @@ def decode_event_messages(spark: SparkSession, source: Location) -> DataFrame:
 
 def decode_match_details(spark: SparkSession, source: Location) -> DataFrame:
     """Decode match announcements, with their lists of umpires, into typed columns."""
-    decoded = decode(read_table(spark, source, "feed_messages"), "match_details")
+    decoded = decode(read_messages(spark, source), "match_details")
     return decoded.drop("topic", "received_at", "payload", "is_object")
 
 
@@ -48,7 +48,7 @@ def feed_quarantine(
 
     They are kept with their untouched payload in the table ``feed_quarantine``.
     """
-    faulty = faulty_messages(read_table(spark, source, "feed_messages"))
+    faulty = faulty_messages(read_messages(spark, source))
     return replace_table(target, "feed_quarantine", faulty).select("message_id", "topic", "reason")
 
 

@@ -9,6 +9,7 @@ from wicketflow.operators.messages import decode
 from wicketflow.operators.windows import latest_versions, window_totals, with_stored_rate
 from wicketflow.runtime import materialize
 from wicketflow.schemas import BATTING, BOWLING, DISCIPLINES, Discipline
+from wicketflow.sources.feed import read_messages
 from wicketflow.storage import Location, open_folder, open_store, read_table, replace_table
 
 
@@ -92,7 +93,7 @@ def stats_key_violations(spark: SparkSession, source: Location) -> DataFrame:
 def _store_within_limits(
     spark: SparkSession, source: Location, target: Location | None, discipline: Discipline
 ) -> DataFrame:
-    events = decode(read_table(spark, source, "feed_messages"), discipline.label)
+    events = decode(read_messages(spark, source), discipline.label)
     sound, refused = split_by_limits(materialize(window_totals(events, discipline)), discipline)
     store = open_store(spark, target)
     store.table(discipline.stats).replace(sound)

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from wicketflow.functions.times import epoch_micros, from_instant
 from wicketflow.operators.messages import archive_rows
 from wicketflow.schemas import ARCHIVES, TABLE_COLUMNS, column_names
-from wicketflow.storage import files
-from wicketflow.storage.folder import FolderTable
+from wicketflow.storage import FolderStore, FolderTable, Location, files, open_store
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -51,6 +50,21 @@ def _with_kinds(messages: DataFrame, topics: Mapping[str, str]) -> DataFrame:
     return messages.withColumn("topic", _renamed_topic({v: k for k, v in topics.items()}))
 
 
+def _spread_if_one_file(messages: DataFrame, root: str) -> DataFrame:
+    """A feed in a single file is read by few tasks, and parsing costs more than sharing it out."""
+    spark = messages.sparkSession
+    if files.is_file(spark, f"{root}/feed_messages.parquet"):
+        return messages.repartition(spark.sparkContext.defaultParallelism, "message_id")
+    return messages
+
+
+def read_messages(spark: SparkSession, source: Location) -> DataFrame:
+    """The whole feed as a batch, ready to be parsed on all cores."""
+    store = open_store(spark, source)
+    messages = store.read("feed_messages")
+    return _spread_if_one_file(messages, store.root) if isinstance(store, FolderStore) else messages
+
+
 @dataclass(frozen=True)
 class KafkaFeed:
     """Topics on a Kafka cluster. ``options`` go to Spark's Kafka connector, which must be loaded."""
@@ -108,7 +122,7 @@ class FileFeed:
         messages = self._follow(spark, "feed_messages", start)
         if kinds:
             messages = messages.where(F.col("topic").isin(_topic_names(self.topics, kinds)))
-        return _with_kinds(messages, self.topics)
+        return _with_kinds(_spread_if_one_file(messages, self.root), self.topics)
 
     def events(self, spark: SparkSession, kind: str, start: Start) -> DataFrame:
         """A stream of one kind of event, from its archive table."""
