@@ -1,3 +1,3 @@
-"""Ball-by-ball cricket analytics on Apache Spark: live windows, careers and scouting reports."""
+"""Ball-by-ball cricket statistics on Apache Spark: live windows, careers and scouting reports."""
 
 __version__ = "0.1.0"

@@ -9,14 +9,15 @@ _OVERS = r"^(-?[0-9]{1,4}(?:\.[0-9])?)\z"
 
 
 def split_cells(line: str) -> Column:
-    """The cells of a line, however many there are, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+    """The cells of a line, however many there are, untrimmed and without their quoting."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+    has_quotes = F.col(line).contains('"')
+    return F.when(has_quotes, F.transform(as_written, _unquoted)).otherwise(F.split(line, ","))
 
 
-def cell_text(cell: Column) -> Column:
-    """What a cell says, untrimmed and without its quoting; null if it is empty."""
+def _unquoted(cell: Column) -> Column:
     inside = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.like('"%"'), inside).otherwise(cell)
+    return F.when(cell.like('"%"'), inside).otherwise(cell)
 
 
 def read_count(text: Column) -> Column:

@@ -10,9 +10,18 @@ from pyspark.sql import functions as F
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
+def _after_epoch(interval: Column) -> Column:
+    return F.timestamp_seconds(interval.cast("decimal(20,6)"))
+
+
 def to_instant(time: str) -> Column:
     """The instant that a stored UTC time stands for."""
-    return F.timestamp_seconds((F.col(time) - F.expr(_EPOCH)).cast("decimal(20,6)"))
+    return _after_epoch(F.col(time) - F.expr(_EPOCH))
+
+
+def is_after_epoch(time: str) -> Column:
+    """Whether a stored time lies after the first moment of 1970."""
+    return F.col(time) > F.expr(_EPOCH)
 
 
 def epoch_seconds(time: str) -> Column:
@@ -27,7 +36,7 @@ def epoch_micros(time: str) -> Column:
 
 def micros_between(earlier: str, later: str) -> Column:
     """Microseconds from one stored time to another."""
-    return epoch_micros(later) - epoch_micros(earlier)
+    return F.unix_micros(_after_epoch(F.col(later) - F.col(earlier)))
 
 
 def from_epoch_micros(micros: Column) -> Column:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketflow.functions.cells import cell_text, read_count, read_overs, split_cells
+from wicketflow.functions.cells import read_count, read_overs, split_cells
 from wicketflow.operators.joins import salted_join
 from wicketflow.schemas import Discipline
 
@@ -47,7 +47,7 @@ def parse_cards(lines: DataFrame) -> DataFrame:
     )
 
     def cell(heading: str) -> Column:
-        return cell_text(F.get("cells", f"{heading}_at"))
+        return F.nullif(F.get("cells", f"{heading}_at"), F.lit(""))
 
     texts = split.select(
         *lines.columns,
@@ -73,7 +73,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
         lines.where(F.col("line_no") == 1)
         .groupBy("file_name")
         .agg(F.min_by("line_text", "line_id").alias("header"))
-        .withColumn("headings", F.transform(split_cells("header"), cell_text))
+        .withColumn("headings", split_cells("header"))
     )
     known = [_NAME_HEADING, *(figure.heading for figure in _FIGURES.values())]
     indexes = [(F.array_position("headings", h) - 1).cast("int").alias(f"{h}_at") for h in known]

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketflow.functions.times import epoch_micros
 from wicketflow.operators.cleaning import has_all
 from wicketflow.operators.joins import union_all
-from wicketflow.operators.ordered import last_before, running, sum_so_far
+from wicketflow.operators.ordered import first_after, last_before, running, sum_so_far
 from wicketflow.runtime import materialize
 
 _DECISIVE_RESULTS = ("normal", "super over")
@@ -67,18 +66,18 @@ def deliveries(batting: DataFrame, bowling: DataFrame, how: str = "inner") -> Da
 def with_next_snapshot(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the ``overs_completed`` of the match's first snapshot at or after each event, if any.
 
-    This as-of join pairs nothing up: both inputs are laid on one timeline per match, which is read
-    backwards while remembering the snapshot last passed.
+    This as-of join pairs nothing up: both inputs are laid on one timeline per match, on which each
+    event looks ahead to the nearest snapshot.
     """
     usable = snapshots.where(has_all("match_id", "event_time", "overs_completed")).select(
         "match_id", "event_time", "event_id", F.col("overs_completed").alias("_overs")
     )
-    is_event = F.isnull("_overs")
-    backwards = [-epoch_micros("event_time"), is_event, F.bitwise_not("event_id")]
+    is_snapshot = F.isnotnull("_overs")
+    order = ["event_time", is_snapshot, "event_id"]
     timeline = running(
-        union_all([events, usable]), ["match_id"], backwards, overs_completed=last_before("_overs")
+        union_all([events, usable]), ["match_id"], order, overs_completed=first_after("_overs")
     )
-    return timeline.where(is_event).drop("_overs")
+    return timeline.where(~is_snapshot).drop("_overs")
 
 
 def with_innings(snapshots: DataFrame) -> DataFrame:

@@ -1,52 +1,63 @@
 """Running figures over ordered groups of any size.
 
 A window function sends each group to one task, which fails when one placeholder name holds a third
-of the rows, or when the group is the whole table. Here the rows are cut into slices at sampled
-split points, so a group is divided in proportion to its size. Every slice is windowed on its own
-and then corrected by what the earlier slices of its group add up to. The sample decides only how
-evenly the work is spread; the results are exact.
+of the rows, or when the group is the whole table. Here a sample finds the large groups and cuts
+them into slices. Every slice is windowed on its own and then corrected by what the earlier slices
+of its group add up to. Without a large group, the plan is just the plain window. The sample decides
+only how evenly the work is spread; the results are exact.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from wicketflow.operators.joins import null_safe_join
 from wicketflow.runtime import parallelism
 
-_SLICES_PER_TASK = 8
-_MAX_SPLIT_POINTS = 32_768
+# The sample has this many rows per shuffle task, and a group is sliced if it has a few of them.
+_SAMPLES_PER_TASK = 8
+_SAMPLES_OF_LARGE_GROUP = 3
+_MAX_SAMPLES = 32_768
+
 _NEIGHBOUR_BLOCK = 4_096
 
 
 @dataclass(frozen=True)
 class Accumulation:
-    """How to accumulate ``value`` along the rows of a group.
+    """How to accumulate ``value`` along the rows of a group, or from its end ``backwards``.
 
     ``fold`` is a window aggregate, ``summarise`` gives its final value for a whole slice (from the
-    value and each row's position), and ``combine`` adds what earlier slices carry in, if anything.
+    value and each row's position), and ``combine`` adds what other slices carry in, if anything.
     """
 
     value: Column | str
     fold: Callable[[Column | str], Column]
     summarise: Callable[[Column | str, Column], Column]
     combine: Callable[[Column, Column], Column]
-    includes_own_row: bool = True
+    includes_own_row: bool = False
+    backwards: bool = False
 
 
 def sum_so_far(value: Column | str) -> Accumulation:
     """The sum up to and including the row, nulls counting 0."""
     return Accumulation(
-        F.zeroifnull(value),
+        value,
         fold=F.sum,
         summarise=lambda values, _: F.sum(values),
-        combine=lambda own, carried: own + F.zeroifnull(carried),
+        combine=lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried),
+        includes_own_row=True,
     )
 
 
+def sum_after(value: Column | str) -> Accumulation:
+    """The sum over the later rows, nulls counting 0."""
+    return replace(sum_so_far(value), includes_own_row=False, backwards=True)
+
+
 def count_so_far() -> Accumulation:
     """The row's position in its group, from 1."""
     return sum_so_far(F.lit(1))
@@ -55,22 +66,28 @@ def count_so_far() -> Accumulation:
 def max_before(value: Column | str) -> Accumulation:
     """The greatest value among the earlier rows."""
     return Accumulation(
-        value,
-        fold=F.max,
-        summarise=lambda values, _: F.max(values),
-        combine=F.greatest,
-        includes_own_row=False,
+        value, fold=F.max, summarise=lambda values, _: F.max(values), combine=F.greatest
     )
 
 
 def last_before(value: Column | str) -> Accumulation:
     """The value of the nearest earlier row that has one."""
+    return _nearest(value, backwards=False)
+
+
+def first_after(value: Column | str) -> Accumulation:
+    """The value of the nearest later row that has one."""
+    return _nearest(value, backwards=True)
+
+
+def _nearest(value: Column | str, backwards: bool) -> Accumulation:
+    outermost = F.min_by if backwards else F.max_by
     return Accumulation(
         value,
         fold=lambda values: F.last(values, ignorenulls=True),
-        summarise=lambda values, position: F.max_by(values, F.when(F.isnotnull(values), position)),
+        summarise=lambda values, position: outermost(values, F.when(F.isnotnull(values), position)),
         combine=F.coalesce,
-        includes_own_row=False,
+        backwards=backwards,
     )
 
 
@@ -83,85 +100,93 @@ def running(
     """Add one column per accumulation, taken along ``order`` within each ``group``.
 
     ``order`` lists plain values, which are sorted ascending with nulls first and should together
-    tell the rows of a group apart. The rows are shuffled once, but also counted and sampled at once
-    and scanned twice later, so materialise them if they are costly to compute.
+    tell the rows of a group apart. The rows are shuffled once, but they are also counted and
+    sampled right away, so materialise them if they are costly to compute.
     """
-    positioned = rows.withColumn("_position", _position(rows, group, order))
-    levels = _split_points(positioned)
-
-    carried = _carried_in(positioned, group, levels, accumulations)
-    sliced = _with_slice(positioned, levels)
+    position = F.struct(_group_hash(group).alias("group_hash"), *order)
+    position_type = rows.select(position).schema[0].dataType.toNullable()
+    positioned = rows.withColumn("_position", position.cast(position_type))
+    cuts = _cuts(positioned)
+    is_large = _group_hash(group).isin({cut.group_hash for cut in cuts})
+
+    steps = _search_steps(cuts, position_type)
+    sliced = _sliced(positioned, is_large, steps)
+    carried = _carried_in(_sliced(positioned.where(is_large), is_large, steps), group, accumulations)
     joined = null_safe_join(sliced, F.broadcast(carried), [*group, "_slice"], "left")
 
-    own_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
     columns = []
     for name, how in accumulations.items():
-        frame = own_slice.rowsBetween(Window.unboundedPreceding, 0 if how.includes_own_row else -1)
+        frame = _rows_passed([*group, "_slice"], order, how.backwards, how.includes_own_row)
         own = how.fold(how.value).over(frame)
         columns.append(how.combine(own, F.col(f"_carried_{name}")).alias(name))
     return joined.select(*rows.columns, *columns)
 
 
-def _position(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> Column:
-    """Group and order as one value, nullable throughout so that comparing it needs no cast."""
-    position = F.struct(*group, *order)
-    return position.cast(rows.select(position).schema[0].dataType.toNullable())
+def _rows_passed(
+    group: Sequence[str], order: Sequence[Column | str], backwards: bool, own_row: bool
+) -> WindowSpec:
+    direction = F.desc if backwards else F.asc
+    in_order = Window.partitionBy(*group).orderBy(*map(direction, order))
+    return in_order.rowsBetween(Window.unboundedPreceding, 0 if own_row else -1)
 
 
-def _split_points(positioned: DataFrame) -> list[Column]:
-    """Up to ``_MAX_SPLIT_POINTS`` sampled positions, as the levels of a binary search tree.
+def _group_hash(group: Sequence[str]) -> Column:
+    """Stands for the group while cutting. Groups that share a hash merely share their cuts."""
+    return F.xxhash64(F.lit(0), *group)
 
-    Each level is a constant array. The points travel as JSON, which suits columns of any type.
-    """
-    wanted = min(parallelism(positioned.sparkSession) * _SLICES_PER_TASK, _MAX_SPLIT_POINTS // 2)
+
+def _cuts(positioned: DataFrame) -> list[Row]:
+    """The sampled positions that lie in large groups, in order; at most ``_MAX_SAMPLES``."""
+    wanted = min(parallelism(positioned.sparkSession) * _SAMPLES_PER_TASK, _MAX_SAMPLES // 2)
     share = min(wanted / max(positioned.count(), 1), 1.0)
-    sample = positioned.sample(share, seed=0).orderBy("_position").limit(_MAX_SPLIT_POINTS)
-    points = [point for (point,) in sample.select(F.to_json("_position")).collect()]
-
-    level_type = ArrayType(positioned.schema["_position"].dataType)
-    strides = [2**bit for bit in reversed(range(max(len(points).bit_length(), 1)))]
-    levels = [",".join(points[stride - 1 :: 2 * stride]) for stride in strides]
-    return [F.from_json(F.lit(f"[{level}]"), level_type) for level in levels]
-
-
-def _with_slice(positioned: DataFrame, levels: list[Column]) -> DataFrame:
-    """Add ``_slice``: the number of split points at or before the row's position."""
-    sliced = positioned.withColumn("_slice", F.lit(0))
-    node, position = F.col("_slice"), F.col("_position")
-    left, right = node * 2, node * 2 + 1
-    for level in levels:
-        child = F.when(F.get(level, node) <= position, right).otherwise(left)
-        sliced = sliced.withColumn("_slice", child)
+    sample = (
+        positioned.sample(share, seed=0)
+        .orderBy("_position")
+        .limit(_MAX_SAMPLES)
+        .select("_position.group_hash", F.to_json("_position").alias("position"))
+        .collect()
+    )
+    hits = Counter(row.group_hash for row in sample)
+    return [row for row in sample if hits[row.group_hash] >= _SAMPLES_OF_LARGE_GROUP]
+
+
+def _search_steps(cuts: list[Row], position_type: StructType) -> list[Column]:
+    """A binary search among the cuts, in which each step adds one bit to ``_slice``.
+
+    A step has its cuts in a constant array. They travel as JSON, which suits any column type.
+    """
+    steps = []
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = ",".join(cut.position for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), ArrayType(position_type)), "_slice")
+        steps.append(F.col("_slice") * 2 + F.when(middle <= F.col("_position"), 1).otherwise(0))
+    return steps
+
+
+def _sliced(positioned: DataFrame, is_large: Column, steps: list[Column]) -> DataFrame:
+    """Add ``_slice``: in large groups the number of cuts up to the row, and null in all others."""
+    sliced = positioned.withColumn("_slice", F.when(is_large, 0))
+    for step in steps:
+        sliced = sliced.withColumn("_slice", step)
     return sliced
 
 
 def _carried_in(
-    positioned: DataFrame,
-    group: Sequence[str],
-    levels: list[Column],
-    accumulations: dict[str, Accumulation],
+    sliced: DataFrame, group: Sequence[str], accumulations: dict[str, Accumulation]
 ) -> DataFrame:
-    """What each slice takes over from the earlier slices of its group.
+    """What each slice takes over from the other slices of its group.
 
-    Only a group that holds a split point has several slices, so the window below and its result
-    have at most two rows for every split point.
+    There are at most two slices for every cut, which bounds the window here and its result.
     """
-    if group:
-        one_row = positioned.sparkSession.range(1, numPartitions=1)
-        divided = one_row.select(F.inline(F.concat(*levels))).select(*group)
-        positioned = null_safe_join(positioned, F.broadcast(divided), group, "left_semi")
     position = F.col("_position")
     totals = [how.summarise(how.value, position).alias(name) for name, how in accumulations.items()]
-    summaries = _with_slice(positioned, levels).groupBy(*group, "_slice").agg(*totals)
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return summaries.select(
-        *group,
-        "_slice",
-        *[
-            how.fold(name).over(earlier).alias(f"_carried_{name}")
-            for name, how in accumulations.items()
-        ],
-    )
+    carried = [
+        how.fold(name)
+        .over(_rows_passed(group, ["_slice"], how.backwards, own_row=False))
+        .alias(f"_carried_{name}")
+        for name, how in accumulations.items()
+    ]
+    return sliced.groupBy(*group, "_slice").agg(*totals).select(*group, "_slice", *carried)
 
 
 def over_neighbours(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketflow.functions import rates
-from wicketflow.functions.times import epoch_micros, from_epoch_micros, to_instant
+from wicketflow.functions.times import epoch_micros, from_epoch_micros, is_after_epoch, to_instant
 from wicketflow.schemas import BATTING, RATE_TYPE, WINDOW_BOUNDS, Discipline
 
 CLOCK = "event_clock"
@@ -80,7 +80,10 @@ def _in_live_windows(events: DataFrame, windowing: Windowing) -> DataFrame:
     )
     start = F.unix_micros("window.start")
     into_window, length = epoch_micros("event_time") - start, F.unix_micros("window.end") - start
-    return placed.withColumn("earlier_by", F.pmod(into_window, length) - into_window)
+    earlier_by = F.pmod(into_window, length) - into_window
+    return placed.withColumn(
+        "earlier_by", F.when(is_after_epoch("event_time"), 0).otherwise(earlier_by)
+    )
 
 
 def exact_rate(discipline: Discipline, overs: float = rates.OVERS_PER_WINDOW) -> Column:

@@ -14,7 +14,14 @@ from wicketflow.plans.careers import rebuild_careers
 from wicketflow.runtime import concurrently, materialize
 from wicketflow.schemas import BATTING, BOWLING, DISCIPLINES, RATE_TYPE, Discipline
 from wicketflow.sources.cards import read_card_lines
-from wicketflow.storage import Location, Store, open_store, read_table, replace_table
+from wicketflow.storage import (
+    Location,
+    Store,
+    open_store,
+    read_for_parsing,
+    read_table,
+    replace_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +100,7 @@ def read_card_files(
 
     Lines that need attention go to ``flagged_card_lines`` with file name, line number and text.
     """
-    return _read_and_flag(read_table(spark, source, "card_lines"), target)
+    return _read_and_flag(read_for_parsing(spark, source, "card_lines"), target)
 
 
 def _import_and_verify(cards: DataFrame, store: Store, discipline: Discipline) -> DataFrame:
@@ -134,7 +141,7 @@ def card_import_run(
     Returns per kind of card how many were read and dropped, how many careers were updated and
     inserted, and the players and the total in the written table.
     """
-    lines = read_table(spark, source, "card_lines")
+    lines = read_for_parsing(spark, source, "card_lines")
     store = open_store(spark, target)
     concurrently(spark, lambda kind: _with_career_table(spark, source, store, kind), DISCIPLINES)
     return _import_lines(lines, store)

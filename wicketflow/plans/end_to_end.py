@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wicketflow.operators.roster import classify_roles
 from wicketflow.plans.card_import import import_cards
-from wicketflow.plans.careers import rebuild_careers
+from wicketflow.plans.careers import batting_half_hour_windows, rebuild_careers
 from wicketflow.plans.scouting import deliver_default_report, report_folder
 from wicketflow.runtime import concurrently
 from wicketflow.schemas import BATTING, BOWLING, Discipline
@@ -30,6 +30,8 @@ def feed_to_scout_report(
     def run_stages(discipline: Discipline) -> DataFrame:
         cards = read_table(spark, source, discipline.cards)
         _WINDOW_STREAMS[discipline](job).awaitTermination()
+        if discipline is BATTING:
+            batting_half_hour_windows(spark, store, store)
         rebuild_careers(spark, store, store, discipline)
         import_cards(cards, store, discipline)
         careers = store.read(discipline.careers)

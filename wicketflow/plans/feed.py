@@ -11,7 +11,14 @@ from wicketflow.operators.messages import decode, encode, faulty_messages, with_
 from wicketflow.runtime import concurrently, new_folder
 from wicketflow.schemas import ARCHIVES, BATTING, BOWLING
 from wicketflow.sources.feed import FileFeed, read_messages
-from wicketflow.storage import Location, open_folder, open_store, read_table, replace_table
+from wicketflow.storage import (
+    Location,
+    open_folder,
+    open_store,
+    read_for_parsing,
+    read_table,
+    replace_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +62,7 @@ def feed_quarantine(
 def archived_messages(spark: SparkSession, source: Location) -> DataFrame:
     """All four archives as feed messages, ready for a feed to publish."""
     return union_all(
-        encode(read_table(spark, source, table), topic) for topic, table in ARCHIVES.items()
+        encode(read_for_parsing(spark, source, table), topic) for topic, table in ARCHIVES.items()
     )
 
 

@@ -16,10 +16,11 @@ from wicketflow.storage import Location, open_folder, open_store, read_table, re
 def backfill_windows(
     spark: SparkSession, source: Location, target: Location | None, discipline: Discipline
 ) -> DataFrame:
-    """Upsert the windows of the event archive into the target's copy of the stored windows.
+    """Upsert the windows of the event archive into the target's window table.
 
-    The copy is made on the first run, with sums wide enough for any recomputed window. Recomputed
-    rows take the next batch id, and go in by one atomic write, so a run that stops changes nothing.
+    A target without that table first gets a copy of the source's, with sums wide enough for any
+    recomputed window. The recomputed rows go in by one atomic write, so a run that stops changes
+    nothing. If the table numbers its writes in ``batch_id``, they take the next number.
     """
     table = open_folder(spark, target).table(discipline.stats)
     if not table.exists():
@@ -27,16 +28,20 @@ def backfill_windows(
         table.replace(read_table(spark, source, discipline.stats).withColumns(widened))
     stored, key = table.read(), discipline.window_key
 
-    batch_id = stored.agg(F.zeroifnull(F.max("batch_id")) + 1).first()[0]
     totals = window_totals(read_table(spark, source, discipline.events), discipline)
-    windows = with_stored_rate(totals, discipline)
-    table.upsert(windows.withColumn("batch_id", F.lit(batch_id).cast("long")))
-
-    merged, recomputed = table.read(), F.col("batch_id") == batch_id
     stored_keys = stored.select(key).distinct().withColumn("origin", F.lit("updated"))
-    written = null_safe_join(merged.where(recomputed), stored_keys, key, "left")
-    kept = merged.where(~recomputed).withColumn("origin", F.lit("kept"))
-    return kept.unionByName(written.fillna({"origin": "inserted"})).drop("batch_id")
+    compared = null_safe_join(with_stored_rate(totals, discipline), stored_keys, key, "left")
+    recomputed = materialize(compared.fillna({"origin": "inserted"}))
+
+    changes = recomputed.drop("origin")
+    if "batch_id" in stored.columns:
+        next_batch = stored.agg(F.zeroifnull(F.max("batch_id")) + 1).scalar()
+        changes = changes.withColumn("batch_id", next_batch)
+    table.upsert(changes)
+
+    origins = recomputed.select(*key, "origin")
+    merged = null_safe_join(table.read().drop("batch_id"), origins, key, "left")
+    return merged.fillna({"origin": "kept"})
 
 
 def batting_windows_backfill(
@@ -62,8 +67,10 @@ def bowling_windows_backfill(
 def _compact(
     spark: SparkSession, source: Location, target: Location | None, discipline: Discipline
 ) -> DataFrame:
-    stats = read_table(spark, source, discipline.stats)
-    return replace_table(target, discipline.stats, latest_versions(stats, discipline))
+    """Write one row per key, and return those rows with the number of ``versions`` each had."""
+    latest = materialize(latest_versions(read_table(spark, source, discipline.stats), discipline))
+    open_store(spark, target).table(discipline.stats).replace(latest.drop("versions"))
+    return latest
 
 
 def batting_stats_compaction(

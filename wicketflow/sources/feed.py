@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wicketflow.functions.times import epoch_micros, from_instant
 from wicketflow.operators.messages import archive_rows
-from wicketflow.schemas import ARCHIVES, TABLE_COLUMNS, column_names
-from wicketflow.storage import FolderStore, FolderTable, Location, files, open_store
+from wicketflow.schemas import ARCHIVES, column_names
+from wicketflow.storage import FolderStore, FolderTable, Location, read_for_parsing
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -50,19 +50,9 @@ def _with_kinds(messages: DataFrame, topics: Mapping[str, str]) -> DataFrame:
     return messages.withColumn("topic", _renamed_topic({v: k for k, v in topics.items()}))
 
 
-def _spread_if_one_file(messages: DataFrame, root: str) -> DataFrame:
-    """A feed in a single file is read by few tasks, and parsing costs more than sharing it out."""
-    spark = messages.sparkSession
-    if files.is_file(spark, f"{root}/feed_messages.parquet"):
-        return messages.repartition(spark.sparkContext.defaultParallelism, "message_id")
-    return messages
-
-
 def read_messages(spark: SparkSession, source: Location) -> DataFrame:
-    """The whole feed as a batch, ready to be parsed on all cores."""
-    store = open_store(spark, source)
-    messages = store.read("feed_messages")
-    return _spread_if_one_file(messages, store.root) if isinstance(store, FolderStore) else messages
+    """The whole feed as a batch."""
+    return read_for_parsing(spark, source, "feed_messages")
 
 
 @dataclass(frozen=True)
@@ -122,7 +112,8 @@ class FileFeed:
         messages = self._follow(spark, "feed_messages", start)
         if kinds:
             messages = messages.where(F.col("topic").isin(_topic_names(self.topics, kinds)))
-        return _with_kinds(_spread_if_one_file(messages, self.root), self.topics)
+        shared_out = FolderStore(spark, self.root).on_all_cores("feed_messages", messages)
+        return _with_kinds(shared_out, self.topics)
 
     def events(self, spark: SparkSession, kind: str, start: Start) -> DataFrame:
         """A stream of one kind of event, from its archive table."""
@@ -135,19 +126,15 @@ class FileFeed:
 
     def _follow(self, spark: SparkSession, table: str, start: Start) -> DataFrame:
         """Stream a table. All files present at the start form one batch, so none of it is late."""
-        path, schema = f"{self.root}/{table}.parquet", TABLE_COLUMNS[table]
-        # A file stream wants a folder or a pattern, so a single file is named by a pattern.
-        watched = f"{self.root}/{{{table}.parquet}}" if files.is_file(spark, path) else path
-        columns = column_names(table)
-        rows = spark.readStream.schema(schema).parquet(watched).select(columns)
+        store = FolderStore(spark, self.root)
+        rows = store.follow(table)
         if start.position == EARLIEST:
             return rows
 
-        arrival = F.array(epoch_micros("received_at"), columns[0])
+        arrival = F.array(epoch_micros("received_at"), column_names(table)[0])
         bookmark = FolderTable(spark, f"{start.folder}/{table}")
         if not bookmark.exists():
-            backlog = spark.read.schema(schema).parquet(path)
-            bookmark.replace(backlog.agg(F.max(arrival).alias("last_arrival")))
+            bookmark.replace(store.read(table).agg(F.max(arrival).alias("last_arrival")))
         last_arrival = bookmark.read().first()[0]
         return rows if last_arrival is None else rows.where(arrival > F.lit(last_arrival))
 

@@ -1,9 +1,10 @@
 """Looking at paths on whichever file system Spark reaches them through."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -13,9 +14,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The length of a file in bytes; None if the path is a folder or does not exist."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -23,4 +25,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # The paths are fetched as one text, since each call into the JVM is a round trip.
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = apache.commons.lang3.StringUtils.joinWith("\n", paths)
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())

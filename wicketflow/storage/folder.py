@@ -26,6 +26,9 @@ _SNAPSHOT = "snapshot"
 _LABEL = r"[A-Za-z0-9_-]*"
 _WRITE_FOLDER = re.compile(rf"write=(\d+)\.({_CHANGES}|{_SNAPSHOT})\.({_LABEL})\.(\w+)")
 
+# A Parquet file below this size has too few row groups to keep all cores busy.
+_SMALL_FILE_BYTES = 64 * 2**20
+
 
 class _Write(NamedTuple):
     number: int
@@ -56,14 +59,10 @@ class FolderTable:
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._schema: StructType | None = None
+        self._last_saved: dict[_Write, StructType] = {}
 
     def exists(self) -> bool:
-        return any(self._completed())
-
-    def has_applied(self, label: str) -> bool:
-        """Whether a write with this label has completed."""
-        return any(write.label == label and self._succeeded(write) for write in self._writes())
+        return any(self._completed(self._writes()))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned DataFrame."""
@@ -98,18 +97,18 @@ class FolderTable:
     def _add(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        if label and self.has_applied(label):
+        writes = self._writes()
+        if label and any(self._completed([write for write in writes if write.label == label])):
             return
-        latest = next(self._completed(), None)
-        if kind == _CHANGES and latest:
+        if kind == _CHANGES and (latest := next(self._completed(writes), None)):
             rows = _conformed(rows, self._scan([latest]).drop("write").schema)
-        number = max((write.number for write in self._writes()), default=0) + 1
-        self._save(rows, number, kind, label)
+        self._save(rows, writes[-1].number + 1 if writes else 1, kind, label)
 
     def _save(self, rows: DataFrame, number: int, kind: str, label: str) -> None:
-        path = self._path(_Write(number, kind, label, uuid.uuid4().hex[:8]))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self._schema = rows.schema
+        write = _Write(number, kind, label, uuid.uuid4().hex[:8])
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._path(write))
+        self._last_saved = {write: rows.schema}
 
     def _path(self, write: _Write) -> str:
         return f"{self.path}/{write.folder}"
@@ -119,17 +118,16 @@ class FolderTable:
         found = map(_WRITE_FOLDER.fullmatch, files.child_names(self.spark, self.path))
         return [_Write(int(name[1]), name[2], name[3], name[4]) for name in found if name]
 
-    def _succeeded(self, write: _Write) -> bool:
-        return files.exists(self.spark, f"{self._path(write)}/_SUCCESS")
-
-    def _completed(self) -> Iterator[_Write]:
-        """The writes that succeeded, newest first."""
-        return filter(self._succeeded, reversed(self._writes()))
+    def _completed(self, writes: list[_Write]) -> Iterator[_Write]:
+        """Those of ``writes`` that succeeded, newest first."""
+        for write in reversed(writes):
+            if files.exists(self.spark, f"{self._path(write)}/_SUCCESS"):
+                yield write
 
     def _current(self) -> list[_Write]:
         """The newest snapshot, if any, and the changes after it, oldest first."""
         writes = []
-        for write in self._completed():
+        for write in self._completed(self._writes()):
             writes.append(write)
             if write.kind == _SNAPSHOT:
                 break
@@ -147,8 +145,9 @@ class FolderTable:
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
-        if self._schema:
-            reader = reader.schema(self._schema)
+        # Reading back what was just written needs no job to find out its schema.
+        if writes[-1] in self._last_saved:
+            reader = reader.schema(self._last_saved[writes[-1]])
         return reader.parquet(*map(self._path, writes))
 
     def _newest(self, changes: list[_Write]) -> DataFrame:
@@ -187,3 +186,22 @@ class FolderStore:
         if name not in TABLE_COLUMNS:
             return self.spark.read.parquet(path)
         return self.spark.read.schema(TABLE_COLUMNS[name]).parquet(path).select(column_names(name))
+
+    def follow(self, name: str) -> DataFrame:
+        """An input table as a stream. The files present at the start form the first batch."""
+        path = self.path(f"{name}.parquet")
+        # A file stream wants a folder or a pattern, so a single file is named by a pattern.
+        if files.file_size(self.spark, path) is not None:
+            path = self.path(f"{{{name}.parquet}}")
+        rows = self.spark.readStream.schema(TABLE_COLUMNS[name]).parquet(path)
+        return rows.select(column_names(name))
+
+    def on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
+        """Share out rows of the named table by their id, if it is only one small file.
+
+        This pays before work that costs much more per row than a shuffle does, such as parsing.
+        """
+        size = files.file_size(self.spark, self.path(f"{name}.parquet"))
+        if size is None or size > _SMALL_FILE_BYTES:
+            return rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, column_names(name)[0])

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wicketflow.functions.times import epoch_micros
 from wicketflow.operators.cleaning import has_all
 from wicketflow.operators.joins import union_all
-from wicketflow.operators.ordered import running, sum_so_far
+from wicketflow.operators.ordered import running, sum_after
 from wicketflow.storage import Location
 from wicketflow.streaming.job import LiveJob
 
 MILESTONES = [50, 100, 150, 200]
 
 _INNINGS = ["match_id", "player_name"]
+_ARRIVAL = ["received_at", "event_id"]
 
 
 def start_milestone_alerts(job: LiveJob) -> StreamingQuery:
@@ -28,7 +28,7 @@ def start_milestone_alerts(job: LiveJob) -> StreamingQuery:
     balls = (
         stream.events("batting")
         .where(has_all(*_INNINGS))
-        .select(*_INNINGS, epoch_micros("received_at").alias("arrival"), "event_id", "runs", "balls")
+        .select(*_INNINGS, "received_at", "event_id", "runs", "balls")
         .fillna(0, ["runs", "balls"])
     )
     totals = balls.groupBy(_INNINGS).agg(F.sum("runs").alias("runs"), F.sum("balls").alias("balls"))
@@ -45,26 +45,21 @@ def start_milestone_alerts(job: LiveJob) -> StreamingQuery:
 
 def _milestones_reached(balls_and_totals: DataFrame) -> DataFrame:
     """The first ball of the batch that lifts each score to each milestone."""
-    is_ball = F.isnotnull("event_id")
-    sign = F.when(is_ball, -1).otherwise(1)
-    # Totals have no arrival, so they sort first, followed by the balls from the last to the first.
+    is_total = F.isnull("event_id")
+    sign = F.when(is_total, 1).otherwise(-1)
+    # The totals come last, so what follows a ball adds up to the totals less the later balls.
     scores = running(
         balls_and_totals,
         _INNINGS,
-        [-F.col("arrival"), F.bitwise_not("event_id")],
-        runs_before=sum_so_far(sign * F.col("runs")),
-        balls_before=sum_so_far(sign * F.col("balls")),
+        [is_total, *_ARRIVAL],
+        runs_so_far=sum_after(sign * F.col("runs")),
+        balls_so_far=sum_after(sign * F.col("balls")),
     )
-    before, after = F.col("runs_before"), F.col("runs_before") + F.col("runs")
+    before, after = F.col("runs_so_far") - F.col("runs"), F.col("runs_so_far")
     passed = F.filter(F.lit(MILESTONES), lambda milestone: milestone.between(before + 1, after))
-    ball = F.struct(
-        "arrival",
-        "event_id",
-        after.alias("runs_so_far"),
-        (F.col("balls_before") + F.col("balls")).alias("balls_so_far"),
-    )
+    ball = F.struct(*_ARRIVAL, "runs_so_far", "balls_so_far")
     return (
-        scores.where(is_ball)
+        scores.where(~is_total & (after >= MILESTONES[0]) & (before < MILESTONES[-1]))
         .withColumn("milestone", F.explode(passed))
         .groupBy(*_INNINGS, "milestone")
         .agg(F.min(ball).alias("first"))
