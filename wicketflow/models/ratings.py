@@ -47,7 +47,7 @@ def team_strength_ratings(spark: SparkSession, source: Location, iterations: int
     pressure = F.col("played") / F.sum("strength").over(both_sides)
     updated = (F.sum("won") + 1) / (2 / (strength + 1) + F.sum("pressure"))
 
-    with SaltedRows.cached(meetings, ["team"], spread_by=["opponent"]) as by_own_team:
+    with SaltedRows(meetings, ["team"], spread_by=["opponent"]).cached() as by_own_team:
 
         def update(ratings: DataFrame) -> DataFrame:
             rated = by_own_team.join(ratings.select("team", "strength"))
@@ -85,8 +85,8 @@ def opponent_adjusted_ratings(
         return by_opponent.join(opponents.drop("deliveries")).groupBy(name).agg(*fitted)
 
     with (
-        SaltedRows.cached(pairs, [batter], spread_by=[bowler]) as by_batter,
-        SaltedRows.cached(pairs, [bowler], spread_by=[batter]) as by_bowler,
+        SaltedRows(pairs, [batter], spread_by=[bowler]).cached() as by_batter,
+        SaltedRows(pairs, [bowler], spread_by=[batter]).cached() as by_bowler,
     ):
 
         def update(batters: DataFrame) -> DataFrame:

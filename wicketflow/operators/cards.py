@@ -39,7 +39,7 @@ def parse_cards(lines: DataFrame) -> DataFrame:
 
     The status is ``no_name``, else ``bad_number`` if a cell could not be read, else ``ok``.
     """
-    body = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
+    body = lines.where(F.col("line_text") != "")
     split = (
         salted_join(body, _layouts(lines), ["file_name"], "left", spread_by=["line_id"])
         .where(~F.col("line_text").eqNullSafe(F.col("header")))

@@ -2,10 +2,10 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from copy import copy
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketflow.runtime import materialize, parallelism
@@ -28,59 +28,56 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     return null_safe_join(stored, changes.select(*key), key, "left_anti").unionByName(changes)
 
 
-@dataclass(frozen=True)
 class SaltedRows:
-    """The large side of a join, with every hot key cut into shares of about one task's work.
+    """The large side of a join, with every hot key cut into shares of at most one task's work.
 
-    A key is hot if it has more rows than an even share of a shuffle. There are thus fewer hot keys
-    than shuffle partitions, which bounds both the broadcast list and the copies that the other side
-    makes of its rows.
+    ``spread_by`` names columns that tell the rows of one key apart. The keys are counted right away,
+    and without a hot one the join is the plain join.
     """
 
-    rows: DataFrame
-    hot_keys: DataFrame
-    on: list[str]
+    def __init__(self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]):
+        self.rows, self.on, self.salts = rows, list(on), None
+        # Both sides hash their key as the same type. A key that shares the hash of a hot one is
+        # merely salted as well.
+        key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on])
+        hot = _hot_keys(rows, key_hash)
+        if hot:
+            shares = F.when(key_hash.isin(list(hot)), max(hot.values())).otherwise(1)
+            self.rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), shares))
+            self.on.append("_salt")
+            self.salts = F.explode(F.sequence(F.lit(0), shares - 1))
 
-    @classmethod
-    def of(cls, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> "SaltedRows":
-        """Salt ``rows`` by the columns ``spread_by``, which tell the rows of one key apart."""
-        return cls._salt(rows, _hot_keys(rows, on), on, spread_by)
+    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
+        """The same rows as a plain inner or left join with ``other``."""
+        if self.salts is None:
+            return self.rows.join(other, self.on, how)
+        return self.rows.join(other.withColumn("_salt", self.salts), self.on, how).drop("_salt")
 
-    @classmethod
     @contextmanager
-    def cached(
-        cls, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]
-    ) -> Iterator["SaltedRows"]:
-        """Like :meth:`of`, but partitioned once and cached, so that repeated joins move only the
-        other side. Pass materialised rows: a lost executor's share is then simply read again."""
-        salted = cls._salt(rows, materialize(_hot_keys(rows, on)), on, spread_by)
-        placed = salted.rows.repartition(*on, "_salt").persist()
+    def cached(self) -> Iterator["SaltedRows"]:
+        """These rows partitioned, sorted and cached, so that repeated joins move only the other side.
+
+        Pass materialised rows: the share of a lost executor is then simply read again.
+        """
+        partitions = parallelism(self.rows.sparkSession)
+        placed = self.rows.repartition(partitions, *self.on).sortWithinPartitions(self.on).persist()
+        in_place = copy(self)
+        in_place.rows = placed.hint("merge")
         try:
-            yield cls(placed, salted.hot_keys, salted.on)
+            yield in_place
         finally:
             placed.unpersist()
 
-    @classmethod
-    def _salt(
-        cls, rows: DataFrame, hot_keys: DataFrame, on: Sequence[str], spread_by: Sequence[str]
-    ) -> "SaltedRows":
-        salt = F.zeroifnull(F.pmod(F.xxhash64(*spread_by), F.col("_shares")))
-        marked = null_safe_join(rows, F.broadcast(hot_keys), on, "left")
-        return cls(marked.withColumn("_salt", salt).drop("_shares"), hot_keys, list(on))
-
-    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """The same rows as a plain inner or left join with ``other``."""
-        salts = F.sequence(F.lit(0), F.zeroifnull(F.col("_shares") - 1))
-        marked = null_safe_join(other, F.broadcast(self.hot_keys), self.on, "left")
-        copies = marked.withColumn("_salt", F.explode(salts)).drop("_shares")
-        return self.rows.join(copies, [*self.on, "_salt"], how).drop("_salt")
 
+def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """The hashes that hold more than an even share of a shuffle, with the shares that each holds.
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    sizes = rows.groupBy(*on).agg(F.count("*").alias("_size"))
-    even_share = sizes.agg(F.sum("_size") / parallelism(rows.sparkSession)).scalar()
-    shares = F.ceil(F.col("_size") / even_share)
-    return sizes.select(*on, shares.alias("_shares")).where(F.col("_shares") > 1)
+    There are thus fewer of them than shuffle partitions, however large the table is.
+    """
+    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
+    even_share = sizes.agg(F.sum("count") / parallelism(rows.sparkSession)).scalar()
+    shares = sizes.select("key_hash", F.ceil(F.col("count") / even_share).alias("shares"))
+    return dict(shares.where("shares > 1").collect())
 
 
 def salted_join(
@@ -91,4 +88,4 @@ def salted_join(
     Adaptive execution splits skewed joins too, but not when a side comes straight from an
     aggregation, as most lookups here do.
     """
-    return SaltedRows.of(rows, on, spread_by).join(other, how)
+    return SaltedRows(rows, on, spread_by).join(other, how)

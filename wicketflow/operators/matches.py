@@ -67,13 +67,13 @@ def with_next_snapshot(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the ``overs_completed`` of the match's first snapshot at or after each event, if any.
 
     This as-of join pairs nothing up: both inputs are laid on one timeline per match, on which each
-    event looks ahead to the nearest snapshot.
+    event looks ahead to the nearest snapshot. Untimed events come last, and so find none.
     """
     usable = snapshots.where(has_all("match_id", "event_time", "overs_completed")).select(
         "match_id", "event_time", "event_id", F.col("overs_completed").alias("_overs")
     )
     is_snapshot = F.isnotnull("_overs")
-    order = ["event_time", is_snapshot, "event_id"]
+    order = [F.isnull("event_time"), "event_time", is_snapshot, "event_id"]
     timeline = running(
         union_all([events, usable]), ["match_id"], order, overs_completed=first_after("_overs")
     )

@@ -8,7 +8,7 @@ only how evenly the work is spread; the results are exact.
 """
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -107,19 +107,17 @@ def running(
     position_type = rows.select(position).schema[0].dataType.toNullable()
     positioned = rows.withColumn("_position", position.cast(position_type))
     cuts = _cuts(positioned)
-    is_large = _group_hash(group).isin({cut.group_hash for cut in cuts})
-
-    steps = _search_steps(cuts, position_type)
-    sliced = _sliced(positioned, is_large, steps)
-    carried = _carried_in(_sliced(positioned.where(is_large), is_large, steps), group, accumulations)
-    joined = null_safe_join(sliced, F.broadcast(carried), [*group, "_slice"], "left")
+    if cuts:
+        placed, partition = _in_slices(positioned, group, cuts, accumulations), [*group, "_slice"]
+    else:
+        placed, partition = rows, group
 
     columns = []
     for name, how in accumulations.items():
-        frame = _rows_passed([*group, "_slice"], order, how.backwards, how.includes_own_row)
-        own = how.fold(how.value).over(frame)
-        columns.append(how.combine(own, F.col(f"_carried_{name}")).alias(name))
-    return joined.select(*rows.columns, *columns)
+        frame = _rows_passed(partition, order, how.backwards, how.includes_own_row)
+        carried = F.col(f"_carried_{name}") if cuts else F.lit(None)
+        columns.append(how.combine(how.fold(how.value).over(frame), carried).alias(name))
+    return placed.select(*rows.columns, *columns)
 
 
 def _rows_passed(
@@ -150,25 +148,31 @@ def _cuts(positioned: DataFrame) -> list[Row]:
     return [row for row in sample if hits[row.group_hash] >= _SAMPLES_OF_LARGE_GROUP]
 
 
-def _search_steps(cuts: list[Row], position_type: StructType) -> list[Column]:
-    """A binary search among the cuts, in which each step adds one bit to ``_slice``.
+def _in_slices(
+    positioned: DataFrame,
+    group: Sequence[str],
+    cuts: list[Row],
+    accumulations: dict[str, Accumulation],
+) -> DataFrame:
+    """Add ``_slice`` and what is carried into it. Both are null outside the large groups."""
+    is_large = _group_hash(group).isin({cut.group_hash for cut in cuts})
+    sliced = positioned.withColumn("_slice", F.when(is_large, 0))
+    for step in _search_steps(cuts, positioned.schema["_position"].dataType):
+        sliced = sliced.withColumn("_slice", step)
+    carried = _carried_in(sliced.where(is_large), group, accumulations)
+    return null_safe_join(sliced, F.broadcast(carried), [*group, "_slice"], "left")
+
+
+def _search_steps(cuts: list[Row], position_type: StructType) -> Iterator[Column]:
+    """A binary search for the number of cuts up to a row. Each step adds one bit to ``_slice``.
 
     A step has its cuts in a constant array. They travel as JSON, which suits any column type.
     """
-    steps = []
+    position, doubled = F.col("_position"), F.col("_slice") * 2
     for bit in reversed(range(len(cuts).bit_length())):
         middles = ",".join(cut.position for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
         middle = F.get(F.from_json(F.lit(f"[{middles}]"), ArrayType(position_type)), "_slice")
-        steps.append(F.col("_slice") * 2 + F.when(middle <= F.col("_position"), 1).otherwise(0))
-    return steps
-
-
-def _sliced(positioned: DataFrame, is_large: Column, steps: list[Column]) -> DataFrame:
-    """Add ``_slice``: in large groups the number of cuts up to the row, and null in all others."""
-    sliced = positioned.withColumn("_slice", F.when(is_large, 0))
-    for step in steps:
-        sliced = sliced.withColumn("_slice", step)
-    return sliced
+        yield doubled + F.when(middle <= position, 1).otherwise(0)
 
 
 def _carried_in(

@@ -13,7 +13,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField
 
-from wicketflow.schemas import TABLE_KEYS
+from wicketflow.schemas import MAX_NAME_LENGTH, RATE_TYPE, TABLE_KEYS, Discipline
 
 _DEFAULT_OPTIONS = {
     "batchsize": "1000",
@@ -39,6 +39,20 @@ class DatabaseStore:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def create_window_table(self, discipline: Discipline) -> None:
+        """Create a discipline's window table with its primary key and limits, unless it exists."""
+        if self.table(discipline.stats).exists():
+            return
+        key = [f'"{column}"' for column in discipline.window_key]
+        key_types = ("timestamp", "timestamp", f"varchar({MAX_NAME_LENGTH})")
+        definitions = [
+            *[f"{column} {kind} NOT NULL" for column, kind in zip(key, key_types)],
+            *[f'"{total}" integer' for total in discipline.window_figures],
+            f'"{discipline.window_rate}" {RATE_TYPE}',
+            f"PRIMARY KEY ({', '.join(key)})",
+        ]
+        self.execute(f"CREATE TABLE {discipline.stats} ({', '.join(definitions)})")
+
     @contextmanager
     def transaction(self) -> Iterator[JavaObject]:
         """A ``java.sql.Connection`` whose work is committed as a whole or not at all."""
@@ -74,6 +88,7 @@ class DatabaseTable:
     def __init__(self, store: DatabaseStore, name: str, key: Sequence[str] = ()):
         self.store = store
         self.name = name
+        self.stage = f"{name}_stage"
         self.key = list(key)
 
     def exists(self) -> bool:
@@ -93,34 +108,42 @@ class DatabaseTable:
         return store.spark.read.jdbc(store.url, self.name, predicates=ranges, properties=store.options)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the whole table. An existing table keeps its types, key and indexes."""
-        self._load(rows, self.name)
-
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Let ``rows`` take the place of all stored rows with the same key. Null equals null.
+        """Make ``rows`` the whole table.
 
-        Executors fill a staging table in parallel; the database then merges it in one transaction.
+        An existing table keeps its types, key and indexes, and its old rows until all new ones are in.
         """
+        if self.exists():
+            self._merge(rows, outdated=["1 = 1"])
+        else:
+            self._load(rows, self.name)
+
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Let ``rows`` take the place of all stored rows with the same key. Null equals null."""
         if not self.key:
             raise ValueError(f"{self.name} has no key to upsert by.")
         if not self.exists():
             self._load(rows.limit(0), self.name)
-        stage = f"{self.name}_stage"
-        self._load(rows, stage)
 
         keys = [rows.schema[column] for column in self.key]
-        pairs = [(self._operand(self.name, key), self._operand(stage, key)) for key in keys]
+        pairs = [(self._operand(self.name, key), self._operand(self.stage, key)) for key in keys]
         equal = " AND ".join(f"{old} = {new}" for old, new in pairs)
         # Null-safe comparison cannot use an index, so it is kept to the few rows that need it.
         has_null = " OR ".join(f"{new} IS NULL" for _, new in pairs)
         alike = " AND ".join(f"({a} = {b} OR {a} IS NULL AND {b} IS NULL)" for a, b in pairs)
-        delete = f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {stage} WHERE {{}})"
+        staged = f"EXISTS (SELECT 1 FROM {self.stage} WHERE {{}})"
+        self._merge(rows, [staged.format(equal), staged.format(f"({has_null}) AND {alike}")])
+
+    def _merge(self, rows: DataFrame, outdated: Sequence[str]) -> None:
+        """Swap the stored rows that meet an ``outdated`` condition for ``rows``.
+
+        Executors fill a staging table in parallel; the database then takes it over in one transaction.
+        """
+        self._load(rows, self.stage)
         columns = ", ".join(f'"{column}"' for column in rows.columns)
-        values = ", ".join(self._operand(stage, field) for field in rows.schema)
+        values = ", ".join(self._operand(self.stage, field) for field in rows.schema)
         self.store.execute(
-            delete.format(equal),
-            delete.format(f"({has_null}) AND {alike}"),
-            f"INSERT INTO {self.name} ({columns}) SELECT {values} FROM {stage}",
+            *[f"DELETE FROM {self.name} WHERE {condition}" for condition in outdated],
+            f"INSERT INTO {self.name} ({columns}) SELECT {values} FROM {self.stage}",
         )
 
     def _time_ranges(self, column: str, count: int) -> list[str]:
@@ -149,7 +172,7 @@ class DatabaseTable:
         store = self.store
         expected = rows.count()
         for _ in range(_LOAD_ATTEMPTS):
-            rows.write.option("truncate", "true").jdbc(store.url, table, "overwrite", store.options)
+            rows.write.jdbc(store.url, table, "overwrite", store.options)
             if int(store.value(f"SELECT COUNT(*) FROM {table}")) == expected:
                 return
         raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it.")

@@ -1,11 +1,15 @@
 """Looking at paths on whichever file system Spark reaches them through."""
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,10 +27,13 @@ def file_size(spark: SparkSession, path: str) -> int | None:
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+    if not file_system.isDirectory(location):
+        return []
+    entries = file_system.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    if not paths:
         return []
-    # The paths are fetched as one text, since each call into the JVM is a round trip.
-    apache = spark._jvm.org.apache
-    paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = apache.commons.lang3.StringUtils.joinWith("\n", paths)
-    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+    # Each call into the JVM is a round trip, so the paths come as one text: "{path,path,...}".
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].getParent().toString()
+    return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
