@@ -31,7 +31,8 @@ def approx_active_players(spark: SparkSession, source: Location) -> DataFrame:
     events = union_all(
         read_table(spark, source, discipline.events)
         .where(F.isnotnull("event_time"))
-        .select(F.to_date("event_time").alias("day"), F.col(discipline.name).alias("name"), "match_id")
+        .withColumnRenamed(discipline.name, "name")
+        .select(F.to_date("event_time").alias("day"), "name", "match_id")
         for discipline in DISCIPLINES
     )
     days = events.groupBy("day").agg(

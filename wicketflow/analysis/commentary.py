@@ -11,7 +11,7 @@ from wicketflow.operators.matches import (
     current_details,
     decided_winner,
     deliveries,
-    with_innings,
+    regular_innings,
 )
 from wicketflow.operators.ordered import count_so_far, running, sum_so_far
 from wicketflow.runtime import materialize
@@ -52,7 +52,7 @@ def match_commentary(spark: SparkSession, source: Location) -> DataFrame:
     matches = union_all(archive.select("match_id") for archive in archives).dropna().distinct()
 
     balls = _notable_balls(batting, bowling)
-    scores = materialize(with_innings(snapshots))
+    scores = materialize(regular_innings(snapshots))
     parts = (
         _previews_and_results(matches, details),
         _ball_lines(balls),
@@ -159,16 +159,8 @@ def _score_lines(scores: DataFrame) -> DataFrame:
 
 
 def _innings_lines(scores: DataFrame) -> DataFrame:
-    closes = (
-        scores.groupBy("match_id", "innings")
-        .agg(F.max(F.struct(*EVENT_ORDER, "total_score")).alias("last"))
-        .select("match_id", "innings", "last.*")
-    )
-    score, innings = F.col("total_score").cast("long"), F.col("innings")
-    first = F.format_string("The first innings closes on %d, so the target is %d.", score, score + 1)
-    text = (
-        F.when(innings == 1, first)
-        .when(innings == 2, F.format_string("The chase ends on %d.", score))
-        .otherwise(F.format_string("A further innings ends on %d.", score))
-    )
-    return _lines(closes, innings=text)
+    score = F.col("total_score").cast("long")
+    target = F.format_string("The innings closes on %d, so the target is %d.", score, score + 1)
+    chase = F.format_string("The chase ends on %d.", score)
+    text = F.when(F.col("innings") == 1, target).otherwise(chase)
+    return _lines(scores.where("is_last"), innings=text)

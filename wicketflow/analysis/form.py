@@ -5,7 +5,7 @@ Events count as sent, including re-sent ones and negative corrections.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from wicketflow.functions.rates import card_strike_rate, economy_rate, strike_rate, total
@@ -127,12 +127,12 @@ def batting_consistency(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
-def batting_by_phase(spark: SparkSession, source: Location) -> DataFrame:
-    """Split each batter's scoring into opening, middle and closing overs.
+def _by_phase(spark: SparkSession, source: Location, discipline: Discipline) -> GroupedData:
+    """The named events, grouped by player and ``phase`` of the innings.
 
     Events carry no over number, so each ball is placed by the next score snapshot of its match.
     """
-    events = read_table(spark, source, BATTING.events).where(F.isnotnull("player_name"))
+    events = read_table(spark, source, discipline.events).where(F.isnotnull(discipline.name))
     placed = with_next_snapshot(events, read_table(spark, source, "match_stats"))
     overs = F.col("overs_completed")
     phase = (
@@ -141,8 +141,13 @@ def batting_by_phase(spark: SparkSession, source: Location) -> DataFrame:
         .when(overs <= _LAST_MIDDLE_OVER, "middle")
         .otherwise("closing")
     )
+    return placed.groupBy(discipline.name, phase.alias("phase"))
+
+
+def batting_by_phase(spark: SparkSession, source: Location) -> DataFrame:
+    """Split each batter's scoring into opening, middle and closing overs."""
     runs, balls = total("runs"), total("balls")
-    return placed.groupBy("player_name", phase.alias("phase")).agg(
+    return _by_phase(spark, source, BATTING).agg(
         F.count("*").alias("event_count"),
         runs.alias("runs"),
         balls.alias("balls"),
@@ -150,6 +155,17 @@ def batting_by_phase(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+def bowling_by_phase(spark: SparkSession, source: Location) -> DataFrame:
+    """Split each bowler's wickets and true economy into opening, middle and closing overs."""
+    deliveries, conceded = F.count("*"), total("runs_conceded")
+    return _by_phase(spark, source, BOWLING).agg(
+        deliveries.alias("deliveries"),
+        total("wickets").alias("wickets"),
+        conceded.alias("runs_conceded"),
+        economy_rate(conceded, deliveries).alias("economy_rate"),
+    )
+
+
 def strike_rate_definitions(spark: SparkSession, source: Location) -> DataFrame:
     """Show each batter's career strike rate under all four definitions in use.
 

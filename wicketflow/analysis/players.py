@@ -32,7 +32,8 @@ def player_comparison(spark: SparkSession, source: Location) -> DataFrame:
     # A tally follows the players of each total, so a running sum counts those strictly ahead.
     tallies = players.groupBy("discipline", "total").agg(F.count("*").alias("tally"))
     order = [-F.col("total"), F.isnotnull("tally"), "player_name"]
-    ranked = running(union_all([players, tallies]), ["discipline"], order, ahead=sum_so_far("tally"))
+    with_tallies = union_all([players, tallies])
+    ranked = running(with_tallies, ["discipline"], order, ahead=sum_so_far("tally"))
 
     two_fields = players.groupBy("discipline").agg(
         F.count("*").alias("field_size"), F.avg("total").alias("mean_total")

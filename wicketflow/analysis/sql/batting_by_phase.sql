@@ -1,19 +1,12 @@
 -- Each batter's scoring by the phase that the next score snapshot shows.
-WITH snapshots AS (
-    SELECT match_id, event_time, arg_min(overs_completed, event_id) AS overs
-    FROM match_stats
-    WHERE overs_completed IS NOT NULL AND match_id IS NOT NULL AND event_time IS NOT NULL
-    GROUP BY match_id, event_time
-)
 SELECT player_name,
-       CASE WHEN overs <= 6 THEN 'opening' WHEN overs <= 15 THEN 'middle'
-            WHEN overs > 15 THEN 'closing' ELSE 'unknown' END AS phase,
+       coalesce(phase, 'unknown') AS phase,
        count(*) AS event_count,
        coalesce(sum(runs), 0)::BIGINT AS runs,
        coalesce(sum(balls), 0)::BIGINT AS balls,
        100 * coalesce(sum(runs), 0) / nullif(sum(balls), 0) AS strike_rate
 FROM batting_events AS ball
-ASOF LEFT JOIN snapshots
-    ON ball.match_id = snapshots.match_id AND ball.event_time <= snapshots.event_time
+ASOF LEFT JOIN over_ends
+    ON ball.match_id = over_ends.match_id AND ball.event_time <= over_ends.event_time
 WHERE player_name IS NOT NULL
-GROUP BY player_name, phase
+GROUP BY ALL

@@ -92,8 +92,9 @@ def umpire_workload(spark: SparkSession, source: Location) -> DataFrame:
         F.max("match_date").alias("last_date"),
     )
     # Colleagues come from the short list within one announcement, so no join is needed for them.
+    colleagues = F.array_remove("panel", F.col("umpire"))
     partners = (
-        duties.select("umpire", F.explode(F.array_remove("panel", F.col("umpire"))).alias("partner"))
+        duties.select("umpire", F.explode(colleagues).alias("partner"))
         .groupBy("umpire", "partner")
         .agg(F.count("*").alias("shared"))
         .groupBy("umpire")

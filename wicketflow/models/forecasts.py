@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from wicketflow.functions.names import is_named
 from wicketflow.functions.rates import OVERS_PER_INNINGS
 from wicketflow.operators.cleaning import has_all
-from wicketflow.operators.joins import salted_join
-from wicketflow.operators.matches import EVENT_ORDER, with_innings
+from wicketflow.operators.matches import regular_innings
 from wicketflow.runtime import materialize
 from wicketflow.schemas import BATTING
 from wicketflow.storage import Location, read_table
@@ -28,6 +27,9 @@ HELD_OUT_FROM = "2025-01-01"
 # The pace of the first few overs says little, so it is damped as if these had been bowled as well.
 _SETTLING_OVERS = 5
 
+# Keeps the features of a chase finite once its last over has been bowled.
+_LEAST_OVERS_LEFT = 0.25
+
 # Just enough regularisation to keep a fit finite when there are few matches to learn from.
 _RIDGE = 1e-4
 
@@ -39,22 +41,14 @@ def _log_errors(
     log.info("%s on the held-out rows: %s", measure, errors.asDict())
 
 
-def _labelled_snapshots(
+def _snapshots_of(
     spark: SparkSession, source: Location, innings: int, held_out_from: str
-) -> DataFrame:
-    """The snapshots of one innings, with the match's two final totals and ``is_training``."""
-    snapshots = materialize(with_innings(read_table(spark, source, "match_stats")))
-
-    def final_total(number: int) -> Column:
-        return F.max_by("total_score", F.when(F.col("innings") == number, F.struct(*EVENT_ORDER)))
-
-    outcomes = snapshots.groupBy("match_id").agg(
-        (F.min("event_time") < F.lit(held_out_from).cast("timestamp_ntz")).alias("is_training"),
-        final_total(1).alias("first_total"),
-        final_total(2).alias("second_total"),
-    )
-    wanted = snapshots.where(F.col("innings") == innings)
-    return materialize(salted_join(wanted, outcomes, ["match_id"], "inner", ["event_id"]))
+) -> tuple[DataFrame, DataFrame]:
+    """The snapshots of one innings: those of the matches to train on, and the held-out ones."""
+    both = regular_innings(read_table(spark, source, "match_stats"))
+    snapshots = materialize(both.where(F.col("innings") == innings))
+    is_earlier = F.col("started_at") < F.lit(held_out_from).cast("timestamp_ntz")
+    return snapshots.where(is_earlier), snapshots.where(~is_earlier)
 
 
 def _overs_left() -> Column:
@@ -63,23 +57,22 @@ def _overs_left() -> Column:
 
 
 def _forecast(
-    snapshots: DataFrame, model: Estimator, features: list[Column], label: Column
+    training: DataFrame,
+    held_out: DataFrame,
+    model: Estimator,
+    features: list[Column],
+    label: Column,
 ) -> DataFrame:
     """The held-out snapshots with the ``prediction`` of a model fitted to the training ones.
 
     With nothing to tell apart, the prediction is the only label seen, or null if there was none.
     """
-    rows = snapshots.withColumn("features", array_to_vector(F.array(*features)))
-    training = rows.where("is_training").select("features", label.cast("double").alias("label"))
-    held_out = rows.where(~F.col("is_training"))
-    least, greatest = training.agg(F.min("label"), F.max("label")).first()
+    vector = array_to_vector(F.array(*features)).alias("features")
+    examples = training.select(vector, label.cast("double").alias("label"))
+    least, greatest = examples.agg(F.min("label"), F.max("label")).first()
     if least == greatest:
         return held_out.withColumn("prediction", F.lit(least).cast("double"))
-    return model.fit(training).transform(held_out)
-
-
-def _training_mean(snapshots: DataFrame, value: Column) -> Column:
-    return F.lit(snapshots.where("is_training").agg(F.avg(value)).first()[0])
+    return model.fit(examples).transform(held_out.select("*", vector))
 
 
 def innings_total_forecast(
@@ -90,24 +83,22 @@ def innings_total_forecast(
     A linear model learns the runs still to come from the overs left and the pace so far. It is
     trained on the matches that began before ``held_out_from``, and applied to the others.
     """
-    snapshots = _labelled_snapshots(spark, source, 1, held_out_from)
-    score, final, left = F.col("total_score").cast("double"), F.col("first_total"), _overs_left()
+    training, held_out = _snapshots_of(spark, source, 1, held_out_from)
+    score, final, left = F.col("total_score").cast("double"), F.col("final_total"), _overs_left()
     left_per_over = left / (OVERS_PER_INNINGS - left + _SETTLING_OVERS)
     features = [left, left_per_over, score * left_per_over]
     model = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE)
 
+    forecasts = _forecast(training, held_out, model, features, label=final - score)
     predicted = score + F.when(F.col("prediction") < 0, 0.0).otherwise(F.col("prediction"))
-    forecasts = _forecast(snapshots, model, features, label=final - score)
     _log_errors(
         forecasts,
         "Mean absolute error",
         lambda miss: F.avg(F.abs(miss)),
         model=predicted - final,
-        constant=_training_mean(snapshots, final) - final,
-    )
-    return forecasts.select(
-        "event_id", "match_id", final.alias("final_total"), predicted.alias("predicted_total")
+        constant=training.agg(F.avg(final)).scalar() - final,
     )
+    return forecasts.select("event_id", "match_id", final, predicted.alias("predicted_total"))
 
 
 def chase_win_probability(
@@ -119,21 +110,21 @@ def chase_win_probability(
     logistic model weighs the runs needed against the overs left, both on that scale. It is trained
     on the matches that began before ``held_out_from``, and applied to the others.
     """
-    snapshots = _labelled_snapshots(spark, source, 2, held_out_from)
+    training, held_out = _snapshots_of(spark, source, 2, held_out_from)
     to_beat, left = F.col("first_total"), _overs_left()
-    chased = F.col("second_total") > to_beat
+    chased = F.col("final_total") > to_beat
     outcome = chased.cast("double")
     needed = to_beat + 1.0 - F.col("total_score")
-    scatter = F.sqrt(left + 0.25)
+    scatter = F.sqrt(left + _LEAST_OVERS_LEFT)
     model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-3)
 
-    forecasts = _forecast(snapshots, model, [needed / scatter, left / scatter], label=outcome)
+    forecasts = _forecast(training, held_out, model, [needed / scatter, left / scatter], outcome)
     _log_errors(
         forecasts,
         "Mean squared error",
         lambda miss: F.avg(miss * miss),
         model=F.col("prediction") - outcome,
-        constant=_training_mean(snapshots, outcome) - outcome,
+        constant=training.agg(F.avg(outcome)).scalar() - outcome,
     )
     return forecasts.select(
         "event_id",

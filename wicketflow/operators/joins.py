@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketflow.runtime import materialize, parallelism
+from wicketflow.runtime import parallelism
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -31,8 +31,8 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 class SaltedRows:
     """The large side of a join, with every hot key cut into shares of at most one task's work.
 
-    ``spread_by`` names columns that tell the rows of one key apart. The keys are counted right away,
-    and without a hot one the join is the plain join.
+    ``spread_by`` names columns that tell the rows of one key apart. The keys are counted right
+    away, and without a hot one the join is the plain join.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]):
@@ -55,7 +55,7 @@ class SaltedRows:
 
     @contextmanager
     def cached(self) -> Iterator["SaltedRows"]:
-        """These rows partitioned, sorted and cached, so that repeated joins move only the other side.
+        """These rows partitioned, sorted and cached, so that each join moves only the other side.
 
         Pass materialised rows: the share of a lost executor is then simply read again.
         """

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketflow.operators.cleaning import has_all
-from wicketflow.operators.joins import union_all
-from wicketflow.operators.ordered import first_after, last_before, running, sum_so_far
-from wicketflow.runtime import materialize
+from wicketflow.operators.joins import salted_join, union_all
+from wicketflow.operators.ordered import first_after, min_so_far, running, top_per_group
 
 _DECISIVE_RESULTS = ("normal", "super over")
 
@@ -80,14 +79,46 @@ def with_next_snapshot(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     return timeline.where(~is_snapshot).drop("_overs")
 
 
-def with_innings(snapshots: DataFrame) -> DataFrame:
-    """The complete score snapshots with their ``innings`` number, from 1.
+def regular_innings(snapshots: DataFrame) -> DataFrame:
+    """The complete score snapshots of each match's first and second ``innings``.
 
-    Scorers send no such number: a new innings shows only in the overs starting again.
+    Scorers send no such number: an innings ends where the overs start again. Each row also tells
+    whether it ``is_last`` in its innings, that innings' ``final_total``, and the ``first_total``
+    and ``started_at`` of its match.
     """
     needed = ("match_id", "event_time", "total_score", "overs_completed")
     complete = snapshots.where(has_all(*needed)).select("event_id", *needed)
-    compared = running(complete, ["match_id"], EVENT_ORDER, before=last_before("overs_completed"))
-    opens = F.isnull("before") | (F.col("overs_completed") < F.col("before"))
-    marked = materialize(compared.select(*complete.columns, opens.cast("int").alias("opens")))
-    return running(marked, ["match_id"], EVENT_ORDER, innings=sum_so_far("opens")).drop("opens")
+    compared = running(
+        complete,
+        ["match_id"],
+        EVENT_ORDER,
+        started_at=min_so_far("event_time"),
+        next_overs=first_after("overs_completed"),
+    )
+    closes = compared.where("next_overs IS NULL OR next_overs < overs_completed")
+    snapshot = F.struct(*EVENT_ORDER, "total_score")
+    matches = (
+        top_per_group(closes, ["match_id"], EVENT_ORDER, 2, "innings")
+        .groupBy("match_id")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.min(snapshot).alias("first_close"),
+            F.max(snapshot).alias("last_close"),
+        )
+    )
+
+    first_close, last_close = F.col("first_close"), F.col("last_close")
+    in_first = snapshot <= first_close
+    own_close = F.when(in_first, first_close).otherwise(last_close)
+    return (
+        salted_join(complete, matches, ["match_id"], "inner", spread_by=["event_id"])
+        .where(snapshot <= last_close)
+        .select(
+            *complete.columns,
+            F.when(in_first, 1).otherwise(2).alias("innings"),
+            (snapshot == own_close).alias("is_last"),
+            own_close["total_score"].alias("final_total"),
+            first_close["total_score"].alias("first_total"),
+            "started_at",
+        )
+    )

@@ -65,7 +65,7 @@ def sent_fields(messages: DataFrame) -> DataFrame:
     last_first = F.reverse(F.map_entries(F.get(values, 0)))
     names = F.map_keys(F.get(values, 0))
     entries = F.when(F.size(F.array_distinct(names)) == F.size(names), last_first).otherwise(
-        F.filter(last_first, lambda entry, at: F.array_position(last_first.key, entry.key) == at + 1)
+        F.filter(last_first, lambda item, at: F.array_position(last_first.key, item.key) == at + 1)
     )
     return (
         messages.withColumn("_values", payloads.parse_values(marked, "map<string,string>"))

@@ -70,24 +70,25 @@ def max_before(value: Column | str) -> Accumulation:
     )
 
 
-def last_before(value: Column | str) -> Accumulation:
-    """The value of the nearest earlier row that has one."""
-    return _nearest(value, backwards=False)
+def min_so_far(value: Column | str) -> Accumulation:
+    """The least value up to and including the row."""
+    return Accumulation(
+        value,
+        fold=F.min,
+        summarise=lambda values, _: F.min(values),
+        combine=F.least,
+        includes_own_row=True,
+    )
 
 
 def first_after(value: Column | str) -> Accumulation:
     """The value of the nearest later row that has one."""
-    return _nearest(value, backwards=True)
-
-
-def _nearest(value: Column | str, backwards: bool) -> Accumulation:
-    outermost = F.min_by if backwards else F.max_by
     return Accumulation(
         value,
         fold=lambda values: F.last(values, ignorenulls=True),
-        summarise=lambda values, position: outermost(values, F.when(F.isnotnull(values), position)),
+        summarise=lambda values, position: F.min_by(values, F.when(F.isnotnull(values), position)),
         combine=F.coalesce,
-        backwards=backwards,
+        backwards=True,
     )
 
 

@@ -37,6 +37,9 @@ REPORT_HEADINGS = {
 _BUBBLE_PER_RUN = 3
 _BUBBLE_PER_WICKET = 30
 
+# A report has no more entries than its request has numbers, so a window over one is safe.
+_ONE_REPORT = ("request_id", "report")
+
 
 def report_entries(careers: DataFrame, discipline: Discipline) -> DataFrame:
     """Careers under column names that the two reports share; ``report`` tells them apart."""
@@ -85,7 +88,7 @@ def requested_reports(
 
     numbered = entries.join(roster.select("player_name", "ordinal"), "player_name")
     picks = ordinals.where(F.isnotnull("ordinal"))
-    place = F.row_number().over(Window.partitionBy("request_id", "report").orderBy(_report_order()))
+    place = F.row_number().over(Window.partitionBy(*_ONE_REPORT).orderBy(_report_order()))
     selected = salted_join(picks, numbered, ["ordinal"], "inner", spread_by=["request_id"])
 
     defaults = (
@@ -96,11 +99,20 @@ def requested_reports(
     return selected.withColumn("place", place).unionByName(defaults).drop("ordinal")
 
 
+def _bar_order(rate: str, name: str) -> list[Column]:
+    """Ascending sort keys for the bars of a chart. Rounding keeps equal means from differing."""
+    return [F.isnull(rate), F.round(rate, 6), *name_order(name)]
+
+
+def _scaled(value: Column, least: Column, greatest: Column) -> Column:
+    """Where a value lies on a colour scale from 0 to 1; 0 if all values are the same."""
+    return F.when(value.isNotNull(), F.zeroifnull(F.try_divide(value - least, greatest - least)))
+
+
 def _charted(careers: DataFrame, discipline: Discipline) -> tuple[DataFrame, DataFrame]:
     """The named careers, and the same with their ``bar_position`` by ascending rate."""
     named = materialize(careers.where(F.isnotnull(discipline.name)))
-    rate = discipline.career_rate
-    order = [F.isnull(rate), F.round(rate, 6), *name_order(discipline.name)]
+    order = _bar_order(discipline.career_rate, discipline.name)
     return named, running(named, [], order, bar_position=count_so_far())
 
 
@@ -109,7 +121,6 @@ def batting_chart(careers: DataFrame) -> DataFrame:
     named, bars = _charted(careers, BATTING)
     rate = F.col("avg_strike_rate")
     scale = named.agg(F.struct(F.min(rate).alias("least"), F.max(rate).alias("greatest"))).scalar()
-    share = F.try_divide(rate - F.col("scale.least"), F.col("scale.greatest") - F.col("scale.least"))
     return bars.withColumn("scale", scale).select(
         "player_name",
         "career_runs",
@@ -117,7 +128,7 @@ def batting_chart(careers: DataFrame) -> DataFrame:
         F.col("innings_count").alias("innings"),
         (F.col("highest_score").cast("long") * _BUBBLE_PER_RUN).alias("bubble_size"),
         "bar_position",
-        F.when(rate.isNotNull(), F.zeroifnull(share)).alias("scaled_strike_rate"),
+        _scaled(rate, F.col("scale.least"), F.col("scale.greatest")).alias("scaled_strike_rate"),
     )
 
 
@@ -137,3 +148,28 @@ def bowling_chart(careers: DataFrame) -> DataFrame:
         "bar_position",
         "line.*",
     )
+
+
+def report_charts(entries: DataFrame) -> DataFrame:
+    """The chart data for each of :func:`requested_reports`, scaled to that report's own players.
+
+    A batter's ``colour`` follows the strike rate and a bowler's the wickets. Only bowling charts
+    have an ``efficiency`` and a line at its mean.
+    """
+    report = Window.partitionBy(*_ONE_REPORT)
+    bats = F.col("report") == BATTING.label
+    coloured_by = F.when(bats, F.col("rate")).otherwise(F.col("total"))
+    ends = F.min(coloured_by).over(report), F.max(coloured_by).over(report)
+    bubble_unit = F.when(bats, _BUBBLE_PER_RUN).otherwise(_BUBBLE_PER_WICKET)
+    efficiency = F.when(~bats, F.col("per_appearance"))
+    bars = report.orderBy(_bar_order("rate", "player_name"))
+    return entries.select(
+        *_ONE_REPORT,
+        "place",
+        "player_name",
+        F.row_number().over(bars).alias("bar_position"),
+        (F.col("best").cast("long") * bubble_unit).alias("bubble_size"),
+        _scaled(coloured_by, *ends).alias("colour"),
+        efficiency.alias("efficiency"),
+        F.avg(efficiency).over(report).alias("mean_efficiency"),
+    )

@@ -21,12 +21,9 @@ def classify_roles(batting: DataFrame, bowling: DataFrame, *figures: str) -> Dat
     ``figures`` are columns of either table to carry along, for tables with one row per name.
     """
     batsman, bowler, all_rounder = ROLES
-    names = union_all(
-        [
-            batting.withColumn("bats", F.lit(True)),
-            bowling.withColumnRenamed("bowler_name", "player_name").withColumn("bats", F.lit(False)),
-        ]
-    )
+    batters = batting.withColumn("bats", F.lit(True))
+    bowlers = bowling.withColumn("bats", F.lit(False))
+    names = union_all([batters, bowlers.withColumnRenamed("bowler_name", "player_name")])
     role = F.when(F.every("bats"), batsman).when(F.some("bats"), all_rounder).otherwise(bowler)
     carried = [F.max(figure).alias(figure) for figure in figures]
     return names.groupBy("player_name").agg(role.alias("role"), *carried)

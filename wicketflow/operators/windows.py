@@ -120,16 +120,17 @@ def regroup_batting_windows(stats: DataFrame, length: str = "30 minutes") -> Dat
     )
 
 
-def latest_versions(stats: DataFrame, discipline: Discipline) -> DataFrame:
-    """One whole stored row per key, and the number of ``versions`` that the key had.
+def latest_versions(stats: DataFrame, discipline: Discipline, **over_all: Column) -> DataFrame:
+    """One whole stored row per key, the number of ``versions``, and any aggregates over them all.
 
     The latest batch wins; within a batch, the row that has seen the most play.
     """
     score, effort = discipline.window_figures
     newest = F.max(F.struct("batch_id", effort, score, discipline.window_rate))
+    aggregates = {"newest": newest, "versions": F.count("*"), **over_all}
     kept = [f"newest.{column}" for column in (score, effort, discipline.window_rate, "batch_id")]
     return (
         stats.groupBy(discipline.window_key)
-        .agg(newest.alias("newest"), F.count("*").alias("versions"))
-        .select(*discipline.window_key, *kept, "versions")
+        .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        .select(*discipline.window_key, *kept, "versions", *over_all)
     )

@@ -37,8 +37,8 @@ def import_cards(cards: DataFrame, store: Store, discipline: Discipline) -> Data
     table = store.table(discipline.careers)
     careers = careers_from_cards(cards, discipline)
     if table.exists():
-        stored = table.read().select(discipline.name, discipline.career_least_rate)
-        careers = careers.join(stored.withColumn("was_stored", F.lit(True)), discipline.name, "left")
+        kept = (discipline.name, discipline.career_least_rate, F.lit(True).alias("was_stored"))
+        careers = careers.join(table.read().select(*kept), discipline.name, "left")
     else:
         least_rate = F.lit(None).cast(RATE_TYPE).alias(discipline.career_least_rate)
         careers = careers.select("*", least_rate, F.lit(False).alias("was_stored"))

@@ -28,6 +28,11 @@ def report_folder(spark: SparkSession, target: Location | None) -> str:
     return new_folder(open_folder(spark, target).path("reports"))
 
 
+def stored_careers(spark: SparkSession, source: Location) -> list[DataFrame]:
+    """The batting and the bowling careers, as the batch analysis and card imports left them."""
+    return [read_table(spark, source, discipline.careers) for discipline in DISCIPLINES]
+
+
 def _deliver(rows: DataFrame, folder: str, discipline: Discipline) -> None:
     path = f"{folder}/{discipline.label}_statistics"
     if write_report(rows, path):
@@ -124,6 +129,16 @@ def scout_report_run(
     return deliver_requested_reports(requests, batting, bowling, report_folder(spark, store))
 
 
+def requested_report_charts(spark: SparkSession, source: Location) -> DataFrame:
+    """Prepare the charts that go with each requested report: bar order, colours and bubbles."""
+    requests = read_table(spark, source, "report_requests")
+    batting, bowling = concurrently(
+        spark, lambda kind: materialize(window_careers(spark, source, kind)), DISCIPLINES
+    )
+    roster = materialize(numbered_roster(batting, bowling))
+    return reports.report_charts(reports.requested_reports(requests, roster, batting, bowling))
+
+
 def batting_chart_table(spark: SparkSession, source: Location) -> DataFrame:
     """Prepare the batting charts for all players: bar order, colour scale and bubble size."""
     return reports.batting_chart(window_careers(spark, source, BATTING))

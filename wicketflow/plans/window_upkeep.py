@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wicketflow.functions.rates import total
 from wicketflow.operators.constraints import key_violations, split_by_limits
 from wicketflow.operators.joins import null_safe_join, union_all
 from wicketflow.operators.messages import decode
@@ -87,6 +88,32 @@ def bowling_stats_compaction(
     return _compact(spark, source, target, BOWLING)
 
 
+def _overcounted(stats: DataFrame, discipline: Discipline) -> DataFrame:
+    score = discipline.window_figures[0]
+    return (
+        latest_versions(stats, discipline, stored_total=F.sum(score))
+        .groupBy(F.col(discipline.name).alias("player_name"))
+        .agg(
+            (F.sum("versions") - F.count("*")).alias("outdated_rows"),
+            total("stored_total").alias("stored_total"),
+            total(score).alias("compacted_total"),
+        )
+        .where(F.col("outdated_rows") > 0)
+        .select(F.lit(discipline.label).alias("discipline"), "*")
+    )
+
+
+def career_overcounts(spark: SparkSession, source: Location) -> DataFrame:
+    """List the careers that outdated versions of windows inflate, and what compaction would leave.
+
+    Careers count every stored row, so a window that was stored twice counts twice.
+    """
+    return union_all(
+        _overcounted(read_table(spark, source, discipline.stats), discipline)
+        for discipline in DISCIPLINES
+    )
+
+
 def stats_key_violations(spark: SparkSession, source: Location) -> DataFrame:
     """Check both window tables against their primary key and their limit on names."""
     return union_all(

@@ -57,7 +57,7 @@ def read_messages(spark: SparkSession, source: Location) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaFeed:
-    """Topics on a Kafka cluster. ``options`` go to Spark's Kafka connector, which must be loaded."""
+    """Topics on Kafka. ``options`` go to Spark's Kafka connector, which must be loaded."""
 
     servers: str
     topics: Mapping[str, str] = field(default_factory=dict)

@@ -1,8 +1,8 @@
 """The results of the jobs, stated a second time in plain SQL (DuckDB's dialect).
 
-A job's statement is ``sql/<job>.sql`` in the job's own package. It ignores scale, which makes it the
-shortest exact account of what the job returns, and the tests hold the job to it. Statements may use
-the relations in ``operators/sql`` by their file names.
+A job's statement is ``sql/<job>.sql`` in the job's own package. It ignores scale, which makes it
+the shortest exact account of what the job returns, and the tests hold the job to it. Statements may
+use the relations in ``operators/sql`` by their file names.
 """
 
 import re
@@ -19,10 +19,12 @@ _SHARED = (
     "bowling_careers",
     "numbered_roster",
     "selected_players",
+    "requested_reports",
     "current_matches",
     "fixtures",
     "team_results",
     "paired_balls",
+    "over_ends",
 )
 
 
