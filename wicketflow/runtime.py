@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def session_builder(app_name: str = "wicketflow") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Any other session works as well."""
@@ -22,9 +25,21 @@ def session_builder(app_name: str = "wicketflow") -> SparkSession.Builder:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # With these two, streams and batch jobs reuse each other's generated code.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
     )
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams started from now on keep their state in RocksDB, unless a store was chosen.
+
+    Spark's default holds all state on the executors' heaps, which a long backlog can outgrow.
+    """
+    if spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffle of this session is spread over."""
     partitions = spark.conf.get(

@@ -5,6 +5,7 @@ A job without a target writes to a new folder under ``spark.checkpoint.dir``.
 """
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,15 @@ Table = FolderTable | DatabaseTable
 Location = str | os.PathLike | Store
 
 
-def open_store(spark: SparkSession, location: Location | None) -> Store:
+def open_store(
+    spark: SparkSession, location: Location | None, jdbc_options: Mapping[str, str] | None = None
+) -> Store:
     if isinstance(location, Store):
         return location
     place = scratch_folder(spark) if location is None else os.fspath(location)
-    return DatabaseStore(spark, place) if place.startswith("jdbc:") else FolderStore(spark, place)
+    if place.startswith("jdbc:"):
+        return DatabaseStore(spark, place, jdbc_options)
+    return FolderStore(spark, place)
 
 
 def open_folder(spark: SparkSession, location: Location | None) -> FolderStore:

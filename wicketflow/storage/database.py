@@ -7,6 +7,7 @@ stored here. The database's JDBC jar must be on Spark's class path.
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
@@ -32,6 +33,10 @@ class DatabaseStore:
         self.spark = spark
         self.url = url
         self.options = {**_DEFAULT_OPTIONS, **(options or {})}
+        # Spark gives Derby its texts as CLOBs, which Derby neither compares nor stores as VARCHAR.
+        self.texts_are_clobs = url.startswith("jdbc:derby:")
+        if self.texts_are_clobs:
+            self.options["pushDownPredicate"] = "false"
 
     def table(self, name: str) -> "DatabaseTable":
         return DatabaseTable(self, name, TABLE_KEYS.get(name, ()))
@@ -83,7 +88,7 @@ class DatabaseStore:
 
 
 class DatabaseTable:
-    """One table of a :class:`DatabaseStore`. Its writes are safe to repeat, so labels are unused."""
+    """One table of a :class:`DatabaseStore`. Writes are safe to repeat, so labels are unused."""
 
     def __init__(self, store: DatabaseStore, name: str, key: Sequence[str] = ()):
         self.store = store
@@ -100,17 +105,17 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """The table. Window tables and archives are read in several ranges of time at once."""
         store = self.store
-        whole = store.spark.read.jdbc(store.url, self.name, properties=store.options)
+        read = partial(store.spark.read.jdbc, store.url, self.name, properties=store.options)
+        whole = read()
         column = next((f'"{time}"' for time in _RANGE_COLUMNS if time in whole.columns), None)
         if column is None:
             return whole
-        ranges = self._time_ranges(column, int(store.options["numPartitions"]))
-        return store.spark.read.jdbc(store.url, self.name, predicates=ranges, properties=store.options)
+        return read(predicates=self._time_ranges(column, int(store.options["numPartitions"])))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table.
 
-        An existing table keeps its types, key and indexes, and its old rows until all new ones are in.
+        An existing table keeps its types, key and indexes, and its old rows until the new are in.
         """
         if self.exists():
             self._merge(rows, outdated=["1 = 1"])
@@ -136,7 +141,7 @@ class DatabaseTable:
     def _merge(self, rows: DataFrame, outdated: Sequence[str]) -> None:
         """Swap the stored rows that meet an ``outdated`` condition for ``rows``.
 
-        Executors fill a staging table in parallel; the database then takes it over in one transaction.
+        Executors fill a staging table in parallel; the database takes it over in one transaction.
         """
         self._load(rows, self.stage)
         columns = ", ".join(f'"{column}"' for column in rows.columns)
@@ -148,7 +153,8 @@ class DatabaseTable:
 
     def _time_ranges(self, column: str, count: int) -> list[str]:
         """Conditions of which every row meets exactly one. Spark cannot split on zoneless times."""
-        ends = [self.store.value(f"SELECT {end}({column}) FROM {self.name}") for end in ("MIN", "MAX")]
+        queries = [f"SELECT {end}({column}) FROM {self.name}" for end in ("MIN", "MAX")]
+        ends = [self.store.value(query) for query in queries]
         if None in ends or count == 1:
             return ["1 = 1"]
         first, last = map(datetime.fromisoformat, ends)
@@ -158,8 +164,7 @@ class DatabaseTable:
 
     def _operand(self, table: str, field: StructField) -> str:
         column = f'{table}."{field.name}"'
-        # Spark gives Derby its texts as CLOBs, which Derby neither compares nor stores as VARCHAR.
-        if isinstance(field.dataType, StringType) and self.store.url.startswith("jdbc:derby:"):
+        if isinstance(field.dataType, StringType) and self.store.texts_are_clobs:
             return f"CAST({column} AS VARCHAR(32672))"
         return column
 

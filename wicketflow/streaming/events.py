@@ -19,17 +19,17 @@ def _land(stream: TableStream, rows: DataFrame) -> StreamingQuery:
     return stream.append(by_day, partition_by=["received_day"])
 
 
-def start_feed_landing(job: LiveJob) -> list[StreamingQuery]:
+def start_feed_landing(job: LiveJob) -> dict[str, StreamingQuery]:
     """Append each topic to its archive table, and all other messages to ``rejected_messages``.
 
     Every table has a query of its own, and so Spark's guarantee that a message is stored once. The
-    target can then serve as the source of the batch jobs.
+    target can then serve as the source of the batch jobs. Returns the queries by table.
     """
     rejected = job.stream("rejected_messages")
-    queries = [_land(rejected, unreadable_messages(rejected.messages()))]
+    queries = {rejected.table: _land(rejected, unreadable_messages(rejected.messages()))}
     for topic, table in ARCHIVES.items():
         stream = job.stream(table)
-        queries.append(_land(stream, archive_rows(stream.messages(topic), topic)))
+        queries[table] = _land(stream, archive_rows(stream.messages(topic), topic))
     return queries
 
 
@@ -55,8 +55,8 @@ def start_delivery_pairs(job: LiveJob, spread: int = 1) -> StreamingQuery:
     """Append the batting and bowling events of the same match and moment to ``delivery_pairs``.
 
     The moment is part of the join key, so a busy match spreads over all tasks by itself. For feeds
-    that repeat single balls in floods, ``spread`` divides the batting events of each ball among that
-    many tasks, at the price of as many copies of the bowling state. It is fixed with the checkpoint.
+    that repeat single balls in floods, ``spread`` divides the batting events of each ball among
+    that many tasks, at the price of as many copies of the bowling state. The checkpoint fixes it.
     """
     stream = job.stream("delivery_pairs")
     ball = ["match_id", "event_time", CLOCK]
@@ -90,7 +90,7 @@ def stream_feed_landing(
 ) -> DataFrame:
     """Land the four topics as typed tables, and count what was landed and rejected per day."""
     job = LiveJob.catching_up(spark, source, target)
-    await_all(start_feed_landing(job))
+    await_all(start_feed_landing(job).values())
     landed = [job.target.read(t).withColumn("topic", F.lit(topic)) for topic, t in ARCHIVES.items()]
     written = union_all([job.target.read("rejected_messages"), *landed])
     return written.groupBy("topic", F.to_date("received_at").alias("received_day")).agg(

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
@@ -128,7 +128,7 @@ class TableStream:
 
 
 def await_all(
-    queries: Sequence[StreamingQuery], every_minute: Callable[[], None] = lambda: None
+    queries: Iterable[StreamingQuery], every_minute: Callable[[], None] = lambda: None
 ) -> None:
     """Wait until all queries have stopped. If one fails, stop the others and raise its error."""
     waiting, last_call = list(queries), time.monotonic()

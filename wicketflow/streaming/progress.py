@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from wicketflow.functions.times import from_instant
 from wicketflow.storage import FolderStore, FolderTable
@@ -17,7 +18,7 @@ log = logging.getLogger(__name__)
 PROGRESS_TABLE = "stream_progress"
 
 _PROGRESS_FIELDS = """
-    runId string, batchId bigint, timestamp timestamp_ltz, numInputRows bigint,
+    job string, runId string, batchId bigint, timestamp timestamp_ltz, numInputRows bigint,
     inputRowsPerSecond double, processedRowsPerSecond double, durationMs map<string, bigint>,
     eventTime struct<watermark: timestamp_ltz>,
     stateOperators array<struct<
@@ -31,7 +32,7 @@ def supervise(job: LiveJob, queries: Mapping[str, StreamingQuery]) -> None:
     The record is the table ``stream_progress`` in the job's checkpoint folder.
     """
     progress = ProgressLog(FolderStore(job.spark, job.checkpoint).table(PROGRESS_TABLE), queries)
-    await_all(list(queries.values()), every_minute=progress.record)
+    await_all(queries.values(), every_minute=progress.record)
     progress.record()
 
 
@@ -56,13 +57,16 @@ class ProgressLog:
                 if ran and progress.batchId > self._recorded_up_to[name]:
                     reports.append({"job": name, **json.loads(progress.json)})
                     self._recorded_up_to[name] = progress.batchId
-                    late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                    if late:
-                        log.warning("Batch %d of %s dropped %d late rows.", progress.batchId, name, late)
-        if reports:
+                    _warn_of_late_rows(name, progress)
+        if reports or not self.table.exists():
             self.table.append(_progress_rows(self.table.spark, reports))
 
 
+def _warn_of_late_rows(name: str, progress: StreamingQueryProgress) -> None:
+    if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+        log.warning("Batch %d of %s dropped %d late rows.", progress.batchId, name, late)
+
+
 def _progress_rows(spark: SparkSession, reports: list[dict]) -> DataFrame:
     """Spark's progress reports as flat rows.
 
@@ -73,7 +77,7 @@ def _progress_rows(spark: SparkSession, reports: list[dict]) -> DataFrame:
     def over_state(metric: str) -> Column:
         return F.aggregate(f"stateOperators.{metric}", F.lit(0).cast("long"), lambda a, b: a + b)
 
-    parsed = F.from_json(F.lit(json.dumps(reports)), f"array<struct<job string, {_PROGRESS_FIELDS}>>")
+    parsed = F.from_json(F.lit(json.dumps(reports)), f"array<struct<{_PROGRESS_FIELDS}>>")
     return (
         spark.range(1, numPartitions=1)
         .select(F.inline(parsed))
