@@ -1,0 +1 @@
+"""Tests of the library. ``TEST_DATA_DIR`` must name the folder that holds ``sf0.01``."""

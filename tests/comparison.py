@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from wicketflow.specifications import specification
+from wicketflow.specifications import specification, standalone
 
 
 def run_sql(statement: str, folder: Path) -> duckdb.DuckDBPyConnection:
@@ -19,8 +19,13 @@ def run_sql(statement: str, folder: Path) -> duckdb.DuckDBPyConnection:
     return connection.execute(statement)
 
 
+def fetch(statement: str, folder: Path) -> list[tuple]:
+    """The rows of a statement, which may use the relations that the jobs' statements share."""
+    return run_sql(standalone(statement), folder).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = [repr(None if isinstance(value, float) else [value]) for value in row]
     return exact, [value for value in row if isinstance(value, float)]
 
 
@@ -41,7 +46,9 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_meets_specification(result: DataFrame, job: Callable, folder: Path) -> None:
+def assert_meets_specification(
+    columns: list[str], rows: Iterable, job: Callable, folder: Path
+) -> None:
     expected = run_sql(specification(job), folder)
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result, expected.fetchall())
+    assert columns == [column[0] for column in expected.description]
+    assert_same_rows(rows, expected.fetchall())
