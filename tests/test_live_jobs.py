@@ -8,6 +8,7 @@ from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_meets_specification, assert_same_rows
 from tests.odd_tables import odd_tables
@@ -181,13 +182,16 @@ def test_a_copy_is_recognised_after_a_restart_and_an_old_event_is_late(job, arri
     assert_same_rows(passed_on.select("event_time"), [[at(0)], [at(30)], [at(31)]])
 
 
-def test_a_ball_is_paired_whichever_side_comes_first_and_however_it_is_spread(job, arrive):
-    for batted, bowled in ((0, 1), (1, 0)):
-        arrive("batting_events", [_event(batted, runs=runs) for runs in range(4)])
-        arrive("bowling_events", [_event(bowled, runs_conceded=4)])
-        pairs = job.finish(events.start_delivery_pairs(job, spread=3), "delivery_pairs")
-    expected = [(at(minute), extras) for minute in (0, 1) for extras in (1, 2, 3, 4)]
-    assert_same_rows(pairs.select("event_time", "extras"), expected)
+def test_flooded_balls_are_spread_and_paired_whichever_side_comes_first(job, arrive):
+    for batted, bowled, copies in ((0, 1, 2000), (1, 0, 1)):
+        arrive("batting_events", [_event(batted, runs=1)] * copies)
+        arrive("bowling_events", [_event(bowled, runs_conceded=3)] * copies)
+        query = events.start_delivery_pairs(job, archive=job.source.root if copies > 1 else None)
+        pairs = job.finish(query, "delivery_pairs")
+
+    files = F.count_distinct("_metadata.file_name")
+    per_ball = pairs.groupBy("event_time", "extras").agg(F.count("*"), files > 2)
+    assert_same_rows(per_ball, [(at(0), 2, 2000, True), (at(1), 2, 2000, True)])
 
 
 def test_a_milestone_is_announced_once_even_if_a_correction_undoes_it(job, arrive):

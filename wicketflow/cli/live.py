@@ -38,9 +38,8 @@ def add_commands(add_parser: AddParser) -> None:
     add("--slide", help="time between sliding windows")
     add("--lateness", default=Windowing.lateness, help="how late events may be (%(default)s)")
     add("--overs", type=float, default=Windowing.overs, help="bowled in a window (%(default)s)")
-    add("--archive", metavar=LOCATION, help="stored tables, for scoreboard and career_totals")
+    add("--archive", metavar=LOCATION, help="for scoreboard, career_totals and delivery_pairs")
     add("--run-no", type=int, help="number to publish bowling_change_log under")
-    add("--spread", type=int, help="tasks per ball for delivery_pairs")
     add("--longest-pause", type=minutes, metavar="MINUTES", help="within one of bowling_spells")
 
     replaying = add_command(add_parser, "replay", replay)

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from copy import copy
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wicketflow.runtime import parallelism
@@ -40,12 +40,9 @@ class SaltedRows:
         # Both sides hash their key as the same type. A key that shares the hash of a hot one is
         # merely salted as well.
         key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on])
-        hot = _hot_keys(rows, key_hash)
-        if hot:
-            shares = F.when(key_hash.isin(list(hot)), max(hot.values())).otherwise(1)
-            self.rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), shares))
-            self.on.append("_salt")
-            self.salts = F.explode(F.sequence(F.lit(0), shares - 1))
+        if hot := hot_keys(rows, key_hash).collect():
+            salt, self.salts = salt_columns(key_hash, hot, spread_by)
+            self.rows, self.on = rows.withColumn("_salt", salt), [*on, "_salt"]
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """The same rows as a plain inner or left join with ``other``."""
@@ -69,15 +66,24 @@ class SaltedRows:
             placed.unpersist()
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The hashes that hold more than an even share of a shuffle, with the shares that each holds.
+def hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """Each ``key_hash`` that holds more than an even share of a shuffle, and how many ``shares``.
 
     There are thus fewer of them than shuffle partitions, however large the table is.
     """
     sizes = rows.groupBy(key_hash.alias("key_hash")).count()
     even_share = sizes.agg(F.sum("count") / parallelism(rows.sparkSession)).scalar()
     shares = sizes.select("key_hash", F.ceil(F.col("count") / even_share).alias("shares"))
-    return dict(shares.where("shares > 1").collect())
+    return shares.where("shares > 1")
+
+
+def salt_columns(
+    key_hash: Column, hot: Sequence[Row], spread_by: Sequence[str]
+) -> tuple[Column, Column]:
+    """One salt for each row of the side with the ``hot`` keys, and all salts for the other side."""
+    most = max((key.shares for key in hot), default=1)
+    shares = F.when(key_hash.isin([key.key_hash for key in hot]), most).otherwise(1)
+    return F.pmod(F.hash(*spread_by), shares), F.explode(F.sequence(F.lit(0), shares - 1))
 
 
 def salted_join(

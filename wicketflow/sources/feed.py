@@ -5,7 +5,7 @@ batting, bowling, match_stats or match_details. A feed whose topics go by other
 mapping from kind to name.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +25,7 @@ _PARTITION_BITS = 16
 
 @dataclass(frozen=True)
 class Start:
-    """Where a stream begins the first time, and a folder in which a file feed remembers that."""
+    """Where a stream begins the first time, and a folder for what was decided then."""
 
     position: str
     folder: str
@@ -34,6 +34,15 @@ class Start:
         if self.position not in (EARLIEST, LATEST):
             raise ValueError(f"The start must be {EARLIEST} or {LATEST}, not {self.position!r}.")
 
+    def remembered(
+        self, spark: SparkSession, name: str, find: Callable[[], DataFrame]
+    ) -> DataFrame:
+        """What ``find`` gave when the stream was first started."""
+        table = FolderTable(spark, f"{self.folder}/{name}")
+        if not table.exists():
+            table.replace(find())
+        return table.read()
+
 
 def _topic_names(topics: Mapping[str, str], kinds: Sequence[str]) -> list[str]:
     return [topics.get(kind, kind) for kind in kinds]
@@ -132,10 +141,9 @@ class FileFeed:
             return rows
 
         arrival = F.array(epoch_micros("received_at"), column_names(table)[0])
-        bookmark = FolderTable(spark, f"{start.folder}/{table}")
-        if not bookmark.exists():
-            bookmark.replace(store.read(table).agg(F.max(arrival).alias("last_arrival")))
-        last_arrival = bookmark.read().first()[0]
+        newest = F.max(arrival).alias("last_arrival")
+        bookmark = start.remembered(spark, table, lambda: store.read(table).agg(newest))
+        last_arrival = bookmark.first()[0]
         return rows if last_arrival is None else rows.where(arrival > F.lit(last_arrival))
 
 

@@ -1,17 +1,21 @@
 """Live jobs that pass events on: landing them, removing copies, and pairing them by ball."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wicketflow.operators.joins import union_all
+from wicketflow.operators.joins import hot_keys, salt_columns, union_all
 from wicketflow.operators.messages import archive_rows, unreadable_messages
 from wicketflow.operators.windows import CLOCK, with_lateness_limit
-from wicketflow.schemas import ARCHIVES
-from wicketflow.storage import Location
+from wicketflow.schemas import ARCHIVES, DISCIPLINES
+from wicketflow.storage import Location, read_table
 from wicketflow.streaming.job import LiveJob, TableStream, await_all
 
 _EVENT_IDENTITY = ["player_name", "runs", "balls", "match_id", "event_time", "event_type"]
+_BALL = ["match_id", "event_time"]
+
+# A flood of copies that matters shows in a small share of the events.
+_FLOOD_SAMPLE = 0.01
 
 
 def _land(stream: TableStream, rows: DataFrame) -> StreamingQuery:
@@ -51,27 +55,54 @@ def start_batting_deduplication(job: LiveJob) -> StreamingQuery:
     return stream.for_each_batch(new_events, job.folder.table(stream.table).append)
 
 
-def start_delivery_pairs(job: LiveJob, spread: int = 1) -> StreamingQuery:
-    """Append the batting and bowling events of the same match and moment to ``delivery_pairs``.
+def _flooded_balls(stream: TableStream, archive: Location | None) -> list[Row]:
+    """The balls that are hot keys of a ``kind`` of event in the archive.
 
-    The moment is part of the join key, so a busy match spreads over all tasks by itself. For feeds
-    that repeat single balls in floods, ``spread`` divides the batting events of each ball among
-    that many tasks, at the price of as many copies of the bowling state. The checkpoint fixes it.
+    They decide how the join's state is laid out, so they are found once and kept with it.
     """
-    stream = job.stream("delivery_pairs")
-    ball = ["match_id", "event_time", CLOCK]
+    spark = stream.job.spark
 
-    def side(kind: str, *columns: str) -> DataFrame:
-        events = with_lateness_limit(stream.events(kind), job.windowing.lateness)
-        return events.select(F.col("event_id").alias(f"{kind}_event_id"), *ball, *columns)
+    def find() -> DataFrame:
+        if archive is None:
+            return spark.createDataFrame([], "key_hash bigint, shares bigint, kind string")
+        return union_all(
+            hot_keys(
+                read_table(spark, archive, discipline.events).sample(_FLOOD_SAMPLE, seed=0),
+                F.xxhash64(*_BALL),
+            ).withColumn("kind", F.lit(discipline.label))
+            for discipline in DISCIPLINES
+        )
 
-    batting = side("batting", "player_name", "runs").withColumn(
-        "salt", F.pmod(F.hash("batting_event_id"), F.lit(spread))
-    )
-    bowling = side("bowling", "bowler_name", "wickets", "runs_conceded").withColumn(
-        "salt", F.explode(F.lit(list(range(spread))))
-    )
-    pairs = batting.join(bowling, [*ball, "salt"]).select(
+    return stream.start.remembered(spark, "flooded_balls", find).collect()
+
+
+def start_delivery_pairs(job: LiveJob, archive: Location | None = None) -> StreamingQuery:
+    """Append the batting and bowling events of the same match and moment to ``delivery_pairs``.
+
+    The moment is part of the join key, so a busy match spreads over all tasks by itself. Where the
+    job begins with the backlog in ``archive``, balls that were re-sent in floods are salted too.
+    """
+    stream = job.stream("delivery_pairs")
+    flooded = _flooded_balls(stream, archive)
+
+    def salts(kind: str) -> tuple[Column, Column]:
+        hot = [ball for ball in flooded if ball.kind == kind]
+        return salt_columns(F.xxhash64(*_BALL), hot, spread_by=["event_id"])
+
+    def side(kind: str, other: str, *columns: str) -> DataFrame:
+        (own_salt, _), (_, all_salts) = salts(kind), salts(other)
+        return with_lateness_limit(stream.events(kind), job.windowing.lateness).select(
+            F.col("event_id").alias(f"{kind}_event_id"),
+            own_salt.alias(f"{kind}_salt"),
+            all_salts.alias(f"{other}_salt"),
+            *_BALL,
+            CLOCK,
+            *columns,
+        )
+
+    batting = side("batting", "bowling", "player_name", "runs")
+    bowling = side("bowling", "batting", "bowler_name", "wickets", "runs_conceded")
+    pairs = batting.join(bowling, [*_BALL, CLOCK, "batting_salt", "bowling_salt"]).select(
         "batting_event_id",
         "bowling_event_id",
         "match_id",
@@ -113,4 +144,4 @@ def stream_delivery_pairs(
 ) -> DataFrame:
     """Pair the batting and bowling streams, to see who faced whom and which runs were extras."""
     job = LiveJob.catching_up(spark, source, target)
-    return job.finish(start_delivery_pairs(job), "delivery_pairs")
+    return job.finish(start_delivery_pairs(job, archive=source), "delivery_pairs")

@@ -73,11 +73,11 @@ class TableStream:
 
     def messages(self, *kinds: str) -> DataFrame:
         """The raw messages of the given kinds, or of all if none is given."""
-        return self.job.source.messages(self.job.spark, kinds, self._start)
+        return self.job.source.messages(self.job.spark, kinds, self.start)
 
     def events(self, kind: str) -> DataFrame:
         """One kind of event, in the layout of its archive table."""
-        return self.job.source.events(self.job.spark, kind, self._start)
+        return self.job.source.events(self.job.spark, kind, self.start)
 
     def upsert(self, changes: DataFrame) -> StreamingQuery:
         """Start upserting the rows that each batch changes into the table."""
@@ -116,7 +116,7 @@ class TableStream:
         return query
 
     @property
-    def _start(self) -> Start:
+    def start(self) -> Start:
         return Start(self.job.start, f"{self.job.checkpoint}/{self.table}.start")
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:

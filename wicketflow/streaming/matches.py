@@ -68,9 +68,10 @@ def start_scoreboard(job: LiveJob, archive: Location) -> StreamingQuery:
     )
 
     def write(changed: DataFrame, label: str) -> None:
-        announced = read_table(job.spark, archive, "match_details")
-        details = current_details(announced.join(changed, "match_id", "left_semi"), *about)
-        board = changed.join(details, "match_id", "left")
+        details = current_details(read_table(job.spark, archive, "match_details"), *about)
+        # Spark moves the semi join ahead of the aggregation whenever the batch is small.
+        wanted = details.join(changed, "match_id", "left_semi")
+        board = changed.join(wanted, "match_id", "left")
         columns = ("match_id", *about, *figures, "event_time", "projected_total")
         job.target.table(stream.table).upsert(board.select(*columns), label)
 
