@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.tables import add_rows, at, window
+from wicketflow.operators.joins import look_up
 from wicketflow.runtime import materialize, shared_folder
 from wicketflow.schemas import BATTING
 from wicketflow.storage import FolderStore, FolderTable, files, open_folder
@@ -57,6 +58,13 @@ def test_later_upserts_win_and_null_is_a_key(store, totals):
     assert_same_rows(store.read("career_totals"), [("A", 4), ("B", 2), (None, 5), ("", 6)])
 
 
+def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(store, totals):
+    table = store.table("career_totals")
+    table.replace(totals(("A", 1), ("A", 2), ("B", 3), ("B", 3), (None, 4)))
+    table.upsert(totals(("A", 5), (None, 6), ("", 7)))
+    assert_same_rows(table.read(), [("A", 5), ("B", 3), ("B", 3), (None, 6), ("", 7)])
+
+
 def test_a_replacement_is_all_or_nothing(store, totals):
     table = store.table("career_totals")
     table.replace(totals(("A", 1), ("B", 2)))
@@ -103,6 +111,21 @@ def test_compaction_keeps_the_rows_and_frees_the_earlier_folders(table, totals):
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
+@pytest.mark.parametrize(("keys", "is_filtered"), [(2, True), (2000, False)])
+def test_a_small_lookup_reads_only_the_rows_of_its_keys(spark, table, totals, keys, is_filtered):
+    table.replace(totals(("0", 1), ("1", 1), ("other", 1)))
+    table.upsert(totals(("0", 2)))
+    table.upsert(totals(("0", 3), ("other", 3)))
+    batch = spark.range(keys).selectExpr("string(id) AS player_name")
+    found = look_up(table.read(), batch, ["player_name"])
+
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # A third scan reads nothing but the keys that changed since the snapshot, and all of those.
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "runs#" in line]
+    assert ["In(player_name" in scan for scan in scans] == [is_filtered] * 2
+    assert_same_rows(found, [("0", 3), ("1", 1)])
+
+
 def test_writes_that_do_not_fit_a_table_are_refused(spark, table, totals):
     with pytest.raises(FileNotFoundError):
         table.read()

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketflow.functions import rates
-from wicketflow.functions.names import is_named
 from wicketflow.schemas import BATTING, Discipline
 
 
@@ -65,21 +64,21 @@ def careers_from_windows(stats: DataFrame, discipline: Discipline) -> DataFrame:
 
 
 def careers_from_cards(cards: DataFrame, discipline: Discipline) -> DataFrame:
-    """One career per named player. Cards know no least rate, so that column is absent."""
+    """One career per player, and one under the null name for all cards that lack a name.
+
+    Cards know no least rate, so that column is absent.
+    """
     if discipline is BATTING:
         effort = rates.total("balls_faced")
         rate = rates.card_strike_rate(rates.total("runs"), effort)
     else:
         effort = rates.total("conceded")
         rate = rates.card_economy_rate(effort, F.sum("overs"))
-    return (
-        cards.where(is_named(discipline.name))
-        .groupBy(discipline.name)
-        .agg(
-            rates.total(discipline.score).alias(discipline.career_total),
-            rate.alias(discipline.career_rate),
-            effort.alias(discipline.career_effort),
-            F.max(discipline.score).alias(discipline.career_best),
-            F.count("*").alias(discipline.career_appearances),
-        )
+    name = F.nullif(discipline.name, F.lit("")).alias(discipline.name)
+    return cards.groupBy(name).agg(
+        rates.total(discipline.score).alias(discipline.career_total),
+        rate.alias(discipline.career_rate),
+        effort.alias(discipline.career_effort),
+        F.max(discipline.score).alias(discipline.career_best),
+        F.count("*").alias(discipline.career_appearances),
     )

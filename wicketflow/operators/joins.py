@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from wicketflow.runtime import parallelism
 
+_MOST_FILTER_VALUES = 500
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in it."""
@@ -23,9 +25,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``changes``, and the stored rows whose key is not among them."""
-    return null_safe_join(stored, changes.select(*key), key, "left_anti").unionByName(changes)
+def look_up(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in ``batch``, which is read twice and so should be cached.
+
+    A batch of a live job touches few matches or players. If so, the values of the first key column
+    are also handed to the scan as a filter, by which it skips the rest of a long history.
+    """
+    touched = batch.select(key[0]).distinct().limit(_MOST_FILTER_VALUES + 1).collect()
+    if len(touched) <= _MOST_FILTER_VALUES:
+        stored = stored.where(F.col(key[0]).isin([value for (value,) in touched]))
+    return stored.join(batch.select(*key), list(key), "left_semi")
 
 
 class SaltedRows:

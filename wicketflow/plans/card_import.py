@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketflow.functions.names import is_named
 from wicketflow.functions.rates import total
 from wicketflow.operators.cards import CARD_COLUMNS, cards_of, parse_cards
 from wicketflow.operators.careers import career_columns, careers_from_cards
@@ -26,13 +25,13 @@ from wicketflow.storage import (
 log = logging.getLogger(__name__)
 
 
-def import_cards(cards: DataFrame, store: Store, discipline: Discipline) -> DataFrame:
+def import_cards(cards: DataFrame, store: Store, discipline: Discipline) -> dict[str, int]:
     """Upsert the careers that ``cards`` add up to into the store's career table.
 
     A card career replaces the stored figures and never adds to them, so importing twice is
     harmless. Only the least rate, which cards do not know, stays as stored. Cards without a name
-    are dropped, and their number is logged. Returns the imported careers; ``was_stored`` tells an
-    update from an insert.
+    are dropped, and their number is logged. Returns the counts of the cards read and dropped, and
+    of the careers updated and inserted.
     """
     table = store.table(discipline.careers)
     careers = careers_from_cards(cards, discipline)
@@ -43,11 +42,18 @@ def import_cards(cards: DataFrame, store: Store, discipline: Discipline) -> Data
         least_rate = F.lit(None).cast(RATE_TYPE).alias(discipline.career_least_rate)
         careers = careers.select("*", least_rate, F.lit(False).alias("was_stored"))
     imported = materialize(careers.fillna({"was_stored": False}))
-    table.upsert(imported.select(career_columns(discipline)))
+    named = F.isnotnull(discipline.name)
+    table.upsert(imported.where(named).select(career_columns(discipline)))
 
-    nameless = cards.where(~is_named(discipline.name)).count()
-    log.info("Dropped %d %s cards for lack of a name.", nameless, discipline.label)
-    return imported
+    card_count = F.col(discipline.career_appearances)
+    counts = imported.agg(
+        total(card_count).alias("cards"),
+        total(F.when(~named, card_count)).alias("nameless_cards"),
+        F.count_if("was_stored").alias("updated"),
+        F.count_if(named & ~F.col("was_stored")).alias("inserted"),
+    ).first()
+    log.info("Dropped %d %s cards for lack of a name.", counts.nameless_cards, discipline.label)
+    return counts.asDict()
 
 
 def _with_career_table(
@@ -104,24 +110,13 @@ def read_card_files(
 
 
 def _import_and_verify(cards: DataFrame, store: Store, discipline: Discipline) -> DataFrame:
-    imported = import_cards(cards, store, discipline)
-    counts = [
-        cards.agg(
-            F.count("*").alias("cards"),
-            F.count_if(~is_named(discipline.name)).alias("nameless_cards"),
-        ),
-        imported.agg(
-            F.count_if("was_stored").alias("updated"),
-            F.count_if(~F.col("was_stored")).alias("inserted"),
-        ),
-        store.read(discipline.careers).agg(
-            F.count(discipline.name).alias("players_after"),
-            total(discipline.career_total).alias("total_after"),
-        ),
-    ]
-    stacked = union_all(counts)
-    side_by_side = [F.max(column).alias(column) for column in stacked.columns]
-    return stacked.agg(F.lit(discipline.label).alias("card_kind"), *side_by_side)
+    counts = import_cards(cards, store, discipline)
+    return store.read(discipline.careers).agg(
+        F.lit(discipline.label).alias("card_kind"),
+        *[F.lit(count).cast("long").alias(name) for name, count in counts.items()],
+        F.count(discipline.name).alias("players_after"),
+        total(discipline.career_total).alias("total_after"),
+    )
 
 
 def _import_lines(lines: DataFrame, store: Store) -> DataFrame:

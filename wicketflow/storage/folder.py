@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wicketflow.operators.joins import upsert
+from wicketflow.operators.joins import null_safe_join
 from wicketflow.schemas import TABLE_COLUMNS, TABLE_KEYS, column_names
 from wicketflow.storage import files
 
@@ -84,10 +84,15 @@ class FolderTable:
         self._add(rows, _CHANGES, label)
 
     def compact(self) -> None:
-        """Fold the changes so far into a snapshot, so that readers need not merge them again."""
+        """Fold the changes so far into a snapshot, so that readers need not merge them again.
+
+        The snapshot is sorted by key, which lets a filter on the key skip most of its files.
+        """
         writes = self._current()
         if len(writes) > 1:
-            self._save(self._merge(writes), writes[-1].number, _SNAPSHOT, writes[-1].label)
+            merged, last = self._merge(writes), writes[-1]
+            rows = merged.sort(self.key) if self.key else merged
+            self._save(rows, last.number, _SNAPSHOT, last.label)
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for the owner of the storage to expire."""
@@ -141,7 +146,9 @@ class FolderTable:
             return self._scan(writes).drop("write")
         if first.kind == _CHANGES:
             return self._newest(writes)
-        return upsert(self._scan([first]).drop("write"), self._newest(later), self.key)
+        changed_keys = self._scan(later).select(self.key)
+        unchanged = null_safe_join(self._scan([first]), changed_keys, self.key, "left_anti")
+        return unchanged.drop("write").unionByName(self._newest(later))
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wicketflow.functions.rates import projected_total
 from wicketflow.operators.cleaning import has_all
+from wicketflow.operators.joins import look_up
 from wicketflow.operators.matches import current_details
 from wicketflow.operators.messages import decode
 from wicketflow.sources.feed import EARLIEST
@@ -69,9 +70,7 @@ def start_scoreboard(job: LiveJob, archive: Location) -> StreamingQuery:
 
     def write(changed: DataFrame, label: str) -> None:
         details = current_details(read_table(job.spark, archive, "match_details"), *about)
-        # Spark moves the semi join ahead of the aggregation whenever the batch is small.
-        wanted = details.join(changed, "match_id", "left_semi")
-        board = changed.join(wanted, "match_id", "left")
+        board = changed.join(look_up(details, changed, ["match_id"]), "match_id", "left")
         columns = ("match_id", *about, *figures, "event_time", "projected_total")
         job.target.table(stream.table).upsert(board.select(*columns), label)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wicketflow.operators.cleaning import has_all
-from wicketflow.operators.joins import union_all
+from wicketflow.operators.joins import look_up, union_all
 from wicketflow.operators.ordered import running, sum_after
 from wicketflow.storage import Location
 from wicketflow.streaming.job import LiveJob
@@ -19,6 +19,7 @@ MILESTONES = [50, 100, 150, 200]
 
 _INNINGS = ["match_id", "player_name"]
 _ARRIVAL = ["received_at", "event_id"]
+_IS_TOTAL = "event_id IS NULL"
 
 
 def start_milestone_alerts(job: LiveJob) -> StreamingQuery:
@@ -37,7 +38,8 @@ def start_milestone_alerts(job: LiveJob) -> StreamingQuery:
         reached = _milestones_reached(balls_and_totals)
         if alerts.exists():
             # A correction can take a score back below a milestone that was already announced.
-            reached = reached.join(alerts.read(), [*_INNINGS, "milestone"], "left_anti")
+            announced = look_up(alerts.read(), balls_and_totals.where(_IS_TOTAL), _INNINGS)
+            reached = reached.join(announced, [*_INNINGS, "milestone"], "left_anti")
         alerts.append(reached, label)
 
     return stream.for_each_batch(union_all([balls, totals]), write)
@@ -45,7 +47,7 @@ def start_milestone_alerts(job: LiveJob) -> StreamingQuery:
 
 def _milestones_reached(balls_and_totals: DataFrame) -> DataFrame:
     """The first ball of the batch that lifts each score to each milestone."""
-    is_total = F.isnull("event_id")
+    is_total = F.expr(_IS_TOTAL)
     sign = F.when(is_total, 1).otherwise(-1)
     # The totals come last, so what follows a ball adds up to the totals less the later balls.
     scores = running(

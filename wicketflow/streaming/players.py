@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wicketflow.functions.rates import economy_rate, strike_rate, total
 from wicketflow.operators.cleaning import has_all
+from wicketflow.operators.joins import look_up
 from wicketflow.operators.messages import decode
 from wicketflow.schemas import BATTING
 from wicketflow.storage import Location, read_table
@@ -50,9 +51,14 @@ def start_career_totals(job: LiveJob, archive: Location) -> StreamingQuery:
     stream = job.stream("career_totals")
     serving = job.target.table(stream.table)
     named = F.isnotnull("player_name")
-    if not serving.exists():
+
+    def batch_careers() -> DataFrame:
         windows = read_table(job.spark, archive, BATTING.stats).where(named)
-        stored = windows.groupBy("player_name").agg(F.sum("total_runs").alias("stored_runs"))
+        stored_runs = F.sum("total_runs").alias("stored_runs")
+        return windows.groupBy("player_name").agg(stored_runs).sortWithinPartitions("player_name")
+
+    stored = stream.start.remembered(job.spark, "stored_runs", batch_careers)
+    if not serving.exists():
         nothing_yet = dict.fromkeys(("live_events", "live_runs"), F.lit(0).cast("long"))
         serving.replace(_career_totals(stored.withColumns(nothing_yet)))
 
@@ -62,11 +68,10 @@ def start_career_totals(job: LiveJob, archive: Location) -> StreamingQuery:
         .groupBy("player_name")
         .agg(F.count("*").alias("live_events"), F.sum("runs").alias("live_runs"))
     )
-    # Stored runs never change, so the table as it is now serves all batches of this run.
-    stored_runs = serving.read().select("player_name", "stored_runs")
 
     def write(changed: DataFrame, label: str) -> None:
-        serving.upsert(_career_totals(changed.join(stored_runs, "player_name", "left")), label)
+        players = changed.join(look_up(stored, changed, ["player_name"]), "player_name", "left")
+        serving.upsert(_career_totals(players), label)
 
     return stream.for_each_batch(live, write)
 

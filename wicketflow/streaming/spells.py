@@ -7,14 +7,13 @@ of the bowlers that it touches, which may extend them or join two into one.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 from pyspark.sql.streaming import StreamingQuery
 
 from wicketflow.functions.rates import economy_rate, total
 from wicketflow.operators.cleaning import has_all
-from wicketflow.operators.joins import union_all
+from wicketflow.operators.joins import look_up, union_all
 from wicketflow.storage import Location
 from wicketflow.streaming.job import LiveJob
 
@@ -46,8 +45,8 @@ def start_bowling_spells(job: LiveJob, longest_pause: timedelta = LONGEST_PAUSE)
         period = F.window("first_ball", f"{longest_pause.total_seconds()} seconds")
         stretches = _summed(new_balls.groupBy(*_BOWLER, period)).drop("window")
         if spells.exists():
-            stored = spells.read().join(stretches.select(_BOWLER), _BOWLER, "left_semi")
-            stretches = union_all([stretches, stored])
+            bowlers = new_balls.select(_BOWLER).distinct()
+            stretches = union_all([stretches, look_up(spells.read(), bowlers, _BOWLER)])
         spells.upsert(_joined_up(stretches, longest_pause), label)
 
     return stream.for_each_batch(balls, write)
