@@ -14,8 +14,7 @@ from tests.tables import add_rows, at, message, window
 from wicketflow.catalogue import JOBS
 from wicketflow.plans import card_import, careers, feed, scouting, window_upkeep
 from wicketflow.runtime import concurrently
-from wicketflow.schemas import BATTING
-from wicketflow.storage import FolderTable, read_table
+from wicketflow.storage import read_table
 
 _REPEATABLE = [
     "batch_analysis_run",
@@ -195,16 +194,18 @@ def test_quarantined_and_dropped_rows_are_kept_unchanged(spark, tmp_path):
         assert_same_rows(read_table(spark, tmp_path, table).select("runs", "balls"), [counts])
 
 
-def test_a_load_of_windows_is_folded_in_once(spark, tmp_path):
-    table = FolderTable(spark, str(tmp_path / "careers"), ["player_name"])
-    for load, rates in {"monday": ["100.00", "0.00"], "tuesday": ["0.01"]}.items():
-        rows = [window(0, player_name="A", total_runs=2, strike_rate=Decimal(r)) for r in rates]
-        add_rows(tmp_path / load, "batting_stats", rows)
-    for load in ("monday", "tuesday", "monday"):
-        windows = read_table(spark, tmp_path / load, "batting_stats")
-        careers.fold_in_windows(table, windows, BATTING, load)
+def test_each_day_of_windows_is_folded_in_once(spark, tmp_path):
+    def refreshed(day: int):
+        new_from = at(day * 24 * 60).date().isoformat()
+        return careers.career_incremental_refresh(spark, tmp_path, tmp_path, new_from)
 
-    figures = table.read().select("career_runs", "avg_strike_rate", "innings_count")
+    for day, rate in enumerate(["100.00", "0.00", "0.01"]):
+        stored = window(day * 24 * 60, player_name="A", total_runs=2, strike_rate=Decimal(rate))
+        add_rows(tmp_path, "batting_stats", [stored])
+        if day:
+            refreshed(day)
+
+    figures = refreshed(1).select("career_runs", "avg_strike_rate", "innings_count")
     assert_same_rows(figures, [(6, 100.01 / 3, 3)])
 
 

@@ -129,6 +129,23 @@ def test_a_failed_write_stops_the_job_and_is_redone_once(job, arrive, rows_were_
     assert_same_rows(log.select("total_wickets", "total_runs_conceded"), [(1, 2), (2, 5)])
 
 
+def test_a_batch_whose_executors_are_lost_is_recomputed_and_counts_once(job, arrive, monkeypatch):
+    upsert = FolderTable.upsert
+
+    def after_losing_shuffles_and_caches(table, rows, label):
+        node = job.spark._jvm.org.apache.spark.SparkEnv.get()
+        node.mapOutputTracker().removeOutputsOnExecutor(node.executorId())
+        for cached in job.spark._jsc.getPersistentRDDs():
+            node.blockManager().master().removeRdd(cached, True)
+        upsert(table, rows, label)
+
+    monkeypatch.setattr(FolderTable, "upsert", after_losing_shuffles_and_caches)
+    for runs in (1, 2):
+        arrive("feed_messages", [_ball(0, runs)])
+        windows.start_batting_windows(job).awaitTermination()
+    assert_same_rows(_runs_per_window(job), [(at(0), 3)])
+
+
 def test_a_running_job_starts_at_the_latest_message_and_follows_the_feed(job, arrive):
     live = replace(job, start=LATEST, trigger="100 milliseconds")
     arrive("feed_messages", [_ball(0, 1)])

@@ -140,6 +140,14 @@ def test_writes_that_do_not_fit_a_table_are_refused(spark, table, totals):
         table.upsert(totals(("A", 1)), label="../elsewhere")
 
 
+def test_changes_cannot_hide_a_plain_table_of_the_same_name(spark, tmp_path):
+    add_rows(tmp_path, "batting_stats", [window(0, player_name="A")])
+    store = FolderStore(spark, str(tmp_path))
+    with pytest.raises(FileExistsError, match="batting_stats.parquet"):
+        store.table("batting_stats").upsert(store.read("batting_stats").limit(0))
+    assert store.read("batting_stats").count() == 1
+
+
 def test_folders_are_listed_whatever_their_names(spark, tmp_path):
     folder, names = tmp_path / "a, {b}", ["c,d", "e f", "g}"]
     for name in names:

@@ -21,7 +21,11 @@ _SECONDS_PER_HOUR = 3600
 
 
 def feed_schema_drift(spark: SparkSession, source: Location) -> DataFrame:
-    """Show which fields and JSON types each topic really carries, and since when."""
+    """Count the top-level fields of each topic by their JSON type, with first and last arrival.
+
+    Decoding turns a renamed or retyped field into null without complaint; here it shows as a new
+    row.
+    """
     fields = sent_fields(read_messages(spark, source))
     return fields.groupBy("topic", "field_name", "json_type").agg(
         F.count("*").alias("messages"),
@@ -31,7 +35,10 @@ def feed_schema_drift(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def feed_throughput(spark: SparkSession, source: Location) -> DataFrame:
-    """Report sustained and peak message rates per topic and hour, for sizing the live jobs."""
+    """Measure the load that live jobs must bear: messages and bytes per topic and hour of arrival.
+
+    The peak is the busiest clock second of the hour, the earliest if there are several.
+    """
     seconds = (
         read_table(spark, source, "feed_messages")
         .groupBy("topic", F.window("received_at", "1 second")["start"].alias("second"))
@@ -116,7 +123,12 @@ def _compared_windows(events: DataFrame, discipline: Discipline, lateness: timed
 def stream_batch_reconcile(
     spark: SparkSession, source: Location, lateness: timedelta = LATENESS_LIMIT
 ) -> DataFrame:
-    """Measure per month how complete and accurate live windows are against a full recomputation."""
+    """Measure per month what the lateness limit costs the live windows.
+
+    The live side is taken to see only the events that arrive within the limit after their window's
+    end. ``completeness`` is the share of all windows that it has, and ``accuracy`` the share of
+    those whose sums are right.
+    """
     windows = union_all(
         _compared_windows(read_table(spark, source, discipline.events), discipline, lateness)
         for discipline in DISCIPLINES

@@ -30,7 +30,11 @@ def _placed_events(spark: SparkSession, source: Location, discipline: Discipline
 
 
 def running_strike_rate(spark: SparkSession, source: Location) -> DataFrame:
-    """Give each batter's score and strike rate after every ball of a match."""
+    """Trace every innings ball by ball: the batter's runs, balls and strike rate so far.
+
+    Balls are taken in the order of their time, then of their id. The rate is null while no balls
+    are counted.
+    """
     innings = ["match_id", "player_name"]
     figures = {"runs_so_far": sum_so_far("runs"), "balls_so_far": sum_so_far("balls")}
     balls = running(_placed_events(spark, source, BATTING), innings, EVENT_ORDER, **figures)
@@ -39,7 +43,10 @@ def running_strike_rate(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def running_economy(spark: SparkSession, source: Location) -> DataFrame:
-    """Give each bowler's figures and true economy after every ball of a match."""
+    """Trace each bowler's match ball by ball: deliveries, wickets, runs and economy so far.
+
+    Every event is one delivery, so this is the true economy, unlike that of the window tables.
+    """
     bowler = ["match_id", "bowler_name"]
     figures = {
         "deliveries_so_far": count_so_far(),
@@ -77,7 +84,10 @@ def _match_by_match(
 
 
 def batting_match_trend(spark: SparkSession, source: Location) -> DataFrame:
-    """Show each batter's runs per match, their change since the last and a five-match mean."""
+    """Show whether a batter is in form: runs per match, their change, and a five-match mean.
+
+    A player's matches are numbered by the time of their first ball in each.
+    """
 
     def trend(in_order: WindowSpec, recent: WindowSpec) -> dict[str, Column]:
         return {
@@ -91,7 +101,11 @@ def batting_match_trend(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def bowling_match_trend(spark: SparkSession, source: Location) -> DataFrame:
-    """Show each bowler's wickets per match, their change, and five-match wickets and economy."""
+    """Show whether a bowler is in form: wickets per match, their change, and five-match figures.
+
+    A bowler's matches are numbered by the time of their first ball in each. The recent economy
+    pools the runs and deliveries of those five matches.
+    """
 
     def trend(in_order: WindowSpec, recent: WindowSpec) -> dict[str, Column]:
         return {
@@ -111,9 +125,10 @@ def bowling_match_trend(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def batting_consistency(spark: SparkSession, source: Location) -> DataFrame:
-    """Measure how evenly each batter scores from match to match.
+    """Tell steady batters from streaky ones by the spread of their scores per match.
 
-    The exact median is safe for a busy name: Spark keeps a count per distinct score, not the rows.
+    ``variation`` is the sample standard deviation over the mean, so lower is steadier. The exact
+    median is safe for a busy name: Spark keeps a count per distinct score, not the rows.
     """
     events = read_table(spark, source, BATTING.events).where(has_all("player_name", "match_id"))
     scores = events.groupBy("player_name", "match_id").agg(total("runs").alias("score"))
@@ -145,7 +160,10 @@ def _by_phase(spark: SparkSession, source: Location, discipline: Discipline) ->
 
 
 def batting_by_phase(spark: SparkSession, source: Location) -> DataFrame:
-    """Split each batter's scoring into opening, middle and closing overs."""
+    """Show how each batter scores in overs 1 to 6, 7 to 15, and after that.
+
+    A ball that no score snapshot follows counts under the phase ``unknown``.
+    """
     runs, balls = total("runs"), total("balls")
     return _by_phase(spark, source, BATTING).agg(
         F.count("*").alias("event_count"),
@@ -156,7 +174,10 @@ def batting_by_phase(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def bowling_by_phase(spark: SparkSession, source: Location) -> DataFrame:
-    """Split each bowler's wickets and true economy into opening, middle and closing overs."""
+    """Show each bowler's wickets and true economy in overs 1 to 6, 7 to 15, and after that.
+
+    A ball that no score snapshot follows counts under the phase ``unknown``.
+    """
     deliveries, conceded = F.count("*"), total("runs_conceded")
     return _by_phase(spark, source, BOWLING).agg(
         deliveries.alias("deliveries"),

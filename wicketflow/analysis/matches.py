@@ -16,7 +16,11 @@ def _best(name: str, *order: Column, **figures: str) -> Column:
 
 
 def post_match_report(spark: SparkSession, source: Location) -> DataFrame:
-    """Summarise every archived match: teams, winner, runs, wickets, top scorer and best bowler."""
+    """Sum up every match that has balls in the archive, with its top scorer and best bowler.
+
+    The best bowler has the most wickets, then the fewest runs conceded. Nameless events count in
+    the totals only. Teams and winner come from the latest announcement, if there is one.
+    """
     top_scorer = _best("player_name", -F.col("runs"), top_scorer="player_name", top_score="runs")
     batting = (
         read_table(spark, source, BATTING.events)

@@ -51,7 +51,11 @@ def player_comparison(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def batter_bowler_matchups(spark: SparkSession, source: Location) -> DataFrame:
-    """Show how each batter has fared against each bowler, pairing the archives ball by ball."""
+    """Give the head-to-head figures of every batter and bowler who have met.
+
+    A ball counts if both archives have it and name its players. Of re-sent events, only the first
+    is used.
+    """
     balls = deliveries(*(read_table(spark, source, kind.events) for kind in DISCIPLINES))
     pair = ("player_name", "bowler_name")
     return (
@@ -68,7 +72,11 @@ def batter_bowler_matchups(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def player_name_variants(spark: SparkSession, source: Location) -> DataFrame:
-    """Find spellings that split one player's career, and prefer the most frequent of each group."""
+    """Find names that differ only in case, spacing or Unicode form, and so split one career.
+
+    Each such spelling is listed with the ``preferred`` one of its group, which is the most frequent
+    in the window and card tables. Nothing is changed.
+    """
     names = union_all(
         read_table(spark, source, table).select(F.col(discipline.name).alias("spelling"))
         for discipline in DISCIPLINES

@@ -58,14 +58,21 @@ def _with_trend(seasons: DataFrame, discipline: Discipline) -> DataFrame:
 
 
 def season_batting_trend(spark: SparkSession, source: Location) -> DataFrame:
-    """Follow each batter across seasons: totals, strike rate, change and a five-season mean."""
+    """Show how each batter develops: figures per season, their change, and a five-season mean.
+
+    A season in which a player has no card is skipped, and does not count as a season without runs.
+    """
     cards = _named_cards(spark, source, BATTING)
     seasons = cards.groupBy("player_name", "season").agg(*_batting_figures(F.count("*")))
     return _with_trend(seasons, BATTING)
 
 
 def season_bowling_trend(spark: SparkSession, source: Location) -> DataFrame:
-    """Follow each bowler across seasons: totals, economy, change and a five-season mean."""
+    """Show how each bowler develops: figures per season, their change, and a five-season mean.
+
+    A season in which a bowler has no card is skipped. The economy adds overs as plain decimals, to
+    agree with the imported careers.
+    """
     cards = _named_cards(spark, source, BOWLING)
     seasons = cards.groupBy("bowler_name", "season").agg(
         F.count("*").alias("spells"),
@@ -77,7 +84,11 @@ def season_bowling_trend(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def bowling_effectiveness(spark: SparkSession, source: Location) -> DataFrame:
-    """Rate bowlers by wickets per spell, runs and balls per wicket, and their true economy."""
+    """Show what a bowler's wickets cost in spells, runs and balls.
+
+    Overs are converted to balls first (3.4 is 22 balls), so ``true_economy`` differs from the
+    economy of the imported careers.
+    """
     cards = _named_cards(spark, source, BOWLING)
     careers = cards.groupBy("bowler_name").agg(
         F.count("*").alias("spells"),
@@ -96,7 +107,7 @@ def bowling_effectiveness(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def season_leaders(spark: SparkSession, source: Location, size: int = 10) -> DataFrame:
-    """List the leading run scorers and wicket takers of every season."""
+    """Draw up each season's leaderboards for runs and for wickets. Ties go by name."""
     board = ["season", "discipline"]
     totals = (
         _all_cards(spark, source)
@@ -111,7 +122,11 @@ def season_leaders(spark: SparkSession, source: Location, size: int = 10) -> Dat
 def team_selection(
     spark: SparkSession, source: Location, batters: int = 6, bowlers: int = 5
 ) -> DataFrame:
-    """Propose a best eleven per team and season: the top batters, then the top other bowlers."""
+    """Pick each team's side of the season: its best batters, then its best remaining bowlers.
+
+    Batters are ranked by runs and bowlers by wickets, ties by name. Nobody is picked twice, and
+    places stay empty where the cards name too few players.
+    """
     side = ["team", "season"]
     batting = F.col("discipline") == BATTING.label
     squads = materialize(
@@ -137,7 +152,10 @@ def team_selection(
 
 
 def player_venue_splits(spark: SparkSession, source: Location) -> DataFrame:
-    """Compare each batter's record at every venue with their strike rate overall."""
+    """Show where a batter does well: their figures per venue beside their overall strike rate.
+
+    Cards of matches without a known venue are gathered under null.
+    """
     cards = _named_cards(spark, source, BATTING)
     venues = current_details(read_table(spark, source, "match_details"), "venue")
     per_match = cards.groupBy("player_name", "match_id").agg(*_batting_figures(F.count("*")))

@@ -17,7 +17,11 @@ def _fixtures(spark: SparkSession, source: Location, *columns: str) -> DataFrame
 
 
 def team_season_records(spark: SparkSession, source: Location) -> DataFrame:
-    """Give each team's wins, losses and longest winning run per season."""
+    """Give each team's record per calendar year, with its longest run of wins.
+
+    Ties, abandoned matches and doubtful results are ``undecided``. They end a run of wins, but do
+    not enter the share of wins.
+    """
     dated = _fixtures(spark, source, "match_date").where(F.isnotnull("match_date"))
     results = by_team(dated).select(
         "team", F.year("match_date").alias("season"), "match_date", "match_id", "won"
@@ -46,7 +50,10 @@ def team_season_records(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def team_head_to_head(spark: SparkSession, source: Location) -> DataFrame:
-    """Give the record between every two teams that have met."""
+    """Count the wins on either side for every two teams that have met, and say when they last did.
+
+    ``team_a`` is the one whose name sorts first, whichever was announced first.
+    """
     meetings = _fixtures(spark, source, "match_date").withColumns(
         {"team_a": F.least("team1", "team2"), "team_b": F.greatest("team1", "team2")}
     )
@@ -61,7 +68,10 @@ def team_head_to_head(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def venue_toss_effect(spark: SparkSession, source: Location) -> DataFrame:
-    """Show per venue how often the toss winner also wins, and how often there is no result."""
+    """Show how much winning the toss is worth at each venue, and how often there is no result.
+
+    The share counts only decided matches whose toss went to one of the two teams.
+    """
     toss = F.col("toss_winner")
     with_known_toss = F.isnotnull("winner") & toss.isin(F.col("team1"), F.col("team2"))
     return (
@@ -78,7 +88,10 @@ def venue_toss_effect(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def umpire_workload(spark: SparkSession, source: Location) -> DataFrame:
-    """List each umpire's matches, venues and most frequent colleague."""
+    """Help to share out duties: each umpire's matches, venues, dates and usual colleague.
+
+    A name that is listed twice for a match counts once.
+    """
     details = read_table(spark, source, "match_details")
     duties = (
         current_details(details, "umpires", "venue", "match_date")
@@ -107,7 +120,10 @@ def umpire_workload(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def competition_groups(spark: SparkSession, source: Location) -> DataFrame:
-    """Find the groups of teams linked by any chain of matches; only there do ratings compare."""
+    """Find the groups of teams that are linked through any chain of matches.
+
+    Ratings can be compared only within such a group. A group is named after its first team.
+    """
     links = materialize(
         _fixtures(spark, source)
         .groupBy(F.col("team1").alias("a"), F.col("team2").alias("b"))

@@ -78,14 +78,22 @@ def _import_card_table(
 def import_batting_cards(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Upsert the careers on the batting cards into ``batch_batting_analysis``, and return it."""
+    """Merge the careers on the batting cards into ``batch_batting_analysis``, and return it.
+
+    A player's card figures replace the stored ones, and other players stay as they are. A target
+    without that table first gets it from the source's windows.
+    """
     return _import_card_table(spark, source, target, BATTING)
 
 
 def import_bowling_cards(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Upsert the careers on the bowling cards into ``batch_bowling_analysis``, and return it."""
+    """Merge the careers on the bowling cards into ``batch_bowling_analysis``, and return it.
+
+    A bowler's card figures replace the stored ones, and other bowlers stay as they are. A target
+    without that table first gets it from the source's windows.
+    """
     return _import_card_table(spark, source, target, BOWLING)
 
 

@@ -48,9 +48,10 @@ def rebuild_careers(
 def career_batting(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Roll the stored batting windows up into one career per player.
+    """Sum each player's stored batting windows into a career, in ``batch_batting_analysis``.
 
-    Replaces the table ``batch_batting_analysis``.
+    Every stored row counts as an innings, so compact the windows first if they hold old versions.
+    The average strike rate is the plain mean of the windows' rates, and null is a name.
     """
     return rebuild_careers(spark, source, target, BATTING)
 
@@ -58,9 +59,10 @@ def career_batting(
 def career_bowling(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Roll the stored bowling windows up into one career per bowler.
+    """Sum each bowler's stored windows into a career, in ``batch_bowling_analysis``.
 
-    Replaces the table ``batch_bowling_analysis``.
+    Every stored row counts as a spell, so compact the windows first if they hold old versions. The
+    average economy is the plain mean of the windows' rates, and null is a name.
     """
     return rebuild_careers(spark, source, target, BOWLING)
 
@@ -68,9 +70,10 @@ def career_bowling(
 def batting_half_hour_windows(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Regroup the stored batting windows into half hours per player.
+    """Gather each player's batting windows into half hours, in ``windowed_batting_analysis``.
 
-    Replaces the table ``windowed_batting_analysis``.
+    A stored window belongs to the half hour in which it starts. The strike rate is the plain mean
+    of the stored rates.
     """
     stats = read_table(spark, source, BATTING.stats)
     return replace_table(target, HALF_HOUR_TABLE, regroup_batting_windows(stats))
@@ -129,14 +132,16 @@ def career_incremental_refresh(
     target: Location | None = None,
     new_from: str = "2022-01-01",
 ) -> DataFrame:
-    """Build batting careers from the windows before a date, then fold in the later ones.
+    """Add the batting windows from a date on to the careers in ``incremental_batting_analysis``.
 
-    Keeps the table ``incremental_batting_analysis``; see :func:`fold_in_windows`.
+    The earlier windows are read only by the first run, which builds the table from them. Each later
+    run must name a date after all windows that were added so far; repeating a date changes nothing.
     """
     stats = read_table(spark, source, BATTING.stats)
     careers = open_folder(spark, target).table("incremental_batting_analysis")
     is_new = F.col("window_start") >= F.lit(new_from).cast("timestamp_ntz")
-    fold_in_windows(careers, stats.where(~is_new), BATTING, load=f"before-{new_from}")
+    if not careers.exists():
+        fold_in_windows(careers, stats.where(~is_new), BATTING, load=f"before-{new_from}")
     fold_in_windows(careers, stats.where(is_new), BATTING, load=f"from-{new_from}")
     return careers.read().select(*career_columns(BATTING), "outcome")
 
@@ -148,6 +153,9 @@ def register_career_views(spark: SparkSession, source: Location) -> None:
 
 
 def all_rounder_sql_view(spark: SparkSession, source: Location) -> DataFrame:
-    """Expose the careers as SQL views, and list through them everyone who both bats and bowls."""
+    """Offer the careers to SQL users as views, and ask them who both bats and bowls.
+
+    The views are named after the career tables, and last as long as the session.
+    """
     register_career_views(spark, source)
     return spark.sql(_ALL_ROUNDERS)

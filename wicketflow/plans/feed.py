@@ -24,7 +24,11 @@ log = logging.getLogger(__name__)
 
 
 def decode_event_messages(spark: SparkSession, source: Location) -> DataFrame:
-    """Decode batting, bowling and score messages into typed columns; bad values become null."""
+    """Read the JSON of all batting, bowling and score messages into typed columns.
+
+    Every message keeps its row. A field that cannot be read is null, and so are all fields of a
+    payload that is no complete JSON object. ``balls_faced`` is accepted for ``balls``.
+    """
     messages = read_messages(spark, source)
     return with_either_balls_field(decode(messages, "batting", "bowling", "match_stats")).select(
         "message_id",
@@ -43,7 +47,10 @@ def decode_event_messages(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def decode_match_details(spark: SparkSession, source: Location) -> DataFrame:
-    """Decode match announcements, with their lists of umpires, into typed columns."""
+    """Read the JSON of all match announcements into typed columns.
+
+    Every message keeps its row, with null for what cannot be read. Umpires stay in their order.
+    """
     decoded = decode(read_messages(spark, source), "match_details")
     return decoded.drop("topic", "received_at", "payload", "is_object")
 

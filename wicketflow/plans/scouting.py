@@ -57,7 +57,10 @@ def deliver_default_report(careers: DataFrame, discipline: Discipline, folder: s
 def batting_report_top10(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Deliver the default batting report: the ten highest career run scorers, as a CSV file."""
+    """Write the ten careers with the most runs to one CSV file, and return them.
+
+    A career without any recorded runs comes first, and ties go by name.
+    """
     careers = window_careers(spark, source, BATTING)
     return deliver_default_report(careers, BATTING, report_folder(spark, target))
 
@@ -65,7 +68,11 @@ def batting_report_top10(
 def bowling_report_top10(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Deliver the default bowling report: the ten highest career wicket takers, as a CSV file."""
+    """Write the ten careers with the most wickets to one CSV file, and return them.
+
+    Wicket efficiency is wickets per spell. A career without any recorded wickets comes first, and
+    ties go by name.
+    """
     careers = window_careers(spark, source, BOWLING)
     return deliver_default_report(careers, BOWLING, report_folder(spark, target))
 
@@ -83,12 +90,19 @@ def archive_top_run_scorers(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def player_roster(spark: SparkSession, source: Location) -> DataFrame:
-    """Classify every player as batsman, bowler or all-rounder, and number them for selection."""
+    """List every name as batsman, bowler or all-rounder, with the number that selects it.
+
+    Numbers run from 1 through the three roles in that order, and within a role by name.
+    """
     return numbered_roster(*(read_table(spark, source, kind.stats) for kind in DISCIPLINES))
 
 
 def resolve_selections(spark: SparkSession, source: Location) -> DataFrame:
-    """Resolve each scout's list of roster numbers to players, or say why it gives nobody."""
+    """Show which players each request's numbers stand for, or why it selects nobody.
+
+    Unknown and repeated numbers are ignored, but one piece that is no integer makes the whole
+    selection ``invalid``. The other failures are ``empty`` and ``unknown``.
+    """
     roster = materialize(player_roster(spark, source))
     return selected_players(read_table(spark, source, "report_requests"), roster)
 
@@ -120,7 +134,11 @@ def deliver_requested_reports(
 def scout_report_run(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Build both career tables and the roster, and deliver both reports for every request."""
+    """Answer all report requests: rebuild the careers, number the roster and write the CSV files.
+
+    Each request gets a batting and a bowling report on the players it selects. One that is blank,
+    mistyped or selects nobody gets the top ten instead, and never stops the job.
+    """
     requests = read_table(spark, source, "report_requests")
     store = open_folder(spark, target)
     batting, bowling = concurrently(
@@ -140,10 +158,18 @@ def requested_report_charts(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def batting_chart_table(spark: SparkSession, source: Location) -> DataFrame:
-    """Prepare the batting charts for all players: bar order, colour scale and bubble size."""
+    """Give a plotting tool what it needs to chart all named batters.
+
+    Bars run from the lowest strike rate to the highest, colours scale that rate from 0 to 1, and
+    bubbles grow with the highest score.
+    """
     return reports.batting_chart(window_careers(spark, source, BATTING))
 
 
 def bowling_chart_table(spark: SparkSession, source: Location) -> DataFrame:
-    """Prepare the bowling charts for all bowlers: bar order, efficiency and bubble size."""
+    """Give a plotting tool what it needs to chart all named bowlers.
+
+    Bars run from the lowest economy to the highest, and bubbles grow with the best figures. Every
+    row carries the line at the mean wicket efficiency, and the economy at which it is labelled.
+    """
     return reports.bowling_chart(window_careers(spark, source, BOWLING))

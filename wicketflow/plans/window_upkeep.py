@@ -8,10 +8,10 @@ from wicketflow.operators.constraints import key_violations, split_by_limits
 from wicketflow.operators.joins import null_safe_join, union_all
 from wicketflow.operators.messages import decode
 from wicketflow.operators.windows import latest_versions, window_totals, with_stored_rate
-from wicketflow.runtime import materialize
+from wicketflow.runtime import concurrently, materialize
 from wicketflow.schemas import BATTING, BOWLING, DISCIPLINES, Discipline
 from wicketflow.sources.feed import read_messages
-from wicketflow.storage import Location, open_folder, open_store, read_table, replace_table
+from wicketflow.storage import Location, open_folder, open_store, read_table
 
 
 def backfill_windows(
@@ -77,14 +77,22 @@ def _compact(
 def batting_stats_compaction(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Reduce the appended and replayed versions of each batting window to the latest one."""
+    """Rewrite the batting windows with only the latest version of each.
+
+    One whole stored row is kept per window and name; versions are never added up or mixed. Returns
+    these rows with the number of ``versions`` that each key had.
+    """
     return _compact(spark, source, target, BATTING)
 
 
 def bowling_stats_compaction(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Reduce the appended and replayed versions of each bowling window to the latest one."""
+    """Rewrite the bowling windows with only the latest version of each.
+
+    One whole stored row is kept per window and name; versions are never added up or mixed. Returns
+    these rows with the number of ``versions`` that each key had.
+    """
     return _compact(spark, source, target, BOWLING)
 
 
@@ -115,7 +123,11 @@ def career_overcounts(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def stats_key_violations(spark: SparkSession, source: Location) -> DataFrame:
-    """Check both window tables against their primary key and their limit on names."""
+    """Find the stored windows that a relational table with a primary key would not accept.
+
+    A key gets a row for each rule that it breaks: ``null_name``, ``long_name`` (over 100
+    characters) and ``repeated_key``.
+    """
     return union_all(
         key_violations(read_table(spark, source, discipline.stats), discipline)
         .withColumnRenamed(discipline.name, "player_name")
@@ -130,14 +142,15 @@ def _store_within_limits(
     events = decode(read_messages(spark, source), discipline.label)
     sound, refused = split_by_limits(materialize(window_totals(events, discipline)), discipline)
     store = open_store(spark, target)
-    store.table(discipline.stats).replace(sound)
-    return replace_table(store, discipline.rejects, refused)
+    parts = {discipline.stats: sound, discipline.rejects: refused}
+    concurrently(spark, lambda name: store.table(name).upsert(parts[name]), parts)
+    return store.read(discipline.rejects)
 
 
 def batting_sink_rejects(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Store the feed's batting windows, holding back those that the table's limits would refuse.
+    """Upsert the feed's batting windows, holding back those that the table's limits would refuse.
 
     Returns the refused windows, as written to ``batting_stats_rejects``.
     """
@@ -147,7 +160,7 @@ def batting_sink_rejects(
 def bowling_sink_rejects(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Store the feed's bowling windows, holding back those that the table's limits would refuse.
+    """Upsert the feed's bowling windows, holding back those that the table's limits would refuse.
 
     Returns the refused windows, as written to ``bowling_stats_rejects``.
     """

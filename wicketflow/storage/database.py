@@ -21,6 +21,7 @@ _DEFAULT_OPTIONS = {
     "fetchsize": "10000",
     "numPartitions": "8",
     "preferTimestampNTZ": "true",
+    "truncate": "true",
 }
 _LOAD_ATTEMPTS = 3
 _RANGE_COLUMNS = ("window_start", "received_at")

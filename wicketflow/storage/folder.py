@@ -105,8 +105,11 @@ class FolderTable:
         writes = self._writes()
         if label and any(self._completed([write for write in writes if write.label == label])):
             return
-        if kind == _CHANGES and (latest := next(self._completed(writes), None)):
-            rows = _conformed(rows, self._scan([latest]).drop("write").schema)
+        if kind == _CHANGES:
+            if latest := next(self._completed(writes), None):
+                rows = _conformed(rows, self._scan([latest]).drop("write").schema)
+            elif files.exists(self.spark, f"{self.path}.parquet"):
+                raise FileExistsError(f"A new table would hide the rows of {self.path}.parquet.")
         self._save(rows, writes[-1].number + 1 if writes else 1, kind, label)
 
     def _save(self, rows: DataFrame, number: int, kind: str, label: str) -> None:

@@ -119,7 +119,12 @@ def start_delivery_pairs(job: LiveJob, archive: Location | None = None) -> Strea
 def stream_feed_landing(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Land the four topics as typed tables, and count what was landed and rejected per day."""
+    """Store the raw feed as typed archive tables, in folders by the day of arrival.
+
+    A message that is no JSON object, or is on an unknown topic, is kept in ``rejected_messages``
+    instead. Returns per topic and day what was landed and rejected, counted from the written
+    tables.
+    """
     job = LiveJob.catching_up(spark, source, target)
     await_all(start_feed_landing(job).values())
     landed = [job.target.read(t).withColumn("topic", F.lit(topic)) for topic, t in ARCHIVES.items()]
@@ -134,7 +139,11 @@ def stream_feed_landing(
 def stream_dedup_batting(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Pass each batting event on only once, although scorers re-send after a lost connection."""
+    """Remove the copies that scorers send when they are unsure that a batting event arrived.
+
+    Events are copies if they agree in everything but their id and arrival. Two equal balls in the
+    same second therefore become one. Returns ``distinct_batting_events``.
+    """
     job = LiveJob.catching_up(spark, source, target)
     return job.finish(start_batting_deduplication(job), "distinct_batting_events")
 
@@ -142,6 +151,10 @@ def stream_dedup_batting(
 def stream_delivery_pairs(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Pair the batting and bowling streams, to see who faced whom and which runs were extras."""
+    """Join the batting and the bowling stream, to show who faced whom and which runs were extras.
+
+    The two events of a ball share their match and time. Re-sent events pair up as well, and an
+    event without a partner gives no row. Returns ``delivery_pairs``.
+    """
     job = LiveJob.catching_up(spark, source, target)
     return job.finish(start_delivery_pairs(job, archive=source), "delivery_pairs")

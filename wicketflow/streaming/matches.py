@@ -80,7 +80,11 @@ def start_scoreboard(job: LiveJob, archive: Location) -> StreamingQuery:
 def stream_match_summaries(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Turn every match announcement in the feed into a one-line summary."""
+    """Write one line of text for each match announcement in the feed.
+
+    A missing field shows as ``null``, and a payload that is no JSON object gives no line.
+    Corrections are announcements too, so a match can have several. Returns ``match_summaries``.
+    """
     job = LiveJob.catching_up(spark, source, target)
     return job.finish(start_match_summaries(job), "match_summaries")
 
@@ -88,7 +92,11 @@ def stream_match_summaries(
 def stream_match_state(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Bring the score, run rate and overs of every match up to date from the feed."""
+    """Catch up with the score topic: the latest score, run rate and overs of every match.
+
+    All figures come from the one message with the latest time, even if its score is lower, as it is
+    when a new innings begins. ``updates`` counts the messages. Returns ``match_state``.
+    """
     job = LiveJob.catching_up(spark, source, target)
     return job.finish(start_match_state(job), "match_state")
 
@@ -96,6 +104,10 @@ def stream_match_state(
 def stream_scoreboard(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Bring every match's scoreboard up to date: score, teams, venue and projected total."""
+    """Show every match's latest score beside its teams, venue and projected total.
+
+    The projection extends the pace so far to 20 overs. A match that was never announced is shown
+    without teams and venue. Returns ``scoreboard``.
+    """
     job = LiveJob.catching_up(spark, source, target)
     return job.finish(start_scoreboard(job, archive=source), "scoreboard")

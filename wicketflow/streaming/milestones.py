@@ -72,6 +72,10 @@ def _milestones_reached(balls_and_totals: DataFrame) -> DataFrame:
 def stream_milestone_alerts(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Raise one alert when a batter reaches 50, 100, 150 or 200 runs in a match."""
+    """Tell commentators when a batter first reaches 50, 100, 150 or 200 in a match.
+
+    Runs add up in the order of arrival. An alert stands even if a correction takes the score back,
+    and is never repeated. Returns ``milestone_alerts``.
+    """
     job = LiveJob.catching_up(spark, source, target)
     return job.finish(start_milestone_alerts(job), "milestone_alerts")

@@ -79,7 +79,11 @@ def start_career_totals(job: LiveJob, archive: Location) -> StreamingQuery:
 def stream_live_scorecard(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Bring each player's strike rate and economy in every match up to date from the feed."""
+    """Catch up with both ball topics: each player's batting and bowling figures per match.
+
+    Events need a match and a name, but no time. The economy is per six balls really bowled. Returns
+    ``live_scorecard``.
+    """
     job = LiveJob.catching_up(spark, source, target)
     return job.finish(start_live_scorecard(job), "live_scorecard")
 
@@ -87,6 +91,10 @@ def stream_live_scorecard(
 def stream_career_totals(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Add the live batting feed to the stored careers, for totals that are right to the ball."""
+    """Add the live batting feed to the stored careers, for totals that are right to the ball.
+
+    Every named player of either source has a row, with the stored and the live part shown
+    separately. Returns ``career_totals``.
+    """
     job = LiveJob.catching_up(spark, source, target)
     return job.finish(start_career_totals(job, archive=source), "career_totals")

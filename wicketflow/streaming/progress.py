@@ -32,8 +32,10 @@ def supervise(job: LiveJob, queries: Mapping[str, StreamingQuery]) -> None:
     The record is the table ``stream_progress`` in the job's checkpoint folder.
     """
     progress = ProgressLog(FolderStore(job.spark, job.checkpoint).table(PROGRESS_TABLE), queries)
-    await_all(queries.values(), every_minute=progress.record)
-    progress.record()
+    try:
+        await_all(queries.values(), every_minute=progress.record)
+    finally:
+        progress.record()
 
 
 class ProgressLog:

@@ -74,6 +74,10 @@ def _joined_up(stretches: DataFrame, longest_pause: timedelta) -> DataFrame:
 def stream_bowling_spells(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
-    """Detect real bowling spells, which end at a pause of more than ten minutes."""
+    """Group each bowler's balls into spells, which end at a pause of more than ten minutes.
+
+    The career tables call every window a spell; these are the real ones, open ones included. The
+    order of arrival does not matter. Returns ``bowling_spells``.
+    """
     job = LiveJob.catching_up(spark, source, target)
     return job.finish(start_bowling_spells(job), "bowling_spells")
