@@ -125,6 +125,21 @@ def test_styles_are_compact_and_ordered_by_attack(league):
     assert (np.diff(means @ [-1, 1, 1]) > 0).all()
 
 
+def test_planted_styles_are_recovered(spark, tmp_path):
+    # Made-up batters, from the most defensive to the most attacking: dots, fours and sixes in 100.
+    styles = [(70, 2, 0), (30, 5, 1), (30, 30, 2), (20, 15, 30)]
+    balls = [{"player_name": None, "runs": 6}, {"player_name": "few balls", "runs": 6}] * 29
+    for style, (dots, fours, sixes) in enumerate(styles):
+        for extra in range(5):
+            scored = [0] * (dots + extra) + [4] * fours + [6] * sixes
+            scored += [1] * (100 - len(scored)) + [None]
+            balls += [{"player_name": f"{style}-{extra}", "runs": runs} for runs in scored]
+    add_rows(tmp_path, "batting_events", balls)
+
+    found = batter_style_clusters(spark, tmp_path).select("player_name", "style")
+    assert_same_rows(found, [(f"{style}-{n}", style) for style in range(4) for n in range(5)])
+
+
 def test_totals_are_forecast_for_every_held_out_first_innings(runs):
     rows = runs.rows(innings_total_forecast)
     expected = _snapshots(runs, "event_id, match_id, set", "innings = 1 AND NOT is_training")
@@ -212,6 +227,15 @@ def test_a_forecast_does_not_look_at_later_snapshots(spark, tmp_path, forecast):
     assert so_far == pytest.approx({event: whole[event] for event in so_far})
 
 
+def test_a_steady_innings_is_forecast_closely(spark, tmp_path):
+    training = [snapshot for pace in range(5, 11) for snapshot in _innings(pace, 2024, 1, pace)]
+    incomplete = {"match_id": "m20", "event_time": datetime(2025, 5, 1), "total_score": 999}
+    add_rows(tmp_path, "match_stats", [*training, *_innings(20, 2025, 1, 9), incomplete])
+
+    forecasts = innings_total_forecast(spark, tmp_path).orderBy("event_id").collect()
+    assert [row.predicted_total for row in forecasts[4:]] == pytest.approx([180] * 16, rel=0.05)
+
+
 def test_there_is_no_forecast_without_earlier_matches(spark, tmp_path):
     add_rows(tmp_path, "match_stats", _innings(1, 2025, 1, 7, overs=2))
     expected = [(1101, "m1", 14, None), (1102, "m1", 14, None)]

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
@@ -168,6 +169,27 @@ def test_a_window_table_is_read_from_the_database_in_several_ranges(spark, tmp_p
     assert_same_rows(read_back, windows)
 
 
+def test_a_table_without_times_is_read_in_several_parts_too(database, totals):
+    rows = [("A", None), ("B", -(2**31)), *[("C", runs) for runs in range(-4, 8)]]
+    database.table("career_totals").replace(totals(*rows))
+    read_back = database.read("career_totals")
+    assert read_back.select(F.spark_partition_id()).distinct().count() == 8
+    assert_same_rows(read_back, rows)
+
+
+def test_rows_that_a_repeated_task_inserts_twice_are_noticed(database, totals, monkeypatch):
+    write, repeats = DataFrameWriter.jdbc, [True, False]
+
+    def sometimes_twice(writer, url, table, mode, options):
+        write(writer, url, table, mode, options)
+        if repeats.pop(0):
+            write(writer, url, table, "append", options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", sometimes_twice)
+    database.table("career_totals").replace(totals(("A", 1)))
+    assert_same_rows(database.read("career_totals"), [("A", 1)])
+
+
 def test_a_created_window_table_keeps_its_primary_key_when_replaced(spark, database):
     database.create_window_table(BATTING)
     database.create_window_table(BATTING)

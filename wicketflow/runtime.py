@@ -2,12 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -85,6 +86,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def counted_and_cached(rows: DataFrame) -> Iterator[int]:
+    """Compute ``rows`` once for all uses within the block, and give their number."""
+    was_cached = rows.storageLevel != StorageLevel.NONE
+    try:
+        yield (rows if was_cached else rows.persist()).count()
+    finally:
+        if not was_cached:
+            rows.unpersist()
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -12,8 +12,9 @@ from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import IntegralType, StringType, StructField, TimestampNTZType
 
+from wicketflow.runtime import counted_and_cached
 from wicketflow.schemas import MAX_NAME_LENGTH, RATE_TYPE, TABLE_KEYS, Discipline
 
 _DEFAULT_OPTIONS = {
@@ -24,7 +25,7 @@ _DEFAULT_OPTIONS = {
     "truncate": "true",
 }
 _LOAD_ATTEMPTS = 3
-_RANGE_COLUMNS = ("window_start", "received_at")
+_ROWS_PER_CONNECTION = 10_000
 
 
 class DatabaseStore:
@@ -34,6 +35,7 @@ class DatabaseStore:
         self.spark = spark
         self.url = url
         self.options = {**_DEFAULT_OPTIONS, **(options or {})}
+        self.connections = int(self.options["numPartitions"])
         # Spark gives Derby its texts as CLOBs, which Derby neither compares nor stores as VARCHAR.
         self.texts_are_clobs = url.startswith("jdbc:derby:")
         if self.texts_are_clobs:
@@ -88,6 +90,11 @@ class DatabaseStore:
             return result.getString(1) if result.next() else None
 
 
+def _remainders(column: str, count: int) -> list[str]:
+    """Conditions on a whole number, of which every row meets exactly one."""
+    return [f"ABS(MOD(COALESCE({column}, 0), {count})) = {part}" for part in range(count)]
+
+
 class DatabaseTable:
     """One table of a :class:`DatabaseStore`. Writes are safe to repeat, so labels are unused."""
 
@@ -104,14 +111,15 @@ class DatabaseTable:
             return catalogue.getTables(None, connection.getSchema(), name, None).next()
 
     def read(self) -> DataFrame:
-        """The table. Window tables and archives are read in several ranges of time at once."""
-        store = self.store
+        """The table, read in several parts at once: by time if it has one, else by a number."""
+        store, parts = self.store, self.store.connections
         read = partial(store.spark.read.jdbc, store.url, self.name, properties=store.options)
         whole = read()
-        column = next((f'"{time}"' for time in _RANGE_COLUMNS if time in whole.columns), None)
-        if column is None:
-            return whole
-        return read(predicates=self._time_ranges(column, int(store.options["numPartitions"])))
+        for kinds, split in ((TimestampNTZType, self._time_ranges), (IntegralType, _remainders)):
+            for field in whole.schema:
+                if isinstance(field.dataType, kinds):
+                    return read(predicates=split(f'"{field.name}"', parts))
+        return whole
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table.
@@ -121,14 +129,14 @@ class DatabaseTable:
         if self.exists():
             self._merge(rows, outdated=["1 = 1"])
         else:
-            self._load(rows, self.name)
+            self._create(rows)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Let ``rows`` take the place of all stored rows with the same key. Null equals null."""
         if not self.key:
             raise ValueError(f"{self.name} has no key to upsert by.")
         if not self.exists():
-            self._load(rows.limit(0), self.name)
+            self._create(rows.limit(0))
 
         keys = [rows.schema[column] for column in self.key]
         pairs = [(self._operand(self.name, key), self._operand(self.stage, key)) for key in keys]
@@ -139,6 +147,14 @@ class DatabaseTable:
         staged = f"EXISTS (SELECT 1 FROM {self.stage} WHERE {{}})"
         self._merge(rows, [staged.format(equal), staged.format(f"({has_null}) AND {alike}")])
 
+    def _create(self, rows: DataFrame) -> None:
+        """Make the table from its first rows, with an index by which upserts find their keys."""
+        self._load(rows, self.name)
+        indexed = [f'"{key}"' for key in self.key if not self._is_clob(rows.schema[key])]
+        if indexed:
+            columns = ", ".join(indexed)
+            self.store.execute(f"CREATE INDEX {self.name}_key ON {self.name} ({columns})")
+
     def _merge(self, rows: DataFrame, outdated: Sequence[str]) -> None:
         """Swap the stored rows that meet an ``outdated`` condition for ``rows``.
 
@@ -163,11 +179,12 @@ class DatabaseTable:
         inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
         return [f"{column} IS NULL OR {column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
 
+    def _is_clob(self, field: StructField) -> bool:
+        return self.store.texts_are_clobs and isinstance(field.dataType, StringType)
+
     def _operand(self, table: str, field: StructField) -> str:
         column = f'{table}."{field.name}"'
-        if isinstance(field.dataType, StringType) and self.store.texts_are_clobs:
-            return f"CAST({column} AS VARCHAR(32672))"
-        return column
+        return f"CAST({column} AS VARCHAR(32672))" if self._is_clob(field) else column
 
     def _load(self, rows: DataFrame, table: str) -> None:
         """Fill a table with exactly ``rows``.
@@ -176,9 +193,10 @@ class DatabaseTable:
         The row count shows that, and the load is then repeated from an empty table.
         """
         store = self.store
-        expected = rows.count()
-        for _ in range(_LOAD_ATTEMPTS):
-            rows.write.jdbc(store.url, table, "overwrite", store.options)
-            if int(store.value(f"SELECT COUNT(*) FROM {table}")) == expected:
-                return
+        with counted_and_cached(rows) as expected:
+            tasks = min(store.connections, expected // _ROWS_PER_CONNECTION + 1)
+            for _ in range(_LOAD_ATTEMPTS):
+                rows.repartition(tasks).write.jdbc(store.url, table, "overwrite", store.options)
+                if int(store.value(f"SELECT COUNT(*) FROM {table}")) == expected:
+                    return
         raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it.")

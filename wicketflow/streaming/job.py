@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wicketflow.operators.windows import QUARTER_HOURS, Windowing
+from wicketflow.runtime import counted_and_cached
 from wicketflow.sources.feed import EARLIEST, LATEST, Feed, FileFeed, Start
 from wicketflow.storage import FolderStore, Location, Store, open_folder
 
@@ -100,16 +101,13 @@ class TableStream:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             # Spark fails to cache a batch whose sort order names a column of the source. This
             # coalesce merges nothing, but makes it forget the order.
-            rows = batch.coalesce(_ALL_PARTITIONS).persist()
-            try:
-                # Counting runs the whole batch, so its state is saved even if nothing is written.
-                count = rows.count()
+            rows = batch.coalesce(_ALL_PARTITIONS)
+            # Counting runs the whole batch, so its state is saved even if nothing is written.
+            with counted_and_cached(rows) as count:
                 if count or not table.exists():
                     few_files = rows.coalesce(count // _ROWS_PER_TASK + 1)
                     write(few_files, f"{query_id.result()}-{batch_id}")
                     log.info("Batch %d brought %d rows for %s.", batch_id, count, self.table)
-            finally:
-                rows.unpersist()
 
         query = self._writer(changes).outputMode("update").foreachBatch(write_batch).start()
         query_id.set_result(query.id)
