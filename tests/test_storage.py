@@ -16,6 +16,7 @@ from wicketflow.operators.joins import look_up
 from wicketflow.runtime import materialize, shared_folder
 from wicketflow.schemas import BATTING
 from wicketflow.storage import FolderStore, FolderTable, files, open_folder
+from wicketflow.storage import folder as folder_tables
 from wicketflow.storage.embedded import embedded_database
 
 
@@ -112,6 +113,38 @@ def test_compaction_keeps_the_rows_and_frees_the_earlier_folders(table, totals):
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
+@pytest.mark.parametrize("key", [["player_name"], []], ids=["upserts", "appends"])
+def test_many_small_writes_are_read_from_few_folders(spark, tmp_path, totals, monkeypatch, key):
+    monkeypatch.setattr(folder_tables, "_FOLD_PERIODS", (3, 9))
+    table = FolderTable(spark, str(tmp_path), key)
+    rows = [(str(number % 7), number) for number in range(1, 14)]
+    for row in rows:
+        (table.upsert if key else table.append)(totals(row))
+
+    assert_same_rows(table.read(), dict(rows).items() if key else rows)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 4
+
+
+def test_a_compaction_that_the_writer_overtakes_loses_nothing(spark, tmp_path, totals, monkeypatch):
+    monkeypatch.setattr(folder_tables, "_FOLD_PERIODS", (4,))
+    writer, compactor = FolderTable(spark, str(tmp_path)), FolderTable(spark, str(tmp_path))
+    save = compactor._save
+
+    def after_further_writes(*arguments):
+        writer.append(totals(("A", 3)))
+        writer.append(totals(("A", 4)))
+        save(*arguments)
+
+    writer.append(totals(("A", 1)))
+    writer.append(totals(("A", 2)))
+    monkeypatch.setattr(compactor, "_save", after_further_writes)
+    compactor.compact()
+
+    assert_same_rows(writer.read(), [("A", runs) for runs in (1, 2, 3, 4)])
+    superseded = compactor.superseded_folders()
+    assert not any(folder in file for folder in superseded for file in writer.read().inputFiles())
+
+
 @pytest.mark.parametrize(("keys", "is_filtered"), [(2, True), (2000, False)])
 def test_a_small_lookup_reads_only_the_rows_of_its_keys(spark, table, totals, keys, is_filtered):
     table.replace(totals(("0", 1), ("1", 1), ("other", 1)))

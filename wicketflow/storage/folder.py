@@ -10,7 +10,7 @@ A table has one writer at a time. Compaction may run beside that writer.
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,24 +21,32 @@ from wicketflow.operators.joins import null_safe_join
 from wicketflow.schemas import TABLE_COLUMNS, TABLE_KEYS, column_names
 from wicketflow.storage import files
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
 _LABEL = r"[A-Za-z0-9_-]*"
-_WRITE_FOLDER = re.compile(rf"write=(\d+)\.({_CHANGES}|{_SNAPSHOT})\.({_LABEL})\.(\w+)")
+_WRITE_FOLDER = re.compile(rf"write=(\d+)\.(\d+)\.({_LABEL})\.(\w+)")
+
+# After every so many writes, that many are folded into one. This keeps the subfolders that a reader
+# needs to a few dozen, although a live job adds one every few seconds.
+_FOLD_PERIODS = (16, 256, 4096)
 
 # A Parquet file below this size has too few row groups to keep all cores busy.
 _SMALL_FILE_BYTES = 64 * 2**20
 
 
 class _Write(NamedTuple):
+    """A subfolder that stands for the last ``span`` writes up to ``number``; a snapshot for all."""
+
     number: int
-    kind: str
+    span: int
     label: str
     attempt: str
 
+    @property
+    def follows(self) -> int:
+        return self.number - self.span
+
     @property
     def folder(self) -> str:
-        return f"write={self.number:010d}.{self.kind}.{self.label}.{self.attempt}"
+        return f"write={self.number:010d}.{self.span}.{self.label}.{self.attempt}"
 
 
 def _conformed(rows: DataFrame, stored: StructType) -> DataFrame:
@@ -62,7 +70,7 @@ class FolderTable:
         self._last_saved: dict[_Write, StructType] = {}
 
     def exists(self) -> bool:
-        return any(self._completed(self._writes()))
+        return self._newest_complete(self._writes()) is not None
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned DataFrame."""
@@ -70,50 +78,58 @@ class FolderTable:
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._add(rows, _SNAPSHOT, label)
+        self._add(rows, label, is_whole=True)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Let ``rows`` take the place of all stored rows with the same key. Null equals null."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by.")
-        self._add(rows, _CHANGES, label)
+        self._add(rows, label, is_whole=False)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         if self.key:
             raise ValueError(f"{self.path} has a key; upsert into it instead.")
-        self._add(rows, _CHANGES, label)
+        self._add(rows, label, is_whole=False)
 
     def compact(self) -> None:
-        """Fold the changes so far into a snapshot, so that readers need not merge them again.
-
-        The snapshot is sorted by key, which lets a filter on the key skip most of its files.
-        """
-        writes = self._current()
-        if len(writes) > 1:
-            merged, last = self._merge(writes), writes[-1]
-            rows = merged.sort(self.key) if self.key else merged
-            self._save(rows, last.number, _SNAPSHOT, last.label)
+        """Fold all changes so far into a new snapshot, so that readers need not merge them."""
+        self._fold(self._current())
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for the owner of the storage to expire."""
-        oldest_needed = self._current()[0]
-        return [self._path(write) for write in self._writes() if write < oldest_needed]
+        snapshot = self._current()[0]
+        return [self._path(write) for write in self._writes() if write < snapshot]
 
-    def _add(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _add(self, rows: DataFrame, label: str, is_whole: bool) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
         writes = self._writes()
-        if label and any(self._completed([write for write in writes if write.label == label])):
+        if label and self._newest_complete(write for write in writes if write.label == label):
             return
-        if kind == _CHANGES:
-            if latest := next(self._completed(writes), None):
-                rows = _conformed(rows, self._scan([latest]).drop("write").schema)
-            elif files.exists(self.spark, f"{self.path}.parquet"):
-                raise FileExistsError(f"A new table would hide the rows of {self.path}.parquet.")
-        self._save(rows, writes[-1].number + 1 if writes else 1, kind, label)
-
-    def _save(self, rows: DataFrame, number: int, kind: str, label: str) -> None:
-        write = _Write(number, kind, label, uuid.uuid4().hex[:8])
+
+        number = writes[-1].number + 1 if writes else 1
+        if not is_whole and (latest := self._newest_complete(writes)):
+            self._save(_conformed(rows, self._merge([latest]).schema), number, 1, label)
+            self._fold_if_due(number)
+        elif not is_whole and files.exists(self.spark, f"{self.path}.parquet"):
+            raise FileExistsError(f"A new table would hide the rows of {self.path}.parquet.")
+        else:
+            self._save(rows, number, number, label)
+
+    def _fold_if_due(self, number: int) -> None:
+        if due := [period for period in _FOLD_PERIODS if number % period == 0]:
+            _, *changes = self._current()
+            self._fold([write for write in changes if write.number > number - max(due)])
+
+    def _fold(self, writes: list[_Write]) -> None:
+        """Rewrite consecutive writes as one, sorted so that filters on the key skip most files."""
+        if len(writes) > 1:
+            merged, last = self._merge(writes), writes[-1]
+            rows = merged.sort(self.key) if self.key else merged
+            self._save(rows, last.number, last.number - writes[0].follows, last.label)
+
+    def _save(self, rows: DataFrame, number: int, span: int, label: str) -> None:
+        write = _Write(number, span, label, uuid.uuid4().hex[:8])
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(write))
         self._last_saved = {write: rows.schema}
@@ -123,52 +139,48 @@ class FolderTable:
 
     def _writes(self) -> list[_Write]:
         """Every attempted write, oldest first."""
-        found = map(_WRITE_FOLDER.fullmatch, files.child_names(self.spark, self.path))
-        return [_Write(int(name[1]), name[2], name[3], name[4]) for name in found if name]
+        names = map(_WRITE_FOLDER.fullmatch, files.child_names(self.spark, self.path))
+        return sorted(_Write(int(n[1]), int(n[2]), n[3], n[4]) for n in names if n)
 
-    def _completed(self, writes: list[_Write]) -> Iterator[_Write]:
-        """Those of ``writes`` that succeeded, newest first."""
-        for write in reversed(writes):
+    def _newest_complete(self, writes: Iterable[_Write]) -> _Write | None:
+        for write in sorted(writes, reverse=True):
             if files.exists(self.spark, f"{self._path(write)}/_SUCCESS"):
-                yield write
+                return write
+        return None
 
     def _current(self) -> list[_Write]:
-        """The newest snapshot, if any, and the changes after it, oldest first."""
-        writes = []
-        for write in self._completed(self._writes()):
-            writes.append(write)
-            if write.kind == _SNAPSHOT:
-                break
-        if not writes:
+        """The newest snapshot and the fewest folders that hold the later changes, oldest first."""
+        writes = self._writes()
+        snapshot = self._newest_complete(write for write in writes if write.follows == 0)
+        if snapshot is None:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        return writes[::-1]
+        changes, candidates = [], [write for write in writes if write.follows >= snapshot.number]
+        while change := self._newest_complete(candidates):
+            changes.append(change)
+            candidates = [write for write in candidates if write.number <= change.follows]
+        return [snapshot, *reversed(changes)]
 
     def _merge(self, writes: list[_Write]) -> DataFrame:
+        """The rows that consecutive writes leave. The first, as the largest, is only filtered."""
         first, *later = writes
         if not self.key or not later:
             return self._scan(writes).drop("write")
-        if first.kind == _CHANGES:
-            return self._newest(writes)
-        changed_keys = self._scan(later).select(self.key)
-        unchanged = null_safe_join(self._scan([first]), changed_keys, self.key, "left_anti")
-        return unchanged.drop("write").unionByName(self._newest(later))
+        changes = self._scan(later)
+        stored = self._scan([first], changes.schema)
+        kept = null_safe_join(stored, changes.select(self.key), self.key, "left_anti")
+        if len(later) > 1:
+            number = F.substring_index("write", ".", 1).cast("long")
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(number.desc()))
+            changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return kept.unionByName(changes).drop("write")
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
+    def _scan(self, writes: list[_Write], schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
-        # Reading back what was just written needs no job to find out its schema.
-        if writes[-1] in self._last_saved:
-            reader = reader.schema(self._last_saved[writes[-1]])
+        # A known schema, such as that of what was just written, saves a job to find it out.
+        if schema := schema or self._last_saved.get(writes[-1]):
+            reader = reader.schema(schema)
         return reader.parquet(*map(self._path, writes))
 
-    def _newest(self, changes: list[_Write]) -> DataFrame:
-        """For each key, its rows in the last of ``changes`` that holds it."""
-        rows = self._scan(changes)
-        if len(changes) > 1:
-            number = F.substring_index("write", ".", 1).cast("long")
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(number.desc()))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.drop("write", "_age")
-
 
 class FolderStore:
     """A folder of named tables.
