@@ -153,7 +153,8 @@ def test_a_backfill_replaces_stale_windows_and_can_be_repeated(spark, tmp_path):
         merged = window_upkeep.batting_windows_backfill(spark, tmp_path, tmp_path)
         expected = [("A", 8, "updated"), (None, 4, origin_of_new), ("A", None, "kept")]
         assert_same_rows(merged.select("player_name", "total_runs", "origin"), expected)
-    assert read_table(spark, tmp_path, "batting_stats").count() == 3
+        written = read_table(spark, tmp_path, "batting_stats")
+        assert_same_rows(written.drop("batch_id"), merged.drop("origin"))
 
 
 def test_a_table_can_be_compacted_in_place_and_again(spark, tmp_path):

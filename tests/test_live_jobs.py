@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_meets_specification, assert_same_rows
 from tests.odd_tables import odd_tables
-from tests.tables import add_rows, at, message
+from tests.tables import add_rows, at, message, window
 from wicketflow.catalogue import JOBS, LIVE_QUERIES
 from wicketflow.operators.windows import Windowing
 from wicketflow.plans.scouting import archive_top_run_scorers
@@ -21,7 +21,7 @@ from wicketflow.schemas import BATTING, column_names
 from wicketflow.sources.feed import LATEST
 from wicketflow.storage import FolderTable, read_table
 from wicketflow.storage.embedded import embedded_database
-from wicketflow.streaming import events, milestones, spells, windows
+from wicketflow.streaming import events, milestones, players, spells, windows
 from wicketflow.streaming.job import LiveJob, await_all
 from wicketflow.streaming.progress import PROGRESS_TABLE, supervise
 
@@ -146,6 +146,15 @@ def test_a_batch_whose_executors_are_lost_is_recomputed_and_counts_once(job, arr
     assert_same_rows(_runs_per_window(job), [(at(0), 3)])
 
 
+def test_a_batch_that_is_used_twice_updates_its_state_once(job, arrive):
+    arrive("batting_stats", [window(0, player_name="A", total_runs=10)])
+    arrive("feed_messages", [_ball(0, 1)])
+    query = players.start_career_totals(job, archive=job.source.root)
+
+    assert_same_rows(job.finish(query, "career_totals"), [("A", 10, 1, 1, 11)])
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 1
+
+
 def test_a_running_job_starts_at_the_latest_message_and_follows_the_feed(job, arrive):
     live = replace(job, start=LATEST, trigger="100 milliseconds")
     arrive("feed_messages", [_ball(0, 1)])

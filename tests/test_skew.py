@@ -11,7 +11,7 @@ from tests.comparison import assert_same_rows
 from tests.tables import at
 from wicketflow.operators import ordered
 from wicketflow.operators.components import connected_components
-from wicketflow.operators.joins import salted_join
+from wicketflow.operators.joins import salted_join, without_keys
 from wicketflow.operators.neighbours import nearest_neighbours
 
 
@@ -110,6 +110,15 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, as_on_a_cluster):
     assert _largest_task_share(salted_join(rows, other, ["key"], "inner", ["id"])) < 0.3
 
 
+def test_copies_of_a_row_are_kept_or_removed_without_meeting_in_one_task(spark, as_on_a_cluster):
+    rows = _half_on_one_key(spark).select(F.nullif("key", F.lit(0)).alias("key")).repartition(8)
+    for unwanted, condition in (([7], "NOT key <=> 7"), ([7, None], "key <> 7")):
+        others = spark.createDataFrame([[key] for key in unwanted], "key bigint")
+        kept = without_keys(rows, others, ["key"])
+        assert_same_rows(kept, rows.where(condition))
+        assert _largest_task_share(kept) < 0.3
+
+
 def test_components_join_long_chains_and_stars(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(120)]
     star = [(f"s{n}", "hub") for n in range(60)]

@@ -19,7 +19,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join on shared column names in which null equals null."""
+    """An inner, left or anti join on shared column names in which null equals null."""
     renamed = {column: f"_right_{column}" for column in on}
     equal = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
@@ -104,3 +104,18 @@ def salted_join(
     aggregation, as most lookups here do.
     """
     return SaltedRows(rows, on, spread_by).join(other, how)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``. Null equals null.
+
+    Exact copies of a row cannot be salted apart, so hot keys are not shuffled at all. Their rows
+    stay where they are, and the few such keys of ``others`` are broadcast to them.
+    """
+    key_hash, keys = F.xxhash64(*key), others.select(*key)
+    is_hot = key_hash.isin([hot.key_hash for hot in hot_keys(rows, key_hash).collect()])
+    few_keys = F.broadcast(keys.where(is_hot).distinct())
+    return union_all(
+        null_safe_join(rows.where(part), unwanted, key, "left_anti")
+        for part, unwanted in ((is_hot, few_keys), (~is_hot, keys))
+    )

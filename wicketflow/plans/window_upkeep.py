@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wicketflow.functions.rates import total
 from wicketflow.operators.constraints import key_violations, split_by_limits
-from wicketflow.operators.joins import null_safe_join, union_all
+from wicketflow.operators.joins import null_safe_join, union_all, without_keys
 from wicketflow.operators.messages import decode
 from wicketflow.operators.windows import latest_versions, window_totals, with_stored_rate
 from wicketflow.runtime import concurrently, materialize
@@ -25,7 +25,7 @@ def backfill_windows(
     """
     table = open_folder(spark, target).table(discipline.stats)
     if not table.exists():
-        widened = {total: F.col(total).cast("long") for total in discipline.window_figures}
+        widened = {figure: F.col(figure).cast("long") for figure in discipline.window_figures}
         table.replace(read_table(spark, source, discipline.stats).withColumns(widened))
     stored, key = table.read(), discipline.window_key
 
@@ -40,9 +40,8 @@ def backfill_windows(
         changes = changes.withColumn("batch_id", next_batch)
     table.upsert(changes)
 
-    origins = recomputed.select(*key, "origin")
-    merged = null_safe_join(table.read().drop("batch_id"), origins, key, "left")
-    return merged.fillna({"origin": "kept"})
+    kept = without_keys(stored, recomputed, key).drop("batch_id")
+    return kept.withColumn("origin", F.lit("kept")).unionByName(recomputed)
 
 
 def batting_windows_backfill(

@@ -98,10 +98,7 @@ class TableStream:
         query_id: Future[str] = Future()
         table = self.job.target.table(self.table)
 
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            # Spark fails to cache a batch whose sort order names a column of the source. This
-            # coalesce merges nothing, but makes it forget the order.
-            rows = batch.coalesce(_ALL_PARTITIONS)
+        def write_batch(rows: DataFrame, batch_id: int) -> None:
             # Counting runs the whole batch, so its state is saved even if nothing is written.
             with counted_and_cached(rows) as count:
                 if count or not table.exists():
@@ -109,7 +106,10 @@ class TableStream:
                     write(few_files, f"{query_id.result()}-{batch_id}")
                     log.info("Batch %d brought %d rows for %s.", batch_id, count, self.table)
 
-        query = self._writer(changes).outputMode("update").foreachBatch(write_batch).start()
+        # Spark cannot reliably cache a batch that remembers how it was sorted and partitioned.
+        # This coalesce merges nothing, but makes the batch forget both.
+        writer = self._writer(changes.coalesce(_ALL_PARTITIONS))
+        query = writer.outputMode("update").foreachBatch(write_batch).start()
         query_id.set_result(query.id)
         return query
 
