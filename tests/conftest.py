@@ -67,6 +67,21 @@ def runs_by_tables(
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def early_start(request: pytest.FixtureRequest) -> None:
+    """Lets the job runs proceed while the tests that do not need them are under way."""
+    if any(map(_needs_runs, request.session.items)):
+        request.getfixturevalue("runs_by_tables")
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_needs_runs)
+
+
+def _needs_runs(test: pytest.Item) -> bool:
+    return "runs_by_tables" in test.fixturenames
+
+
 @pytest.fixture(params=["league", "odd", "empty"])
 def runs(request: pytest.FixtureRequest, runs_by_tables: dict[str, JobRuns]) -> JobRuns:
     return runs_by_tables[request.param]

@@ -47,7 +47,10 @@ def add_rows(folder: Path, table: str, rows: Iterable[dict]) -> None:
     filled = [{**dict.fromkeys(_ID_COLUMNS, next(_ids)), **arrivals, **row} for row in rows]
     place = Path(folder) / f"{table}.parquet"
     place.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(filled, schema), place / f"{uuid.uuid4().hex}.parquet")
+    # Spark skips names with a leading dot, so a running stream never sees half a file.
+    name = f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(pa.Table.from_pylist(filled, schema), place / f".{name}")
+    (place / f".{name}").rename(place / name)
 
 
 def message(topic: str, minute: float | None = None, **fields: object) -> dict:

@@ -14,6 +14,7 @@ from tests.tables import add_rows, at, message, window
 from wicketflow.catalogue import JOBS
 from wicketflow.plans import card_import, careers, feed, scouting, window_upkeep
 from wicketflow.runtime import concurrently
+from wicketflow.sources.cards import read_card_lines
 from wicketflow.storage import read_table
 
 _REPEATABLE = [
@@ -133,6 +134,17 @@ def test_card_files_are_read_by_heading_and_bad_lines_set_aside(spark, tmp_path,
     assert_same_rows(flagged, [(4, "no_name", ",5,5"), (5, "bad_number", "Bo,12*,3")])
 
 
+def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path):
+    for kind in ("batting", "bowling"):
+        (tmp_path / kind).write_text("".join(f"{number}\n" for number in range(1, 1001)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    lines = read_card_lines(session, f"{tmp_path}/batting", f"{tmp_path}/bowling")
+
+    expected = [(kind, n, str(n)) for kind in ("batting", "bowling") for n in range(1, 1001)]
+    assert_same_rows(lines.select("card_kind", "line_no", "line_text"), expected)
+
+
 def test_nothing_is_written_if_a_card_source_is_missing(spark, tmp_path):
     (tmp_path / "bat.csv").write_text("name,runs,ballsFaced\nA,1,1\n")
     target = tmp_path / "target"

@@ -19,7 +19,7 @@ from wicketflow.plans.scouting import archive_top_run_scorers
 from wicketflow.runtime import concurrently
 from wicketflow.schemas import BATTING, column_names
 from wicketflow.sources.feed import LATEST
-from wicketflow.storage import FolderTable, read_table
+from wicketflow.storage import read_table
 from wicketflow.storage.embedded import embedded_database
 from wicketflow.streaming import events, milestones, players, spells, windows
 from wicketflow.streaming.job import LiveJob, await_all
@@ -111,16 +111,17 @@ def test_open_windows_go_on_and_closed_ones_drop_late_events(job, arrive):
 
 @pytest.mark.parametrize("rows_were_stored", [False, True])
 def test_a_failed_write_stops_the_job_and_is_redone_once(job, arrive, rows_were_stored):
-    append = FolderTable.append
+    table = job.target.table("bowling_changes")
+    append = table.append
 
-    def failing(table, rows, label):
+    def failing(rows, label):
         if rows_were_stored:
-            append(table, rows, label)
+            append(rows, label)
         raise OSError("this write fails on purpose")
 
     arrive("feed_messages", [message("bowling", 0, bowler_name="B", wickets=1, runs_conceded=2)])
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(FolderTable, "append", failing)
+        patch.setattr(table, "append", failing)
         with pytest.raises(StreamingQueryException, match="on purpose"):
             windows.start_bowling_change_log(job, run_no=1).awaitTermination()
     arrive("feed_messages", [message("bowling", 1, bowler_name="B", wickets=1, runs_conceded=3)])
@@ -130,16 +131,17 @@ def test_a_failed_write_stops_the_job_and_is_redone_once(job, arrive, rows_were_
 
 
 def test_a_batch_whose_executors_are_lost_is_recomputed_and_counts_once(job, arrive, monkeypatch):
-    upsert = FolderTable.upsert
+    table = job.target.table("batting_stats")
+    upsert = table.upsert
 
-    def after_losing_shuffles_and_caches(table, rows, label):
+    def after_losing_shuffles_and_caches(rows, label):
         node = job.spark._jvm.org.apache.spark.SparkEnv.get()
         node.mapOutputTracker().removeOutputsOnExecutor(node.executorId())
         for cached in job.spark._jsc.getPersistentRDDs():
             node.blockManager().master().removeRdd(cached, True)
-        upsert(table, rows, label)
+        upsert(rows, label)
 
-    monkeypatch.setattr(FolderTable, "upsert", after_losing_shuffles_and_caches)
+    monkeypatch.setattr(table, "upsert", after_losing_shuffles_and_caches)
     for runs in (1, 2):
         arrive("feed_messages", [_ball(0, runs)])
         windows.start_batting_windows(job).awaitTermination()
@@ -201,6 +203,18 @@ def _event(minute: float, **columns: object) -> dict:
     return {"match_id": "m", "event_time": at(minute), **columns}
 
 
+@pytest.mark.parametrize(
+    ("name", "rows_per_ball"),
+    [("sliding_batting_windows", 3), ("batting_deduplication", 1), ("delivery_pairs", 2)],
+)
+def test_state_is_kept_only_within_the_lateness_limit(job, arrive, name, rows_per_ball):
+    for table in ("batting_events", "bowling_events"):
+        arrive(table, [_event(60 * hour) for hour in range(10)])
+    query = LIVE_QUERIES[name](job)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == rows_per_ball
+
+
 def test_a_copy_is_recognised_after_a_restart_and_an_old_event_is_late(job, arrive):
     for minutes in ([0, 30, 30], [30, 31, 10]):
         arrive("batting_events", [_event(minute, runs=1) for minute in minutes])

@@ -16,14 +16,12 @@ from wicketflow.operators.neighbours import nearest_neighbours
 
 
 @pytest.fixture
-def as_on_a_cluster(spark):
-    """Keeps Spark from broadcasting tiny tables and from merging tiny partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def cluster(spark):
+    """A session that neither broadcasts tiny tables nor merges tiny partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
 
 
 def _largest_task_share(rows: DataFrame) -> float:
@@ -76,8 +74,8 @@ def test_running_figures_equal_plain_windows(spark, keys, group):
     assert_same_rows(result, expected)
 
 
-def test_a_hot_group_is_windowed_by_many_tasks(spark, as_on_a_cluster):
-    numbered = ordered.running(_half_on_one_key(spark), ["key"], ["id"], n=ordered.count_so_far())
+def test_a_hot_group_is_windowed_by_many_tasks(cluster):
+    numbered = ordered.running(_half_on_one_key(cluster), ["key"], ["id"], n=ordered.count_so_far())
     assert _largest_task_share(numbered) < 0.3
 
 
@@ -104,16 +102,16 @@ def test_a_salted_join_equals_the_plain_join(spark, how):
     assert_same_rows(salted_join(rows, other, ["key"], how, ["id"]), rows.join(other, "key", how))
 
 
-def test_a_hot_key_is_joined_by_many_tasks(spark, as_on_a_cluster):
-    rows, other = _half_on_one_key(spark), spark.range(501).selectExpr("id AS key", "-id AS v")
+def test_a_hot_key_is_joined_by_many_tasks(cluster):
+    rows, other = _half_on_one_key(cluster), cluster.range(501).selectExpr("id AS key", "-id AS v")
     assert _largest_task_share(rows.join(other, "key")) > 0.5
     assert _largest_task_share(salted_join(rows, other, ["key"], "inner", ["id"])) < 0.3
 
 
-def test_copies_of_a_row_are_kept_or_removed_without_meeting_in_one_task(spark, as_on_a_cluster):
-    rows = _half_on_one_key(spark).select(F.nullif("key", F.lit(0)).alias("key")).repartition(8)
+def test_copies_of_a_row_are_kept_or_removed_without_meeting_in_one_task(cluster):
+    rows = _half_on_one_key(cluster).select(F.nullif("key", F.lit(0)).alias("key")).repartition(8)
     for unwanted, condition in (([7], "NOT key <=> 7"), ([7, None], "key <> 7")):
-        others = spark.createDataFrame([[key] for key in unwanted], "key bigint")
+        others = cluster.createDataFrame([[key] for key in unwanted], "key bigint")
         kept = without_keys(rows, others, ["key"])
         assert_same_rows(kept, rows.where(condition))
         assert _largest_task_share(kept) < 0.3

@@ -215,7 +215,7 @@ def test_rows_that_a_repeated_task_inserts_twice_are_noticed(database, totals, m
 
     def sometimes_twice(writer, url, table, mode, options):
         write(writer, url, table, mode, options)
-        if repeats.pop(0):
+        if url == database.url and repeats.pop(0):
             write(writer, url, table, "append", options)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", sometimes_twice)

@@ -1,12 +1,13 @@
 """Season-card CSV files as numbered lines, the form in which the card jobs take them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wicketflow.operators.joins import union_all
-from wicketflow.operators.ordered import count_so_far, running
 from wicketflow.runtime import materialize
-from wicketflow.schemas import column_names
+
+_FILE = ["card_kind", "file_name"]
+_BLOCK = [*_FILE, "block_start"]
 
 
 def read_card_lines(spark: SparkSession, batting: str, bowling: str) -> DataFrame:
@@ -24,9 +25,15 @@ def read_card_lines(spark: SparkSession, batting: str, bowling: str) -> DataFram
         )
         for kind, path in (("batting", batting), ("bowling", bowling))
     )
-    # The ids rise along each block. Writing them down keeps them the same for every later reader.
+    # The ids are consecutive within a block. Writing them down keeps them fixed for all readers.
     lines = materialize(blocks.withColumn("line_id", F.monotonically_increasing_id()))
-    numbered = running(
-        lines, ["card_kind", "file_name"], ["block_start", "line_id"], line_no=count_so_far()
-    )
-    return materialize(numbered.select(column_names("card_lines")))
+    numbered = lines.join(_id_offsets(lines), _BLOCK)
+    line_no = (F.col("line_id") + F.col("offset")).alias("line_no")
+    return numbered.select("line_id", "file_name", "card_kind", line_no, "line_text")
+
+
+def _id_offsets(lines: DataFrame) -> DataFrame:
+    """Per block, the ``offset`` that turns the id of a line into its number within the file."""
+    blocks = lines.groupBy(_BLOCK).agg(F.count("*").alias("lines"), F.max("line_id").alias("last"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy(_FILE).orderBy("block_start"))
+    return blocks.select(*_BLOCK, (lines_so_far - F.col("last")).alias("offset"))
