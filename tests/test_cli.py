@@ -100,6 +100,8 @@ def test_all_stages_work_through_a_folder(wicketflow, tmp_path, capsys):
     capsys.readouterr()
     wicketflow("compact batch_batting_analysis --target ~/tables")
     assert len(capsys.readouterr().out.splitlines()) == 2
+    wicketflow("progress --checkpoint ~/progress")
+    assert "guarded_batting_windows" in capsys.readouterr().out
     wicketflow("roster --source ~/tables")
     assert "|3|Bo|all-rounder|" in capsys.readouterr().out.replace(" ", "")
 

@@ -23,7 +23,7 @@ from wicketflow.storage import read_table
 from wicketflow.storage.embedded import embedded_database
 from wicketflow.streaming import events, milestones, players, spells, windows
 from wicketflow.streaming.job import LiveJob, await_all
-from wicketflow.streaming.progress import PROGRESS_TABLE, supervise
+from wicketflow.streaming.progress import supervise, trigger_history
 
 _NEVER_LATE = [
     "stream_match_summaries",
@@ -104,9 +104,9 @@ def test_open_windows_go_on_and_closed_ones_drop_late_events(job, arrive):
         supervise(job, {"batting": windows.start_batting_windows(job)})
 
     assert_same_rows(_runs_per_window(job), [(at(0), 1), (at(15), 18), (at(30), 4), (at(45), 32)])
-    progress = read_table(job.spark, job.checkpoint, PROGRESS_TABLE).where("input_rows > 0")
-    triggers = progress.orderBy("batch_id").select("job", "input_rows", "late_rows").collect()
-    assert triggers == [("batting", 3, 0), ("batting", 3, 1)]
+    triggers = trigger_history(job.spark, job.checkpoint).where("input_rows > 0")
+    figures = triggers.selectExpr("job", "input_rows", "late_rows", "input_rows_per_second > 0")
+    assert_same_rows(figures, [("batting", 3, 0, None), ("batting", 3, 1, True)])
 
 
 @pytest.mark.parametrize("rows_were_stored", [False, True])

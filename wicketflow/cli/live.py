@@ -12,7 +12,9 @@ from wicketflow.cli.options import (
     add_command,
     add_database_options,
     add_feed_options,
+    add_output_options,
     feed_of,
+    hand_over,
     minutes,
     session,
     store_at,
@@ -22,7 +24,7 @@ from wicketflow.plans.feed import archived_messages
 from wicketflow.runtime import keep_state_on_disk
 from wicketflow.sources.feed import EARLIEST, LATEST
 from wicketflow.streaming.job import LiveJob
-from wicketflow.streaming.progress import supervise
+from wicketflow.streaming.progress import supervise, trigger_history
 
 
 def add_commands(add_parser: AddParser) -> None:
@@ -46,6 +48,11 @@ def add_commands(add_parser: AddParser) -> None:
     replaying.add_argument("--source", required=True, metavar=LOCATION, help="has the archives")
     for command in (parser, replaying):
         add_feed_options(command)
+
+    history = add_command(add_parser, "progress", progress)
+    history.add_argument("--checkpoint", required=True, metavar="FOLDER", help="as given to `live`")
+    add_output_options(history)
+    for command in (parser, replaying, history):
         add_database_options(command)
 
 
@@ -85,6 +92,12 @@ def live(options: Namespace) -> None:
     supervise(job, queries)
 
 
+def progress(options: Namespace) -> None:
+    """Show the latest triggers of the live queries: rates, duration, state and late rows."""
+    triggers = trigger_history(session(), options.checkpoint)
+    hand_over(triggers.orderBy("started_at", ascending=False), "trigger_history", options)
+
+
 def replay(options: Namespace) -> None:
     """Publish the archived events to the feed, each on the topic of its kind."""
     feed_of(options).publish(archived_messages(session(), store_at(options.source, options)))

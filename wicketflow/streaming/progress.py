@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from wicketflow.functions.times import from_instant
+from wicketflow.functions.rates import ratio
+from wicketflow.functions.times import from_instant, micros_between
 from wicketflow.storage import FolderStore, FolderTable
 from wicketflow.streaming.job import LiveJob, await_all
 
@@ -38,6 +39,22 @@ def supervise(job: LiveJob, queries: Mapping[str, StreamingQuery]) -> None:
         progress.record()
 
 
+def trigger_history(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Every trigger that :func:`supervise` has recorded in a checkpoint folder.
+
+    Spark knows no input rate for the first trigger of a run, which for a scheduled job is the only
+    one with rows. There the rate is taken over the time since the last trigger of the run before.
+    """
+    triggers = FolderStore(spark, checkpoint).table(PROGRESS_TABLE).read()
+    previous = triggers.groupBy("job", (F.col("batch_id") + 1).alias("batch_id")).agg(
+        F.max("started_at").alias("previous_at")
+    )
+    across_runs = ratio("input_rows", micros_between("previous_at", "started_at"), per=1e6)
+    rate = F.coalesce(F.nullifzero("input_rows_per_second"), across_runs)
+    paired = triggers.join(previous, ["job", "batch_id"], "left")
+    return paired.withColumn("input_rows_per_second", rate).select(triggers.columns)
+
+
 class ProgressLog:
     """Appends one row per finished trigger of some named queries to a table.
 
