@@ -65,7 +65,7 @@ def test_a_job_takes_its_own_settings_and_saves_its_result(spark, wicketflow, tm
     add_rows(tmp_path, "batting_cards", cards)
     add_rows(tmp_path, "bowling_cards", [])
     wicketflow("run season_leaders --source ~ --size 2 --save-in ~/results")
-    leaders = read_table(spark, tmp_path / "results", "season_leaders")
+    leaders = read_table(spark, tmp_path / "results", "season_leaders_result")
     assert_same_rows(leaders.select("place", "player_name"), [(1, "C"), (2, "B")])
 
 

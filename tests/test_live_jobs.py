@@ -18,7 +18,7 @@ from wicketflow.operators.windows import Windowing
 from wicketflow.plans.scouting import archive_top_run_scorers
 from wicketflow.runtime import concurrently
 from wicketflow.schemas import BATTING, column_names
-from wicketflow.sources.feed import LATEST
+from wicketflow.sources.feed import LATEST, FileFeed
 from wicketflow.storage import read_table
 from wicketflow.storage.embedded import embedded_database
 from wicketflow.streaming import events, milestones, players, spells, windows
@@ -173,6 +173,31 @@ def test_a_running_job_starts_at_the_latest_message_and_follows_the_feed(job, ar
     assert_same_rows(_runs_per_window(job), [(at(0), 6)])
 
 
+def test_a_restart_skips_nothing_whatever_its_start_position(job, arrive):
+    arrive("feed_messages", [_ball(0, 1)])
+    windows.start_batting_windows(job).awaitTermination()
+    arrive("feed_messages", [_ball(1, 2)])
+    windows.start_batting_windows(replace(job, start=LATEST)).awaitTermination()
+    assert_same_rows(_runs_per_window(job), [(at(0), 3)])
+
+
+def test_jobs_can_be_chained_before_there_is_any_data(spark, job, tmp_path):
+    (tmp_path / "source" / "feed_messages.parquet").mkdir(parents=True)
+    add_rows(tmp_path / "sent", "feed_messages", [_ball(0, 4)])
+    landing = replace(job, trigger="200 milliseconds")
+    on_landed = replace(landing, source=FileFeed(job.folder.root))
+
+    queries = [*events.start_feed_landing(landing).values(), windows.start_match_windows(on_landed)]
+    try:
+        job.source.publish(read_table(spark, tmp_path / "sent", "feed_messages"))
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert job.target.read("match_batting_stats").first().total_runs == 4
+
+
 def test_one_failing_query_stops_the_others(job, arrive):
     def fail(rows, label):
         raise OSError("this write fails on purpose")
@@ -253,6 +278,14 @@ def test_a_late_ball_can_join_two_spells_into_one(job, arrive):
     assert_same_rows(spells_after(10), [(at(0), at(20), 3), last])
 
 
+def test_a_stream_cannot_hide_an_archive_that_it_did_not_write(job, arrive):
+    arrive("batting_events", [_event(0)])
+    add_rows(job.folder.root, "batting_events", [_event(0)])
+    stream = job.stream("batting_events")
+    with pytest.raises(FileExistsError, match="batting_events.parquet"):
+        stream.append(stream.events("batting"))
+
+
 def test_landed_tables_lie_in_folders_by_day_and_serve_the_other_jobs(spark, tmp_path, arrive):
     next_day = {**_ball(1, 6), "received_at": at(24 * 60)}
     arrive("feed_messages", [_ball(0, 4), next_day, {"topic": "batting", "payload": b"{"}])

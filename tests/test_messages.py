@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.tables import NOON, epoch_seconds
+from tests.tables import NOON, add_rows, epoch_seconds, message
 from wicketflow.operators.messages import decode, faulty_messages, sent_fields
 from wicketflow.plans.feed import encode_event_messages
 from wicketflow.schemas import ARCHIVES, TABLE_COLUMNS
-from wicketflow.sources.feed import KafkaFeed, Start
+from wicketflow.sources.feed import FileFeed, KafkaFeed, Start, read_messages
 
 
 def _messages(spark, topic: str, payloads: list):
@@ -130,6 +130,17 @@ def test_encoded_messages_give_back_the_archived_rows(runs):
     assert {(row.topic, row.event_id): json.loads(row.payload) for row in rows} == expected
 
 
+@pytest.mark.parametrize("loose_files", [0, 1])
+def test_publishing_keeps_what_a_feed_already_holds(spark, tmp_path, loose_files):
+    for _ in range(loose_files):
+        add_rows(tmp_path, "feed_messages", [message("bowling")])
+    for topic in ("batting", "bowling"):
+        FileFeed(str(tmp_path)).publish(_messages(spark, topic, ["{}"]))
+
+    assert read_messages(spark, tmp_path).count() == loose_files + 2
+    assert (tmp_path / "feed_messages.parquet" / "topic=batting").exists() != loose_files
+
+
 def test_kafka_subscribes_to_the_topics_of_the_wanted_kinds():
     feed = KafkaFeed("broker.invalid:9092", {"batting": "bat"}, {"maxOffsetsPerTrigger": "10"})
     assert feed.reader_options(["batting", "bowling"], Start("latest", "unused")) == {

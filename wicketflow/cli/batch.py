@@ -102,7 +102,7 @@ def import_cards(options: Namespace) -> None:
     """Import season-card CSV files into the career tables, and verify the load."""
     target = store_at(options.target, options)
     summary = import_card_files(session(), options.batting, options.bowling, target)
-    hand_over(summary, "card_import", options)
+    hand_over(summary, "import_cards", options)
 
 
 def roster(options: Namespace) -> None:
@@ -118,4 +118,4 @@ def report(options: Namespace) -> None:
     requests = spark.createDataFrame(selections, "request_id bigint, selection string")
     careers = stored_careers(spark, store_at(options.source, options))
     entries = deliver_requested_reports(requests, *careers, new_folder(options.folder))
-    hand_over(entries.orderBy("request_id", "report", "place"), "report_entries", options)
+    hand_over(entries.orderBy("request_id", "report", "place"), "report", options)

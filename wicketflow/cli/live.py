@@ -95,7 +95,7 @@ def live(options: Namespace) -> None:
 def progress(options: Namespace) -> None:
     """Show the latest triggers of the live queries: rates, duration, state and late rows."""
     triggers = trigger_history(session(), options.checkpoint)
-    hand_over(triggers.orderBy("started_at", ascending=False), "trigger_history", options)
+    hand_over(triggers.orderBy("started_at", ascending=False), "progress", options)
 
 
 def replay(options: Namespace) -> None:

@@ -84,14 +84,14 @@ def feed_of(options: Namespace) -> Feed:
 
 
 def add_output_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--save-in", metavar=LOCATION, help="keep the whole result as a table")
+    parser.add_argument("--save-in", metavar=LOCATION, help="gets the table <name>_result")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (20)")
 
 
 def hand_over(result: DataFrame, name: str, options: Namespace) -> None:
-    """Save a result under ``name`` if that was asked for, and print its first rows."""
+    """Save a result as ``<name>_result`` if that was asked for, and print its first rows."""
     if options.save_in:
-        table = store_at(options.save_in, options).table(name)
+        table = store_at(options.save_in, options).table(f"{name}_result")
         table.replace(result)
         result = table.read()
     if options.show:

@@ -36,7 +36,8 @@ def backfill_windows(
 
     changes = recomputed.drop("origin")
     if "batch_id" in stored.columns:
-        next_batch = stored.agg(F.zeroifnull(F.max("batch_id")) + 1).scalar()
+        last_batch = F.zeroifnull(F.max("batch_id"))
+        next_batch = stored.agg(F.coalesce(F.try_add(last_batch, F.lit(1)), last_batch)).scalar()
         changes = changes.withColumn("batch_id", next_batch)
     table.upsert(changes)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wicketflow.functions.times import epoch_micros, from_instant
 from wicketflow.operators.messages import archive_rows
 from wicketflow.schemas import ARCHIVES, column_names
-from wicketflow.storage import FolderStore, FolderTable, Location, read_for_parsing
+from wicketflow.storage import FolderStore, FolderTable, Location, files, read_for_parsing
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -29,6 +29,7 @@ class Start:
 
     position: str
     folder: str
+    is_restart: bool = False
 
     def __post_init__(self):
         if self.position not in (EARLIEST, LATEST):
@@ -129,9 +130,15 @@ class FileFeed:
         return self._follow(spark, ARCHIVES[kind], start)
 
     def publish(self, messages: DataFrame) -> None:
-        """Add messages to the feed, in one subfolder per topic."""
+        """Add messages to the feed, in one subfolder per topic.
+
+        A feed that holds loose files gets more of those, as Spark overlooks them beside subfolders.
+        """
+        folder = f"{self.root}/feed_messages.parquet"
+        names = files.child_names(messages.sparkSession, folder)
+        has_loose_files = any(not name.startswith(("topic=", "_", ".")) for name in names)
         addressed = messages.withColumn("topic", _renamed_topic(self.topics))
-        addressed.write.partitionBy("topic").parquet(f"{self.root}/feed_messages.parquet", "append")
+        addressed.write.partitionBy([] if has_loose_files else ["topic"]).parquet(folder, "append")
 
     def _follow(self, spark: SparkSession, table: str, start: Start) -> DataFrame:
         """Stream a table. All files present at the start form one batch, so none of it is late."""
@@ -141,9 +148,13 @@ class FileFeed:
             return rows
 
         arrival = F.array(epoch_micros("received_at"), column_names(table)[0])
-        newest = F.max(arrival).alias("last_arrival")
-        bookmark = start.remembered(spark, table, lambda: store.read(table).agg(newest))
-        last_arrival = bookmark.first()[0]
+
+        def last_skipped() -> DataFrame:
+            # A restart that finds nothing remembered continues a stream that skipped nothing.
+            skipped = store.read(table).where(F.lit(not start.is_restart))
+            return skipped.agg(F.max(arrival).alias("last_arrival"))
+
+        last_arrival = start.remembered(spark, table, last_skipped).first()[0]
         return rows if last_arrival is None else rows.where(arrival > F.lit(last_arrival))
 
 

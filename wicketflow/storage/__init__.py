@@ -10,11 +10,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from wicketflow.runtime import scratch_folder
-from wicketflow.storage.database import DatabaseStore, DatabaseTable
+from wicketflow.storage.database import DatabaseStore
 from wicketflow.storage.folder import FolderStore, FolderTable
 
+__all__ = [
+    "DatabaseStore",
+    "FolderStore",
+    "FolderTable",
+    "Location",
+    "Store",
+    "open_folder",
+    "open_store",
+    "read_for_parsing",
+    "read_table",
+    "replace_table",
+]
+
 Store = FolderStore | DatabaseStore
-Table = FolderTable | DatabaseTable
 Location = str | os.PathLike | Store
 
 

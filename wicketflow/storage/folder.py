@@ -215,7 +215,11 @@ class FolderStore:
         # A file stream wants a folder or a pattern, so a single file is named by a pattern.
         if files.file_size(self.spark, path) is not None:
             path = self.path(f"{{{name}.parquet}}")
-        rows = self.spark.readStream.schema(TABLE_COLUMNS[name]).parquet(path)
+        # Spark puts the column that subfolders are named by last. Declaring it there keeps the
+        # layout the same if the first subfolder appears only after the stream has started.
+        last = "topic string" if name == "feed_messages" else "received_day date"
+        columns = [column for column in TABLE_COLUMNS[name].split(", ") if column != last]
+        rows = self.spark.readStream.schema(", ".join([*columns, last])).parquet(path)
         return rows.select(column_names(name))
 
     def on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:

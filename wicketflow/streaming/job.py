@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wicketflow.operators.windows import QUARTER_HOURS, Windowing
 from wicketflow.runtime import counted_and_cached
 from wicketflow.sources.feed import EARLIEST, LATEST, Feed, FileFeed, Start
-from wicketflow.storage import FolderStore, Location, Store, open_folder
+from wicketflow.storage import FolderStore, Location, Store, files, open_folder
 
 log = logging.getLogger(__name__)
 
@@ -86,8 +86,12 @@ class TableStream:
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Start appending to ``<table>.parquet``, through Spark's exactly-once file sink."""
-        writer = self._writer(rows).format("parquet").partitionBy(*partition_by)
-        return writer.start(self.job.folder.path(f"{self.table}.parquet"))
+        path = self.job.folder.path(f"{self.table}.parquet")
+        # Readers of the sink's folder see only the files that are in its log.
+        entries = files.child_names(self.job.spark, path)
+        if entries and "_spark_metadata" not in entries:
+            raise FileExistsError(f"A stream would hide the rows that are already in {path}.")
+        return self._writer(rows).format("parquet").partitionBy(*partition_by).start(path)
 
     def for_each_batch(self, changes: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Start calling ``write(rows, label)`` with the rows that each batch changes.
@@ -113,13 +117,18 @@ class TableStream:
         query_id.set_result(query.id)
         return query
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.job.checkpoint}/{self.table}"
+
     @property
     def start(self) -> Start:
-        return Start(self.job.start, f"{self.job.checkpoint}/{self.table}.start")
+        is_restart = files.exists(self.job.spark, self.checkpoint)
+        return Start(self.job.start, f"{self.checkpoint}.start", is_restart)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         job = self.job
-        writer = rows.writeStream.option("checkpointLocation", f"{job.checkpoint}/{self.table}")
+        writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
         if job.trigger is None:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=job.trigger)
