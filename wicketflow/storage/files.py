@@ -1,4 +1,6 @@
-"""Looking at paths on whichever file system Spark reaches them through."""
+"""Paths and small files on whichever file system Spark reaches them through."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -24,6 +26,13 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
