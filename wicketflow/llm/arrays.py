@@ -120,3 +120,29 @@ def translate(characters: np.ndarray, rule: Callable[[str], str]) -> np.ndarray:
     table = np.zeros(present.max(initial=0) + 1, np.uint32)
     table[present] = [ord(rule(chr(character))) for character in present]
     return table[characters]
+
+
+class Tally:
+    """Sums the column ``count`` by all other columns, in memory that follows the distinct keys."""
+
+    def __init__(self):
+        self.parts: list[pa.Table] = []
+
+    def __len__(self) -> int:
+        return sum(map(len, self.parts))
+
+    def add(self, **columns: pa.Array | np.ndarray) -> None:
+        self.parts.append(_summed(pa.table(columns)))
+        if len(self) > 4 * len(self.parts[0]):
+            self.parts = [self.take()]
+
+    def take(self) -> pa.Table:
+        """The sums of what was added since the last call."""
+        parts, self.parts = self.parts, []
+        return _summed(pa.concat_tables(parts))
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    keys = [name for name in table.column_names if name != "count"]
+    sums = table.group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "count"})

@@ -6,14 +6,26 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wicketflow.llm.embedding_duplicates import find_duplicate_vectors
+from wicketflow.llm.language_id import fit_language_profiles, identify_languages
+from wicketflow.llm.language_model import score_with_context_tree
 from wicketflow.llm.line_dedup import drop_repeated_lines
 from wicketflow.llm.mixing import mix_sources
 from wicketflow.llm.near_duplicates import find_near_duplicates
 from wicketflow.llm.packing import pack_documents
+from wicketflow.llm.quality_classifier import fit_quality_model, grade_quality
 from wicketflow.llm.quality_rules import assess_quality
 from wicketflow.llm.tokenization import Vocabulary
+from wicketflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from wicketflow.storage import Location, read_table
 
+_TOXIC_FROM_SCORE = 0.3
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of a row's ``doc_id`` puts it into this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
 
 def cyclic_weight(_source: Column, rank: Column) -> Column:
     """Weights 1, 2, 3, 1, 2, ... for the sources in the order of their names."""
@@ -39,6 +51,23 @@ def near_duplicate_documents(spark: SparkSession, source: Location) -> DataFrame
     return find_near_duplicates(docs, shingle_words=3, threshold=0.85)
 
 
+def language_model_scores(spark: SparkSession, source: Location) -> DataFrame:
+    """How probable each text is under models of four fifths of the corpus."""
+    return score_with_context_tree(read_table(spark, source, "documents"), held_out=in_fold(1, 5))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source: Location) -> DataFrame:
+    """Group the vectors whose cosine is at least 0.95."""
+    return find_duplicate_vectors(read_table(spark, source, "embeddings"), threshold=0.95)
+
+
+def document_languages(spark: SparkSession, source: Location) -> DataFrame:
+    """The language of each text, by profiles learnt from four fifths of the corpus."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(0, 5)
+    identified = identify_languages(docs, fit_language_profiles(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def packed_sequences(spark: SparkSession, source: Location) -> DataFrame:
     """Where each document lies in sequences of 2,048 tokens, with a checksum for each piece."""
     pieces = pack_documents(read_table(spark, source, "documents"), word_vocabulary())
@@ -48,6 +77,15 @@ def packed_sequences(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, source: Location) -> DataFrame:
+    """How likely each text is to be toxic, by a model of three quarters of the labels."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(2, 4)
+    model = fit_toxicity_model(docs, read_table(spark, source, "labels").where(~held_out))
+    predicted = (F.col("score") >= _TOXIC_FROM_SCORE).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "worst_word")
+
+
 def quality_verdicts(spark: SparkSession, source: Location) -> DataFrame:
     """Each document's measurements, the rules' votes on it, and whether it is kept."""
     verdicts = assess_quality(read_table(spark, source, "documents"), keep=["doc_id"])
@@ -58,3 +96,14 @@ def quality_verdicts(spark: SparkSession, source: Location) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, source: Location) -> DataFrame:
     """The documents without the lines that repeat an earlier line of the corpus, even roughly."""
     return drop_repeated_lines(read_table(spark, source, "documents").select("doc_id", "text"))
+
+
+def quality_grades(spark: SparkSession, source: Location) -> DataFrame:
+    """Each text's expected grade, and whether it is probably better than junk.
+
+    The raters' two verdicts make the scale: 0 is junk, 1 sound but abusive, 2 sound and civil.
+    """
+    docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
+    grade = F.col("quality") * (2 - F.col("toxic"))
+    model = fit_quality_model(docs, labels.select("doc_id", grade.alias("grade")))
+    return grade_quality(docs, model, min_grade=1)
