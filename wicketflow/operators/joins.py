@@ -1,17 +1,24 @@
 """Joins and unions for data in which null is a key and one key may hold much of the table."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wicketflow.operators.sampling import MAX_SAMPLE_ROWS, task_sample
 from wicketflow.runtime import parallelism
 
 _MOST_FILTER_VALUES = 500
 
+# The sample has this many rows per shuffle task, and a key needs a few of them to count as hot.
+_SAMPLES_PER_TASK = 16
+_SAMPLES_OF_HOT_KEY = 3
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in it."""
@@ -40,7 +47,7 @@ def look_up(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFram
 class SaltedRows:
     """The large side of a join, with every hot key cut into shares of at most one task's work.
 
-    ``spread_by`` names columns that tell the rows of one key apart. The keys are counted right
+    ``spread_by`` names columns that tell the rows of one key apart. The keys are sampled right
     away, and without a hot one the join is the plain join.
     """
 
@@ -49,7 +56,7 @@ class SaltedRows:
         # Both sides hash their key as the same type. A key that shares the hash of a hot one is
         # merely salted as well.
         key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on])
-        if hot := hot_keys(rows, key_hash).collect():
+        if hot := hot_keys(rows, key_hash):
             salt, self.salts = salt_columns(key_hash, hot, spread_by)
             self.rows, self.on = rows.withColumn("_salt", salt), [*on, "_salt"]
 
@@ -75,23 +82,25 @@ class SaltedRows:
             placed.unpersist()
 
 
-def hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """Each ``key_hash`` that holds more than an even share of a shuffle, and how many ``shares``.
+def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """Each ``key_hash`` that by a sample holds several even shares of a shuffle, and how many.
 
     There are thus fewer of them than shuffle partitions, however large the table is.
     """
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
-    even_share = sizes.agg(F.sum("count") / parallelism(rows.sparkSession)).scalar()
-    shares = sizes.select("key_hash", F.ceil(F.col("count") / even_share).alias("shares"))
-    return shares.where("shares > 1")
+    with task_sample(rows.select(key_hash), _SAMPLES_PER_TASK) as drawn:
+        hits = Counter(key for (key,) in drawn.orderBy(1).limit(MAX_SAMPLE_ROWS).collect())
+    tasks, sampled = parallelism(rows.sparkSession), hits.total()
+    shares = {key: math.ceil(n * tasks / sampled) for key, n in hits.items()}
+    return {key: n for key, n in shares.items() if n > 1 and hits[key] >= _SAMPLES_OF_HOT_KEY}
 
 
 def salt_columns(
-    key_hash: Column, hot: Sequence[Row], spread_by: Sequence[str]
+    key_hash: Column, hot: Mapping[int, int], spread_by: Sequence[str]
 ) -> tuple[Column, Column]:
     """One salt for each row of the side with the ``hot`` keys, and all salts for the other side."""
-    most = max((key.shares for key in hot), default=1)
-    shares = F.when(key_hash.isin([key.key_hash for key in hot]), most).otherwise(1)
+    keys, counts = (F.lit(list(part)).cast("array<bigint>") for part in (hot, hot.values()))
+    shares = F.when(key_hash.isin(list(hot)), F.map_from_arrays(keys, counts)[key_hash]).otherwise(1)
+    shares = shares.cast("int")
     return F.pmod(F.hash(*spread_by), shares), F.explode(F.sequence(F.lit(0), shares - 1))
 
 
@@ -113,7 +122,7 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     stay where they are, and the few such keys of ``others`` are broadcast to them.
     """
     key_hash, keys = F.xxhash64(*key), others.select(*key)
-    is_hot = key_hash.isin([hot.key_hash for hot in hot_keys(rows, key_hash).collect()])
+    is_hot = key_hash.isin(list(hot_keys(rows, key_hash)))
     few_keys = F.broadcast(keys.where(is_hot).distinct())
     return union_all(
         null_safe_join(rows.where(part), unwanted, key, "left_anti")

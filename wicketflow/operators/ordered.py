@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from wicketflow.operators.joins import null_safe_join
-from wicketflow.runtime import parallelism
+from wicketflow.operators.sampling import MAX_SAMPLE_ROWS, task_sample
 
 # The sample has this many rows per shuffle task, and a group is sliced if it has a few of them.
 _SAMPLES_PER_TASK = 8
 _SAMPLES_OF_LARGE_GROUP = 3
-_MAX_SAMPLES = 32_768
 
 _NEIGHBOUR_BLOCK = 4_096
 
@@ -101,15 +100,15 @@ def running(
     """Add one column per accumulation, taken along ``order`` within each ``group``.
 
     ``order`` lists plain values, which are sorted ascending with nulls first and should together
-    tell the rows of a group apart. The rows are shuffled once, but they are also counted and
-    sampled right away, so materialise them if they are costly to compute.
+    tell the rows of a group apart. The rows are read and shuffled once, but they are also sampled
+    right away, so materialise them if they are costly to compute.
     """
     position = F.struct(_group_hash(group).alias("group_hash"), *order)
     position_type = rows.select(position).schema[0].dataType.toNullable()
-    positioned = rows.withColumn("_position", position.cast(position_type))
-    cuts = _cuts(positioned)
-    if cuts:
-        placed, partition = _in_slices(positioned, group, cuts, accumulations), [*group, "_slice"]
+    position = position.cast(position_type)
+    if cuts := _cuts(rows.select(position.alias("position"))):
+        placed = _in_slices(rows, group, position, cuts, accumulations)
+        partition = [*group, "_slice"]
     else:
         placed, partition = rows, group
 
@@ -134,34 +133,41 @@ def _group_hash(group: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *group)
 
 
-def _cuts(positioned: DataFrame) -> list[Row]:
-    """The sampled positions that lie in large groups, in order; at most ``_MAX_SAMPLES``."""
-    wanted = min(parallelism(positioned.sparkSession) * _SAMPLES_PER_TASK, _MAX_SAMPLES // 2)
-    share = min(wanted / max(positioned.count(), 1), 1.0)
-    sample = (
-        positioned.sample(share, seed=0)
-        .orderBy("_position")
-        .limit(_MAX_SAMPLES)
-        .select("_position.group_hash", F.to_json("_position").alias("position"))
-        .collect()
-    )
+def _cuts(positions: DataFrame) -> list[Row]:
+    """The sampled positions that lie in large groups, in order; at most ``MAX_SAMPLE_ROWS``."""
+    with task_sample(positions, _SAMPLES_PER_TASK) as drawn:
+        sample = (
+            drawn.orderBy("position")
+            .limit(MAX_SAMPLE_ROWS)
+            .select("position.group_hash", F.to_json("position").alias("position"))
+            .collect()
+        )
     hits = Counter(row.group_hash for row in sample)
     return [row for row in sample if hits[row.group_hash] >= _SAMPLES_OF_LARGE_GROUP]
 
 
 def _in_slices(
-    positioned: DataFrame,
+    rows: DataFrame,
     group: Sequence[str],
+    position: Column,
     cuts: list[Row],
     accumulations: dict[str, Accumulation],
 ) -> DataFrame:
     """Add ``_slice`` and what is carried into it. Both are null outside the large groups."""
     is_large = _group_hash(group).isin({cut.group_hash for cut in cuts})
-    sliced = positioned.withColumn("_slice", F.when(is_large, 0))
-    for step in _search_steps(cuts, positioned.schema["_position"].dataType):
+    sliced = rows.withColumns({"_position": position, "_slice": F.when(is_large, 0)})
+    for step in _search_steps(cuts, sliced.schema["_position"].dataType):
         sliced = sliced.withColumn("_slice", step)
-    carried = _carried_in(sliced.where(is_large), group, accumulations)
-    return null_safe_join(sliced, F.broadcast(carried), [*group, "_slice"], "left")
+
+    # Spark shares a shuffle between the totals and the window only if both ask for the same rows and
+    # columns. It pushes neither filters nor pruning into an array, so the rows travel in one.
+    others = [column for column in rows.columns if column not in group]
+    boxed = F.array(F.struct(*others, F.isnotnull("_slice").alias("_is_sliced"))).alias("_row")
+    shuffled = sliced.select(*group, "_slice", boxed).repartition(*group, "_slice")
+    placed = shuffled.select(*group, "_slice", F.inline_outer("_row"))
+    large = placed.where("_is_sliced").withColumn("_position", position)
+    carried = _carried_in(large, group, accumulations)
+    return null_safe_join(placed, F.broadcast(carried), [*group, "_slice"], "left")
 
 
 def _search_steps(cuts: list[Row], position_type: StructType) -> Iterator[Column]:

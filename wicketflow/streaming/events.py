@@ -14,9 +14,6 @@ from wicketflow.streaming.job import LiveJob, TableStream, await_all
 _EVENT_IDENTITY = ["player_name", "runs", "balls", "match_id", "event_time", "event_type"]
 _BALL = ["match_id", "event_time"]
 
-# A flood of copies that matters shows in a small share of the events.
-_FLOOD_SAMPLE = 0.01
-
 
 def _land(stream: TableStream, rows: DataFrame) -> StreamingQuery:
     by_day = rows.withColumn("received_day", F.to_date("received_at"))
@@ -63,15 +60,14 @@ def _flooded_balls(stream: TableStream, archive: Location | None) -> list[Row]:
     spark = stream.job.spark
 
     def find() -> DataFrame:
-        if archive is None:
-            return spark.createDataFrame([], "key_hash bigint, shares bigint, kind string")
-        return union_all(
-            hot_keys(
-                read_table(spark, archive, discipline.events).sample(_FLOOD_SAMPLE, seed=0),
-                F.xxhash64(*_BALL),
-            ).withColumn("kind", F.lit(discipline.label))
-            for discipline in DISCIPLINES
-        )
+        floods = [
+            (key_hash, shares, discipline.label)
+            for discipline in (() if archive is None else DISCIPLINES)
+            for key_hash, shares in hot_keys(
+                read_table(spark, archive, discipline.events), F.xxhash64(*_BALL)
+            ).items()
+        ]
+        return spark.createDataFrame(floods, "key_hash bigint, shares bigint, kind string")
 
     return stream.start.remembered(spark, "flooded_balls", find).collect()
 
@@ -86,7 +82,7 @@ def start_delivery_pairs(job: LiveJob, archive: Location | None = None) -> Strea
     flooded = _flooded_balls(stream, archive)
 
     def salts(kind: str) -> tuple[Column, Column]:
-        hot = [ball for ball in flooded if ball.kind == kind]
+        hot = {ball.key_hash: ball.shares for ball in flooded if ball.kind == kind}
         return salt_columns(F.xxhash64(*_BALL), hot, spread_by=["event_id"])
 
     def side(kind: str, other: str, *columns: str) -> DataFrame:
