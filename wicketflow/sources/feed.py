@@ -11,10 +11,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketflow.functions.times import epoch_micros, from_instant
+from wicketflow.functions.times import from_instant
 from wicketflow.operators.messages import archive_rows
 from wicketflow.schemas import ARCHIVES, column_names
-from wicketflow.storage import FolderStore, FolderTable, Location, files, read_for_parsing
+from wicketflow.storage import FolderStore, FolderTable, Location, files, read_table
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -35,6 +35,9 @@ class Start:
         if self.position not in (EARLIEST, LATEST):
             raise ValueError(f"The start must be {EARLIEST} or {LATEST}, not {self.position!r}.")
 
+    def remembers(self, spark: SparkSession, name: str) -> bool:
+        return FolderTable(spark, f"{self.folder}/{name}").exists()
+
     def remembered(
         self, spark: SparkSession, name: str, find: Callable[[], DataFrame]
     ) -> DataFrame:
@@ -62,7 +65,7 @@ def _with_kinds(messages: DataFrame, topics: Mapping[str, str]) -> DataFrame:
 
 def read_messages(spark: SparkSession, source: Location) -> DataFrame:
     """The whole feed as a batch."""
-    return read_for_parsing(spark, source, "feed_messages")
+    return read_table(spark, source, "feed_messages")
 
 
 @dataclass(frozen=True)
@@ -122,8 +125,7 @@ class FileFeed:
         messages = self._follow(spark, "feed_messages", start)
         if kinds:
             messages = messages.where(F.col("topic").isin(_topic_names(self.topics, kinds)))
-        shared_out = FolderStore(spark, self.root).on_all_cores("feed_messages", messages)
-        return _with_kinds(shared_out, self.topics)
+        return _with_kinds(messages, self.topics)
 
     def events(self, spark: SparkSession, kind: str, start: Start) -> DataFrame:
         """A stream of one kind of event, from its archive table."""
@@ -141,21 +143,25 @@ class FileFeed:
         addressed.write.partitionBy([] if has_loose_files else ["topic"]).parquet(folder, "append")
 
     def _follow(self, spark: SparkSession, table: str, start: Start) -> DataFrame:
-        """Stream a table. All files present at the start form one batch, so none of it is late."""
+        """Stream a table. All files present at the start form one batch, so none of it is late.
+
+        The latest position skips exactly those files, whatever times and ids later ones hold.
+        """
         store = FolderStore(spark, self.root)
         rows = store.follow(table)
-        if start.position == EARLIEST:
+        if start.position == EARLIEST and not start.remembers(spark, f"{table}_skipped"):
             return rows
 
-        arrival = F.array(epoch_micros("received_at"), column_names(table)[0])
+        def with_file(scan: DataFrame) -> DataFrame:
+            return scan.withColumn("file", F.col("_metadata.file_path"))
 
-        def last_skipped() -> DataFrame:
+        def present_files() -> DataFrame:
             # A restart that finds nothing remembered continues a stream that skipped nothing.
-            skipped = store.read(table).where(F.lit(not start.is_restart))
-            return skipped.agg(F.max(arrival).alias("last_arrival"))
+            present = with_file(store.read(table)).where(F.lit(not start.is_restart))
+            return present.select("file").distinct()
 
-        last_arrival = start.remembered(spark, table, last_skipped).first()[0]
-        return rows if last_arrival is None else rows.where(arrival > F.lit(last_arrival))
+        skipped = start.remembered(spark, f"{table}_skipped", present_files)
+        return with_file(rows).join(skipped, "file", "left_anti").select(column_names(table))
 
 
 Feed = KafkaFeed | FileFeed

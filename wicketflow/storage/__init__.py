@@ -21,7 +21,6 @@ __all__ = [
     "Store",
     "open_folder",
     "open_store",
-    "read_for_parsing",
     "read_table",
     "replace_table",
 ]
@@ -53,13 +52,6 @@ def read_table(spark: SparkSession, source: Location, name: str) -> DataFrame:
     return open_store(spark, source).read(name)
 
 
-def read_for_parsing(spark: SparkSession, source: Location, name: str) -> DataFrame:
-    """:func:`read_table` for work that is costly per row, and so should use all cores."""
-    store = open_store(spark, source)
-    rows = store.read(name)
-    return store.on_all_cores(name, rows) if isinstance(store, FolderStore) else rows
-
-
 def replace_table(target: Location | None, name: str, rows: DataFrame) -> DataFrame:
     """Make ``rows`` the whole of the named table, and return the table as written."""
     table = open_store(rows.sparkSession, target).table(name)

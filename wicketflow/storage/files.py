@@ -20,10 +20,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The length of a file in bytes; None if the path is a folder or does not exist."""
+def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
+    return file_system.isFile(location)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

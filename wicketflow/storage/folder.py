@@ -28,9 +28,6 @@ _WRITE_FOLDER = re.compile(rf"write=(\d+)\.(\d+)\.({_LABEL})\.(\w+)")
 # needs to a few dozen, although a live job adds one every few seconds.
 _FOLD_PERIODS = (16, 256, 4096)
 
-# A Parquet file below this size has too few row groups to keep all cores busy.
-_SMALL_FILE_BYTES = 64 * 2**20
-
 
 class _Write(NamedTuple):
     """A subfolder that stands for the last ``span`` writes up to ``number``; a snapshot for all."""
@@ -213,7 +210,7 @@ class FolderStore:
         """An input table as a stream. The files present at the start form the first batch."""
         path = self.path(f"{name}.parquet")
         # A file stream wants a folder or a pattern, so a single file is named by a pattern.
-        if files.file_size(self.spark, path) is not None:
+        if files.is_file(self.spark, path):
             path = self.path(f"{{{name}.parquet}}")
         # Spark puts the column that subfolders are named by last. Declaring it there keeps the
         # layout the same if the first subfolder appears only after the stream has started.
@@ -221,13 +218,3 @@ class FolderStore:
         columns = [column for column in TABLE_COLUMNS[name].split(", ") if column != last]
         rows = self.spark.readStream.schema(", ".join([*columns, last])).parquet(path)
         return rows.select(column_names(name))
-
-    def on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
-        """Share out rows of the named table by their id, if it is only one small file.
-
-        This pays before work that costs much more per row than a shuffle does, such as parsing.
-        """
-        size = files.file_size(self.spark, self.path(f"{name}.parquet"))
-        if size is None or size > _SMALL_FILE_BYTES:
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, column_names(name)[0])
