@@ -47,6 +47,14 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, np.diff(firsts, append=len(values))
 
 
+def distinct_values(values: np.ndarray, kind: str | None = None) -> np.ndarray:
+    """The values in ascending order, each once. The stable ``kind`` is quicker on sorted runs."""
+    ordered = np.sort(values, kind=kind)
+    is_first = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    return ordered[is_first]
+
+
 def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each segment, which does not depend on its neighbours even in rounding."""
     sums = np.zeros(len(lengths), values.dtype)

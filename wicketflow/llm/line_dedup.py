@@ -8,8 +8,8 @@ into bins, and bins without a shingle are filled as in Shrivastava, "Optimal den
 and accurate minwise hashing" (2017). That costs one hash per shingle instead of one per coordinate.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from functools import cache, partial
 from itertools import count
 
 import numpy as np
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from wicketflow.llm.arrays import code_points, mix, ranges, slices_by_bytes
 from wicketflow.llm.banding import Banding, shared_buckets
 from wicketflow.llm.columns import fingerprint, has_word, packed_row, unpack_row
-from wicketflow.llm.execution import store_numbered
+from wicketflow.llm.execution import store, store_numbered
 from wicketflow.llm.verification import Jaccard, similar_groups
 
 _MOST_COORDINATES = 144
-_BATCH_BYTES = 2**17
+_BATCH_BYTES = 2**18
 _BLOCK_BYTES = 2**19
 _EMPTY_BIN = np.iinfo(np.uint32).max
 
@@ -54,7 +54,7 @@ def drop_repeated_lines(
     bucketing = partial(_line_buckets, shingle_chars=shingle_chars, banding=banding)
     buckets = shared_buckets(lines.select("node", "text"), bucketing, line_count * banding.bands)
     jaccard = Jaccard(partial(character_shingles, size=shingle_chars), threshold, _BLOCK_BYTES)
-    survivors = _survivors(split, similar_groups(lines, buckets, jaccard))
+    survivors = store(_survivors(split, similar_groups(lines, buckets, jaccard)))
 
     staying = F.coalesce("staying", F.array().cast("array<int>"))
     removed = F.array_except(F.col("prints.line_no"), staying)
@@ -67,9 +67,10 @@ def drop_repeated_lines(
     )
 
 
-def character_shingles(line: str, size: int) -> Iterable[str]:
-    line = _comparable(line, size)
-    return [line[first : first + size] for first in range(len(line) - size + 1)]
+def character_shingles(line: str, size: int) -> np.ndarray:
+    """A 64-bit hash of each shingle: the sum of its characters, each times a random number."""
+    characters = np.frombuffer(_comparable(line, size).encode("utf-32-le"), "<u4")
+    return np.correlate(characters.astype(np.uint64), _random_numbers(1, size))
 
 
 def line_signatures(lines: list[str], size: int, bins: int) -> np.ndarray:
@@ -96,6 +97,18 @@ def _comparable(line: str, size: int) -> str:
     return line.lower().strip().ljust(size, "\n")
 
 
+@cache
+def _random_numbers(first: int, count: int) -> np.ndarray:
+    return mix(np.arange(first, first + count, dtype=np.uint64))
+
+
+@cache
+def _jumps(attempt: int, bins: int) -> np.ndarray:
+    """For each bin, how far away the one is that it tries to borrow from."""
+    lenders = _random_numbers(attempt * bins, bins) % np.uint64(bins)
+    return lenders.view(np.int64) - np.arange(bins)
+
+
 def _densified(minima: np.ndarray, bins: int) -> np.ndarray:
     """Each empty bin borrows from the first full one in a sequence that is the same for all lines."""
     filled, empty = minima.copy(), np.flatnonzero(minima == _EMPTY_BIN)
@@ -103,10 +116,8 @@ def _densified(minima: np.ndarray, bins: int) -> np.ndarray:
     for attempt in count():
         if not len(empty):
             return filled
-        draws = mix(np.arange(attempt * bins, (attempt + 1) * bins, dtype=np.uint64))
-        jumps = (draws % np.uint64(bins)).view(np.int64) - np.arange(bins)
-        filled[empty] = borrowed = minima[empty + jumps[own_bin]]
-        unlucky = np.flatnonzero(borrowed == _EMPTY_BIN)
+        filled[empty] = borrowed = minima[empty + _jumps(attempt, bins)[own_bin]]
+        (unlucky,) = (borrowed == _EMPTY_BIN).nonzero()
         empty, own_bin = empty[unlucky], own_bin[unlucky]
 
 
@@ -139,7 +150,7 @@ def _survivors(split: DataFrame, groups: DataFrame) -> DataFrame:
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "content", "row_id", "line_no")
     occurrences = split.select("doc_id", "content", "row_id", F.inline("prints"))
     firsts = occurrences.groupBy("node", "check").agg(F.min(place).alias("place"))
-    group = F.coalesce("group", "node"), F.when(F.isnull("group"), F.col("check"))
-    grouped = firsts.join(groups, ["node", "check"], "left").groupBy(*group)
-    staying = grouped.agg(F.min("place").alias("place")).select("place.row_id", "place.line_no")
+    firsts = store(firsts.join(groups, ["node", "check"], "left").select("group", "place"))
+    linked = firsts.dropna(subset="group").groupBy("group").agg(F.min("place").alias("place"))
+    staying = firsts.where(F.isnull("group")).union(linked).select("place.row_id", "place.line_no")
     return staying.groupBy("row_id").agg(F.collect_list("line_no").alias("staying"))

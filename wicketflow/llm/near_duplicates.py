@@ -5,7 +5,7 @@ are two: the first scrambles the shingles once, and the second is shifted circul
 each coordinate. Bands of the signatures propose candidates, and their full shingle sets decide.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,6 +18,7 @@ from wicketflow.llm.arrays import (
     GOLDEN_RATIO,
     as_binaries,
     as_bytes,
+    distinct_values,
     flat_words,
     hash_strings,
     mix,
@@ -93,9 +94,11 @@ def drop_near_duplicates(
     return unpack_row(numbered.join(staying, "row_id", "left_semi"))
 
 
-def word_shingles(text: str, size: int) -> Iterable[tuple[bytes, ...]]:
+def word_shingles(text: str, size: int) -> np.ndarray:
+    """A hash of each shingle, for comparing texts within one process."""
     words = text.encode().lower().split()
-    return zip(*(words[first:] for first in range(min(size, len(words)))))
+    shingles = zip(*(words[first:] for first in range(min(size, len(words)))))
+    return np.fromiter(map(hash, shingles), np.int64)
 
 
 def circulant_signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
@@ -133,8 +136,7 @@ def _shingle_hashes(texts: pa.Array, size: int) -> list[np.ndarray]:
 def _sketch(batch: pa.RecordBatch, shingle_words: int, banding: Banding) -> dict:
     sizes, signatures = [], []
     for hashes in _shingle_hashes(batch["text"], shingle_words):
-        hashes.sort()
-        distinct = np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+        distinct = distinct_values(hashes)
         sizes.append(len(distinct))
         signatures.append(circulant_signature(distinct, banding.coordinates))
     buckets = banding.buckets(np.stack(signatures))

@@ -10,17 +10,16 @@ are never looked at:
 Only the second step can be quadratic, and only in texts that share a bucket without being linked.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from itertools import combinations, count, product
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wicketflow.llm.arrays import distinct_values
 from wicketflow.llm.banding import MOST_BANDS
 from wicketflow.llm.execution import store
 from wicketflow.llm.tiles import compare_in_tiles, deal_into_blocks
@@ -30,23 +29,15 @@ from wicketflow.operators.joins import salted_join
 _MOST_TEXTS_PER_BLOCK = 1024
 
 
-class _Member:
-    """A text in a tile. Its shingles become a bit set when it is first compared."""
-
-    __slots__ = ("label", "bands", "text", "bits", "size")
-
-    def __init__(self, label: int, bands: int, text: str):
-        self.label, self.bands, self.text, self.bits, self.size = label, bands, text, 0, 0
-
-
 @dataclass(frozen=True)
 class Jaccard:
-    """Links texts whose sets of ``shingles`` have at least ``threshold`` of their union in common.
+    """Links texts whose sets of shingles have at least ``threshold`` of their union in common.
 
-    ``block_bytes`` is the amount of text whose shingles a task can comfortably hold twice over.
+    ``shingles`` gives a 64-bit hash for every shingle of a text. ``block_bytes`` is the amount of
+    text whose shingles a task can comfortably hold twice over.
     """
 
-    shingles: Callable[[str], Iterable[Hashable]]
+    shingles: Callable[[str], np.ndarray]
     threshold: float
     block_bytes: int
 
@@ -55,29 +46,26 @@ class Jaccard:
         return Fraction(str(self.threshold)).as_integer_ratio()
 
     def links(self, first: list[tuple], second: list[tuple] | None) -> Iterator[tuple[int, int]]:
-        """Enough pairs of labels to connect all texts of a tile that share a band and are similar."""
+        """Enough pairs of labels to connect the texts of a tile that share a band and are alike."""
         numerator, denominator = self._ratio
-        numbering, parents = defaultdict(count().__next__), {}
-        left, right = ([_Member(*row) for row in block or ()] for block in (first, second))
-        for a, b in combinations(left, 2) if second is None else product(left, right):
-            if not a.bands & b.bands:
-                continue
-            a.label, b.label = _find(parents, a.label), _find(parents, b.label)
-            if a.label == b.label:
-                continue
-            both = (a.bits or self._read(a, numbering)) & (b.bits or self._read(b, numbering))
-            shared = both.bit_count()
-            if shared * denominator >= (a.size + b.size - shared) * numerator:
-                parents[b.label] = a.label
-                yield a.label, b.label
-
-    def _read(self, member: _Member, numbering: dict) -> int:
-        numbers = np.fromiter(map(numbering.__getitem__, self.shingles(member.text)), np.int64)
-        present = np.zeros(len(numbering), bool)
-        present[numbers] = True
-        member.bits = int.from_bytes(np.packbits(present, bitorder="little"), "little")
-        member.size = member.bits.bit_count()
-        return member.bits
+        labels, bands, texts = zip(*first, *(second or ()))
+        sets = [distinct_values(self.shingles(text)) for text in texts]
+        vocabulary = distinct_values(np.concatenate(sets), kind="stable")
+        sets = [vocabulary.searchsorted(shingles) for shingles in sets]
+        in_own, parents = np.zeros(len(vocabulary), bool), {}
+        for own in range(len(first)):
+            in_own[sets[own]] = True
+            for other in range(len(first) if second else own + 1, len(texts)):
+                if not bands[own] & bands[other]:
+                    continue
+                a, b = _find(parents, labels[own]), _find(parents, labels[other])
+                if a == b:
+                    continue
+                shared = int(np.count_nonzero(in_own[sets[other]]))
+                if shared * denominator >= (len(sets[own]) + len(sets[other]) - shared) * numerator:
+                    parents[max(a, b)] = min(a, b)
+                    yield a, b
+            in_own[sets[own]] = False
 
 
 def _find(parents: dict[int, int], label: int) -> int:
