@@ -32,7 +32,8 @@ def prose(seed: object, length: int = 80, line_words: int = 40) -> str:
 
 LONG_TEXT = prose("long", 60_000, line_words=20_000)
 
-# Rows of doc_id and text: null, empty, blank and very long texts, null and repeated ids, and copies.
+# Rows of doc_id and text: null, empty, blank and very long texts, null and repeated ids, and
+# copies.
 ODD_ROWS = [
     (9001, None),
     (9002, ""),

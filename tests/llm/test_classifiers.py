@@ -86,7 +86,9 @@ def test_the_kernel_equals_a_sum_over_all_subsequences():
 
 def test_insults_learnt_from_sentences_are_found_in_disguise_and_in_long_texts(session):
     insults = ["blockhead", "nincompoop", "scoundrel"]
-    sentences = [(n, f"{prose(n, 4)} {insults[n % 3] * (n < 60)} {prose(-n, 4)}") for n in range(400)]
+    sentences = [
+        (n, f"{prose(n, 4)} {insults[n % 3] * (n < 60)} {prose(-n, 4)}") for n in range(400)
+    ]
     labels = [(n, int(n < 60)) for n in range(400)] + [(None, 1), (399, None), (0, 1), (777, 1)]
     labels = documents(session, [*labels, (9001, 1), (9007, 0)], "doc_id long, toxic long")
     model = fit_toxicity_model(documents(session, [*sentences, *ODD_ROWS]), labels)
@@ -145,12 +147,16 @@ def test_held_out_grades_are_predicted_on_one_ordered_scale(session):
 
 
 def test_the_graded_selection_keeps_sound_documents_and_drops_junk(session, tables):
-    graded = queries.quality_grades(session, tables).join(read_table(session, tables, "labels"), "doc_id")
+    graded = queries.quality_grades(session, tables).join(
+        read_table(session, tables, "labels"), "doc_id"
+    )
     kept = dict(graded.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
-@pytest.mark.parametrize(("ratings", "expected"), [([], (None, None, False)), ([(1, 4)], (4.0, 1.0, True))])
+@pytest.mark.parametrize(
+    ("ratings", "expected"), [([], (None, None, False)), ([(1, 4)], (4.0, 1.0, True))]
+)
 def test_fewer_than_two_grades_give_a_constant(session, ratings, expected):
     docs = documents(session, [(1, "some words")])
     model = fit_quality_model(docs, documents(session, ratings, "doc_id long, grade long"))
@@ -159,7 +165,9 @@ def test_fewer_than_two_grades_give_a_constant(session, ratings, expected):
 
 @pytest.mark.parametrize("bound", [SampleBound(documents=40), SampleBound(text_bytes=160)])
 def test_a_sample_keeps_its_bound_and_the_shares_of_the_labels(session, bound):
-    docs = session.range(1000).selectExpr("id AS doc_id", "'text' AS text", "int(id < 100) AS toxic")
+    docs = session.range(1000).selectExpr(
+        "id AS doc_id", "'text' AS text", "int(id < 100) AS toxic"
+    )
     sample = sample_labelled(docs, docs, "toxic", bound)
     assert np.bincount(sample.labels).tolist() == [20, 20]
     assert np.average(sample.labels, weights=sample.weights) == pytest.approx(0.1)

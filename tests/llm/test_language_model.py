@@ -40,7 +40,9 @@ def _weighted(seen: list[tuple[bytes, int]], depth: int = 0) -> float:
 
 
 def test_scores_equal_the_ratio_of_weighted_probabilities(session):
-    training = ["The cat  sat.", "the cat sat on the mat", "thé chat\n", None, "aaaaaaaa", "aaaaaaaa"]
+    training = [
+        "The cat  sat.", "the cat sat on the mat", "thé chat\n", None, "aaaaaaaa", "aaaaaaaa"
+    ]
     held_out = ["the mat sat", "\N{CRICKET BAT AND BALL}", ""]
     trees = defaultdict(list)
     for text in training:
@@ -79,4 +81,6 @@ def test_without_training_every_byte_costs_eight_bits(session):
 
 def test_log_gamma_is_accurate_for_small_and_huge_counts():
     values = [0.5, 1.0, 1.5, 7.0, 1000.5, 1e15]
-    assert log_gamma(np.array(values)) == pytest.approx(list(map(math.lgamma, values)), abs=1e-12, rel=1e-12)
+    assert log_gamma(np.array(values)) == pytest.approx(
+        list(map(math.lgamma, values)), abs=1e-12, rel=1e-12
+    )

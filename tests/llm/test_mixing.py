@@ -29,7 +29,9 @@ def _reshared(sizes: dict, weights: dict) -> dict:
 
 
 def test_sources_give_their_targets_and_reruns_agree(session, tmp_path):
-    lengths = {"": 700, "B": 40, "a": 0, "null": 300, "é": 1, "\N{CRICKET BAT AND BALL}": 900, None: 800}
+    lengths = {
+        "": 700, "B": 40, "a": 0, "null": 300, "é": 1, "\N{CRICKET BAT AND BALL}": 900, None: 800
+    }
     sources = list(lengths) * 20
     rows = [(n, _numbered_words(n, lengths[source]), source) for n, source in enumerate(sources)]
     rows += [(*row, "B" if row[0] != 9007 else "") for row in ODD_ROWS]
@@ -55,7 +57,9 @@ def test_blocks_excerpts_and_usage_hold_the_same_words(session):
     rows = [(n, _numbered_words(n, n % 7 * 30), source) for n, source in enumerate(sources)]
     weights = named_weights({"large": 1, "small": 1})
     mixture = mix_sources(
-        documents(session, rows, _SCHEMA), weights, total_words=4000, block_words=16, shard_blocks=50
+        documents(
+            session, rows, _SCHEMA
+        ), weights, total_words=4000, block_words=16, shard_blocks=50
     )
     blocks = mixture.blocks().collect()
     in_blocks = Counter(word for block in blocks for word in block.words)

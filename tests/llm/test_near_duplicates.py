@@ -65,7 +65,9 @@ def test_lines_are_removed_as_by_comparing_every_pair(session):
     rows = [*dict(rows).items(), *ODD_ROWS]
     rows.sort(key=lambda row: (row[0] is None, row[0]))
     texts = [(text or "").split("\n") for _, text in rows]
-    places = [(d, n) for d, lines in enumerate(texts) for n, line in enumerate(lines) if split(line)]
+    places = [
+        (d, n) for d, lines in enumerate(texts) for n, line in enumerate(lines) if split(line)
+    ]
     plain = [texts[d][n].lower().strip() for d, n in places]
     sets = [{line[i : i + 5] for i in range(max(len(line) - 4, 1))} for line in plain]
     groups = components(len(places), partial(_alike, sets, 80))
@@ -97,7 +99,9 @@ def test_each_pair_with_an_open_member_meets_in_exactly_one_small_tile(session):
         pairs = ((a, b) for (a,) in first for (b,) in second or first if second or a < b)
         return map(sorted, pairs)
 
-    members = session.range(60).selectExpr("0L AS group", "id AS node", "1 AS weight", "id < 20 AS is_open")
+    members = session.range(60).selectExpr(
+        "0L AS group", "id AS node", "1 AS weight", "id < 20 AS is_open"
+    )
     met = compare_in_tiles(deal_into_blocks(members, 6), ["node"], all_pairs, ("a", "b"))
     assert_same_rows(met, [(a, b) for a in range(20) for b in range(a + 1, 60)])
 

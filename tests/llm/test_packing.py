@@ -56,7 +56,9 @@ def test_sequences_unpack_into_the_documents(session, tokenizer, by_word):
     assert padded == stream + [7] * (-len(stream) % 64)
 
 
-def test_documents_on_one_topic_are_neighbours_and_checksums_are_right(session, tokenizer, tmp_path):
+def test_documents_on_one_topic_are_neighbours_and_checksums_are_right(
+    session, tokenizer, tmp_path
+):
     texts = [f"{prose(n % 8, 100)} {prose(n, 10)}" for n in range(200)]
     documents(session, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     pieces = packed_sequences(session, tmp_path).sort("sequence_id", "offset").collect()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose, split
 from wicketflow.llm import queries
+from wicketflow.llm.__main__ import main
 from wicketflow.runtime import concurrently
 from wicketflow.storage import read_table
 
@@ -25,29 +26,19 @@ _ROWS = [
 _ALL_IDS = Counter(doc_id for doc_id, *_ in _ROWS)
 _WORDLESS = [9001, 9002, 9003, None]
 
-_QUERIES = [
-    queries.source_mix,
-    queries.near_duplicate_documents,
-    queries.language_model_scores,
-    queries.near_duplicate_embeddings,
-    queries.document_languages,
-    queries.packed_sequences,
-    queries.toxicity_scores,
-    queries.quality_verdicts,
-    queries.deduplicated_lines,
-    queries.quality_grades,
-    corpus_pipeline.run,
-]
-
 
 @pytest.fixture(scope="module")
 def outputs(session, tmp_path_factory):
     """What each stage makes of the same odd documents, and what all stages in turn do."""
     folder = str(tmp_path_factory.mktemp("corpus"))
     added = {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
-    documents(session, _ROWS, _SCHEMA).withColumns(added).write.parquet(f"{folder}/documents.parquet")
+    documents(session, _ROWS, _SCHEMA).withColumns(added).write.parquet(
+        f"{folder}/documents.parquet"
+    )
     docs = read_table(session, folder, "documents")
-    steps = dict(corpus_pipeline.STAGES, all=lambda spark, _, source: corpus_pipeline.run(spark, source))
+    steps = dict(
+        corpus_pipeline.STAGES, all=lambda spark, _, source: corpus_pipeline.run(spark, source)
+    )
 
     def output(name: str):
         result = steps[name](session, docs, folder)
@@ -93,5 +84,13 @@ def test_packing_takes_all_that_it_is_given_and_the_pipeline_only_what_was_kept(
 def test_every_query_gives_no_rows_for_none(session, tables, tmp_path):
     for name in ("documents", "embeddings", "labels"):
         read_table(session, tables, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    results = concurrently(session, lambda query: query(session, str(tmp_path)).collect(), _QUERIES)
-    assert results == [[]] * len(_QUERIES)
+    jobs = [*queries.JOBS, corpus_pipeline.run]
+    results = concurrently(session, lambda job: job(session, str(tmp_path)).collect(), jobs)
+    assert results == [[]] * len(jobs)
+
+
+def test_the_command_line_writes_the_result_of_a_job(session, tmp_path):
+    documents(session, [(1, prose(1)), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["quality_verdicts", "--source", str(tmp_path), "--output", f"{tmp_path}/verdicts"])
+    written = session.read.parquet(f"{tmp_path}/verdicts").select("doc_id", "kept")
+    assert sorted(written.collect()) == [(1, True), (2, False)]

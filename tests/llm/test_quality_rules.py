@@ -16,7 +16,9 @@ from wicketflow.storage import read_table
 
 def test_measurements_meet_their_statement(session, tmp_path):
     eight = "a b c d e f g h"
-    texts = [eight, "x " * 8, "x " * 9, f"{eight} i {eight} i j\n{eight}", "a\n\n\na\n a\na\r\n<#|>"]
+    texts = [
+        eight, "x " * 8, "x " * 9, f"{eight} i {eight} i j\n{eight}", "a\n\n\na\n a\na\r\n<#|>"
+    ]
     rows = [*enumerate(texts), *(row for row in ODD_ROWS if row[0] not in (None, 9007, 9008))]
     documents(session, rows).write.parquet(f"{tmp_path}/documents.parquet")
     measured = quality_verdicts(session, tmp_path).drop("kept", "quality")

@@ -100,7 +100,9 @@ def _parcels(nodes: np.ndarray, buckets: np.ndarray, shards: int) -> Iterator[pa
     witnesses = entries[ranges(0, crowds) < 2]
     homes = (witnesses["bucket"] >> 32) * shards >> 32
     firsts, counts = runs(homes)
-    yield pa.record_batch({"shard": homes[firsts] % shards, "entries": as_binaries(witnesses, counts)})
+    yield pa.record_batch(
+        {"shard": homes[firsts] % shards, "entries": as_binaries(witnesses, counts)}
+    )
     if len(crowded := entries[np.repeat(crowds > 2, crowds)]):
         spare = np.bitwise_xor.reduce(nodes) % shards
         yield pa.record_batch({"shard": [spare], "entries": as_binaries(crowded, [len(crowded)])})

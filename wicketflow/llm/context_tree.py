@@ -35,7 +35,9 @@ class Level:
     ``log_children`` is the logarithm of the product of the children's ``Pw``; leaves have none.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, log_children: np.ndarray | None = None):
+    def __init__(
+        self, keys: np.ndarray, counts: np.ndarray, log_children: np.ndarray | None = None
+    ):
         self.keys, self.counts, self.log_children = keys, counts, log_children
         seen = counts.sum(axis=0)
         log_own = log_gamma(counts + 0.5).sum(axis=0) - log_gamma(seen + 1) - math.log(math.pi)
@@ -53,7 +55,9 @@ class Level:
         above = Level(self.keys[firsts] >> 8, counts, np.add.reduceat(self.log_weighted, firsts))
         return above, owners_of(families)
 
-    def predict(self, nodes: np.ndarray, bits: np.ndarray, deeper: np.ndarray | float) -> np.ndarray:
+    def predict(
+        self, nodes: np.ndarray, bits: np.ndarray, deeper: np.ndarray | float
+    ) -> np.ndarray:
         """The probability of the next bits: each node's estimate, mixed with that from below."""
         share = self.own_share[nodes]
         return share * self.estimates[bits, nodes] + (1 - share) * deeper
@@ -71,7 +75,9 @@ def crown_sums(grams: np.ndarray, counts: np.ndarray, depth: int) -> dict[str, n
     }
 
 
-def log_probabilities(grams: np.ndarray, counts: np.ndarray, depth: int, crown: Level) -> np.ndarray:
+def log_probabilities(
+    grams: np.ndarray, counts: np.ndarray, depth: int, crown: Level
+) -> np.ndarray:
     """For a shard of grams, the natural logarithm of each byte's probability in its context.
 
     ``crown`` holds the nodes of depth one, summed over all shards.
@@ -80,14 +86,15 @@ def log_probabilities(grams: np.ndarray, counts: np.ndarray, depth: int, crown:
     total = np.zeros(len(grams))
     for level, nodes, bits, probabilities in _subtrees(grams, counts, depth):
         nodes = np.searchsorted(crown.keys, level.keys >> 8)[nodes]
-        total += np.log(roots.predict(root_of[nodes], bits, crown.predict(nodes, bits, probabilities)))
+        probabilities = crown.predict(nodes, bits, probabilities)
+        total += np.log(roots.predict(root_of[nodes], bits, probabilities))
     return total
 
 
 def _subtrees(
     grams: np.ndarray, counts: np.ndarray, depth: int
 ) -> Iterator[tuple[Level, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of the eight bits: the level of depth two, and each gram's node, bit and prediction."""
+    """For each of the eight bits: the level at depth two; each gram's node, bit and prediction."""
     symbols, contexts = np.divmod(grams, 256**depth)
     for later_bits in reversed(range(8)):
         decisions, bits = (symbols + 256) >> (later_bits + 1), (symbols >> later_bits) & 1

@@ -4,9 +4,9 @@ In each pass, a vector's key says on which side of each of 63 random hyperplanes
 that key puts vectors at a small angle close together. Each is compared with a fixed number of
 successors, and the verified pairs of all passes are united into components.
 
-A window sees only part of a large group, so the links within each component are then counted exactly.
-Vectors within half the greatest allowed angle of their component's centre are all linked, by the
-triangle inequality. Only the others have to be compared, which is done in tiles.
+A window sees only part of a large group, so the links within each component are then counted
+exactly. Vectors within half the greatest allowed angle of their component's centre are all linked,
+by the triangle inequality. Only the others have to be compared, which is done in tiles.
 """
 
 import math
@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wicketflow.llm.checkpoints import store
 from wicketflow.llm.columns import fingerprint, let, quotient
-from wicketflow.llm.execution import map_partitions, map_shards, store
+from wicketflow.llm.execution import map_partitions, map_shards
 from wicketflow.llm.tiles import compare_in_tiles, deal_into_blocks
 from wicketflow.llm.union_find import least_connected, union_find
 from wicketflow.operators.joins import salted_join, union_all
@@ -41,25 +42,34 @@ def find_duplicate_vectors(
 ) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors (``embedding``) are linked if their cosine, in double precision, is at least ``threshold``.
-    No link is false. There are enough passes to miss a pair right at the threshold with about
-    ``miss_rate``. ``n_links`` counts the other rows that a row is linked with. ``component_id`` is
-    the least id that links lead to, and marks the ``kept`` one.
+    Vectors (``embedding``) are linked if their cosine, in double precision, is at least
+    ``threshold``. No link is false. There are enough passes to miss a pair right at the threshold
+    with about ``miss_rate``. ``n_links`` counts the other rows that a row is linked with.
+    ``component_id`` is the least id that links lead to, and marks the ``kept`` one.
 
     A vector that is null, empty or zero, or has a null or non-finite component, has no links, nor
-    have two of different lengths. Repeated rows are linked and get equal results. A null id is never
-    kept, and is the component's id only if the component has no other.
+    have two of different lengths. Repeated rows are linked and get equal results. A null id is
+    never kept, and is the component's id only if the component has no other.
     """
-    if not 0 < threshold < 1 or not 0 < window <= _SHARD_VECTORS:
-        raise ValueError(f"The threshold must lie between 0 and 1, and the window in 1..{_SHARD_VECTORS}.")
+    if not 0 < threshold < 1:
+        raise ValueError("The threshold must lie between 0 and 1.")
+    if not 0 < window <= _SHARD_VECTORS:
+        raise ValueError(f"The window must be between 1 and {_SHARD_VECTORS} vectors.")
     vector = F.col("embedding").cast("array<double>")
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.when(_is_usable(vector), vector).alias("vector"))
-    rows = rows.select("*", F.when(F.isnotnull("vector"), F.struct(*fingerprint("vector"))).alias("print"))
+    rows = embeddings.select(
+        F.col("vec_id").cast("long"), F.when(_is_usable(vector), vector).alias("vector")
+    )
+    rows = rows.select(
+        "*", F.when(F.isnotnull("vector"), F.struct(*fingerprint("vector"))).alias("print")
+    )
     vectors = _distinct_directions(rows)
 
     passes = passes_needed(vectors.count(), threshold, window, miss_rate)
-    batches = (range(first, min(first + _PASSES_AT_ONCE, passes)) for first in range(0, passes, _PASSES_AT_ONCE))
-    links = union_all(store(_window_links(vectors, some, threshold, window, seed)) for some in batches)
+    compare = partial(_window_links, vectors, threshold=threshold, window=window, seed=seed)
+    links = union_all(
+        store(compare(range(passes)[first : first + _PASSES_AT_ONCE]))
+        for first in range(0, passes, _PASSES_AT_ONCE)
+    )
     members = store(vectors.join(union_find(links), "node"))
 
     known = vectors.join(_components(members, threshold), "node", "left").select(
@@ -93,7 +103,7 @@ def _dot(a: Column, b: Column) -> Column:
 
 
 def _unit(vector: Column) -> Column:
-    """The vector at length 1. Dividing by its largest component first keeps the squares in range."""
+    """The vector at length 1. Dividing by its largest component first keeps squares in range."""
 
     def divided(values: Column, divisor: Column) -> Column:
         return let(divisor, lambda d: F.transform(values, lambda x: F.try_divide(x, d)))
@@ -103,15 +113,19 @@ def _unit(vector: Column) -> Column:
 
 
 def _distinct_directions(rows: DataFrame) -> DataFrame:
-    """Each usable vector once, as a numbered ``node`` with its ``unit`` vector and its ``copies``."""
+    """Each usable vector once, as a ``node`` with its ``unit`` vector and its ``copies``."""
     distinct = rows.dropna(subset="print").groupBy("print").agg(
-        F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+        F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias(
+            "first_id"
+        )
     )
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
     return store(numbered.withColumn("unit", _unit(F.col("vector"))).drop("vector"))
 
 
-def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.RecordBatch | pa.Table, np.ndarray]]:
+def _by_length(
+    rows: pa.RecordBatch | pa.Table
+) -> Iterator[tuple[pa.RecordBatch | pa.Table, np.ndarray]]:
     """The rows with each length of ``unit``, and those vectors as a matrix."""
     lengths = pc.list_value_length(rows["unit"])
     for length in lengths.unique():
@@ -119,27 +133,38 @@ def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.RecordBatch
         yield alike, pc.list_flatten(alike["unit"]).to_numpy().reshape(len(alike), -1)
 
 
-def _window_links(vectors: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
+def _window_links(
+    vectors: DataFrame, passes: range, threshold: float, window: int, seed: int
+) -> DataFrame:
     """Links that connect what these passes verify. Only keys are sorted; vectors follow by rank."""
     project = partial(_projection_keys, passes=passes, seed=seed)
     narrow = vectors.select("node", F.col("print.node").alias("tie"), "unit")
-    keys = store(map_partitions(narrow, project, "pass long, length long, key long, tie long, node long"))
+    keys = store(
+        map_partitions(narrow, project, "pass long, length long, key long, tie long, node long")
+    )
     ranked = running(keys, ["pass"], ["length", "key", "tie"], rank=count_so_far())
     places = ranked.groupBy("node").agg(F.collect_list(F.struct("pass", "rank")).alias("places"))
 
     # The first vectors of a shard are lent to the one before, whose last windows reach them.
     rank = F.col("rank")
-    reached_from = F.sequence(quotient(rank - window, _SHARD_VECTORS), quotient(rank, _SHARD_VECTORS))
+    reached_from = F.sequence(
+        quotient(rank - window, _SHARD_VECTORS), quotient(rank, _SHARD_VECTORS)
+    )
     sharded = (
         vectors.join(places, "node")
         .select("node", "unit", F.inline("places"))
         .withColumn("part", F.explode(reached_from))
-        .select((F.col("part") * passes.stop + F.col("pass")).alias("shard"), "rank", "node", "unit")
+        .select(
+            (F.col("part") * passes.stop + F.col("pass")).alias("shard"), "rank", "node", "unit"
+        )
     )
-    return map_shards(sharded, partial(_compare_windows, threshold=threshold, window=window), "a long, b long").distinct()
+    compare = partial(_compare_windows, threshold=threshold, window=window)
+    return map_shards(sharded, compare, "a long, b long").distinct()
 
 
-def _projection_keys(batches: Iterator[pa.RecordBatch], passes: range, seed: int) -> Iterator[pa.RecordBatch]:
+def _projection_keys(
+    batches: Iterator[pa.RecordBatch], passes: range, seed: int
+) -> Iterator[pa.RecordBatch]:
     for rows, matrix in (part for batch in batches for part in _by_length(batch)):
         count, length = matrix.shape
         for number in passes:
@@ -155,7 +180,9 @@ def _compare_windows(shard: pa.Table, threshold: float, window: int) -> dict:
     for rows, matrix in _by_length(shard.sort_by("rank")):
         pairs = []
         for start in range(0, len(matrix), window):
-            linked = matrix[start : start + window] @ matrix[start : start + 2 * window].T >= threshold
+            linked = matrix[start : start + window] @ matrix[
+                start : start + 2 * window
+            ].T >= threshold
             pairs.append(np.argwhere(np.tril(np.triu(linked, 1), window)) + start)
         nodes = rows["node"].to_numpy()
         roots = nodes[least_connected(*np.concatenate(pairs).T, len(nodes))]
@@ -163,14 +190,23 @@ def _compare_windows(shard: pa.Table, threshold: float, window: int) -> dict:
     return dict(zip("ab", np.ascontiguousarray(np.concatenate(links, axis=1))))
 
 
+def _centres(members: DataFrame) -> DataFrame:
+    """The mean direction of each ``group``."""
+    return (
+        members.select("group", F.posexplode("unit").alias("axis", "value"))
+        .groupBy("group", "axis")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value"))).alias("sums"))
+        .select("group", _unit(F.col("sums.value")).alias("centre"))
+    )
+
+
 def _components(members: DataFrame, threshold: float) -> DataFrame:
     """The exact ``n_links`` and the ``component_id`` of each ``node`` that has a ``group``."""
-    sums = members.select("group", F.posexplode("unit")).groupBy("group", "pos").agg(F.sum("col").alias("col"))
-    centres = sums.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("pos", "col")))["col"].alias("centre"))
-    centres = centres.withColumn("centre", _unit(F.col("centre")))
     near_centre = _dot(F.col("unit"), F.col("centre")) > math.cos(math.acos(threshold) / 2) + 1e-9
     placed = store(
-        salted_join(members, centres, ["group"], "inner", spread_by=["node"])
+        salted_join(members, _centres(members), ["group"], "inner", spread_by=["node"])
         .withColumns({"is_open": ~near_centre.eqNullSafe(True), "weight": F.lit(1)})
         .drop("centre", "print")
     )
@@ -191,7 +227,9 @@ def _components(members: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _count_links(first: list[tuple], second: list[tuple] | None, threshold: float) -> Iterator[tuple[int, int]]:
+def _count_links(
+    first: list[tuple], second: list[tuple] | None, threshold: float
+) -> Iterator[tuple[int, int]]:
     """For each node of a tile, how many rows of the other nodes there it is linked with."""
     nodes, copies, matrix = map(np.array, zip(*first))
     other_nodes, other_copies, other_matrix = map(np.array, zip(*(second or first)))

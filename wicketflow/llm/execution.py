@@ -1,4 +1,4 @@
-"""Running the steps of an operator: written tables between them, and Python tasks within them."""
+"""Running Python functions on bounded batches and shards of a DataFrame."""
 
 import io
 import threading
@@ -10,35 +10,16 @@ from weakref import WeakSet
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 import wicketflow
 from wicketflow.llm.arrays import slices_by_bytes
-from wicketflow.runtime import default_settings, materialize, parallelism, scratch_folder
+from wicketflow.runtime import parallelism, scratch_folder
 from wicketflow.storage.files import write_bytes
 
-_WHILE_WRITING = {
-    # Once a table is written, nothing reads the shuffles that led to it.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Arrow batches are buffered outside the heap, several times over.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
-}
-
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, release their shuffle files, and read them back."""
-    with default_settings(rows.sparkSession, _WHILE_WRITING):
-        return materialize(rows)
-
-
-def store_numbered(rows: DataFrame) -> DataFrame:
-    """:func:`store` with a unique ``row_id``, which tells even identical rows apart."""
-    return store(rows.withColumn("row_id", F.monotonically_increasing_id()))
-
-
 def shard_count(spark: SparkSession, total: int, per_shard: int) -> int:
     """Enough shards to keep each within ``per_shard`` on average, and all cores busy."""
     return max(-(-total // per_shard), min(parallelism(spark), total), 1)
@@ -76,7 +57,7 @@ def map_texts(
     schema: str,
     batch_bytes: int = 2**20,
 ) -> DataFrame:
-    """Apply ``work`` to batches with about ``batch_bytes`` of ``text``; it returns named columns."""
+    """Apply ``work``, which returns named columns, to about ``batch_bytes`` of text at a time."""
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices_by_bytes(batches, "text", batch_bytes):

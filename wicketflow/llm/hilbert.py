@@ -1,4 +1,4 @@
-"""Positions along the Hilbert curve, which visits a grid so that each step goes to an adjacent cell."""
+"""Positions along the Hilbert curve, which visits all cells of a grid by single steps."""
 
 import numpy as np
 

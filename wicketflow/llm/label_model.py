@@ -21,7 +21,7 @@ _PRIOR_DOCUMENTS = 50
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each rule is right when it votes on either kind."""
+    """The share of good documents, and how often each rule's votes on either kind are right."""
 
     good_share: float
     accuracy_on_good: Sequence[float]

@@ -3,8 +3,8 @@
 A profile lists the most frequent character n-grams of a text or a language, in order. A text is
 given the language whose profile needs the least moving of n-grams to match its own.
 
-N-grams are taken from words in lower case with a blank on either side, where everything but a letter
-is a blank. They are handled as 32-bit hashes, which also break ties between equal counts.
+N-grams are taken from words in lower case with a blank on either side, where everything but a
+letter is a blank. They are handled as 32-bit hashes, which also break ties between equal counts.
 """
 
 from collections.abc import Iterator
@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketflow.llm.arrays import Tally, code_points, runs, slices_by_bytes, translate
+from wicketflow.llm.checkpoints import store
 from wicketflow.llm.columns import whole_text
-from wicketflow.llm.execution import map_partitions, map_texts, store
+from wicketflow.llm.execution import map_partitions, map_texts
 from wicketflow.operators.ordered import top_per_group
 
 UNDETERMINED = "und"
@@ -33,7 +34,7 @@ _HASH_STEP = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``ranks`` has a row for each of the ascending ``ngrams``, and -1 where a language lacks it."""
+    """``ranks`` has a row for each of the ascending ``ngrams``, with -1 for a missing one."""
 
     languages: list[str]
     ngrams: np.ndarray
@@ -42,7 +43,7 @@ class LanguageProfiles:
     longest: int
 
     def identify(self, ngrams: np.ndarray) -> tuple[str, float]:
-        """The nearest language for a text's n-grams, and one less its share of the worst distance."""
+        """The language nearest to a text's n-grams, and how near it is, from 0 to 1."""
         profile = _most_frequent(ngrams, self.size)
         if not len(profile) or not self.languages:
             return UNDETERMINED, 0.0
@@ -89,8 +90,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     def identify(batch: pa.RecordBatch) -> dict:
         hashes, lengths = ngram_hashes(batch["text"].to_pylist(), shared.value.longest)
-        found = [shared.value.identify(own[own > 0]) for own in np.hsplit(hashes, lengths.cumsum()[:-1])]
-        languages, scores = zip(*found)
+        per_text = np.hsplit(hashes, lengths.cumsum()[:-1])
+        languages, scores = zip(*(shared.value.identify(own[own > 0]) for own in per_text))
         return {"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores}
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -142,7 +143,11 @@ def _tally_ngrams(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[p
             for part in slices_by_bytes([own], "text", _BATCH_BYTES):
                 hashes, _ = ngram_hashes(part["text"].to_pylist(), longest)
                 ngrams, counts = _counted(hashes[hashes > 0])
-                tally.add(lang=pa.repeat(language, len(counts)), ngram=ngrams.astype(np.int64), count=counts)
+                tally.add(
+                    lang=pa.repeat(language, len(counts)),
+                    ngram=ngrams.astype(np.int64),
+                    count=counts,
+                )
         if len(tally) > _MOST_TALLIED:
             yield from tally.take().to_batches()
     if len(tally):

@@ -1,4 +1,4 @@
-"""Scoring texts with a byte-level context-tree model, beside a unigram model of words as a baseline.
+"""Scoring texts with a byte-level context-tree model, and with word counts as a baseline.
 
 Both models grow with the corpus, so neither is ever broadcast or collected. Instead:
 
@@ -19,10 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketflow.llm.arrays import Tally, as_bytes, ranges, segment_sums, slices_by_bytes, split_words
+from wicketflow.llm.arrays import (
+    Tally,
+    as_bytes,
+    ranges,
+    segment_sums,
+    slices_by_bytes,
+    split_words,
+)
+from wicketflow.llm.checkpoints import store
 from wicketflow.llm.columns import whole_text
 from wicketflow.llm.context_tree import SHARD_DEPTH, Level, crown_sums, log_probabilities
-from wicketflow.llm.execution import map_partitions, map_shards, shard_count, store
+from wicketflow.llm.execution import map_partitions, map_shards, shard_count
 from wicketflow.operators.joins import union_all
 
 # No word holds a line break, so it can be the end token, and the context before the first byte.
@@ -45,9 +53,9 @@ def score_with_context_tree(
 ) -> DataFrame:
     """One row per document, scored by models of all documents that are not ``held_out``.
 
-    A text's tokens are its words, with A-Z in lower case, and an end token; a null or empty text has
-    only that. Of these ``n_tokens``, ``n_known`` occur among the ``train_tokens``. ``base_score`` is
-    their log10 probability by their counts plus one half.
+    A text's tokens are its words, with A-Z in lower case, and an end token; a null or empty text
+    has only that. Of these ``n_tokens``, ``n_known`` occur among the ``train_tokens``.
+    ``base_score`` is their log10 probability by their counts plus one half.
 
     ``score`` is the log10 probability of the text's ``n_bytes`` bytes: the words, a space between
     each two, and an end byte. Each is predicted from the ``depth`` bytes before it, by a model that
@@ -96,7 +104,9 @@ def _gram_model(counts: DataFrame, depth: int) -> DataFrame:
     def sums_for_crown(shard: pa.Table) -> dict:
         return crown_sums(shard["gram"].to_numpy(), shard["value"].to_numpy(), depth)
 
-    sums = map_shards(sharded, sums_for_crown, "key long, zeros double, ones double, log_children double")
+    sums = map_shards(
+        sharded, sums_for_crown, "key long, zeros double, ones double, log_children double"
+    )
     # At most 255 decisions times 256 contexts.
     nodes = sums.groupBy("key").sum("zeros", "ones", "log_children").toArrow().sort_by("key")
     keys, zeros, ones, log_children = (column.to_numpy() for column in nodes.columns)
@@ -113,7 +123,9 @@ def _answers(requests: DataFrame, model: DataFrame, key: str) -> DataFrame:
     """The model's entries that each block asked for, as a few arrays in a column named ``key``."""
     asked = requests.where(F.isnotnull(key)).select("block", key).join(model, key)
     bundles = asked.groupBy("block", F.pmod(F.hash(key), _ANSWER_ROWS_PER_BLOCK))
-    return store(bundles.agg(F.collect_list(F.struct(key, "value")).alias(key)).select("block", key))
+    return store(
+        bundles.agg(F.collect_list(F.struct(key, "value")).alias(key)).select("block", key)
+    )
 
 
 def _tokens(texts: pa.Array, depth: int) -> dict[str, tuple[pa.Array, np.ndarray]]:
@@ -121,7 +133,9 @@ def _tokens(texts: pa.Array, depth: int) -> dict[str, tuple[pa.Array, np.ndarray
     lists = split_words(pc.ascii_lower(texts))
     joined = pc.binary_join(lists, pa.scalar(" ", texts.type)).fill_null("").cast(pa.string())
     data, lengths = as_bytes(pc.binary_join_element_wise(_END * depth, joined, _END, ""))
-    eight_from = np.ndarray(len(data), "<i8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
+    eight_from = np.ndarray(
+        len(data), "<i8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1
+    )
     within_text = np.ones(len(data), bool)
     within_text[ranges(np.cumsum(lengths) - depth, np.full(len(lengths), depth))] = False
     grams = eight_from[within_text]
@@ -144,7 +158,9 @@ def _list_keys(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Rec
     for tally in tallies.values():
         sums = tally.take()
         columns = {field.name: pa.nulls(len(sums), field.type) for field in _REQUESTS}
-        columns |= {"block": pa.repeat(block, len(sums))} | dict(zip(sums.column_names, sums.columns))
+        columns |= {"block": pa.repeat(block, len(sums))} | dict(
+            zip(sums.column_names, sums.columns)
+        )
         yield from pa.table(columns).cast(_REQUESTS).to_batches(2**16)
 
 
@@ -160,7 +176,9 @@ def _score_block(
     if not head:
         return
     answers = pa.Table.from_batches(head)
-    models = {key: pc.list_flatten(answers[key]).combine_chunks().flatten() for key in ("word", "gram")}
+    models = {
+        key: pc.list_flatten(answers[key]).combine_chunks().flatten() for key in ("word", "gram")
+    }
 
     def look_up(key: str, wanted: pa.Array) -> np.ndarray:
         keys, values = models[key]
@@ -171,7 +189,9 @@ def _score_block(
     first_texts = head[-1].slice(head[-1]["text"].null_count)
     for batch in slices_by_bytes(chain([first_texts], batches), "text", 2 * _BATCH_BYTES):
         (words, n_words), (grams, n_bytes) = _tokens(batch["text"], depth).values()
-        counts, log_probability = look_up("word", words), segment_sums(look_up("gram", grams), n_bytes)
+        counts, log_probability = look_up("word", words), segment_sums(
+            look_up("gram", grams), n_bytes
+        )
         log_counts = segment_sums(np.log10(counts + 0.5), n_words) + math.log10(end_count + 0.5)
         yield pa.record_batch(
             {

@@ -1,7 +1,8 @@
 """Removing lines that occur elsewhere in the corpus, exactly or nearly.
 
-Lines get MinHash signatures of their character shingles. Bands of the signatures propose candidates,
-exact Jaccard similarity confirms them, and union-find groups them. One line of each group stays.
+Lines get MinHash signatures of their character shingles. Bands of the signatures propose
+candidates, exact Jaccard similarity confirms them, and union-find groups them. One line of each
+group stays.
 
 There are as many shingles as characters, so signatures are made with one permutation that is split
 into bins, and bins without a shingle are filled as in Shrivastava, "Optimal densification for fast
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from wicketflow.llm.arrays import code_points, mix, ranges, slices_by_bytes
 from wicketflow.llm.banding import Banding, shared_buckets
+from wicketflow.llm.checkpoints import store, store_numbered
 from wicketflow.llm.columns import fingerprint, has_word, packed_row, unpack_row
-from wicketflow.llm.execution import store, store_numbered
 from wicketflow.llm.verification import Jaccard, similar_groups
 
 _MOST_COORDINATES = 144
@@ -38,9 +39,10 @@ def drop_repeated_lines(
     """Each document with its repeated lines taken out of ``text``, ``n_lines`` and ``n_removed``.
 
     Lines are compared in lower case and without white space at their ends, by their sets of
-    ``shingle_chars`` consecutive characters; a shorter line is one shingle. They are linked if their
-    Jaccard similarity is at least ``threshold``. No link is false; a pair right at the threshold is
-    missed with probability ``miss_rate``, a closer one far more rarely, and an equal one never.
+    ``shingle_chars`` consecutive characters; a shorter line is one shingle. They are linked if
+    their Jaccard similarity is at least ``threshold``. No link is false; a pair right at the
+    threshold is missed with probability ``miss_rate``, a closer one far more rarely, and an equal
+    one never.
 
     Of each group, the first line in the document with the least ``doc_id`` stays (nulls last), so
     of repeated rows only one keeps its lines. Lines without a word are neither counted nor removed.
@@ -110,7 +112,7 @@ def _jumps(attempt: int, bins: int) -> np.ndarray:
 
 
 def _densified(minima: np.ndarray, bins: int) -> np.ndarray:
-    """Each empty bin borrows from the first full one in a sequence that is the same for all lines."""
+    """Each empty bin borrows from the first full one in a sequence that all lines share."""
     filled, empty = minima.copy(), np.flatnonzero(minima == _EMPTY_BIN)
     own_bin = empty % bins
     for attempt in count():
@@ -131,7 +133,7 @@ def _line_buckets(
 
 
 def _split_into_lines(docs: DataFrame) -> DataFrame:
-    """The documents' ``lines``, and the ``prints`` of those with a word, which are cheap to read."""
+    """The documents' ``lines``, and in a narrow column the ``prints`` of those with a word."""
 
     def line_print(line: Column, line_no: Column) -> Column:
         return F.when(has_word(line), F.struct(line_no.alias("line_no"), *fingerprint(line)))
@@ -142,7 +144,9 @@ def _split_into_lines(docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("content"),
         F.split(F.make_valid_utf8("text"), "\n").alias("lines"),
     )
-    return store_numbered(split.withColumn("prints", F.array_compact(F.transform("lines", line_print))))
+    return store_numbered(
+        split.withColumn("prints", F.array_compact(F.transform("lines", line_print)))
+    )
 
 
 def _survivors(split: DataFrame, groups: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@
    permutation of the source maps ``i`` to, with a new permutation for each pass over the source.
 4. Slots and blocks are joined by that index.
 
-The counts of step 2 are multinomial draws, conditioned on each source's total. Free draws would miss
-the targets by the root of their size, and could pass over a small source more often than allowed.
+The counts of step 2 are multinomial draws, conditioned on each source's total. Free draws would
+miss the targets by the root of their size, and could pass over a small source more often than
+allowed.
 
 Everything is done by built-in expressions on sizes and offsets. Texts move only if they are asked
 for, and neither a large source nor the list of sources ever has to fit into one task.
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wicketflow.llm.checkpoints import store, store_numbered
 from wicketflow.llm.columns import (
     SPACE,
     WORD,
@@ -29,7 +31,6 @@ from wicketflow.llm.columns import (
     whole_text,
     words,
 )
-from wicketflow.llm.execution import store, store_numbered
 from wicketflow.operators.joins import salted_join
 from wicketflow.operators.ordered import count_so_far, running, sum_after, sum_so_far
 from wicketflow.runtime import parallelism
@@ -63,7 +64,7 @@ class Mixture:
     spans: DataFrame
 
     def usage(self) -> DataFrame:
-        """Each document with its ``size``, its ``source_size`` and ``target``, and words ``taken``."""
+        """Each document with its ``size``, ``source_size``, ``target`` and the words ``taken``."""
         taken = self.spans.groupBy("row_id").agg(F.sum("length").alias("taken"))
         sources = self.sources.select("key", "source_size", "target")
         known = salted_join(self.documents, sources, ["key"], "inner", spread_by=["row_id"])
@@ -123,7 +124,7 @@ def mix_sources(
     passed through; excerpts and blocks need ``text`` among them.
     """
     if min(max_epochs, block_words, shard_blocks) < 1:
-        raise ValueError("The number of epochs and the sizes of blocks and shards must be positive.")
+        raise ValueError("The epochs and the sizes of blocks and shards must be positive.")
     documents = store_numbered(
         docs.select(
             packed_row(docs, keep),
@@ -167,7 +168,8 @@ def _with_targets(sources: DataFrame, total_words: int | None, max_epochs: int)
     """Water-filling: every source gets ``level * weight`` or its cap, whichever is less.
 
     Sources reach their caps in the order of cap over weight. Assuming that those before some source
-    are full gives a level that is never too high, and is right for one source; so the greatest wins.
+    are full gives a level that is never too high, and is right for one source; so the greatest
+    wins.
     """
     if total_words is None:
         total_words = sources.agg(F.sum("source_size")).first()[0] or 0
@@ -216,7 +218,7 @@ def _draw_shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> Data
 
 
 def _assign_blocks(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """For each ``slot`` of each ``shard``: the source's ``block``, and how many words are ``due``."""
+    """For each ``slot`` of each ``shard``: the source's ``block``, and the words still ``due``."""
     numbered = store(running(counts, ["key"], ["shard"], end=sum_so_far("count")))
     sizes = sources.select("key", "source_size", "blocks", "quota")
     end, size, blocks = F.col("end"), F.col("source_size"), F.col("blocks")

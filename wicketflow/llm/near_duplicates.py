@@ -1,8 +1,8 @@
 """Near-duplicate documents by circulant MinHash (Li and Li, "C-MinHash", 2022).
 
 Classic MinHash needs a permutation of the shingles for every coordinate of a signature. Here there
-are two: the first scrambles the shingles once, and the second is shifted circularly by one place for
-each coordinate. Bands of the signatures propose candidates, and their full shingle sets decide.
+are two: the first scrambles the shingles once, and the second is shifted circularly by one place
+for each coordinate. Bands of the signatures propose candidates, and their full shingle sets decide.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,8 +26,9 @@ from wicketflow.llm.arrays import (
     starts_of,
 )
 from wicketflow.llm.banding import Banding, shared_buckets
+from wicketflow.llm.checkpoints import store, store_numbered
 from wicketflow.llm.columns import fingerprint, packed_row, unpack_row, whole_text
-from wicketflow.llm.execution import map_texts, store, store_numbered
+from wicketflow.llm.execution import map_texts
 from wicketflow.llm.verification import Jaccard, similar_groups
 from wicketflow.operators.joins import salted_join
 
@@ -50,15 +51,17 @@ def find_near_duplicates(
     ``threshold``. No link is false, and a pair right at the threshold is missed with probability
     ``miss_rate``. ``component_id`` is the least id that links lead to, and marks the ``kept`` one.
 
-    A null text, or one without words, has no shingles and no links. Repeated rows get equal results.
-    A null id is never kept, and is the component's id only if the component has no other.
+    A null text, or one without words, has no shingles and no links. Repeated rows get equal
+    results. A null id is never kept, and is the component's id only if the component has no other.
     """
     banding = Banding.tuned(threshold, miss_rate, _MOST_COORDINATES)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     texts = texts.select("doc_id", *fingerprint("text"), "text")
     sketch = partial(_sketch, shingle_words=shingle_words, banding=banding)
     sketches = store(
-        map_texts(texts, sketch, "doc_id long, node long, check long, n_shingles long, buckets binary")
+        map_texts(
+            texts, sketch, "doc_id long, node long, check long, n_shingles long, buckets binary"
+        )
     )
     worded = sketches.where("n_shingles > 0")
     buckets = shared_buckets(

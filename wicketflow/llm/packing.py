@@ -1,8 +1,8 @@
 """Packing documents into training sequences, with similar documents next to each other.
 
 Each document's hashed token counts are projected to a few dimensions, and the documents are sorted
-by where the Hilbert curve passes their point. Their tokens are laid end to end in that order and cut
-into sequences, so that only the very last sequence needs padding.
+by where the Hilbert curve passes their point. Their tokens are laid end to end in that order and
+cut into sequences, so that only the very last sequence needs padding.
 
 Texts are tokenised once, and the ids are shuffled once. The sort is cut into sampled ranges, which
 also split any number of copies with the same key.
@@ -26,8 +26,9 @@ from wicketflow.llm.arrays import (
     sigmoid,
     slices_by_bytes,
 )
+from wicketflow.llm.checkpoints import store_numbered
 from wicketflow.llm.columns import whole_text
-from wicketflow.llm.execution import map_partitions, map_texts, store_numbered
+from wicketflow.llm.execution import map_partitions, map_texts
 from wicketflow.llm.hilbert import hilbert_keys
 from wicketflow.llm.tokenization import Vocabulary, encoder_for
 from wicketflow.operators.ordered import running, sum_so_far
@@ -48,10 +49,11 @@ def pack_documents(
 ) -> DataFrame:
     """One row for each piece of a document that lies in one sequence.
 
-    A document is its ids and then the end id, ``doc_tokens`` in all; a null or empty text is the end
-    id alone. A piece has ``length`` of them from ``start``, as little-endian 32-bit ``ids``, and lies
-    at ``offset`` in the sequence ``sequence_id``. Documents with the same ``curve_key`` are ordered
-    by ``doc_id``, nulls first, then by content. A repeated row is packed as often as it occurs.
+    A document is its ids and then the end id, ``doc_tokens`` in all; a null or empty text is the
+    end id alone. A piece has ``length`` of them from ``start``, as little-endian 32-bit ``ids``,
+    and lies at ``offset`` in the sequence ``sequence_id``. Documents with the same ``curve_key``
+    are ordered by ``doc_id``, nulls first, then by content. A repeated row is packed as often as it
+    occurs.
     """
     if sequence_length < 1:
         raise ValueError("The sequence length must be positive.")
@@ -59,14 +61,18 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     tokenise = partial(_tokenise, definition=definition, vocabulary=vocabulary, seed=seed)
     tokenised = store_numbered(
-        map_texts(texts, tokenise, _TOKENISED, _BATCH_BYTES).withColumn("content", F.xxhash64("ids"))
+        map_texts(texts, tokenise, _TOKENISED, _BATCH_BYTES).withColumn(
+            "content", F.xxhash64("ids")
+        )
     )
     order = ["curve_key", "doc_id", "content", "row_id"]
     placed = running(tokenised, [], order, end=sum_so_far("doc_tokens"))
     return map_partitions(placed, partial(_cut, sequence_length=sequence_length), _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: its padded ``ids``, its ``length`` without padding, and the offsets at
     which documents begin or continue (``boundaries``), for masking attention across them.
     """
@@ -96,7 +102,9 @@ def curve_keys(ids: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
     return hilbert_keys(cells.astype(np.int64), _BITS_PER_DIMENSION)
 
 
-def _tokenise(batch: pa.RecordBatch, definition: Broadcast, vocabulary: Vocabulary, seed: int) -> dict:
+def _tokenise(
+    batch: pa.RecordBatch, definition: Broadcast, vocabulary: Vocabulary, seed: int
+) -> dict:
     """Until they are cut into pieces, ids travel in the narrowest type that holds them."""
     encoder = encoder_for(definition.value, vocabulary.by_word)
     ids, lengths = encoder.encode(batch["text"])

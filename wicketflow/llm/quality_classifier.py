@@ -1,7 +1,8 @@
 """A quality classifier for graded ratings: ordinal regression with a cumulative logit link.
 
 All grades share one weight for each hashed feature, which places a text on a single scale. Ordered
-thresholds cut that scale into grades: ``P(grade >= k) = sigmoid(weights . features - threshold_k)``.
+thresholds cut that scale into grades:
+``P(grade >= k) = sigmoid(weights . features - threshold_k)``.
 """
 
 from dataclasses import dataclass
@@ -23,8 +24,9 @@ from wicketflow.llm.arrays import (
     sigmoid,
     slices_by_bytes,
 )
+from wicketflow.llm.checkpoints import store
 from wicketflow.llm.columns import whole_text
-from wicketflow.llm.execution import map_texts, store
+from wicketflow.llm.execution import map_texts
 from wicketflow.llm.training import SampleBound, minimise, sample_labelled
 
 _HASH_BITS = 18
@@ -76,7 +78,9 @@ def fit_quality_model(
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, gaps = parameters[:slots], parameters[slots:]
-        value, by_position, by_gap = ordinal_loss(features.dot(weights), gaps, levels, sample.weights)
+        value, by_position, by_gap = ordinal_loss(
+            features.dot(weights), gaps, levels, sample.weights
+        )
         pulls = np.repeat(by_position, features.lengths) * features.values
         by_weight = np.bincount(features.slots, pulls, slots) + penalty * weights
         return value + penalty * (weights @ weights) / 2, np.concatenate([by_weight, by_gap])
@@ -104,7 +108,9 @@ def grade_quality(
         has_words = pc.not_equal(pc.ascii_trim_whitespace(batch["text"]), "")
         return {
             "doc_id": batch["doc_id"],
-            "expected_grade": pa.array((tails * np.diff(grades, prepend=0)).sum(axis=1), mask=unknown),
+            "expected_grade": pa.array(
+                (tails * np.diff(grades, prepend=0)).sum(axis=1), mask=unknown
+            ),
             "tail_probability": pa.array(tail, mask=unknown),
             "kept": pc.and_(has_words, ~unknown & (tail >= min_probability)),
         }

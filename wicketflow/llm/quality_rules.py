@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wicketflow.llm.checkpoints import store
 from wicketflow.llm.columns import SPACE, has_word, let, packed_row, unpack_row, whole_text, words
-from wicketflow.llm.execution import store
 from wicketflow.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 
 _WINDOW_WORDS = 8

@@ -39,7 +39,7 @@ def word_vocabulary(folder: str | os.PathLike | None = None) -> Vocabulary:
 
 
 def source_mix(spark: SparkSession, source: Location) -> DataFrame:
-    """How many words a mix as large as the corpus takes from each document, in three passes at most."""
+    """How many words a mix as large as the corpus takes from each document."""
     docs = read_table(spark, source, "documents")
     usage = mix_sources(docs, cyclic_weight, keep=["doc_id", "source"]).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -107,3 +107,17 @@ def quality_grades(spark: SparkSession, source: Location) -> DataFrame:
     grade = F.col("quality") * (2 - F.col("toxic"))
     model = fit_quality_model(docs, labels.select("doc_id", grade.alias("grade")))
     return grade_quality(docs, model, min_grade=1)
+
+
+JOBS = (
+    quality_verdicts,
+    quality_grades,
+    toxicity_scores,
+    document_languages,
+    language_model_scores,
+    deduplicated_lines,
+    near_duplicate_documents,
+    near_duplicate_embeddings,
+    source_mix,
+    packed_sequences,
+)

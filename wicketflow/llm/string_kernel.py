@@ -1,9 +1,9 @@
 """The gap-weighted subsequence kernel (Lodhi et al., "Text classification using string kernels").
 
-Two words are alike as far as they hold the same three characters in the same order, adjacent or not.
-Each skipped character multiplies the weight of an occurrence by a decay, and occurrences that skip
-more than a few are dropped, so the work is linear in a word's length. The word's two ends count as
-characters. The kernel is normalised: it is 1 for equal words.
+Two words are alike as far as they hold the same three characters in the same order, adjacent or
+not. Each skipped character multiplies the weight of an occurrence by a decay, and occurrences that
+skip more than a few are dropped, so the work is linear in a word's length. The word's two ends
+count as characters. The kernel is normalised: it is 1 for equal words.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +14,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wicketflow.llm.arrays import GOLDEN_RATIO, Tally, code_points, mix, owners_of, ranges, runs, starts_of
+from wicketflow.llm.arrays import (
+    GOLDEN_RATIO,
+    Tally,
+    code_points,
+    mix,
+    owners_of,
+    ranges,
+    runs,
+    starts_of,
+)
 
 DECAY = 0.6
 MOST_SKIPPED = 3
@@ -32,7 +41,7 @@ class Embedding(NamedTuple):
 
 
 def embed(words: Sequence[str]) -> Iterator[Embedding]:
-    """The vectors whose dot products are the kernel, for a bounded number of characters at a time."""
+    """The vectors whose dot products are the kernel, for a few thousand words at a time."""
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
     for first, count in zip(*runs(starts_of(lengths) // _CHARACTERS_AT_ONCE)):
         word, subsequence, weight = _embed(words[first : first + count])
@@ -99,7 +108,8 @@ class KernelSum:
         return cls(sums["subsequence"].to_numpy(), sums["count"].to_numpy())
 
     def __call__(self, words: Sequence[str]) -> np.ndarray:
-        values, known, weights = np.zeros(len(words)), pa.array(self.subsequences), np.r_[self.weights, 0]
+        known, weights = pa.array(self.subsequences), np.r_[self.weights, 0]
+        values = np.zeros(len(words))
         for own in embed(words):
             places = pc.index_in(own.subsequence, value_set=known).fill_null(-1).to_numpy()
             np.add.at(values, own.word, own.weight * weights[places])

@@ -21,7 +21,8 @@ class Vocabulary:
     """A tokenizer's JSON file, and the id that ends each document.
 
     Set ``by_word`` if the tokenizer splits at white space and drops it. The ids of a word then do
-    not depend on its context, and each distinct word is tokenised once, which is several times faster.
+    not depend on its context, and each distinct word is tokenised once, which is several times
+    faster.
     """
 
     path: str | os.PathLike

@@ -2,12 +2,13 @@
 
 A sentence is as toxic as its worst word, and a text as its worst sentence, so an insult is not
 diluted by the text around it. The kernel tolerates inserted, doubled and missing letters. Other
-characters within a word are dropped, and letters that are spaced out are joined, before it is applied.
+characters within a word are dropped, and letters that are spaced out are joined, before it is
+applied.
 
 The machine is trained on labelled sentences with the multiple-instance method of Andrews,
 Tsochantaridis and Hofmann (2002). It alternates between finding the word that stands for each
-sentence, and solving an ordinary SVM on those words. The kernel is approximated by Nyström's method,
-through a fixed number of landmark words.
+sentence, and solving an ordinary SVM on those words. The kernel is approximated by Nyström's
+method, through a fixed number of landmark words.
 """
 
 from dataclasses import dataclass
@@ -19,9 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wicketflow.llm.arrays import code_points, flat_words, runs, sigmoid, slices_by_bytes, starts_of, translate
+from wicketflow.llm.arrays import (
+    code_points,
+    flat_words,
+    runs,
+    sigmoid,
+    slices_by_bytes,
+    starts_of,
+    translate,
+)
+from wicketflow.llm.checkpoints import store
 from wicketflow.llm.columns import whole_text
-from wicketflow.llm.execution import map_texts, store
+from wicketflow.llm.execution import map_texts
 from wicketflow.llm.string_kernel import KernelSum, kernel_matrix
 from wicketflow.llm.training import LabelledSample, SampleBound, minimise, sample_labelled
 
@@ -63,12 +73,10 @@ def fit_toxicity_model(
 
     The documents may be single sentences. Longer ones are split: all sentences of a clean document
     are labelled clean, and the worst sentence of a toxic one toxic. ``cost`` is the SVM's price for
-    a violated margin. Without words on both sides, every text gets the smoothed share of toxic ones.
+    a violated margin. Without words on both sides, every text gets the smoothed share of toxic
+    ones.
     """
-    return _fit(sample_labelled(docs, labels, "toxic", bound), landmarks, cost)
-
-
-def _fit(sample: LabelledSample, landmarks: int, cost: float) -> ToxicityModel:
+    sample = sample_labelled(docs, labels, "toxic", bound)
     split = pc.split_pattern_regex(sample.texts, _SENTENCE_BREAK)
     vocabulary, words, lengths = _worded(split.flatten())
     sentences = _Worded(vocabulary, words, lengths[lengths > 0])
@@ -87,8 +95,8 @@ def _fit(sample: LabelledSample, landmarks: int, cost: float) -> ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per document: ``doc_id``, a ``score`` from 0 to 1, and the ``worst_word`` behind it.
 
-    Of equally bad words the first is named. A text that is null or has no letter scores 0 and has no
-    such word. Only the text matters, so copies get equal results.
+    Of equally bad words the first is named. A text that is null or has no letter scores 0 and has
+    no such word. Only the text matters, so copies get equal results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -99,10 +107,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         scores, named = np.zeros(len(batch)), np.full(len(batch), None)
         scores[lengths > 0] = sigmoid(fitted.slope * margins[worst] + fitted.offset)
         named[lengths > 0] = vocabulary[worst]
-        return {"doc_id": batch["doc_id"], "score": scores, "worst_word": pa.array(named, pa.string())}
+        return {
+            "doc_id": batch["doc_id"], "score": scores, "worst_word": pa.array(named, pa.string())
+        }
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return store(map_texts(texts, score, "doc_id long, score double, worst_word string", _BATCH_BYTES))
+    return store(
+        map_texts(texts, score, "doc_id long, score double, worst_word string", _BATCH_BYTES)
+    )
 
 
 def plain_letters(texts: list[str]) -> list[str]:
@@ -126,7 +138,9 @@ def _worded(texts: pa.Array) -> _Worded:
     plain = [pa.array(plain_letters(part["text"].to_pylist())) for part in parts]
     words, lengths = flat_words(pa.chunked_array(plain, pa.string()).combine_chunks())
     encoded = words.dictionary_encode()
-    return _Worded(encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy(), lengths)
+    return _Worded(
+        encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy(), lengths
+    )
 
 
 def _places_of_maxima(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -141,8 +155,8 @@ def _alternate(
 ) -> tuple[KernelSum, float, np.ndarray]:
     """The machine, its bias, and its margin for each word of the vocabulary.
 
-    A clean sentence needs all its words on the clean side, so the words that once stood for one stay
-    in the problem. Those nearest to the toxic side are added first.
+    A clean sentence needs all its words on the clean side, so the words that once stood for one
+    stay in the problem. Those nearest to the toxic side are added first.
     """
     vocabulary, words, lengths = sentences
     usage = _Usage(sentences, document_of, in_toxic)
@@ -156,7 +170,9 @@ def _alternate(
         suspects = toxic_words[_places_of_maxima(suspicion[toxic_words], lengths[in_toxic])]
         is_toxic = usage.is_telling[suspects]
         is_toxic[_places_of_maxima(suspicion[suspects], sentence_counts)] = True
-        toxic, uses = np.unique(suspects[is_toxic & ~usage.is_harmless[suspects]], return_counts=True)
+        toxic, uses = np.unique(
+            suspects[is_toxic & ~usage.is_harmless[suspects]], return_counts=True
+        )
 
         standing = clean_words[_places_of_maxima(margins[clean_words], lengths[~in_toxic])]
         unseen = np.setdiff1d(standing, clean)
@@ -205,10 +221,14 @@ class _Usage:
         """The log-likelihood ratio of such counts, against their following the overall odds."""
         expected_clean = (toxic + clean) / (1 + self.odds)
         cells = (toxic, self.odds * expected_clean), (clean, expected_clean)
-        return sum(seen * np.log(np.where(seen > 0, seen / expected, 1)) for seen, expected in cells)
+        return sum(
+            seen * np.log(np.where(seen > 0, seen / expected, 1)) for seen, expected in cells
+        )
 
 
-def _solve(words: np.ndarray, signed_costs: np.ndarray, landmarks: np.ndarray) -> tuple[KernelSum, float]:
+def _solve(
+    words: np.ndarray, signed_costs: np.ndarray, landmarks: np.ndarray
+) -> tuple[KernelSum, float]:
     """An SVM with squared hinge loss, on the Nyström features ``K(words, landmarks) K^(-1/2)``."""
     eigenvalues, eigenvectors = np.linalg.eigh(kernel_matrix(landmarks, landmarks))
     stable = eigenvalues > 1e-4
@@ -235,6 +255,8 @@ def _calibrate(margins: np.ndarray, sample: LabelledSample, documents: np.ndarra
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         odds = parameters[0] * margins + parameters[1]
         errors = weights * (sigmoid(odds) - targets)
-        return weights @ (np.logaddexp(0, odds) - targets * odds), np.r_[errors @ margins, errors.sum()]
+        return weights @ (np.logaddexp(0, odds) - targets * odds), np.r_[
+            errors @ margins, errors.sum()
+        ]
 
     return minimise(loss, np.array([1.0, 0.0]))

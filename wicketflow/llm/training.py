@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wicketflow.llm.checkpoints import store
 from wicketflow.llm.columns import whole_text
-from wicketflow.llm.execution import store
 
 _MOST_LABEL_VALUES = 100
 
@@ -32,7 +32,9 @@ class LabelledSample:
     weights: np.ndarray
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> LabelledSample:
+def sample_labelled(
+    docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound
+) -> LabelledSample:
     """Documents drawn by a hash of their id, with an equal part of the bound for each label.
 
     Labels that are null or name no document are ignored. An id counts once, with its greatest label

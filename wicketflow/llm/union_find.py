@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketflow.llm.arrays import mix
-from wicketflow.llm.execution import map_partitions, store
+from wicketflow.llm.checkpoints import store
+from wicketflow.llm.execution import map_partitions
 from wicketflow.operators.joins import salted_join
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wicketflow.llm.arrays import distinct_values
 from wicketflow.llm.banding import MOST_BANDS
-from wicketflow.llm.execution import store
+from wicketflow.llm.checkpoints import store
 from wicketflow.llm.tiles import compare_in_tiles, deal_into_blocks
 from wicketflow.llm.union_find import union_find
 from wicketflow.operators.joins import salted_join
