@@ -7,8 +7,8 @@ next one reads it. All stages but the last return the columns of the documents.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wicketflow.llm.checkpoints import store
 from wicketflow.llm.columns import packed_row, unpack_row
-from wicketflow.llm.execution import store
 from wicketflow.llm.line_dedup import drop_repeated_lines
 from wicketflow.llm.mixing import mix_sources
 from wicketflow.llm.near_duplicates import drop_near_duplicates
@@ -62,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _operands(docs: DataFrame) -> DataFrame:
-    """What the operators read, and all else in one struct, where no result column can replace it."""
+    """What the operators read, and all else in one struct, safe from their result columns."""
     rest = packed_row(docs.drop("text")).alias("rest")
     return docs.select("doc_id", "source", "text", rest)
 
