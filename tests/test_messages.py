@@ -46,6 +46,9 @@ def test_times_are_epoch_seconds_or_iso_texts(spark):
         '"2023-11-14T21:13:20-0100"': moment,
         '"2023-11-14T22:13Z"': moment.replace(second=0),
         '"2023-11-14T22:13:20.25Z"': moment.replace(microsecond=250_000),
+        '"2023-11-14T22:13:20,25Z"': moment.replace(microsecond=250_000),
+        '"20231114T221320Z"': moment,
+        '"20231115T0343+0530"': moment.replace(second=0),
         **dict.fromkeys(["1700000000.5", '"1700000000"', '"now"', '"2023"', "true", "9" * 18]),
         **dict.fromkeys(['"2023-02-30T00:00:00Z"', '"2023-11-14T22:13:20 CET"', '{"seconds": 1}']),
     }
@@ -72,6 +75,7 @@ def test_dates_and_umpires_of_an_announcement(spark):
 def test_only_one_complete_object_is_a_message(spark):
     sound = '{"runs": 1}'
     broken = [
+        sound + ',{"_end":""}] junk',
         *(None, "", " ", "null", "7", '"text"', f"[{sound}]", b'{"runs": 1, "x": "\xff"}'),
         *(sound[:-1], f"{sound} x", sound * 2, f"{sound},{sound}", f"{sound}]", f"{sound},"),
         *("{'runs': 1}", '{"runs": 1,}', '{"runs": 1, "x": NaN}', '{"runs": 1, "x": [', "{a: 1}"),

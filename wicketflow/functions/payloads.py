@@ -1,5 +1,7 @@
 """Strict reading of JSON payloads. A bad document or field gives null and never an error."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from wicketflow.functions.times import from_epoch_micros, from_instant
 
 END_MARK = "_end"
 
+# The value of the end mark, which no sender can know and so none can forge.
+_END_VALUE = secrets.token_hex(8)
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
@@ -15,6 +20,13 @@ _ISO_WITH_ZONE = rf"^{_DATE}{_CLOCK}(?:Z|[+-]\d{{2}}(?::?\d{{2}})?)\z"
 _ISO_WITHOUT_ZONE = rf"^{_DATE}(?:{_CLOCK})?\z"
 _OMITTED_SECONDS = r"(?<=[T ]\d{2}:\d{2})(?!:)"
 
+# How the basic format and the decimal comma of ISO-8601 become the spelling that Spark reads.
+_TO_EXTENDED_FORMAT = (
+    (r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})", "$1-$2-$3T$4:$5:$6"),
+    (r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})", "$1-$2-$3T$4:$5"),
+    (",", "."),
+)
+
 # Epoch seconds of the first and the last second of the years 1 to 9999.
 _EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
@@ -32,13 +44,13 @@ def parse_values(text: Column, object_type: str) -> Column:
     ``from_json`` stops at the end of the first value and would accept whatever follows it. So the
     text is parsed inside an array, followed by an object with the text field ``END_MARK``.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":""}}]'))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"{_END_VALUE}"}}]'))
     return F.from_json(wrapped, f"array<{object_type}>", _STRICT_JSON)
 
 
 def is_one_object(values: Column) -> Column:
     """Whether :func:`parse_values` found one complete object and then the end mark."""
-    ends_there = (F.size(values) == 2) & F.get(values, 1)[END_MARK].isNotNull()
+    ends_there = (F.size(values) == 2) & F.get(values, 1)[END_MARK].eqNullSafe(_END_VALUE)
     return ends_there & F.get(values, 0).isNotNull()
 
 
@@ -49,6 +61,13 @@ def read_epoch_seconds(seconds: Column) -> Column:
 
 def read_iso_time(text: Column) -> Column:
     """The UTC time in an ISO-8601 text, which is taken as UTC if it names no zone."""
+    for pattern, replacement in _TO_EXTENDED_FORMAT:
+        text = F.regexp_replace(text, pattern, replacement)
+    # As the element of an array, the text is worked out once for all its uses.
+    return F.transform(F.array(text), _read_extended_time)[0]
+
+
+def _read_extended_time(text: Column) -> Column:
     # Spark reads a zone only after the seconds.
     zoned = F.regexp_replace(text, _OMITTED_SECONDS, ":00").try_cast("timestamp_ltz")
     return F.when(text.rlike(_ISO_WITH_ZONE), from_instant(zoned)).when(
