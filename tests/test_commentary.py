@@ -64,3 +64,30 @@ def test_the_story_follows_the_match_and_tells_resent_events_once(spark, tmp_pat
         "The chase ends on 151.",
         "Bees win.",
     ]
+
+
+def test_two_balls_in_one_second_and_a_third_innings_are_told(spark, tmp_path):
+    second = {"match_id": "m", "event_time": at(0)}
+    scores = [(1, 20, 150), (2, 19, 150), (3, 1, 12)]
+    tables = {
+        "batting_events": [{**second, "player_name": "Ada", "runs": runs} for runs in (40, 4, 6)],
+        "bowling_events": [{**second, "bowler_name": name, "wickets": 0} for name in ("Bo", "Cy")],
+        "match_stats": [
+            {
+                "match_id": "m",
+                "event_time": at(minute),
+                "overs_completed": overs,
+                "total_score": runs,
+            }
+            for minute, overs, runs in scores
+        ],
+        "match_details": [],
+    }
+    for table, rows in tables.items():
+        add_rows(tmp_path, table, rows)
+
+    lines = match_commentary(spark, tmp_path).sort("line_no").collect()
+    assert [line.kind for line in lines[1:4]] == ["boundary", "boundary", "milestone"]
+    assert not any("Bo" in line.commentary or "Cy" in line.commentary for line in lines)
+    assert lines[3].commentary == "That is 50 for Ada, from 3 balls."
+    assert lines[-2].commentary == "Innings 3 closes on 12."

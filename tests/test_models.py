@@ -1,5 +1,6 @@
 """Ratings and neighbours against brute force; forecasts against held-out matches."""
 
+import logging
 import math
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -227,12 +228,16 @@ def test_a_forecast_does_not_look_at_later_snapshots(spark, tmp_path, forecast):
     assert so_far == pytest.approx({event: whole[event] for event in so_far})
 
 
-def test_a_steady_innings_is_forecast_closely(spark, tmp_path):
+def test_a_steady_innings_is_forecast_closely_and_the_error_reported(spark, tmp_path, caplog):
     training = [snapshot for pace in range(5, 11) for snapshot in _innings(pace, 2024, 1, pace)]
     incomplete = {"match_id": "m20", "event_time": datetime(2025, 5, 1), "total_score": 999}
     add_rows(tmp_path, "match_stats", [*training, *_innings(20, 2025, 1, 9), incomplete])
 
-    forecasts = innings_total_forecast(spark, tmp_path).orderBy("event_id").collect()
+    with caplog.at_level(logging.INFO, "wicketflow"):
+        forecasts = innings_total_forecast(spark, tmp_path).orderBy("event_id").collect()
+    [(_, reported)] = [entry.args for entry in caplog.records if entry.threadName == "MainThread"]
+    error = np.mean([abs(row.predicted_total - 180) for row in forecasts])
+    assert list(reported.values()) == pytest.approx([error, 30])
     assert [row.predicted_total for row in forecasts[4:]] == pytest.approx([180] * 16, rel=0.05)
 
 

@@ -12,6 +12,7 @@ from tests.tables import at
 from wicketflow.operators import ordered
 from wicketflow.operators.components import connected_components
 from wicketflow.operators.joins import salted_join, without_keys
+from wicketflow.operators.matches import numbered_innings
 from wicketflow.operators.neighbours import nearest_neighbours
 
 
@@ -79,6 +80,36 @@ def test_a_hot_group_is_windowed_by_many_tasks(cluster):
     assert _largest_task_share(numbered) < 0.3
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: ordered.running(rows, ["match_id"], ["event_id"], n=ordered.count_so_far()),
+        lambda rows: salted_join(
+            rows, rows.sparkSession.range(9).toDF("match_id"), ["match_id"], "left", ["event_id"]
+        ),
+        numbered_innings,
+    ],
+    ids=["running", "salted_join", "numbered_innings"],
+)
+def test_a_table_with_a_hot_key_is_sampled_once_and_read_once(spark, operator):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    snapshots = _half_on_one_key(spark).selectExpr(
+        "id AS event_id",
+        "key AS match_id",
+        "id AS event_time",
+        "id AS total_score",
+        "id % 20 AS overs_completed",
+    )
+    assert len(operator(snapshots.mapInArrow(counted, snapshots.schema)).collect()) == 12_000
+    assert rows_read.value == 2 * 12_000
+
+
 def test_neighbours_are_seen_across_the_edges_of_blocks(spark):
     def around(in_order):
         return {"around": F.sum("id").over(in_order.rowsBetween(-4, 2))}

@@ -10,8 +10,8 @@ from wicketflow.operators.matches import (
     EVENT_ORDER,
     current_details,
     decided_winner,
-    deliveries,
-    regular_innings,
+    numbered_innings,
+    without_resends,
 )
 from wicketflow.operators.ordered import count_so_far, running, sum_so_far
 from wicketflow.runtime import materialize
@@ -36,6 +36,7 @@ _WICKETS = (
     "%2$s takes a wicket, bowling to %1$s.",
 )
 
+_SECOND = ["match_id", "event_time"]
 _MILESTONE_STEP = 50
 _OVERS_BETWEEN_SCORES = 5
 
@@ -44,7 +45,7 @@ def match_commentary(spark: SparkSession, source: Location) -> DataFrame:
     """Tell the story of every match in numbered lines.
 
     A preview is followed by the boundaries, wickets, fifties, scores and ends of innings in the
-    order they happened, and by the result. Re-sent events are told once, and nothing is claimed
+    order they happened, and by the result. Exact re-sends are told once, and nothing is claimed
     that the archives do not record.
     """
     archives = [read_table(spark, source, table) for table in ARCHIVES.values()]
@@ -52,7 +53,7 @@ def match_commentary(spark: SparkSession, source: Location) -> DataFrame:
     matches = union_all(archive.select("match_id") for archive in archives).dropna().distinct()
 
     balls = _notable_balls(batting, bowling)
-    scores = materialize(regular_innings(snapshots))
+    scores = materialize(numbered_innings(snapshots))
     parts = (
         _previews_and_results(matches, details),
         _ball_lines(balls),
@@ -105,15 +106,31 @@ def _previews_and_results(matches: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def _notable_balls(batting: DataFrame, bowling: DataFrame) -> DataFrame:
-    """Boundaries, wickets and balls that bring up a ``milestone``, with the batter's ``score``."""
-    balls = materialize(deliveries(batting, bowling, how="full"))
+    """Boundaries, wickets and balls that bring up a ``milestone``, with the batter's ``score``.
+
+    The two sides of a ball share only their match and second. An opponent is therefore named only
+    if all of the other side's events in that second agree on the name.
+    """
+    faced, bowled = (materialize(without_resends(events)) for events in (batting, bowling))
     figures = {"score": sum_so_far("runs"), "faced": count_so_far()}
-    scored = running(balls, ["match_id", "player_name"], ["event_time"], **figures)
+    scored = materialize(running(faced, ["match_id", "player_name"], EVENT_ORDER, **figures))
     score = F.col("score")
     step = score - score % _MILESTONE_STEP
     brought_up = is_named("player_name") & (step > 0) & (score - F.col("runs") < step)
-    marked = scored.withColumn("milestone", F.when(brought_up, step))
-    return materialize(marked.where(F.col("runs").isin(4, 6) | (F.col("wickets") > 0) | brought_up))
+
+    strokes = scored.where(F.col("runs").isin(4, 6) | brought_up)
+    strokes = strokes.withColumn("milestone", F.when(brought_up, step))
+    bowlers = bowled.groupBy(_SECOND).agg(_agreed("bowler_name"))
+    batters = scored.groupBy(_SECOND).agg(
+        _agreed("player_name"), F.max_by(score, "event_id").alias("score")
+    )
+    wickets = bowled.where(F.col("wickets") > 0).join(batters, _SECOND, "left")
+    return materialize(union_all([strokes.join(bowlers, _SECOND, "left"), wickets]))
+
+
+def _agreed(name: str) -> Column:
+    is_agreed = (F.min(name) == F.max(name)) & F.every(F.isnotnull(name))
+    return F.when(is_agreed, F.min(name)).alias(name)
 
 
 def _ball_lines(balls: DataFrame) -> DataFrame:
@@ -162,5 +179,7 @@ def _innings_lines(scores: DataFrame) -> DataFrame:
     score = F.col("total_score").cast("long")
     target = F.format_string("The innings closes on %d, so the target is %d.", score, score + 1)
     chase = F.format_string("The chase ends on %d.", score)
-    text = F.when(F.col("innings") == 1, target).otherwise(chase)
+    later = F.format_string("Innings %d closes on %d.", "innings", score)
+    innings = F.col("innings")
+    text = F.when(innings == 1, target).when(innings == 2, chase).otherwise(later)
     return _lines(scores.where("is_last"), innings=text)

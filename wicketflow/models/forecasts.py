@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wicketflow.functions.names import is_named
 from wicketflow.functions.rates import OVERS_PER_INNINGS
 from wicketflow.operators.cleaning import has_all
-from wicketflow.operators.matches import regular_innings
+from wicketflow.operators.matches import numbered_innings
 from wicketflow.runtime import materialize
 from wicketflow.schemas import BATTING
 from wicketflow.storage import Location, read_table
@@ -45,8 +45,8 @@ def _snapshots_of(
     spark: SparkSession, source: Location, innings: int, held_out_from: str
 ) -> tuple[DataFrame, DataFrame]:
     """The snapshots of one innings: those of the matches to train on, and the held-out ones."""
-    both = regular_innings(read_table(spark, source, "match_stats"))
-    snapshots = materialize(both.where(F.col("innings") == innings))
+    numbered = numbered_innings(read_table(spark, source, "match_stats"))
+    snapshots = materialize(numbered.where(F.col("innings") == innings))
     is_earlier = F.col("started_at") < F.lit(held_out_from).cast("timestamp_ntz")
     return snapshots.where(is_earlier), snapshots.where(~is_earlier)
 

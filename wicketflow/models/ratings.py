@@ -1,7 +1,8 @@
 """Ratings that allow for the strength of the opposition.
 
 Both are fixed-point iterations over who met whom. The meetings are summed per pair, salted and
-cached once; each iteration then moves only one small row per player or team.
+cached once. An iteration over players then moves only one small row per player. One over teams
+needs the strengths of both sides, and so also moves one row per pair of teams that have met.
 """
 
 from collections.abc import Callable

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketflow.operators.cleaning import has_all
-from wicketflow.operators.joins import salted_join, union_all
-from wicketflow.operators.ordered import first_after, min_so_far, running, top_per_group
+from wicketflow.operators.joins import union_all
+from wicketflow.operators.ordered import first_after, min_so_far, running, sum_so_far
+from wicketflow.runtime import materialize
 
 _DECISIVE_RESULTS = ("normal", "super over")
 
@@ -55,11 +56,18 @@ def first_per_ball(events: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def deliveries(batting: DataFrame, bowling: DataFrame, how: str = "inner") -> DataFrame:
-    """One row per ball with both its batter and its bowler; ``how="full"`` keeps lone events."""
+def without_resends(events: DataFrame) -> DataFrame:
+    """The events of known match and time, with those that differ only in id and arrival as one."""
+    identity = events.drop("event_id", "received_at").columns
+    placed = events.where(has_all("match_id", "event_time"))
+    return placed.groupBy(identity).agg(F.min("event_id").alias("event_id"))
+
+
+def deliveries(batting: DataFrame, bowling: DataFrame) -> DataFrame:
+    """One row per ball with both its batter and its bowler."""
     faced = first_per_ball(batting, "player_name", "runs")
     bowled = first_per_ball(bowling, "bowler_name", "wickets")
-    return faced.join(bowled, ["match_id", "event_time"], how)
+    return faced.join(bowled, ["match_id", "event_time"])
 
 
 def with_next_snapshot(events: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -79,8 +87,8 @@ def with_next_snapshot(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     return timeline.where(~is_snapshot).drop("_overs")
 
 
-def regular_innings(snapshots: DataFrame) -> DataFrame:
-    """The complete score snapshots of each match's first and second ``innings``.
+def numbered_innings(snapshots: DataFrame) -> DataFrame:
+    """The complete score snapshots, each with the number of its ``innings`` in the match.
 
     Scorers send no such number: an innings ends where the overs start again. Each row also tells
     whether it ``is_last`` in its innings, that innings' ``final_total``, and the ``first_total``
@@ -88,37 +96,25 @@ def regular_innings(snapshots: DataFrame) -> DataFrame:
     """
     needed = ("match_id", "event_time", "total_score", "overs_completed")
     complete = snapshots.where(has_all(*needed)).select("event_id", *needed)
-    compared = running(
-        complete,
+    ahead = running(complete, ["match_id"], EVENT_ORDER, next_overs=first_after("overs_completed"))
+    closes = F.expr("next_overs IS NULL OR next_overs < overs_completed")
+    marked = materialize(ahead.select(*complete.columns, closes.alias("is_last")))
+
+    is_last, score = F.col("is_last"), F.col("total_score")
+    counted = running(
+        marked,
         ["match_id"],
         EVENT_ORDER,
+        closed=sum_so_far(is_last.cast("int")),
         started_at=min_so_far("event_time"),
-        next_overs=first_after("overs_completed"),
+        first_close=min_so_far(F.when(is_last, F.struct(*EVENT_ORDER, score))),
+        next_total=first_after(F.when(is_last, score)),
     )
-    closes = compared.where("next_overs IS NULL OR next_overs < overs_completed")
-    snapshot = F.struct(*EVENT_ORDER, "total_score")
-    matches = (
-        top_per_group(closes, ["match_id"], EVENT_ORDER, 2, "innings")
-        .groupBy("match_id")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.min(snapshot).alias("first_close"),
-            F.max(snapshot).alias("last_close"),
-        )
-    )
-
-    first_close, last_close = F.col("first_close"), F.col("last_close")
-    in_first = snapshot <= first_close
-    own_close = F.when(in_first, first_close).otherwise(last_close)
-    return (
-        salted_join(complete, matches, ["match_id"], "inner", spread_by=["event_id"])
-        .where(snapshot <= last_close)
-        .select(
-            *complete.columns,
-            F.when(in_first, 1).otherwise(2).alias("innings"),
-            (snapshot == own_close).alias("is_last"),
-            own_close["total_score"].alias("final_total"),
-            first_close["total_score"].alias("first_total"),
-            "started_at",
-        )
+    final_total = F.when(is_last, score).otherwise(F.col("next_total"))
+    return counted.select(
+        *marked.columns,
+        (F.col("closed") + (~is_last).cast("int")).alias("innings"),
+        final_total.alias("final_total"),
+        F.coalesce("first_close.total_score", final_total).alias("first_total"),
+        "started_at",
     )
