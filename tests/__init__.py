@@ -1 +1,6 @@
 """Tests of the library. ``TEST_DATA_DIR`` must name the folder that holds ``sf0.01``."""
+
+import os
+
+# The threads of numpy's linear algebra would only wait for the cores that Spark keeps busy.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

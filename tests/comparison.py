@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame
 
 from wicketflow.specifications import specification, standalone
 
+# Spark's names for those of DuckDB's types that it calls otherwise.
+_SPARK_TYPES = {
+    "varchar": "string",
+    "varchar[]": "array<string>",
+    "integer": "int",
+    "timestamp": "timestamp_ntz",
+}
+
 
 def run_sql(statement: str, folder: Path) -> duckdb.DuckDBPyConnection:
     """Execute a statement with every Parquet table of a folder registered under its name."""
@@ -47,8 +55,10 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 
 def assert_meets_specification(
-    columns: list[str], rows: Iterable, job: Callable, folder: Path
+    columns: list[tuple[str, str]], rows: Iterable, job: Callable, folder: Path
 ) -> None:
+    """The rows, and the columns as ``DataFrame.dtypes`` gives them, are the statement's."""
     expected = run_sql(specification(job), folder)
-    assert columns == [column[0] for column in expected.description]
+    types = [(name, str(kind).lower()) for name, kind, *_ in expected.description]
+    assert columns == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in types]
     assert_same_rows(rows, expected.fetchall())

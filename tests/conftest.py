@@ -17,6 +17,22 @@ _QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
 _PLAIN_CHECKPOINT_FILES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
+_UNLOGGED_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
+
+@pytest.fixture(scope="session")
+def data_folder() -> Path:
+    """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +43,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # The event log keeps the plan of everything that is executed, and little else.
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", str(tmp_path_factory.mktemp("events")))
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.excludedPatterns", ",".join(_UNLOGGED_EVENTS))
+        .config("spark.sql.ui.explainMode", "simple")
         # No result may depend on the session's zone, so the tests use an awkward one.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         # The remaining settings only make many tiny jobs quicker.
@@ -49,7 +71,7 @@ def runs_by_tables(
     Every selected test that has a ``job`` parameter gets its job started right away.
     """
     folders = {
-        "league": Path(os.environ["TEST_DATA_DIR"]) / "sf0.01",
+        "league": request.getfixturevalue("data_folder") / "sf0.01",
         "odd": tmp_path_factory.mktemp("odd"),
         "empty": tmp_path_factory.mktemp("empty"),
     }
@@ -70,7 +92,7 @@ def runs_by_tables(
 @pytest.fixture(scope="session", autouse=True)
 def early_start(request: pytest.FixtureRequest) -> None:
     """Lets the job runs proceed while the tests that do not need them are under way."""
-    if any(map(_needs_runs, request.session.items)):
+    if "TEST_DATA_DIR" in os.environ and any(map(_needs_runs, request.session.items)):
         request.getfixturevalue("runs_by_tables")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Row, SparkSession
 
 
 class Outcome(NamedTuple):
-    columns: list[str]
+    columns: list[tuple[str, str]]
     rows: list[Row]
     plan: str
 
@@ -37,4 +37,4 @@ class JobRuns:
     def _run(self, job: Callable) -> Outcome:
         result = job(self._spark, str(self.folder))
         plan = result._jdf.queryExecution().executedPlan().toString()
-        return Outcome(result.columns, result.collect(), plan)
+        return Outcome(result.dtypes, result.collect(), plan)

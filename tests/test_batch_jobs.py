@@ -2,6 +2,8 @@
 
 import csv
 import logging
+import re
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,7 +14,7 @@ from tests.comparison import assert_meets_specification, assert_same_rows
 from tests.odd_tables import odd_tables
 from tests.tables import add_rows, at, message, window
 from wicketflow.catalogue import JOBS
-from wicketflow.plans import card_import, careers, feed, scouting, window_upkeep
+from wicketflow.plans import card_import, career_refresh, careers, feed, scouting, window_upkeep
 from wicketflow.runtime import concurrently
 from wicketflow.sources.cards import read_card_lines
 from wicketflow.storage import read_table
@@ -24,6 +26,7 @@ _REPEATABLE = [
     "import_bowling_cards",
     "career_incremental_refresh",
     "feed_to_scout_report",
+    "shared_window_tables_run",
 ]
 
 
@@ -49,7 +52,7 @@ def test_a_second_run_into_the_same_target_changes_nothing(second_runs, name):
         assert_same_rows(result.drop("updated", "inserted"), first.drop("updated", "inserted"))
         assert {row.inserted for row in result.collect()} == {0}
     else:
-        assert_meets_specification(result.columns, result, JOBS[name], source)
+        assert_meets_specification(result.dtypes, result, JOBS[name], source)
 
 
 def _report(target: Path, discipline: str) -> list[list[str]]:
@@ -190,8 +193,8 @@ def test_sound_windows_are_stored_with_the_types_of_the_table(spark, tmp_path):
     violations = [("N" * 101, "long_name"), ("Sum", "integer_range"), ("Rate", "rate_range")]
     assert_same_rows(refused.select("player_name", "violation"), violations)
     stored = read_table(spark, tmp_path, "batting_stats")
-    assert [kind for _, kind in stored.dtypes[3:]] == ["int", "int", "decimal(10,2)"]
-    assert_same_rows(stored, [(at(0), at(15), "Sound", 2, 3, Decimal("66.67"))])
+    assert [kind for _, kind in stored.dtypes[3:]] == ["int", "int", "decimal(10,2)", "bigint"]
+    assert_same_rows(stored, [(at(0), at(15), "Sound", 2, 3, Decimal("66.67"), 1)])
 
 
 def test_quarantined_and_dropped_rows_are_kept_unchanged(spark, tmp_path):
@@ -210,7 +213,7 @@ def test_quarantined_and_dropped_rows_are_kept_unchanged(spark, tmp_path):
 def test_each_day_of_windows_is_folded_in_once(spark, tmp_path):
     def refreshed(day: int):
         new_from = at(day * 24 * 60).date().isoformat()
-        return careers.career_incremental_refresh(spark, tmp_path, tmp_path, new_from)
+        return career_refresh.career_incremental_refresh(spark, tmp_path, tmp_path, new_from)
 
     for day, rate in enumerate(["100.00", "0.00", "0.01"]):
         stored = window(day * 24 * 60, player_name="A", total_runs=2, strike_rate=Decimal(rate))
@@ -222,6 +225,53 @@ def test_each_day_of_windows_is_folded_in_once(spark, tmp_path):
     assert_same_rows(figures, [(6, 100.01 / 3, 3)])
 
 
+def test_overlapping_respelled_and_belated_loads_give_the_careers_of_one_pass(spark, tmp_path):
+    def store(*days: int) -> None:
+        rows = [window(day * 24 * 60, player_name="A", total_runs=day) for day in days]
+        add_rows(tmp_path, "batting_stats", rows)
+
+    def assert_refreshed_like_one_pass(new_from: str) -> None:
+        refreshed = career_refresh.career_incremental_refresh(spark, tmp_path, target, new_from)
+        assert_same_rows(refreshed.drop("outcome"), careers.career_batting(spark, tmp_path))
+
+    target = tmp_path / "target"
+    store(1, 30, 60)
+    for new_from in ("2026-05-01", "2026-06-01", "2026-5-1"):
+        assert_refreshed_like_one_pass(new_from)
+
+    # A copy of the newest folder alone stands for a table whose older folders have expired.
+    newest = max((target / "incremental_batting_analysis").iterdir())
+    target = tmp_path / "expired"
+    shutil.copytree(newest, target / newest.parent.name / newest.name)
+    store(2, 61)
+    assert_refreshed_like_one_pass("2026-05-01")
+
+
+def test_careers_are_not_refreshed_once_their_windows_have_changed(spark, tmp_path):
+    add_rows(tmp_path, "batting_stats", [window(0, player_name="A", total_runs=n) for n in (1, 2)])
+    career_refresh.career_incremental_refresh(spark, tmp_path, tmp_path)
+    window_upkeep.batting_stats_compaction(spark, tmp_path, tmp_path)
+    with pytest.raises(ValueError, match="cover 2 windows"):
+        career_refresh.career_incremental_refresh(spark, tmp_path, tmp_path)
+
+
+def test_the_batch_analysis_reports_its_time_and_reports_spare_imported_cards(
+    spark, tmp_path, caplog
+):
+    add_rows(tmp_path, "batting_stats", [window(0, player_name="A", total_runs=1)])
+    add_rows(tmp_path, "batting_cards", [{"player_name": "Carded", "runs": 9}])
+    for table in ("bowling_stats", "report_requests"):
+        add_rows(tmp_path, table, [])
+    with caplog.at_level(logging.INFO, "wicketflow"):
+        careers.batch_analysis_run(spark, tmp_path, tmp_path)
+    assert re.search(r"The batch analysis took \d+\.\d\d seconds", caplog.text)
+
+    card_import.import_batting_cards(spark, tmp_path, tmp_path)
+    scouting.scout_report_run(spark, tmp_path, tmp_path)
+    stored = read_table(spark, tmp_path, "batch_batting_analysis")
+    assert_same_rows(stored.select("player_name", "career_runs"), [("A", 1), ("Carded", 9)])
+
+
 def test_careers_can_be_queried_by_name_and_read_only_what_is_asked_for(spark, tmp_path):
     add_rows(tmp_path, "batting_stats", [window(0, player_name=n, total_runs=7) for n in "AB"])
     add_rows(tmp_path, "bowling_stats", [])

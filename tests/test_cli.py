@@ -5,7 +5,7 @@ from argparse import Namespace
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.tables import add_rows, at
+from tests.tables import add_rows, at, window
 from wicketflow.catalogue import JOBS, LIVE_QUERIES
 from wicketflow.cli import build_parser, main
 from wicketflow.cli.options import store_at
@@ -69,6 +69,18 @@ def test_a_job_takes_its_own_settings_and_saves_its_result(spark, wicketflow, tm
     assert_same_rows(leaders.select("place", "player_name"), [(1, "C"), (2, "B")])
 
 
+def test_the_truer_rates_can_be_chosen(spark, wicketflow, tmp_path):
+    windows = [window(0, player_name="A", total_runs=6, balls_faced=balls) for balls in (1, 3)]
+    add_rows(tmp_path, "batting_stats", windows)
+    (tmp_path / "bat.csv").write_text("name,runs,ballsFaced\n")
+    (tmp_path / "bowl.csv").write_text("name,wickets,conceded,overs\nBo,1,11,3.4\n")
+    wicketflow("run career_batting --source ~ --target ~ --weigh-by-balls")
+    wicketflow("import-cards --batting ~/bat.csv --bowling ~/bowl.csv --target ~ --true-overs")
+
+    assert read_table(spark, tmp_path, "batch_batting_analysis").first().avg_strike_rate == 300
+    assert read_table(spark, tmp_path, "batch_bowling_analysis").first().avg_economy == 3
+
+
 def _from_replay_to_report(wicketflow, folder, tables: str) -> list[str]:
     """Run every stage with ``tables`` as the store, and return the lines of the batting report."""
     batted = [{"player_name": "Ada", "runs": 4, "balls": 1, "event_time": at(m)} for m in (1, 7)]
@@ -97,6 +109,9 @@ _REPORT = ["1,Bo,30,150.0,30,1", "1,Ada,8,400.0,8,1"]
 
 def test_all_stages_work_through_a_folder(wicketflow, tmp_path, capsys):
     assert _from_replay_to_report(wicketflow, tmp_path, "~/tables") == _REPORT
+    wicketflow("report --source ~/tables --folder ~/leaders")
+    [charts] = tmp_path.glob("leaders/*/charts/*.csv")
+    assert "1,batting,3,Cy,1,3,0.0,," in charts.read_text().splitlines()
     capsys.readouterr()
     wicketflow("compact batch_batting_analysis --target ~/tables")
     assert len(capsys.readouterr().out.splitlines()) == 2

@@ -5,6 +5,7 @@ from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +20,7 @@ from wicketflow.plans.scouting import archive_top_run_scorers
 from wicketflow.runtime import concurrently
 from wicketflow.schemas import BATTING, column_names
 from wicketflow.sources.feed import LATEST, FileFeed
-from wicketflow.storage import read_table
+from wicketflow.storage import files, read_table
 from wicketflow.storage.embedded import embedded_database
 from wicketflow.streaming import events, milestones, players, spells, windows
 from wicketflow.streaming.job import LiveJob, await_all
@@ -43,6 +44,7 @@ _WITH_LIMIT = {
     "stream_batting_sliding": ("sliding_batting_windows", "sliding_batting_stats"),
     "stream_bowling_sliding": ("sliding_bowling_windows", "sliding_bowling_stats"),
     "stream_match_windows": ("match_windows", "match_batting_stats"),
+    "stream_bowling_match_windows": ("bowling_match_windows", "match_bowling_stats"),
     "stream_dedup_batting": ("batting_deduplication", "distinct_batting_events"),
     "stream_delivery_pairs": ("delivery_pairs", "delivery_pairs"),
 }
@@ -59,7 +61,7 @@ def after_two_deliveries(spark, tmp_path_factory):
         query, table = _WITH_LIMIT[name]
         job = LiveJob.catching_up(spark, source, targets / name)
         patient = replace(job, windowing=Windowing(lateness="40000 days"))
-        return patient.finish(LIVE_QUERIES[query](patient), table)
+        return patient.finish(LIVE_QUERIES[query](patient), table).drop("batch_id")
 
     tables = odd_tables(seed=1)
     for table in ("batting_stats", "match_details"):
@@ -75,7 +77,7 @@ def after_two_deliveries(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", [*_NEVER_LATE, *_WITH_LIMIT])
 def test_a_stop_and_restart_does_not_change_the_result(after_two_deliveries, name):
     source, results = after_two_deliveries
-    assert_meets_specification(results[name].columns, results[name], JOBS[name], source)
+    assert_meets_specification(results[name].dtypes, results[name], JOBS[name], source)
 
 
 @pytest.fixture
@@ -109,6 +111,43 @@ def test_open_windows_go_on_and_closed_ones_drop_late_events(job, arrive):
     assert_same_rows(figures, [("batting", 3, 0, None), ("batting", 3, 1, True)])
 
 
+def test_late_events_are_counted_one_by_one(job, arrive, caplog):
+    for balls in ([_ball(60, 1)], [_ball(0, 1)] * 1000 + [_ball(59, 1)] * 7):
+        arrive("feed_messages", balls)
+        supervise(job, {"batting": windows.start_batting_windows(job)})
+    assert trigger_history(job.spark, job.checkpoint).agg(F.sum("late_rows")).first()[0] == 1000
+    assert "dropped 1000 late rows" in caplog.text
+
+
+def test_more_triggers_are_recorded_than_spark_remembers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", "5")
+    for number in range(30):
+        (tmp_path / f"{number}.txt").write_text("line")
+    lines = session.readStream.option("maxFilesPerTrigger", 1).text(f"{tmp_path}/*.txt")
+    job = LiveJob.catching_up(session, tmp_path, tmp_path / "target")
+    writer = lines.writeStream.format("noop").trigger(availableNow=True)
+
+    supervise(job, ((name, writer.start(checkpointLocation=f"{tmp_path}/{name}")) for name in "q"))
+    triggers = trigger_history(session, job.checkpoint).select("batch_id", "input_rows")
+    assert_same_rows(triggers, [(number, 1) for number in range(30)])
+
+
+@pytest.mark.parametrize("name", ["stream_dedup_batting", "stream_delivery_pairs"])
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_state_is_kept_on_disk_unless_the_caller_chooses(spark, tmp_path, name, chosen):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    if chosen:
+        provider = f"org.apache.spark.sql.execution.streaming.state.{chosen}"
+        session.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    for table in ("batting_events", "bowling_events"):
+        add_rows(tmp_path, table, [_event(0)])
+    JOBS[name](session, tmp_path, tmp_path)
+    [first_batch] = tmp_path.glob("checkpoints/*/offsets/0")
+    assert (chosen or "RocksDBStateStoreProvider") in first_batch.read_text()
+
+
 @pytest.mark.parametrize("rows_were_stored", [False, True])
 def test_a_failed_write_stops_the_job_and_is_redone_once(job, arrive, rows_were_stored):
     table = job.target.table("bowling_changes")
@@ -173,6 +212,14 @@ def test_a_running_job_starts_at_the_latest_message_and_follows_the_feed(job, ar
     assert_same_rows(_runs_per_window(job), [(at(0), 6)])
 
 
+def test_a_replay_counts_in_full_after_a_start_at_the_latest_message(job, arrive):
+    arrive("feed_messages", [{**_ball(10**6, 1), "received_at": at(10**6), "message_id": 10**9}])
+    windows.start_batting_windows(replace(job, start=LATEST)).awaitTermination()
+    arrive("feed_messages", [{**_ball(0, 2), "received_at": at(-(10**6)), "message_id": -1}])
+    windows.start_batting_windows(job).awaitTermination()
+    assert_same_rows(_runs_per_window(job), [(at(0), 2)])
+
+
 def test_a_restart_skips_nothing_whatever_its_start_position(job, arrive):
     arrive("feed_messages", [_ball(0, 1)])
     windows.start_batting_windows(job).awaitTermination()
@@ -187,7 +234,7 @@ def test_jobs_can_be_chained_before_there_is_any_data(spark, job, tmp_path):
     landing = replace(job, trigger="200 milliseconds")
     on_landed = replace(landing, source=FileFeed(job.folder.root))
 
-    queries = [*events.start_feed_landing(landing).values(), windows.start_match_windows(on_landed)]
+    queries = [events.start_feed_landing(landing), windows.start_match_windows(on_landed)]
     try:
         job.source.publish(read_table(spark, tmp_path / "sent", "feed_messages"))
         for query in queries:
@@ -224,6 +271,20 @@ def test_windows_are_upserted_into_a_database_and_unfit_ones_held_back(spark, jo
         assert_same_rows(refused, [(at(0), at(15), None, 6, 1, "null_name")])
 
 
+def test_a_window_moves_between_a_database_and_its_rejects_as_it_changes(spark, job, arrive):
+    names = ["A", "A ", "\N{CRICKET BAT AND BALL}" * 100]
+    with embedded_database(spark) as database:
+        database.create_window_table(BATTING)
+        job = replace(job, target=database)
+        for scored in ([1, 10**7, 1], [10**7, -(10**7), 1]):
+            arrive("feed_messages", [_ball(0, runs, name) for runs, name in zip(scored, names)])
+            stored = job.finish(windows.start_batting_windows(job), "batting_stats")
+
+        assert_same_rows(stored.select("player_name", "total_runs"), [("A ", 0), (names[2], 2)])
+        refused = database.read("batting_stats_rejects").select("player_name", "violation")
+        assert_same_rows(refused, [("A", "rate_range")])
+
+
 def _event(minute: float, **columns: object) -> dict:
     return {"match_id": "m", "event_time": at(minute), **columns}
 
@@ -254,8 +315,8 @@ def test_flooded_balls_are_spread_and_paired_whichever_side_comes_first(job, arr
         query = events.start_delivery_pairs(job, archive=job.source.root if copies > 1 else None)
         pairs = job.finish(query, "delivery_pairs")
 
-    files = F.count_distinct("_metadata.file_name")
-    per_ball = pairs.groupBy("event_time", "extras").agg(F.count("*"), files > 2)
+    file_count = F.count_distinct("_metadata.file_name")
+    per_ball = pairs.groupBy("event_time", "extras").agg(F.count("*"), file_count > 2)
     assert_same_rows(per_ball, [(at(0), 2, 2000, True), (at(1), 2, 2000, True)])
 
 
@@ -270,12 +331,17 @@ def test_a_milestone_is_announced_once_even_if_a_correction_undoes_it(job, arriv
 def test_a_late_ball_can_join_two_spells_into_one(job, arrive):
     def spells_after(*minutes: float):
         arrive("bowling_events", [_event(minute, bowler_name="B") for minute in minutes])
-        stored = job.finish(spells.start_bowling_spells(job), "bowling_spells")
+        stored = spells.stream_bowling_spells(job.spark, job.source.root, job.target)
         return stored.select("first_ball", "last_ball", "deliveries")
 
     last = (at(30.1), at(30.1), 1)
     assert_same_rows(spells_after(0, 20, 30.1), [(at(0), at(0), 1), (at(20), at(20), 1), last])
     assert_same_rows(spells_after(10), [(at(0), at(20), 3), last])
+    assert_same_rows(spells_after(-5), [(at(-5), at(20), 4), last])
+
+    latest_write = max(Path(job.folder.path("bowling_spells")).iterdir())
+    rewritten = job.spark.read.parquet(str(latest_write)).select("first_ball", "deliveries")
+    assert_same_rows(rewritten, [(at(-5), 4), (at(0), 0)])
 
 
 def test_a_stream_cannot_hide_an_archive_that_it_did_not_write(job, arrive):
@@ -298,3 +364,21 @@ def test_landed_tables_lie_in_folders_by_day_and_serve_the_other_jobs(spark, tmp
     assert rejected.collect() == [(b"{", "not_an_object")]
     assert archive_top_run_scorers(spark, target).first()[:3] == (1, "A", 10)
     assert windows.stream_match_windows(spark, target).first().total_runs == 10
+
+
+def test_a_landing_that_stops_half_way_stores_every_message_once(job, arrive):
+    arrive("feed_messages", [{**_ball(0, day), "received_at": at(day * 24 * 60)} for day in (1, 2)])
+    move = files.move
+
+    def move_and_fail(spark, path, destination):
+        move(spark, path, destination)
+        if path.startswith(job.folder.root):
+            raise OSError("this move fails on purpose")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "move", move_and_fail)
+        with pytest.raises(StreamingQueryException, match="on purpose"):
+            events.start_feed_landing(job).awaitTermination()
+    query = events.start_feed_landing(job)
+    assert_same_rows(job.finish(query, "batting_events").select("runs"), [[1], [2]])
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2

@@ -1,6 +1,7 @@
 """Every job against its SQL statement, and against the plans that do not scale."""
 
 from operator import attrgetter
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from wicketflow.catalogue import JOBS
 from wicketflow.specifications import specification
 
 _NAME = attrgetter("__name__")
+_UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("job", list(filter(specification, JOBS.values())), ids=_NAME)
@@ -20,5 +22,19 @@ def test_job_returns_what_its_statement_says(runs, job):
 @pytest.mark.parametrize("job", list(JOBS.values()), ids=_NAME)
 def test_job_neither_pairs_all_rows_nor_calls_python_row_by_row(runs, job):
     plan = runs.outcome(job).plan
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+    for operator in _UNSCALABLE:
         assert operator not in plan
+
+
+def test_nor_does_any_plan_that_the_jobs_execute_on_the_way(spark, league):
+    for job in JOBS.values():
+        league.outcome(job)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+
+    plans = 0
+    for log in Path(spark.conf.get("spark.eventLog.dir")).rglob("events_*"):
+        with log.open(errors="replace") as events:
+            for event in filter(lambda line: "SQLExecutionStart" in line[:100], events):
+                plans += 1
+                assert not any(operator in event for operator in _UNSCALABLE), event[:5000]
+    assert plans > 2 * len(JOBS)

@@ -15,7 +15,7 @@ from tests.tables import add_rows, at, window
 from wicketflow.operators.joins import look_up
 from wicketflow.runtime import materialize, shared_folder
 from wicketflow.schemas import BATTING
-from wicketflow.storage import FolderStore, FolderTable, files, open_folder
+from wicketflow.storage import DatabaseStore, FolderStore, FolderTable, files, open_folder
 from wicketflow.storage import folder as folder_tables
 from wicketflow.storage.embedded import embedded_database
 
@@ -145,21 +145,61 @@ def test_a_compaction_that_the_writer_overtakes_loses_nothing(spark, tmp_path, t
     assert not any(folder in file for folder in superseded for file in writer.read().inputFiles())
 
 
-@pytest.mark.parametrize(("keys", "is_filtered"), [(2, True), (2000, False)])
-def test_a_small_lookup_reads_only_the_rows_of_its_keys(spark, table, totals, keys, is_filtered):
+@pytest.mark.parametrize("keys", [2, 2000])
+def test_a_lookup_of_any_size_filters_every_scan(spark, table, totals, keys):
     table.replace(totals(("0", 1), ("1", 1), ("other", 1)))
     table.upsert(totals(("0", 2)))
     table.upsert(totals(("0", 3), ("other", 3)))
     batch = spark.range(keys).selectExpr("string(id) AS player_name")
-    found = look_up(table.read(), batch, ["player_name"])
+    found = look_up(table.read, batch, ["player_name"])
 
     plan = found._jdf.queryExecution().executedPlan().toString()
-    # A third scan reads nothing but the keys that changed since the snapshot, and all of those.
-    scans = [line for line in plan.splitlines() if "FileScan" in line and "runs#" in line]
-    assert ["In(player_name" in scan for scan in scans] == [is_filtered] * 2
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert ["GreaterThanOrEqual(player_name" in scan for scan in scans] == [True] * 3
     assert_same_rows(found, [("0", 3), ("1", 1)])
 
 
+def test_a_lookup_reads_no_more_rows_as_unrelated_history_grows(spark, table):
+    def players(first: int, end: int):
+        return spark.range(first, end, 1, 1).selectExpr("format_string('%07d', id) AS player_name")
+
+    def rows_read() -> int:
+        conditions = []
+        look_up(lambda met: conditions.append(met) or table.read(met), players(0, 900), table.key)
+        found = table.read(*conditions)
+        assert len(found.collect()) == 900
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    table.replace(players(0, 30_000))
+    at_first = rows_read()
+    table.replace(players(0, 300_000))
+    assert rows_read() <= at_first
+
+
+def test_keys_are_deleted_and_told_apart_by_trailing_spaces(store, totals):
+    table = store.table("career_totals")
+    table.upsert(totals(("A", 1), ("A ", 2), (None, 3), ("B", 4)))
+    table.upsert(totals(("A ", 5)))
+    table.delete(totals((None, 0), ("B ", 0)))
+    assert_same_rows(table.read(), [("A", 1), ("A ", 5), ("B", 4)])
+
+
+def test_a_database_keeps_long_texts_whole_and_refuses_them_as_keys(database, totals):
+    table, long_text = database.table("career_totals"), "x" * 40_000
+    for runs in (1, 2):
+        table.replace(totals((long_text, runs)))
+    assert_same_rows(table.read(), [(long_text, 2)])
+    with pytest.raises(ValueError, match="too long"):
+        table.upsert(totals((long_text + "y", 3)))
+
+
+def test_the_driver_that_the_options_name_is_loaded(spark, database):
+    unknown = DatabaseStore(spark, database.url, {"driver": "org.example.MadeUpDriver"})
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException: org.example.MadeUpDriver"):
+        unknown.table("career_totals").exists()
+
+
 def test_writes_that_do_not_fit_a_table_are_refused(spark, table, totals):
     with pytest.raises(FileNotFoundError):
         table.read()

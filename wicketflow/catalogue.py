@@ -16,6 +16,7 @@ from wicketflow.analysis import (
 from wicketflow.models import forecasts, profiles, ratings
 from wicketflow.plans import (
     card_import,
+    career_refresh,
     careers,
     database_transfer,
     end_to_end,
@@ -38,6 +39,7 @@ JOBS_BY_AREA = {
         live_windows.stream_batting_sliding,
         live_windows.stream_bowling_sliding,
         live_windows.stream_match_windows,
+        live_windows.stream_bowling_match_windows,
         live_matches.stream_match_summaries,
         live_matches.stream_match_state,
         live_matches.stream_scoreboard,
@@ -54,12 +56,13 @@ JOBS_BY_AREA = {
         careers.career_batting,
         careers.career_bowling,
         careers.batting_half_hour_windows,
-        careers.career_incremental_refresh,
+        career_refresh.career_incremental_refresh,
         careers.all_rounder_sql_view,
         card_import.card_import_run,
         card_import.import_batting_cards,
         card_import.import_bowling_cards,
         card_import.read_card_files,
+        card_import.corrected_career_rates,
     ),
     "Scouting": (
         scouting.scout_report_run,
@@ -82,6 +85,7 @@ JOBS_BY_AREA = {
         window_upkeep.bowling_sink_rejects,
         window_upkeep.stats_key_violations,
         window_upkeep.career_overcounts,
+        end_to_end.shared_window_tables_run,
         database_transfer.database_stats_transfer,
     ),
     "The feed and its health": (
@@ -150,6 +154,7 @@ LIVE_QUERIES = {
         live_windows.start_sliding_batting_windows,
         live_windows.start_sliding_bowling_windows,
         live_windows.start_match_windows,
+        live_windows.start_bowling_match_windows,
         live_matches.start_match_summaries,
         live_matches.start_match_state,
         live_matches.start_scoreboard,

@@ -34,6 +34,7 @@ def add_commands(add_parser: AddParser) -> None:
     for kind in ("batting", "bowling"):
         cards.add_argument(f"--{kind}", required=True, metavar="PATH", help="file, folder or glob")
     cards.add_argument("--target", required=True, metavar=LOCATION, help="has the career tables")
+    cards.add_argument("--true-overs", action="store_true", help="read 3.4 overs as 22 balls")
 
     listing = add_command(add_parser, "roster", roster)
     reports = add_command(add_parser, "report", report)
@@ -67,14 +68,13 @@ def _add_job_options(parser: ArgumentParser, job: Callable) -> None:
     if "target" in signature(job).parameters:
         parser.add_argument("--target", required=True, metavar=LOCATION, help="gets the output")
     for name, default in _settings(job).items():
+        option = f"--{name.replace('_', '-')}"
         kind = minutes if isinstance(default, timedelta) else type(default)
-        parser.add_argument(
-            f"--{name.replace('_', '-')}",
-            type=kind,
-            default=default,
-            metavar=kind.__name__.upper(),
-            help="default: %(default)s",
-        )
+        if kind is bool:
+            parser.add_argument(option, action="store_true")
+        else:
+            usage = {"metavar": kind.__name__.upper(), "help": "default: %(default)s"}
+            parser.add_argument(option, type=kind, default=default, **usage)
     add_database_options(parser)
     add_output_options(parser)
 
@@ -101,7 +101,8 @@ def run(options: Namespace) -> None:
 def import_cards(options: Namespace) -> None:
     """Import season-card CSV files into the career tables, and verify the load."""
     target = store_at(options.target, options)
-    summary = import_card_files(session(), options.batting, options.bowling, target)
+    paths = options.batting, options.bowling
+    summary = import_card_files(session(), *paths, target, options.true_overs)
     hand_over(summary, "import_cards", options)
 
 
@@ -112,10 +113,10 @@ def roster(options: Namespace) -> None:
 
 
 def report(options: Namespace) -> None:
-    """Write batting and bowling reports on the selected players, or on the top ten."""
+    """Write reports and their chart data on the selected players, or on the top ten."""
     spark = session()
     selections = list(enumerate(options.select or [None], start=1))
     requests = spark.createDataFrame(selections, "request_id bigint, selection string")
     careers = stored_careers(spark, store_at(options.source, options))
-    entries = deliver_requested_reports(requests, *careers, new_folder(options.folder))
+    entries = deliver_requested_reports(requests, *careers, new_folder(options.folder), charts=True)
     hand_over(entries.orderBy("request_id", "report", "place"), "report", options)

@@ -21,7 +21,6 @@ from wicketflow.cli.options import (
 )
 from wicketflow.operators.windows import Windowing
 from wicketflow.plans.feed import archived_messages
-from wicketflow.runtime import keep_state_on_disk
 from wicketflow.sources.feed import EARLIEST, LATEST
 from wicketflow.streaming.job import LiveJob
 from wicketflow.streaming.progress import supervise, trigger_history
@@ -83,13 +82,8 @@ def live(options: Namespace) -> None:
         trigger=None if options.once else options.trigger,
         windowing=Windowing(options.window, lateness=options.lateness, overs=options.overs),
     )
-    keep_state_on_disk(job.spark)
-
-    queries = {}
-    for name, own in arguments.items():
-        started = LIVE_QUERIES[name](job, **own)
-        queries.update(started if isinstance(started, dict) else {name: started})
-    supervise(job, queries)
+    started = ((name, LIVE_QUERIES[name](job, **own)) for name, own in arguments.items())
+    supervise(job, started)
 
 
 def progress(options: Namespace) -> None:

@@ -12,7 +12,7 @@ from wicketflow.functions import rates
 from wicketflow.schemas import BATTING, Discipline
 
 
-def career_parts(stats: DataFrame, discipline: Discipline) -> DataFrame:
+def career_parts(stats: DataFrame, discipline: Discipline, *further: Column) -> DataFrame:
     """Each stored window as a career of its own, in a form that :func:`add_up` can merge."""
     score, effort = discipline.window_figures
     return stats.select(
@@ -24,6 +24,7 @@ def career_parts(stats: DataFrame, discipline: Discipline) -> DataFrame:
         F.lit(1).alias(discipline.career_appearances),
         F.col(discipline.window_rate).alias("rate_sum"),
         F.isnotnull(discipline.window_rate).cast("int").alias("rate_count"),
+        *further,
     )
 
 
@@ -58,22 +59,36 @@ def career_columns(discipline: Discipline) -> list[str]:
     ]
 
 
-def careers_from_windows(stats: DataFrame, discipline: Discipline) -> DataFrame:
-    """One career per name, null included. Every stored row counts, older versions too."""
-    return add_up(career_parts(stats, discipline), discipline).select(career_columns(discipline))
+def careers_from_windows(
+    stats: DataFrame, discipline: Discipline, weigh_by_balls: bool = False
+) -> DataFrame:
+    """One career per name, null included. Every stored row counts, older versions too.
+
+    With ``weigh_by_balls``, a strike rate is that of the career's totals, as on the cards. Bowling
+    windows record no balls, and keep their mean.
+    """
+    careers = add_up(career_parts(stats, discipline), discipline).select(career_columns(discipline))
+    if weigh_by_balls and discipline is BATTING:
+        rate = rates.card_strike_rate(BATTING.career_total, BATTING.career_effort)
+        return careers.withColumn(BATTING.career_rate, rate)
+    return careers
 
 
-def careers_from_cards(cards: DataFrame, discipline: Discipline) -> DataFrame:
+def careers_from_cards(
+    cards: DataFrame, discipline: Discipline, true_overs: bool = False
+) -> DataFrame:
     """One career per player, and one under the null name for all cards that lack a name.
 
-    Cards know no least rate, so that column is absent.
+    Cards know no least rate, so that column is absent. Overs add up as plain decimals, unless
+    ``true_overs`` asks for 3.4 to be read as three overs and four balls.
     """
     if discipline is BATTING:
         effort = rates.total("balls_faced")
         rate = rates.card_strike_rate(rates.total("runs"), effort)
     else:
         effort = rates.total("conceded")
-        rate = rates.card_economy_rate(effort, F.sum("overs"))
+        bowled = F.sum(rates.overs_to_balls("overs")) / rates.BALLS_PER_OVER
+        rate = rates.card_economy_rate(effort, bowled if true_overs else F.sum("overs"))
     name = F.nullif(discipline.name, F.lit("")).alias(discipline.name)
     return cards.groupBy(name).agg(
         rates.total(discipline.score).alias(discipline.career_total),

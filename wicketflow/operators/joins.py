@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy
 from functools import reduce
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wicketflow.operators.sampling import MAX_SAMPLE_ROWS, task_sample
 from wicketflow.runtime import parallelism
 
-_MOST_FILTER_VALUES = 500
+_FILTER_RANGES = 64
 
 # The sample has this many rows per shuffle task, and a key needs a few of them to count as hot.
 _SAMPLES_PER_TASK = 16
@@ -32,16 +32,26 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def look_up(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in ``batch``, which is read twice and so should be cached.
+def look_up(read: Callable[[Column], DataFrame], batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in ``batch``, which is read often and so should be cached.
 
-    A batch of a live job touches few matches or players. If so, the values of the first key column
-    are also handed to the scan as a filter, by which it skips the rest of a long history.
+    ``read(condition)`` gives the stored rows that meet a condition. The batch's values of the first
+    key column are covered by a fixed number of ranges, by which a scan of a table in key order
+    skips the rest of a long history.
     """
-    touched = batch.select(key[0]).distinct().limit(_MOST_FILTER_VALUES + 1).collect()
-    if len(touched) <= _MOST_FILTER_VALUES:
-        stored = stored.where(F.col(key[0]).isin([value for (value,) in touched]))
-    return stored.join(batch.select(*key), list(key), "left_semi")
+    values = batch.select(key[0]).dropna().distinct()
+    per_range = values.count() // _FILTER_RANGES + 1
+    turn = F.floor(F.monotonically_increasing_id() / per_range).alias("turn")
+    in_turn = values.sort(key[0]).coalesce(_FILTER_RANGES).select(key[0], turn)
+    ranges = in_turn.groupBy("turn").agg(F.min(key[0]), F.max(key[0])).collect()
+    covered = _any_of([F.col(key[0]).between(least, greatest) for _, least, greatest in ranges])
+    return read(covered).join(batch.select(*key), list(key), "left_semi")
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
 
 
 class SaltedRows:
@@ -99,8 +109,8 @@ def salt_columns(
 ) -> tuple[Column, Column]:
     """One salt for each row of the side with the ``hot`` keys, and all salts for the other side."""
     keys, counts = (F.lit(list(part)).cast("array<bigint>") for part in (hot, hot.values()))
-    shares = F.when(key_hash.isin(list(hot)), F.map_from_arrays(keys, counts)[key_hash]).otherwise(1)
-    shares = shares.cast("int")
+    own_count = F.map_from_arrays(keys, counts)[key_hash].cast("int")
+    shares = F.when(key_hash.isin(list(hot)), own_count).otherwise(1)
     return F.pmod(F.hash(*spread_by), shares), F.explode(F.sequence(F.lit(0), shares - 1))
 
 

@@ -85,18 +85,36 @@ def with_either_balls_field(decoded: DataFrame) -> DataFrame:
 
 def archive_rows(messages: DataFrame, topic: str) -> DataFrame:
     """The readable messages of one topic, in the layout of that topic's archive table."""
-    decoded = decode(messages, topic).where("is_object")
+    return _as_archived(decode(messages, topic).where("is_object"), topic)
+
+
+def _as_archived(decoded: DataFrame, topic: str) -> DataFrame:
     if topic == "batting":
         decoded = with_either_balls_field(decoded)
     return decoded.withColumnRenamed("message_id", "event_id").select(column_names(ARCHIVES[topic]))
 
 
-def unreadable_messages(messages: DataFrame) -> DataFrame:
-    """The messages that belong in no archive table, with the ``reason``."""
-    reason = F.when(~F.col("topic").isin(*ARCHIVES), "unknown_topic").when(
-        ~F.col("is_object"), "not_an_object"
+def decode_all(messages: DataFrame) -> DataFrame:
+    """Every message with the fields of all topics, or else with its payload and a ``reason``."""
+    types = {field: kind for fields in PAYLOAD_FIELDS.values() for field, kind in fields.items()}
+    is_known = F.col("topic").isin(*ARCHIVES).eqNullSafe(True)
+    reason = F.when(~is_known, "unknown_topic").when(~F.col("is_object"), "not_an_object")
+    return _parse(messages, types).select(
+        *messages.drop("payload").columns,
+        F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
+        reason.alias("reason"),
+        *(F.col(f"_fields.{field}").alias(FIELD_COLUMNS.get(field, field)) for field in types),
     )
-    return _with_reason(_parse(messages, {}), messages.columns, reason)
+
+
+def by_archive(decoded: DataFrame) -> dict[str, DataFrame]:
+    """The rows of :func:`decode_all` for each archive table and for ``rejected_messages``."""
+    rejected = decoded.dropna(subset="reason").select(column_names("rejected_messages"))
+    readable = decoded.where(F.isnull("reason"))
+    return {"rejected_messages": rejected} | {
+        table: _as_archived(readable.where(F.col("topic") == topic), topic)
+        for topic, table in ARCHIVES.items()
+    }
 
 
 def faulty_messages(messages: DataFrame) -> DataFrame:

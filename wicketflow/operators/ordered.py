@@ -159,8 +159,8 @@ def _in_slices(
     for step in _search_steps(cuts, sliced.schema["_position"].dataType):
         sliced = sliced.withColumn("_slice", step)
 
-    # Spark shares a shuffle between the totals and the window only if both ask for the same rows and
-    # columns. It pushes neither filters nor pruning into an array, so the rows travel in one.
+    # Spark shares a shuffle between the totals and the window only if both ask for the same rows
+    # and columns. It pushes neither filters nor pruning into an array, so the rows travel in one.
     others = [column for column in rows.columns if column not in group]
     boxed = F.array(F.struct(*others, F.isnotnull("_slice").alias("_is_sliced"))).alias("_row")
     shuffled = sliced.select(*group, "_slice", boxed).repartition(*group, "_slice")

@@ -12,6 +12,12 @@ from wicketflow.schemas import BATTING, RATE_TYPE, WINDOW_BOUNDS, Discipline
 
 CLOCK = "event_clock"
 
+# Each trigger reports under this name how many events it had for each end of a window. The counts
+# are exact unless one batch spans thousands of ends, as only a backlog does; and none of that is
+# late.
+WINDOW_ARRIVALS = "window_arrivals"
+_REPORTED_ENDS = 8_192
+
 
 @dataclass(frozen=True)
 class Windowing:
@@ -78,6 +84,8 @@ def _in_live_windows(events: DataFrame, windowing: Windowing) -> DataFrame:
     placed = with_lateness_limit(events, windowing.lateness).withColumn(
         "window", F.window(CLOCK, windowing.length, windowing.slide)
     )
+    per_end = f"approx_top_k(unix_micros(window.end), {_REPORTED_ENDS}, {_REPORTED_ENDS})"
+    placed = placed.observe(WINDOW_ARRIVALS, F.expr(per_end).alias("per_end"))
     start = F.unix_micros("window.start")
     into_window, length = epoch_micros("event_time") - start, F.unix_micros("window.end") - start
     earlier_by = F.pmod(into_window, length) - into_window
@@ -125,6 +133,8 @@ def latest_versions(stats: DataFrame, discipline: Discipline, **over_all: Column
 
     The latest batch wins; within a batch, the row that has seen the most play.
     """
+    if "batch_id" not in stats.columns:
+        stats = stats.withColumn("batch_id", F.lit(None).cast("long"))
     score, effort = discipline.window_figures
     newest = F.max(F.struct("batch_id", effort, score, discipline.window_rate))
     aggregates = {"newest": newest, "versions": F.count("*"), **over_all}

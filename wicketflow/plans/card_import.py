@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wicketflow.functions.rates import total
 from wicketflow.operators.cards import CARD_COLUMNS, cards_of, parse_cards
 from wicketflow.operators.careers import career_columns, careers_from_cards
-from wicketflow.operators.joins import union_all
+from wicketflow.operators.joins import null_safe_join, union_all
 from wicketflow.plans.careers import rebuild_careers
 from wicketflow.runtime import concurrently, materialize
 from wicketflow.schemas import BATTING, BOWLING, DISCIPLINES, RATE_TYPE, Discipline
@@ -18,7 +18,9 @@ from wicketflow.storage import Location, Store, open_store, read_table, replace_
 log = logging.getLogger(__name__)
 
 
-def import_cards(cards: DataFrame, store: Store, discipline: Discipline) -> dict[str, int]:
+def import_cards(
+    cards: DataFrame, store: Store, discipline: Discipline, true_overs: bool = False
+) -> dict[str, int]:
     """Upsert the careers that ``cards`` add up to into the store's career table.
 
     A card career replaces the stored figures and never adds to them, so importing twice is
@@ -27,7 +29,7 @@ def import_cards(cards: DataFrame, store: Store, discipline: Discipline) -> dict
     of the careers updated and inserted.
     """
     table = store.table(discipline.careers)
-    careers = careers_from_cards(cards, discipline)
+    careers = careers_from_cards(cards, discipline, true_overs)
     if table.exists():
         kept = (discipline.name, discipline.career_least_rate, F.lit(True).alias("was_stored"))
         careers = careers.join(table.read().select(*kept), discipline.name, "left")
@@ -60,11 +62,15 @@ def _with_career_table(
 
 
 def _import_card_table(
-    spark: SparkSession, source: Location, target: Location | None, discipline: Discipline
+    spark: SparkSession,
+    source: Location,
+    target: Location | None,
+    discipline: Discipline,
+    true_overs: bool = False,
 ) -> DataFrame:
     cards = read_table(spark, source, discipline.cards)
     store = _with_career_table(spark, source, target, discipline)
-    import_cards(cards, store, discipline)
+    import_cards(cards, store, discipline, true_overs)
     return store.read(discipline.careers)
 
 
@@ -80,14 +86,15 @@ def import_batting_cards(
 
 
 def import_bowling_cards(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession, source: Location, target: Location | None = None, true_overs: bool = False
 ) -> DataFrame:
     """Merge the careers on the bowling cards into ``batch_bowling_analysis``, and return it.
 
     A bowler's card figures replace the stored ones, and other bowlers stay as they are. A target
-    without that table first gets it from the source's windows.
+    without that table first gets it from the source's windows. With ``true_overs``, 3.4 overs are
+    22 balls instead of a plain decimal.
     """
-    return _import_card_table(spark, source, target, BOWLING)
+    return _import_card_table(spark, source, target, BOWLING, true_overs)
 
 
 def _read_and_flag(lines: DataFrame, target: Location | None) -> DataFrame:
@@ -110,8 +117,7 @@ def read_card_files(
     return _read_and_flag(read_table(spark, source, "card_lines"), target)
 
 
-def _import_and_verify(cards: DataFrame, store: Store, discipline: Discipline) -> DataFrame:
-    counts = import_cards(cards, store, discipline)
+def _verified(counts: dict[str, int], store: Store, discipline: Discipline) -> DataFrame:
     return store.read(discipline.careers).agg(
         F.lit(discipline.label).alias("card_kind"),
         *[F.lit(count).cast("long").alias(name) for name, count in counts.items()],
@@ -120,17 +126,18 @@ def _import_and_verify(cards: DataFrame, store: Store, discipline: Discipline) -
     )
 
 
-def _import_lines(lines: DataFrame, store: Store) -> DataFrame:
+def _import_lines(lines: DataFrame, store: Store, true_overs: bool) -> DataFrame:
     cards = _read_and_flag(lines, store)
 
     def import_kind(discipline: Discipline) -> DataFrame:
-        return _import_and_verify(cards_of(cards, discipline), store, discipline)
+        counts = import_cards(cards_of(cards, discipline), store, discipline, true_overs)
+        return _verified(counts, store, discipline)
 
     return union_all(concurrently(store.spark, import_kind, DISCIPLINES))
 
 
 def card_import_run(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession, source: Location, target: Location | None = None, true_overs: bool = False
 ) -> DataFrame:
     """Import the raw card files in ``card_lines`` into both career tables, and verify the load.
 
@@ -140,11 +147,46 @@ def card_import_run(
     lines = read_table(spark, source, "card_lines")
     store = open_store(spark, target)
     concurrently(spark, lambda kind: _with_career_table(spark, source, store, kind), DISCIPLINES)
-    return _import_lines(lines, store)
+    return _import_lines(lines, store, true_overs)
 
 
 def import_card_files(
-    spark: SparkSession, batting: str, bowling: str, target: Location
+    spark: SparkSession, batting: str, bowling: str, target: Location, true_overs: bool = False
 ) -> DataFrame:
     """:func:`card_import_run` for CSV files. If either path is missing, nothing is written."""
-    return _import_lines(read_card_lines(spark, batting, bowling), open_store(spark, target))
+    lines = read_card_lines(spark, batting, bowling)
+    return _import_lines(lines, open_store(spark, target), true_overs)
+
+
+def corrected_career_rates(
+    spark: SparkSession, source: Location, target: Location | None = None
+) -> DataFrame:
+    """Build both career tables with truer rates, and show each rate beside the default one.
+
+    Strike rates are weighted by balls, and the overs on cards are counted in balls. ``source``
+    tells whether a career comes from ``cards`` or, for lack of any, from ``windows``.
+    """
+    corrected, default = open_store(spark, target), open_store(spark, None)
+
+    def compared(discipline: Discipline) -> DataFrame:
+        cards, name = read_table(spark, source, discipline.cards), discipline.name
+
+        def rates_in(store: Store) -> DataFrame:
+            rebuild_careers(spark, source, store, discipline, weigh_by_balls=store is corrected)
+            import_cards(cards, store, discipline, true_overs=store is corrected)
+            return store.read(discipline.careers).select(name, discipline.career_rate)
+
+        usual, truer = concurrently(spark, rates_in, (default, corrected))
+        both = null_safe_join(
+            usual.toDF(name, "default_rate"), truer.toDF(name, "corrected_rate"), [name], "inner"
+        )
+        carded = cards.where(F.col(name) != "").groupBy(name).agg(F.lit("cards").alias("source"))
+        return both.join(carded, name, "left").select(
+            F.lit(discipline.label).alias("discipline"),
+            F.col(name).alias("player_name"),
+            F.coalesce("source", F.lit("windows")).alias("source"),
+            "default_rate",
+            "corrected_rate",
+        )
+
+    return union_all(concurrently(spark, compared, DISCIPLINES))

@@ -2,24 +2,18 @@
 
 import logging
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketflow.functions.rates import total
-from wicketflow.operators.careers import add_up, career_columns, career_parts, careers_from_windows
+from wicketflow.operators.careers import careers_from_windows
 from wicketflow.operators.joins import union_all
 from wicketflow.operators.windows import regroup_batting_windows
 from wicketflow.runtime import concurrently
 from wicketflow.schemas import BATTING, BOWLING, DISCIPLINES, Discipline
-from wicketflow.storage import (
-    FolderTable,
-    Location,
-    open_folder,
-    open_store,
-    read_table,
-    replace_table,
-)
+from wicketflow.storage import Location, open_store, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -33,27 +27,39 @@ _ALL_ROUNDERS = """
 """
 
 
-def window_careers(spark: SparkSession, source: Location, discipline: Discipline) -> DataFrame:
+def window_careers(
+    spark: SparkSession, source: Location, discipline: Discipline, weigh_by_balls: bool = False
+) -> DataFrame:
     """The careers that a discipline's stored windows add up to."""
-    return careers_from_windows(read_table(spark, source, discipline.stats), discipline)
+    stats = read_table(spark, source, discipline.stats)
+    return careers_from_windows(stats, discipline, weigh_by_balls)
 
 
 def rebuild_careers(
-    spark: SparkSession, source: Location, target: Location | None, discipline: Discipline
+    spark: SparkSession,
+    source: Location,
+    target: Location | None,
+    discipline: Discipline,
+    weigh_by_balls: bool = False,
 ) -> DataFrame:
     """Replace a discipline's career table with :func:`window_careers`, and return it."""
-    return replace_table(target, discipline.careers, window_careers(spark, source, discipline))
+    careers = window_careers(spark, source, discipline, weigh_by_balls)
+    return replace_table(target, discipline.careers, careers)
 
 
 def career_batting(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    weigh_by_balls: bool = False,
 ) -> DataFrame:
     """Sum each player's stored batting windows into a career, in ``batch_batting_analysis``.
 
     Every stored row counts as an innings, so compact the windows first if they hold old versions.
-    The average strike rate is the plain mean of the windows' rates, and null is a name.
+    Null is a name. The average strike rate is the plain mean of the windows' rates, or with
+    ``weigh_by_balls`` that of the career's totals.
     """
-    return rebuild_careers(spark, source, target, BATTING)
+    return rebuild_careers(spark, source, target, BATTING, weigh_by_balls)
 
 
 def career_bowling(
@@ -80,14 +86,19 @@ def batting_half_hour_windows(
 
 
 def batch_analysis_run(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    weigh_by_balls: bool = False,
 ) -> DataFrame:
     """Replace all three analysis tables, and report the rows and the total that each now holds.
 
-    The time that the three writes took together is logged.
+    The time that the three writes took together is logged. With ``weigh_by_balls``, a career's
+    strike rate is that of its totals instead of the mean of its windows.
     """
     store = open_store(spark, target)
-    jobs = (career_batting, career_bowling, batting_half_hour_windows)
+    batting = partial(career_batting, weigh_by_balls=weigh_by_balls)
+    jobs = (batting, career_bowling, batting_half_hour_windows)
     started = time.monotonic()
     concurrently(spark, lambda job: job(spark, source, store), jobs)
     log.info("The batch analysis took %.2f seconds.", time.monotonic() - started)
@@ -107,45 +118,6 @@ def batch_analysis_run(
     )
 
 
-def fold_in_windows(
-    careers: FolderTable, windows: DataFrame, discipline: Discipline, load: str
-) -> None:
-    """Add newly stored windows to a career table without reading the earlier windows.
-
-    The table keeps the sum and count behind each mean rate, so the figures stay exact. ``outcome``
-    says what the latest load did to a career. A ``load`` that was applied before is skipped.
-    """
-    parts = [career_parts(windows, discipline).withColumn("is_new", F.lit(True))]
-    if careers.exists():
-        parts.append(careers.read().withColumn("is_new", F.lit(False)))
-    outcome = (
-        F.when(F.every("is_new"), "inserted")
-        .when(F.some("is_new"), "updated")
-        .otherwise("unchanged")
-    )
-    careers.replace(add_up(union_all(parts), discipline, outcome.alias("outcome")), label=load)
-
-
-def career_incremental_refresh(
-    spark: SparkSession,
-    source: Location,
-    target: Location | None = None,
-    new_from: str = "2022-01-01",
-) -> DataFrame:
-    """Add the batting windows from a date on to the careers in ``incremental_batting_analysis``.
-
-    The earlier windows are read only by the first run, which builds the table from them. Each later
-    run must name a date after all windows that were added so far; repeating a date changes nothing.
-    """
-    stats = read_table(spark, source, BATTING.stats)
-    careers = open_folder(spark, target).table("incremental_batting_analysis")
-    is_new = F.col("window_start") >= F.lit(new_from).cast("timestamp_ntz")
-    if not careers.exists():
-        fold_in_windows(careers, stats.where(~is_new), BATTING, load=f"before-{new_from}")
-    fold_in_windows(careers, stats.where(is_new), BATTING, load=f"from-{new_from}")
-    return careers.read().select(*career_columns(BATTING), "outcome")
-
-
 def register_career_views(spark: SparkSession, source: Location) -> None:
     """Let SQL users query ``batch_batting_analysis`` and ``batch_bowling_analysis`` by name."""
     for discipline in DISCIPLINES:

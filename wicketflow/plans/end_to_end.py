@@ -1,16 +1,24 @@
-"""Every stage in order, from raw messages and season cards to the scouts' reports."""
+"""Jobs that run several stages in order on one target."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wicketflow.functions.rates import total
+from wicketflow.operators.joins import union_all
 from wicketflow.operators.roster import classify_roles
 from wicketflow.plans.card_import import import_cards
 from wicketflow.plans.careers import batting_half_hour_windows, rebuild_careers
 from wicketflow.plans.scouting import deliver_default_report, report_folder
+from wicketflow.plans.window_upkeep import backfill_windows, compact_windows
 from wicketflow.runtime import concurrently
-from wicketflow.schemas import BATTING, BOWLING, Discipline
-from wicketflow.storage import Location, read_table
+from wicketflow.schemas import BATTING, BOWLING, DISCIPLINES, Discipline
+from wicketflow.storage import Location, Store, read_table
 from wicketflow.streaming.job import LiveJob
-from wicketflow.streaming.windows import start_bowling_windows, start_guarded_batting_windows
+from wicketflow.streaming.windows import (
+    start_bowling_windows,
+    start_feed_windows,
+    start_guarded_batting_windows,
+)
 
 _WINDOW_STREAMS = {BATTING: start_guarded_batting_windows, BOWLING: start_bowling_windows}
 
@@ -41,3 +49,46 @@ def feed_to_scout_report(
     batting, bowling = concurrently(spark, run_stages, _WINDOW_STREAMS)
     figures = ("career_runs", "innings_count", "career_wickets", "spells_bowled")
     return classify_roles(batting, bowling, *figures)
+
+
+def shared_window_tables_run(
+    spark: SparkSession, source: Location, target: Location | None = None
+) -> DataFrame:
+    """Gather stored, archived and live play in one pair of window tables, and rebuild the careers.
+
+    The stored windows are compacted, the archive's replace theirs, and the feed's replace both. A
+    window that the tables' types cannot take is held back. Returns per discipline and player how
+    many windows are stored and held back, and the career's total, best figure and mean rate.
+    """
+    job = LiveJob.catching_up(spark, source, target)
+
+    def run_stages(discipline: Discipline) -> DataFrame:
+        compact_windows(spark, source, job.target, discipline)
+        # Once the stream has begun, the archive must not overwrite what that has delivered.
+        if not job.stream(discipline.stats).start.is_restart:
+            backfill_windows(spark, source, job.target, discipline)
+        start_feed_windows(job, discipline).awaitTermination()
+        rebuild_careers(spark, job.target, job.target, discipline)
+        return _career_summary(job.target, discipline)
+
+    return union_all(concurrently(spark, run_stages, DISCIPLINES))
+
+
+def _career_summary(store: Store, discipline: Discipline) -> DataFrame:
+    parts = [store.read(discipline.careers).withColumn("held_back", F.lit(0))]
+    if store.table(discipline.rejects).exists():
+        parts.append(
+            store.read(discipline.rejects).select(discipline.name, F.lit(1).alias("held_back"))
+        )
+    names = F.lit(discipline.label).alias("discipline"), F.col(discipline.name).alias("player_name")
+    return (
+        union_all(parts)
+        .groupBy(*names)
+        .agg(
+            total(discipline.career_appearances).alias("window_count"),
+            total("held_back").alias("held_back"),
+            F.max(discipline.career_total).alias("total"),
+            F.max(discipline.career_best).alias("best"),
+            F.max(discipline.career_rate).alias("rate"),
+        )
+    )

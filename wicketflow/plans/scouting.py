@@ -108,12 +108,12 @@ def resolve_selections(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def deliver_requested_reports(
-    requests: DataFrame, batting: DataFrame, bowling: DataFrame, folder: str
+    requests: DataFrame, batting: DataFrame, bowling: DataFrame, folder: str, charts: bool = False
 ) -> DataFrame:
     """Write the reports that ``requests`` ask for from two career tables, and return their entries.
 
     There are too many requests for a file each, so the CSV files lead with a ``Request`` column.
-    The entries of one request lie together and in order.
+    The entries of one request lie together and in order. ``charts`` adds the data to plot them by.
     """
     roster = materialize(numbered_roster(batting, bowling))
     entries = materialize(reports.requested_reports(requests, roster, batting, bowling))
@@ -128,6 +128,8 @@ def deliver_requested_reports(
         _deliver(rows, folder, discipline)
 
     concurrently(requests.sparkSession, deliver, DISCIPLINES)
+    if charts:
+        write_report(materialize(reports.report_charts(entries)), f"{folder}/charts")
     return entries.select("request_id", "report", *_ENTRY_COLUMNS)
 
 
@@ -137,14 +139,16 @@ def scout_report_run(
     """Answer all report requests: rebuild the careers, number the roster and write the CSV files.
 
     Each request gets a batting and a bowling report on the players it selects. One that is blank,
-    mistyped or selects nobody gets the top ten instead, and never stops the job.
+    mistyped or selects nobody gets the top ten instead, and never stops the job. The careers come
+    from the windows alone and are kept with the reports, so the target's own career tables stay
+    untouched.
     """
     requests = read_table(spark, source, "report_requests")
-    store = open_folder(spark, target)
+    folder = report_folder(spark, target)
     batting, bowling = concurrently(
-        spark, lambda discipline: rebuild_careers(spark, source, store, discipline), DISCIPLINES
+        spark, lambda discipline: rebuild_careers(spark, source, folder, discipline), DISCIPLINES
     )
-    return deliver_requested_reports(requests, batting, bowling, report_folder(spark, store))
+    return deliver_requested_reports(requests, batting, bowling, folder)
 
 
 def requested_report_charts(spark: SparkSession, source: Location) -> DataFrame:

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketflow.functions.rates import total
-from wicketflow.operators.constraints import key_violations, split_by_limits
+from wicketflow.operators.constraints import key_violations
 from wicketflow.operators.joins import null_safe_join, union_all, without_keys
 from wicketflow.operators.messages import decode
-from wicketflow.operators.windows import latest_versions, window_totals, with_stored_rate
-from wicketflow.runtime import concurrently, materialize
+from wicketflow.operators.windows import latest_versions, window_totals, with_rate, with_stored_rate
+from wicketflow.runtime import materialize
 from wicketflow.schemas import BATTING, BOWLING, DISCIPLINES, Discipline
 from wicketflow.sources.feed import read_messages
 from wicketflow.storage import Location, open_folder, open_store, read_table
+from wicketflow.storage.windows import WindowWriter
 
 
 def backfill_windows(
@@ -21,9 +22,10 @@ def backfill_windows(
 
     A target without that table first gets a copy of the source's, with sums wide enough for any
     recomputed window. The recomputed rows go in by one atomic write, so a run that stops changes
-    nothing. If the table numbers its writes in ``batch_id``, they take the next number.
+    nothing. Those that a narrower table cannot take are held back among its rejects.
     """
-    table = open_folder(spark, target).table(discipline.stats)
+    store = open_folder(spark, target)
+    table = store.table(discipline.stats)
     if not table.exists():
         widened = {figure: F.col(figure).cast("long") for figure in discipline.window_figures}
         table.replace(read_table(spark, source, discipline.stats).withColumns(widened))
@@ -33,13 +35,7 @@ def backfill_windows(
     stored_keys = stored.select(key).distinct().withColumn("origin", F.lit("updated"))
     compared = null_safe_join(with_stored_rate(totals, discipline), stored_keys, key, "left")
     recomputed = materialize(compared.fillna({"origin": "inserted"}))
-
-    changes = recomputed.drop("origin")
-    if "batch_id" in stored.columns:
-        last_batch = F.zeroifnull(F.max("batch_id"))
-        next_batch = stored.agg(F.coalesce(F.try_add(last_batch, F.lit(1)), last_batch)).scalar()
-        changes = changes.withColumn("batch_id", next_batch)
-    table.upsert(changes)
+    WindowWriter(store, discipline).upsert(recomputed.drop("origin"))
 
     kept = without_keys(stored, recomputed, key).drop("batch_id")
     return kept.withColumn("origin", F.lit("kept")).unionByName(recomputed)
@@ -65,12 +61,23 @@ def bowling_windows_backfill(
     return backfill_windows(spark, source, target, BOWLING)
 
 
-def _compact(
+def compact_windows(
     spark: SparkSession, source: Location, target: Location | None, discipline: Discipline
 ) -> DataFrame:
-    """Write one row per key, and return those rows with the number of ``versions`` each had."""
+    """Write one row per key, and return the source's with the number of ``versions`` each had.
+
+    Windows that other jobs have stored in the target stay, and count as the later versions.
+    """
     latest = materialize(latest_versions(read_table(spark, source, discipline.stats), discipline))
-    open_store(spark, target).table(discipline.stats).replace(latest.drop("versions"))
+    table, compacted = open_store(spark, target).table(discipline.stats), latest.drop("versions")
+    if table.exists():
+        stored = table.read()
+        if table.path != open_store(spark, source).table(discipline.stats).path:
+            own = latest_versions(stored, discipline)
+            key = discipline.window_key
+            compacted = union_all([own, null_safe_join(latest, own.select(key), key, "left_anti")])
+        compacted = compacted.select(stored.columns)
+    table.replace(compacted)
     return latest
 
 
@@ -82,7 +89,7 @@ def batting_stats_compaction(
     One whole stored row is kept per window and name; versions are never added up or mixed. Returns
     these rows with the number of ``versions`` that each key had.
     """
-    return _compact(spark, source, target, BATTING)
+    return compact_windows(spark, source, target, BATTING)
 
 
 def bowling_stats_compaction(
@@ -93,7 +100,7 @@ def bowling_stats_compaction(
     One whole stored row is kept per window and name; versions are never added up or mixed. Returns
     these rows with the number of ``versions`` that each key had.
     """
-    return _compact(spark, source, target, BOWLING)
+    return compact_windows(spark, source, target, BOWLING)
 
 
 def _overcounted(stats: DataFrame, discipline: Discipline) -> DataFrame:
@@ -140,10 +147,9 @@ def _store_within_limits(
     spark: SparkSession, source: Location, target: Location | None, discipline: Discipline
 ) -> DataFrame:
     events = decode(read_messages(spark, source), discipline.label)
-    sound, refused = split_by_limits(materialize(window_totals(events, discipline)), discipline)
+    windows = materialize(with_rate(window_totals(events, discipline), discipline))
     store = open_store(spark, target)
-    parts = {discipline.stats: sound, discipline.rejects: refused}
-    concurrently(spark, lambda name: store.table(name).upsert(parts[name]), parts)
+    WindowWriter(store, discipline, relational_limits=True).upsert(windows)
     return store.read(discipline.rejects)
 
 

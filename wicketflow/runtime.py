@@ -14,8 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A trigger then saves only what it changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise each of the many small stores reserves megabytes of local disk.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def session_builder(app_name: str = "wicketflow") -> SparkSession.Builder:
@@ -32,12 +39,17 @@ def session_builder(app_name: str = "wicketflow") -> SparkSession.Builder:
     )
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session does not set itself."""
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, settings[name])
+    return missing
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the session does not set itself."""
+    missing = _set_missing(spark, settings)
     try:
         yield
     finally:
@@ -50,8 +62,7 @@ def keep_state_on_disk(spark: SparkSession) -> None:
 
     Spark's default holds all state on the executors' heaps, which a long backlog can outgrow.
     """
-    if spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    _set_missing(spark, _STATE_ON_DISK)
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -108,12 +108,14 @@ TABLE_KEYS = {
     "sliding_batting_stats": (*WINDOW_BOUNDS, "player_name"),
     "sliding_bowling_stats": (*WINDOW_BOUNDS, "bowler_name"),
     "match_batting_stats": (*WINDOW_BOUNDS, "match_id", "player_name"),
+    "match_bowling_stats": (*WINDOW_BOUNDS, "match_id", "bowler_name"),
     "batch_batting_analysis": ("player_name",),
     "batch_bowling_analysis": ("bowler_name",),
     "incremental_batting_analysis": ("player_name",),
     "career_totals": ("player_name",),
     "live_scorecard": ("match_id", "player_name"),
-    "bowling_spells": ("match_id", "bowler_name"),
+    "bowling_spells": ("match_id", "bowler_name", "first_ball"),
+    "milestone_alerts": ("match_id", "player_name", "milestone"),
     "match_state": ("match_id",),
     "scoreboard": ("match_id",),
 }

@@ -43,5 +43,7 @@ def standalone(statement: str) -> str:
 def specification(job: Callable) -> str | None:
     """The SQL for a job's result over the input tables, or None if SQL cannot state it."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package).joinpath("sql", f"{job.__name__}.sql")
     return standalone(statement.read_text("utf-8")) if statement.is_file() else None

@@ -1,7 +1,7 @@
 """Tables kept in a relational database, reached through JDBC.
 
 The caller supplies the URL and any further JDBC options, such as user and password; nothing is
-stored here. The database's JDBC jar must be on Spark's class path.
+stored here. The database's JDBC jar may come with the job, by ``--jars`` or ``--packages``.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -12,6 +12,7 @@ from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, TimestampNTZType
 
 from wicketflow.runtime import counted_and_cached
@@ -27,6 +28,12 @@ _DEFAULT_OPTIONS = {
 _LOAD_ATTEMPTS = 3
 _ROWS_PER_CONNECTION = 10_000
 
+# Derby compares texts only up to this many UTF-16 units, and ignores their trailing spaces. To tell
+# such names apart, its window tables have their length in the key, as a column that readers never
+# see.
+_LONGEST_COMPARABLE = 32_672
+_NAME_LENGTH = "name_length"
+
 
 class DatabaseStore:
     """The tables of one database. ``numPartitions`` limits the connections that a job opens."""
@@ -52,7 +59,11 @@ class DatabaseStore:
         if self.table(discipline.stats).exists():
             return
         key = [f'"{column}"' for column in discipline.window_key]
-        key_types = ("timestamp", "timestamp", f"varchar({MAX_NAME_LENGTH})")
+        units = MAX_NAME_LENGTH * (2 if self.texts_are_clobs else 1)
+        key_types = ["timestamp", "timestamp", f"varchar({units})"]
+        if self.texts_are_clobs:
+            key_types.append(f"integer GENERATED ALWAYS AS (LENGTH({key[-1]}))")
+            key.append(f'"{_NAME_LENGTH}"')
         definitions = [
             *[f"{column} {kind} NOT NULL" for column, kind in zip(key, key_types)],
             *[f'"{total}" integer' for total in discipline.window_figures],
@@ -64,11 +75,7 @@ class DatabaseStore:
     @contextmanager
     def transaction(self) -> Iterator[JavaObject]:
         """A ``java.sql.Connection`` whose work is committed as a whole or not at all."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for option, value in self.options.items():
-            properties.setProperty(option, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection
@@ -77,6 +84,14 @@ class DatabaseStore:
                 raise
             connection.commit()
 
+    def _connect(self) -> JavaObject:
+        """A connection made as Spark makes its own, which finds drivers that came with the job."""
+        java = self.spark._jvm
+        sql = java.org.apache.spark.sql
+        given = java.PythonUtils.toScalaMap(self.options)
+        settings = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", given)
+        return sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(settings).apply(-1)
+
     def execute(self, *statements: str) -> None:
         """Run SQL statements inside the database, in one transaction."""
         with self.transaction() as connection:
@@ -95,12 +110,23 @@ def _remainders(column: str, count: int) -> list[str]:
     return [f"ABS(MOD(COALESCE({column}, 0), {count})) = {part}" for part in range(count)]
 
 
+def _as_varchar(clob: str) -> str:
+    return f"CAST({clob} AS VARCHAR({_LONGEST_COMPARABLE}))"
+
+
+def _require_comparable(rows: DataFrame, key: str) -> None:
+    units = F.octet_length(F.encode(key, "UTF-16BE")) / 2
+    if not rows.where(units > _LONGEST_COMPARABLE).isEmpty():
+        raise ValueError(f"A value of {key} is too long for the database to compare.")
+
+
 class DatabaseTable:
     """One table of a :class:`DatabaseStore`. Writes are safe to repeat, so labels are unused."""
 
     def __init__(self, store: DatabaseStore, name: str, key: Sequence[str] = ()):
         self.store = store
         self.name = name
+        self.path = f"{store.url}/{name}"
         self.stage = f"{name}_stage"
         self.key = list(key)
 
@@ -114,11 +140,11 @@ class DatabaseTable:
         """The table, read in several parts at once: by time if it has one, else by a number."""
         store, parts = self.store, self.store.connections
         read = partial(store.spark.read.jdbc, store.url, self.name, properties=store.options)
-        whole = read()
+        whole = read().drop(_NAME_LENGTH)
         for kinds, split in ((TimestampNTZType, self._time_ranges), (IntegralType, _remainders)):
             for field in whole.schema:
                 if isinstance(field.dataType, kinds):
-                    return read(predicates=split(f'"{field.name}"', parts))
+                    return read(predicates=split(f'"{field.name}"', parts)).drop(_NAME_LENGTH)
         return whole
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
@@ -137,15 +163,31 @@ class DatabaseTable:
             raise ValueError(f"{self.name} has no key to upsert by.")
         if not self.exists():
             self._create(rows.limit(0))
-
-        keys = [rows.schema[column] for column in self.key]
-        pairs = [(self._operand(self.name, key), self._operand(self.stage, key)) for key in keys]
+        self._merge(rows, self._having_keys(rows, self.stage))
+
+    def delete(self, keys: DataFrame) -> None:
+        """Take out the rows with these keys."""
+        unwanted, stage = keys.select(self.key), f"{self.name}_keys"
+        conditions = self._having_keys(unwanted, stage)
+        self._load(unwanted, stage)
+        self.store.execute(*[f"DELETE FROM {self.name} WHERE {met}" for met in conditions])
+
+    def _having_keys(self, rows: DataFrame, stage: str) -> list[str]:
+        """Conditions that between them find the stored rows whose keys are staged with ``rows``."""
+        pairs = []
+        for key in (rows.schema[column] for column in self.key):
+            pair = [f'{table}."{key.name}"' for table in (self.name, stage)]
+            if self._is_clob(key):
+                _require_comparable(rows, key.name)
+                pairs += [list(map(_as_varchar, pair)), [f"LENGTH({text})" for text in pair]]
+            else:
+                pairs.append(pair)
         equal = " AND ".join(f"{old} = {new}" for old, new in pairs)
         # Null-safe comparison cannot use an index, so it is kept to the few rows that need it.
         has_null = " OR ".join(f"{new} IS NULL" for _, new in pairs)
         alike = " AND ".join(f"({a} = {b} OR {a} IS NULL AND {b} IS NULL)" for a, b in pairs)
-        staged = f"EXISTS (SELECT 1 FROM {self.stage} WHERE {{}})"
-        self._merge(rows, [staged.format(equal), staged.format(f"({has_null}) AND {alike}")])
+        staged = f"EXISTS (SELECT 1 FROM {stage} WHERE {{}})"
+        return [staged.format(equal), staged.format(f"({has_null}) AND {alike}")]
 
     def _create(self, rows: DataFrame) -> None:
         """Make the table from its first rows, with an index by which upserts find their keys."""
@@ -162,7 +204,7 @@ class DatabaseTable:
         """
         self._load(rows, self.stage)
         columns = ", ".join(f'"{column}"' for column in rows.columns)
-        values = ", ".join(self._operand(self.stage, field) for field in rows.schema)
+        values = ", ".join(map(self._stored_value, rows.schema))
         self.store.execute(
             *[f"DELETE FROM {self.name} WHERE {condition}" for condition in outdated],
             f"INSERT INTO {self.name} ({columns}) SELECT {values} FROM {self.stage}",
@@ -182,9 +224,14 @@ class DatabaseTable:
     def _is_clob(self, field: StructField) -> bool:
         return self.store.texts_are_clobs and isinstance(field.dataType, StringType)
 
-    def _operand(self, table: str, field: StructField) -> str:
-        column = f'{table}."{field.name}"'
-        return f"CAST({column} AS VARCHAR(32672))" if self._is_clob(field) else column
+    def _stored_value(self, field: StructField) -> str:
+        """A staged column as the table takes it. Only a text for a bounded column needs a cast."""
+        column = f'"{field.name}"'
+        if not self._is_clob(field):
+            return column
+        with self.store.transaction() as connection:
+            result = connection.prepareStatement(f"SELECT {column} FROM {self.name}").getMetaData()
+            return column if result.getColumnTypeName(1) == "CLOB" else _as_varchar(column)
 
     def _load(self, rows: DataFrame, table: str) -> None:
         """Fill a table with exactly ``rows``.

@@ -32,6 +32,17 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, destination)[1]):
+        raise OSError(f"{path} could not be moved to {destination}.")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)

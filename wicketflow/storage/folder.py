@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,9 +69,12 @@ class FolderTable:
     def exists(self) -> bool:
         return self._newest_complete(self._writes()) is not None
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not affect the returned DataFrame."""
-        return self._merge(self._current())
+    def read(self, key_filter: Column | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not affect the returned DataFrame.
+
+        A ``key_filter``, a condition on key columns alone, reaches the scans of all its parts.
+        """
+        return self._merge(self._current(), key_filter)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -88,6 +91,12 @@ class FolderTable:
             raise ValueError(f"{self.path} has a key; upsert into it instead.")
         self._add(rows, label, is_whole=False)
 
+    def delete(self, keys: DataFrame) -> None:
+        """Take out the rows with these keys. If there are any, the table is written anew."""
+        stored, unwanted = self.read(), keys.select(self.key)
+        if not null_safe_join(stored, unwanted, self.key, "left_semi").isEmpty():
+            self.replace(null_safe_join(stored, unwanted, self.key, "left_anti"))
+
     def compact(self) -> None:
         """Fold all changes so far into a new snapshot, so that readers need not merge them."""
         self._fold(self._current())
@@ -157,13 +166,14 @@ class FolderTable:
             candidates = [write for write in candidates if write.number <= change.follows]
         return [snapshot, *reversed(changes)]
 
-    def _merge(self, writes: list[_Write]) -> DataFrame:
+    def _merge(self, writes: list[_Write], key_filter: Column | None = None) -> DataFrame:
         """The rows that consecutive writes leave. The first, as the largest, is only filtered."""
         first, *later = writes
+        wanted = F.lit(True) if key_filter is None else key_filter
         if not self.key or not later:
-            return self._scan(writes).drop("write")
-        changes = self._scan(later)
-        stored = self._scan([first], changes.schema)
+            return self._scan(writes).where(wanted).drop("write")
+        changes = self._scan(later).where(wanted)
+        stored = self._scan([first], changes.schema).where(wanted)
         kept = null_safe_join(stored, changes.select(self.key), self.key, "left_anti")
         if len(later) > 1:
             number = F.substring_index("write", ".", 1).cast("long")

@@ -5,33 +5,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wicketflow.operators.joins import hot_keys, salt_columns, union_all
-from wicketflow.operators.messages import archive_rows, unreadable_messages
+from wicketflow.operators.messages import by_archive, decode_all
 from wicketflow.operators.windows import CLOCK, with_lateness_limit
+from wicketflow.runtime import concurrently
 from wicketflow.schemas import ARCHIVES, DISCIPLINES
 from wicketflow.storage import Location, read_table
-from wicketflow.streaming.job import LiveJob, TableStream, await_all
+from wicketflow.storage.archive import Archive
+from wicketflow.streaming.job import LiveJob, TableStream
 
 _EVENT_IDENTITY = ["player_name", "runs", "balls", "match_id", "event_time", "event_type"]
 _BALL = ["match_id", "event_time"]
 
 
-def _land(stream: TableStream, rows: DataFrame) -> StreamingQuery:
-    by_day = rows.withColumn("received_day", F.to_date("received_at"))
-    return stream.append(by_day, partition_by=["received_day"])
-
-
-def start_feed_landing(job: LiveJob) -> dict[str, StreamingQuery]:
+def start_feed_landing(job: LiveJob) -> StreamingQuery:
     """Append each topic to its archive table, and all other messages to ``rejected_messages``.
 
-    Every table has a query of its own, and so Spark's guarantee that a message is stored once. The
-    target can then serve as the source of the batch jobs. Returns the queries by table.
+    The feed is read and parsed once, and every message is stored once. The target can then serve as
+    the source of the other jobs.
     """
-    rejected = job.stream("rejected_messages")
-    queries = {rejected.table: _land(rejected, unreadable_messages(rejected.messages()))}
-    for topic, table in ARCHIVES.items():
-        stream = job.stream(table)
-        queries[table] = _land(stream, archive_rows(stream.messages(topic), topic))
-    return queries
+    stream = job.stream("feed_landing")
+    archives = {
+        name: Archive(job.folder, name) for name in (*ARCHIVES.values(), "rejected_messages")
+    }
+
+    def write(decoded: DataFrame, label: str) -> None:
+        parts = by_archive(decoded)
+        concurrently(job.spark, lambda name: archives[name].append(parts[name], label), parts)
+
+    return stream.for_each_batch(decode_all(stream.messages()), write)
 
 
 def start_batting_deduplication(job: LiveJob) -> StreamingQuery:
@@ -122,7 +123,7 @@ def stream_feed_landing(
     tables.
     """
     job = LiveJob.catching_up(spark, source, target)
-    await_all(start_feed_landing(job).values())
+    start_feed_landing(job).awaitTermination()
     landed = [job.target.read(t).withColumn("topic", F.lit(topic)) for topic, t in ARCHIVES.items()]
     written = union_all([job.target.read("rejected_messages"), *landed])
     return written.groupBy("topic", F.to_date("received_at").alias("received_day")).agg(

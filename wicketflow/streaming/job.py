@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wicketflow.operators.windows import QUARTER_HOURS, Windowing
-from wicketflow.runtime import counted_and_cached
+from wicketflow.runtime import counted_and_cached, keep_state_on_disk
 from wicketflow.sources.feed import EARLIEST, LATEST, Feed, FileFeed, Start
 from wicketflow.storage import FolderStore, Location, Store, files, open_folder
 
@@ -128,6 +128,7 @@ class TableStream:
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         job = self.job
+        keep_state_on_disk(job.spark)
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
         if job.trigger is None:
             return writer.trigger(availableNow=True)

@@ -70,7 +70,7 @@ def start_scoreboard(job: LiveJob, archive: Location) -> StreamingQuery:
 
     def write(changed: DataFrame, label: str) -> None:
         details = current_details(read_table(job.spark, archive, "match_details"), *about)
-        board = changed.join(look_up(details, changed, ["match_id"]), "match_id", "left")
+        board = changed.join(look_up(details.where, changed, ["match_id"]), "match_id", "left")
         columns = ("match_id", *about, *figures, "event_time", "projected_total")
         job.target.table(stream.table).upsert(board.select(*columns), label)
 

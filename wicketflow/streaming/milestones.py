@@ -23,7 +23,7 @@ _IS_TOTAL = "event_id IS NULL"
 
 
 def start_milestone_alerts(job: LiveJob) -> StreamingQuery:
-    """Append one alert per match, batter and milestone to ``milestone_alerts``."""
+    """Add one alert per match, batter and milestone to ``milestone_alerts``."""
     stream = job.stream("milestone_alerts")
     alerts = job.folder.table(stream.table)
     balls = (
@@ -38,9 +38,9 @@ def start_milestone_alerts(job: LiveJob) -> StreamingQuery:
         reached = _milestones_reached(balls_and_totals)
         if alerts.exists():
             # A correction can take a score back below a milestone that was already announced.
-            announced = look_up(alerts.read(), balls_and_totals.where(_IS_TOTAL), _INNINGS)
+            announced = look_up(alerts.read, balls_and_totals.where(_IS_TOTAL), _INNINGS)
             reached = reached.join(announced, [*_INNINGS, "milestone"], "left_anti")
-        alerts.append(reached, label)
+        alerts.upsert(reached.sortWithinPartitions(_INNINGS), label)
 
     return stream.for_each_batch(union_all([balls, totals]), write)
 

@@ -55,7 +55,7 @@ def start_career_totals(job: LiveJob, archive: Location) -> StreamingQuery:
     def batch_careers() -> DataFrame:
         windows = read_table(job.spark, archive, BATTING.stats).where(named)
         stored_runs = F.sum("total_runs").alias("stored_runs")
-        return windows.groupBy("player_name").agg(stored_runs).sortWithinPartitions("player_name")
+        return windows.groupBy("player_name").agg(stored_runs).sort("player_name")
 
     stored = stream.start.remembered(job.spark, "stored_runs", batch_careers)
     if not serving.exists():
@@ -70,7 +70,8 @@ def start_career_totals(job: LiveJob, archive: Location) -> StreamingQuery:
     )
 
     def write(changed: DataFrame, label: str) -> None:
-        players = changed.join(look_up(stored, changed, ["player_name"]), "player_name", "left")
+        earlier = look_up(stored.where, changed, ["player_name"])
+        players = changed.join(earlier, "player_name", "left")
         serving.upsert(_career_totals(players), label)
 
     return stream.for_each_batch(live, write)

@@ -2,15 +2,18 @@
 
 import json
 import logging
-from collections.abc import Mapping
+import threading
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener, listener
 
 from wicketflow.functions.rates import ratio
 from wicketflow.functions.times import from_instant, micros_between
+from wicketflow.operators.windows import WINDOW_ARRIVALS
 from wicketflow.storage import FolderStore, FolderTable
 from wicketflow.streaming.job import LiveJob, await_all
 
@@ -21,21 +24,28 @@ PROGRESS_TABLE = "stream_progress"
 _PROGRESS_FIELDS = """
     job string, runId string, batchId bigint, timestamp timestamp_ltz, numInputRows bigint,
     inputRowsPerSecond double, processedRowsPerSecond double, durationMs map<string, bigint>,
-    eventTime struct<watermark: timestamp_ltz>,
-    stateOperators array<struct<
-        numRowsTotal: bigint, memoryUsedBytes: bigint, numRowsDroppedByWatermark: bigint>>
+    eventTime struct<watermark: timestamp_ltz>, lateRows bigint,
+    stateOperators array<struct<numRowsTotal: bigint, memoryUsedBytes: bigint>>
 """
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
 
-def supervise(job: LiveJob, queries: Mapping[str, StreamingQuery]) -> None:
+def supervise(
+    job: LiveJob, queries: Mapping[str, StreamingQuery] | Iterable[tuple[str, StreamingQuery]]
+) -> None:
     """Wait for the named queries of a job to stop, and record their triggers meanwhile.
 
-    The record is the table ``stream_progress`` in the job's checkpoint folder.
+    The record is the table ``stream_progress`` in the job's checkpoint folder. Pass a generator
+    that starts the queries, and it is complete however long they take to start.
     """
-    progress = ProgressLog(FolderStore(job.spark, job.checkpoint).table(PROGRESS_TABLE), queries)
+    progress = ProgressLog(FolderStore(job.spark, job.checkpoint).table(PROGRESS_TABLE))
+    job.spark.streams.addListener(progress)
     try:
-        await_all(queries.values(), every_minute=progress.record)
+        progress.follow(dict(queries))
+        await_all(progress.queries.values(), every_minute=progress.record)
     finally:
+        progress.hear_out()
+        job.spark.streams.removeListener(progress)
         progress.record()
 
 
@@ -55,43 +65,96 @@ def trigger_history(spark: SparkSession, checkpoint: str) -> DataFrame:
     return paired.withColumn("input_rows_per_second", rate).select(triggers.columns)
 
 
-class ProgressLog:
-    """Appends one row per finished trigger of some named queries to a table.
+class ProgressLog(StreamingQueryListener):
+    """Hears of each trigger as it ends, and appends those of some named queries to a table."""
 
-    Spark remembers only a query's latest hundred triggers, so call :meth:`record` now and then.
-    """
-
-    def __init__(self, table: FolderTable, queries: Mapping[str, StreamingQuery]):
+    def __init__(self, table: FolderTable):
         self.table = table
+        self.queries: Mapping[str, StreamingQuery] = {}
+        self._heard: dict[str, dict[int, dict]] = defaultdict(dict)
+        self._last_recorded: dict[str, dict] = {}
+        self._running: list[StreamingQuery] = []
+        self._ended: set[str] = set()
+        self._lock = threading.Condition()
+
+    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
+        """A query is known by its reports alone."""
+
+    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
+        self._hear(event.progress)
+
+    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
+        with self._lock:
+            self._ended.add(str(event.runId))
+            self._lock.notify_all()
+
+    def follow(self, queries: Mapping[str, StreamingQuery]) -> None:
         self.queries = queries
-        self._recorded_up_to = dict.fromkeys(queries, -1)
+        self._running = [query for query in queries.values() if query.isActive]
+        self._ask()
+
+    def hear_out(self) -> None:
+        """Wait for the reports that stopped queries still have on their way."""
+        stopped = {str(query.runId) for query in self._running if not query.isActive}
+        with self._lock:
+            if not self._lock.wait_for(lambda: stopped <= self._ended, timeout=60):
+                log.warning("Spark has not delivered all progress reports.")
 
     def record(self) -> None:
-        """Write the triggers that have finished since the last call."""
+        """Write the triggers that have ended since the last call."""
+        self._ask()
+        with self._lock:
+            heard, self._heard = self._heard, defaultdict(dict)
         reports = []
         for name, query in self.queries.items():
-            for progress in query.recentProgress:
-                # An idle query reports too, under the number of a batch that has not run yet.
-                ran = "addBatch" in progress.durationMs
-                if ran and progress.batchId > self._recorded_up_to[name]:
-                    reports.append({"job": name, **json.loads(progress.json)})
-                    self._recorded_up_to[name] = progress.batchId
-                    _warn_of_late_rows(name, progress)
+            for batch, report in sorted(heard[str(query.runId)].items()):
+                if batch > self._last_recorded.get(name, {}).get("batchId", -1):
+                    if late := self._late_rows(name, report):
+                        log.warning("Batch %d of %s dropped %d late rows.", batch, name, late)
+                    reports.append(
+                        report | {"job": name, "lateRows": late, "observedMetrics": None}
+                    )
+                    self._last_recorded[name] = report
         if reports or not self.table.exists():
             self.table.append(_progress_rows(self.table.spark, reports))
 
-
-def _warn_of_late_rows(name: str, progress: StreamingQueryProgress) -> None:
-    if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-        log.warning("Batch %d of %s dropped %d late rows.", progress.batchId, name, late)
+    def _ask(self) -> None:
+        for query in self.queries.values():
+            for progress in query.recentProgress:
+                self._hear(progress)
+
+    def _hear(self, progress: listener.StreamingQueryProgress) -> None:
+        # An idle query reports too, under the number of a batch that has not run yet.
+        if "addBatch" in progress.durationMs:
+            report = json.loads(progress.json)
+            with self._lock:
+                self._heard[report["runId"]][report["batchId"]] = report
+
+    def _late_rows(self, name: str, report: dict) -> int:
+        """The events that a trigger dropped, once for each closed window that they belong to.
+
+        Spark counts them after summing some together, so window jobs report their own counts. It
+        holds them against the watermark of the trigger before.
+        """
+        dropped = sum(state["numRowsDroppedByWatermark"] for state in report["stateOperators"])
+        arrivals = report.get("observedMetrics", {}).get(WINDOW_ARRIVALS)
+        if not dropped or not arrivals:
+            return dropped
+        limit = (self._watermark_before(name, report) - _EPOCH) // timedelta(microseconds=1)
+        return sum(end["count"] for end in arrivals["per_end"] if end["item"] <= limit)
+
+    def _watermark_before(self, name: str, report: dict) -> datetime:
+        if name not in self._last_recorded and self.table.exists():
+            is_previous = (F.col("job") == name) & (F.col("batch_id") == report["batchId"] - 1)
+            if previous := self.table.read().where(is_previous).first():
+                return previous.watermark.replace(tzinfo=UTC)
+        return datetime.fromisoformat(
+            self._last_recorded.get(name, report)["eventTime"]["watermark"]
+        )
 
 
 def _progress_rows(spark: SparkSession, reports: list[dict]) -> DataFrame:
-    """Spark's progress reports as flat rows.
-
-    Spark applies the lateness limit to partly summed rows, so ``late_rows`` counts the updates of
-    closed windows that were dropped, each of which stands for one or more events.
-    """
+    """Spark's progress reports as flat rows."""
 
     def over_state(metric: str) -> Column:
         return F.aggregate(f"stateOperators.{metric}", F.lit(0).cast("long"), lambda a, b: a + b)
@@ -111,7 +174,7 @@ def _progress_rows(spark: SparkSession, reports: list[dict]) -> DataFrame:
             F.col("durationMs.triggerExecution").alias("duration_ms"),
             over_state("numRowsTotal").alias("state_rows"),
             over_state("memoryUsedBytes").alias("state_bytes"),
-            over_state("numRowsDroppedByWatermark").alias("late_rows"),
+            F.col("lateRows").alias("late_rows"),
             from_instant("eventTime.watermark").alias("watermark"),
         )
     )

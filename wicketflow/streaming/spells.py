@@ -2,7 +2,10 @@
 
 Spark's session windows emit a session only after a watermark has closed it, but open spells must
 show at once and late balls must still count. So each batch merges its balls into the stored spells
-of the bowlers that it touches, which may extend them or join two into one.
+that lie within a pause of them, which may extend these or join two into one.
+
+A spell is stored under its first ball. If a late ball gives it an earlier one, the old row stays
+with all figures at zero, so that sums over the table remain right.
 """
 
 from datetime import timedelta
@@ -14,12 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 from wicketflow.functions.rates import economy_rate, total
 from wicketflow.operators.cleaning import has_all
 from wicketflow.operators.joins import look_up, union_all
-from wicketflow.storage import Location
+from wicketflow.runtime import materialize
+from wicketflow.storage import FolderTable, Location
 from wicketflow.streaming.job import LiveJob
 
 LONGEST_PAUSE = timedelta(minutes=10)
 
 _BOWLER = ["match_id", "bowler_name"]
+_SPELL = [*_BOWLER, "first_ball"]
+_FIGURES = ["deliveries", "wickets", "runs_conceded"]
+_IS_CURRENT = "deliveries > 0"
 
 
 def start_bowling_spells(job: LiveJob, longest_pause: timedelta = LONGEST_PAUSE) -> StreamingQuery:
@@ -45,18 +52,42 @@ def start_bowling_spells(job: LiveJob, longest_pause: timedelta = LONGEST_PAUSE)
         period = F.window("first_ball", f"{longest_pause.total_seconds()} seconds")
         stretches = _summed(new_balls.groupBy(*_BOWLER, period)).drop("window")
         if spells.exists():
-            bowlers = new_balls.select(_BOWLER).distinct()
-            stretches = union_all([stretches, look_up(spells.read(), bowlers, _BOWLER)])
-        spells.upsert(_joined_up(stretches, longest_pause), label)
+            touched = materialize(_within_reach(spells, stretches, new_balls, longest_pause))
+            merged = _joined_up(union_all([stretches, touched]), longest_pause)
+            absorbed = touched.drop(*_FIGURES, "economy_rate").join(merged, _SPELL, "left_anti")
+            changed = union_all([merged, absorbed]).fillna(0, _FIGURES)
+        else:
+            changed = _joined_up(stretches, longest_pause)
+        rated = changed.withColumn("economy_rate", economy_rate("runs_conceded", "deliveries"))
+        spells.upsert(rated.sortWithinPartitions(_SPELL), label)
 
     return stream.for_each_batch(balls, write)
 
 
+def _within_reach(
+    spells: FolderTable, stretches: DataFrame, new_balls: DataFrame, longest_pause: timedelta
+) -> DataFrame:
+    """The stored spells that one of the new ``stretches`` overlaps, or comes within a pause of."""
+    pause = F.lit(longest_pause)
+    reach = stretches.select(
+        F.struct(*_BOWLER).alias("bowler"),
+        (F.col("first_ball") - pause).alias("reach_from"),
+        (F.col("last_ball") + pause).alias("reach_to"),
+    )
+    is_reached = [
+        *(F.col(column) == F.col("bowler")[column] for column in _BOWLER),
+        F.col("last_ball") >= F.col("reach_from"),
+        F.col("first_ball") <= F.col("reach_to"),
+    ]
+    stored = look_up(spells.read, new_balls.select(_BOWLER).distinct(), _BOWLER)
+    return stored.where(_IS_CURRENT).join(reach, is_reached, "left_semi")
+
+
 def _summed(stretches: GroupedData) -> DataFrame:
     return stretches.agg(
         F.min("first_ball").alias("first_ball"),
         F.max("last_ball").alias("last_ball"),
-        *[total(figure).alias(figure) for figure in ("deliveries", "wickets", "runs_conceded")],
+        *[total(figure).alias(figure) for figure in _FIGURES],
     )
 
 
@@ -67,8 +98,7 @@ def _joined_up(stretches: DataFrame, longest_pause: timedelta) -> DataFrame:
     after_pause = F.col("first_ball") > played_until + F.lit(longest_pause)
     marked = stretches.withColumn("after_pause", after_pause)
     numbered = marked.withColumn("spell", F.count_if("after_pause").over(in_order))
-    spells = _summed(numbered.groupBy(*_BOWLER, "spell")).drop("spell")
-    return spells.withColumn("economy_rate", economy_rate("runs_conceded", "deliveries"))
+    return _summed(numbered.groupBy(*_BOWLER, "spell")).drop("spell")
 
 
 def stream_bowling_spells(
@@ -77,7 +107,7 @@ def stream_bowling_spells(
     """Group each bowler's balls into spells, which end at a pause of more than ten minutes.
 
     The career tables call every window a spell; these are the real ones, open ones included. The
-    order of arrival does not matter. Returns ``bowling_spells``.
+    order of arrival does not matter. Returns the current rows of ``bowling_spells``.
     """
     job = LiveJob.catching_up(spark, source, target)
-    return job.finish(start_bowling_spells(job), "bowling_spells")
+    return job.finish(start_bowling_spells(job), "bowling_spells").where(_IS_CURRENT)
