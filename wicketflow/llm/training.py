@@ -1,16 +1,17 @@
 """Fitting small classifiers: a bounded sample of labelled texts, and a minimiser."""
 
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketflow.llm.checkpoints import store
 from wicketflow.llm.columns import whole_text
+from wicketflow.operators.joins import union_all
 
 _MOST_LABEL_VALUES = 100
 
@@ -49,27 +50,10 @@ def sample_labelled(
     if not totals:
         return LabelledSample(pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(0))
 
-    most_documents, most_bytes = bound.documents // len(totals), bound.text_bytes // len(totals)
-    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    total = F.coalesce(*(F.when(F.col("label") == value, n) for value, n in totals.items()))
-    in_turn = Window.partitionBy("label").orderBy(draw, "doc_id")
-    # Thinning first keeps the windows near the size of the sample.
-    chosen = (
-        known.where(draw * total <= 2 * most_documents)
-        .withColumn("turn", F.row_number().over(in_turn))
-        .where(F.col("turn") <= most_documents)
-    )
-    sample = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.max(whole_text()).alias("text"))
-        .where(F.octet_length("text") <= most_bytes)
-        .withColumn("bytes_so_far", F.sum(F.octet_length("text")).over(in_turn))
-        .where(F.col("bytes_so_far") <= most_bytes)
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    chosen = _first_drawn(known, totals, bound.documents // len(totals))
+    with_texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = store(with_texts.groupBy(chosen.columns).agg(F.max(whole_text()).alias("text")))
+    sample = _within_bytes(texts, bound.text_bytes // len(totals)).toArrow().sort_by("doc_id")
     drawn = sample["label"].to_numpy()
     values, kinds, counts = np.unique(drawn, return_inverse=True, return_counts=True)
     weights = (np.array([totals[value] for value in values]) / counts)[kinds]
@@ -77,6 +61,32 @@ def sample_labelled(
     return LabelledSample(sample["text"].combine_chunks(), drawn, weights)
 
 
+def _first_drawn(known: DataFrame, totals: dict[int, int], per_label: int) -> DataFrame:
+    """The ids with the lowest ``draw`` for each label. Thinning leaves little to sort."""
+    drawn = known.withColumn("draw", F.xxhash64("doc_id"))
+    share_below = F.col("draw") / 2.0**64 + 0.5
+    return union_all(
+        drawn.where((F.col("label") == value) & (share_below * total <= 2 * per_label))
+        .orderBy("draw")
+        .limit(per_label)
+        for value, total in totals.items()
+    )
+
+
+def _within_bytes(texts: DataFrame, per_label: int) -> DataFrame:
+    """Each label's texts in the order of their ``draw``, for as long as they fit whole."""
+    fitting = texts.where(F.octet_length("text") <= per_label)
+    used, last_draws = Counter(), {}
+    for draw, value, size in sorted(
+        fitting.select("draw", "label", F.octet_length("text")).collect()
+    ):
+        used[value] += size
+        if used[value] <= per_label:
+            last_draws[value] = draw
+    last_draw = [F.when(F.col("label") == value, draw) for value, draw in last_draws.items()]
+    return fitting.where(F.col("draw") <= F.coalesce(*last_draw, F.lit(None)))
+
+
 def minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]],
     start: np.ndarray,
