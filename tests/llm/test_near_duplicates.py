@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_meets_specification, assert_same_rows
 from tests.llm.corpus import ODD_ROWS, components, documents, least_id, lower_ascii, prose, split
-from wicketflow.llm import banding, near_duplicates
+from wicketflow.llm import banding, near_duplicates, verification
 from wicketflow.llm.banding import Banding
 from wicketflow.llm.line_dedup import drop_repeated_lines, line_signatures
 from wicketflow.llm.near_duplicates import circulant_signature, find_near_duplicates, word_shingles
@@ -83,14 +83,23 @@ def test_lines_are_removed_as_by_comparing_every_pair(session):
     assert len(removed) > 50
 
 
-def test_members_are_linked_even_if_their_pivot_is_like_none_of_them(session):
-    texts = {1: "a b c d e", 2: "a b c d e f", 3: "u v w x y", 4: "u v w x y z", 5: "pivot"}
+def test_a_crowd_that_shares_a_passage_is_thinned_out_but_its_links_are_found(session, monkeypatch):
+    texts = {node: f"a b c d e f g h {node} -{node} +{node}" for node in range(5, 300)}
+    texts |= {1: "a b c d q", 2: "a b c d", 3: "u v w x y", 4: "u v w x y z"}
     rows = [(node, 0, text) for node, text in texts.items()]
     table = session.createDataFrame(rows, "node long, check long, text string")
     one_bucket = table.select(F.lit(-1).cast("long").alias("bucket"), "node")
-    groups = similar_groups(table, one_bucket, Jaccard(partial(word_shingles, size=1), 0.8, 16))
+    compared = []
+
+    def counting(members, block_weight):
+        compared.append(members.count())
+        return deal_into_blocks(members, block_weight)
+
+    monkeypatch.setattr(verification, "deal_into_blocks", counting)
+    groups = similar_groups(table, one_bucket, Jaccard(partial(word_shingles, size=1), 0.8, 512))
     members = groups.groupBy("group").agg(F.sort_array(F.collect_list("node"))).drop("group")
     assert_same_rows(members, [([1, 2],), ([3, 4],)])
+    assert compared == [len(texts), 4]
 
 
 def test_each_pair_with_an_open_member_meets_in_exactly_one_small_tile(session):

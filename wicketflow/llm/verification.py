@@ -5,9 +5,11 @@ are never looked at:
 
 1. Each bucket has a pivot, which is compared with the other members. That links nearly all near
    copies, at a cost in proportion to their number.
-2. Members of a bucket that are still in different groups are compared with each other, in tiles.
+2. Where many members remain, as when texts share a long passage, their shingles are counted. A text
+   leaves if too many of its shingles occur in no other group for it to reach the threshold.
+3. Members of a bucket that are still in different groups are compared with each other, in tiles.
 
-Only the second step can be quadratic, and only in texts that share a bucket without being linked.
+Only the last step can be quadratic, and only in texts that just fail to be linked with many others.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,12 +18,14 @@ from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wicketflow.llm.arrays import distinct_values
+from wicketflow.llm.arrays import distinct_values, owners_of
 from wicketflow.llm.banding import MOST_BANDS
 from wicketflow.llm.checkpoints import store
+from wicketflow.llm.execution import map_texts
 from wicketflow.llm.tiles import compare_in_tiles, deal_into_blocks
 from wicketflow.llm.union_find import union_find
 from wicketflow.operators.joins import salted_join
@@ -42,12 +46,13 @@ class Jaccard:
     block_bytes: int
 
     @cached_property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(str(self.threshold)).as_integer_ratio()
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, so that a pair right at it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
 
     def links(self, first: list[tuple], second: list[tuple] | None) -> Iterator[tuple[int, int]]:
         """Enough pairs of labels to connect the texts of a tile that share a band and are alike."""
-        numerator, denominator = self._ratio
+        numerator, denominator = self.ratio
         labels, bands, texts = zip(*first, *(second or ()))
         sets = [distinct_values(self.shingles(text)) for text in texts]
         vocabulary = distinct_values(np.concatenate(sets), kind="stable")
@@ -93,7 +98,8 @@ def similar_groups(texts: DataFrame, buckets: DataFrame, jaccard: Jaccard) -> Da
 
     around_pivots = store(_around_pivots(buckets, candidates))
     first_groups = union_find(verified(around_pivots))
-    further_links = verified(store(_remaining(around_pivots, first_groups)))
+    remaining = store(_remaining(around_pivots, first_groups))
+    further_links = verified(_without_hopeless(remaining, candidates, jaccard))
     groups = union_find(further_links.union(first_groups))
     return candidates.select("node", "check").join(groups, "node")
 
@@ -126,3 +132,38 @@ def _remaining(around_pivots: DataFrame, known_groups: DataFrame) -> DataFrame:
     common = sizes.groupBy("group").agg(F.max(F.struct("count", "label"))["label"].alias("common"))
     compared = salted_join(labelled, common, ["group"], "inner", spread_by=["node"])
     return compared.withColumn("is_open", F.col("label") != F.col("common")).drop("common")
+
+
+def _without_hopeless(remaining: DataFrame, candidates: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Thin out the groups whose open members fill more than a block, without losing a link."""
+    open_weights = remaining.where("is_open").groupBy("group").agg(F.sum("weight").alias("open"))
+    crowded = store(open_weights.where(F.col("open") > jaccard.block_bytes))
+    if crowded.isEmpty():
+        return remaining
+    marked = salted_join(remaining, crowded, ["group"], "left", spread_by=["node"])
+    texts = marked.dropna(subset="open").select("node", "label").distinct().join(candidates, "node")
+    hopeless = _hopeless(texts, jaccard).withColumn("is_hopeless", F.lit(True))
+    staying = marked.join(hopeless, "node", "left").where("open IS NULL OR is_hopeless IS NULL")
+    return store(staying.select(remaining.columns))
+
+
+def _hopeless(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The nodes that would miss the threshold even if all other labels' shingles were one text."""
+
+    def list_shingles(batch: pa.RecordBatch) -> dict:
+        sets = [distinct_values(jaccard.shingles(text)) for text in batch["text"].to_pylist()]
+        owners = owners_of(np.fromiter(map(len, sets), np.int64))
+        owned = {name: batch[name].take(owners) for name in ("node", "label")}
+        return owned | {"shingle": np.concatenate(sets).view(np.int64)}
+
+    shingles = store(map_texts(texts, list_shingles, "node long, label long, shingle long"))
+    spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_shared"))
+    numerator, denominator = jaccard.ratio
+    falls_short = F.count("is_shared") * denominator < F.count("*") * numerator
+    return (
+        salted_join(shingles, spread.where("is_shared"), ["shingle"], "left", spread_by=["node"])
+        .groupBy("node")
+        .agg(falls_short.alias("falls_short"))
+        .where("falls_short")
+        .select("node")
+    )
