@@ -69,10 +69,11 @@ def drop_repeated_lines(
     )
 
 
-def character_shingles(line: str, size: int) -> np.ndarray:
-    """A 64-bit hash of each shingle: the sum of its characters, each times a random number."""
-    characters = np.frombuffer(_comparable(line, size).encode("utf-32-le"), "<u4")
-    return np.correlate(characters.astype(np.uint64), _random_numbers(1, size))
+def character_shingles(lines: list[str], size: int) -> Iterator[np.ndarray]:
+    """For each line, 64-bit hashes of its shingles: their characters times random numbers."""
+    for line in lines:
+        characters = np.frombuffer(_comparable(line, size).encode("utf-32-le"), "<u4")
+        yield np.correlate(characters.astype(np.uint64), _random_numbers(1, size))
 
 
 def line_signatures(lines: list[str], size: int, bins: int) -> np.ndarray:

@@ -97,13 +97,6 @@ def drop_near_duplicates(
     return unpack_row(numbered.join(staying, "row_id", "left_semi"))
 
 
-def word_shingles(text: str, size: int) -> np.ndarray:
-    """A hash of each shingle, for comparing texts within one process."""
-    words = text.encode().lower().split()
-    shingles = zip(*(words[first:] for first in range(min(size, len(words)))))
-    return np.fromiter(map(hash, shingles), np.int64)
-
-
 def circulant_signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
     """Coordinate k is the least ``second(first(shingle) - k)`` over 32-bit ``shingles``."""
     scrambled = _permute(shingles.astype(np.uint32), _FIRST_PERMUTATION)
@@ -123,7 +116,7 @@ def _permute(values: np.ndarray, multipliers: Sequence[np.uint32]) -> np.ndarray
     return values
 
 
-def _shingle_hashes(texts: pa.Array, size: int) -> list[np.ndarray]:
+def word_shingles(texts: pa.Array | list[str], size: int) -> list[np.ndarray]:
     """For each text, 64-bit hashes of its shingles. Zeros after each text pad the short ones."""
     words, word_counts = flat_words(pc.ascii_lower(texts))
     firsts = starts_of(word_counts + size)
@@ -138,7 +131,7 @@ def _shingle_hashes(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 def _sketch(batch: pa.RecordBatch, shingle_words: int, banding: Banding) -> dict:
     sizes, signatures = [], []
-    for hashes in _shingle_hashes(batch["text"], shingle_words):
+    for hashes in word_shingles(batch["text"], shingle_words):
         distinct = distinct_values(hashes)
         sizes.append(len(distinct))
         signatures.append(circulant_signature(distinct, banding.coordinates))

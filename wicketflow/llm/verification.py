@@ -12,7 +12,7 @@ are never looked at:
 Only the last step can be quadratic, and only in texts that just fail to be linked with many others.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -37,11 +37,11 @@ _MOST_TEXTS_PER_BLOCK = 1024
 class Jaccard:
     """Links texts whose sets of shingles have at least ``threshold`` of their union in common.
 
-    ``shingles`` gives a 64-bit hash for every shingle of a text. ``block_bytes`` is the amount of
-    text whose shingles a task can comfortably hold twice over.
+    ``shingles`` gives a 64-bit hash for every shingle of each text. ``block_bytes`` is the amount
+    of text whose shingles a task can comfortably hold twice over.
     """
 
-    shingles: Callable[[str], np.ndarray]
+    shingles: Callable[[list[str]], Iterable[np.ndarray]]
     threshold: float
     block_bytes: int
 
@@ -54,7 +54,7 @@ class Jaccard:
         """Enough pairs of labels to connect the texts of a tile that share a band and are alike."""
         numerator, denominator = self.ratio
         labels, bands, texts = zip(*first, *(second or ()))
-        sets = [distinct_values(self.shingles(text)) for text in texts]
+        sets = list(map(distinct_values, self.shingles(list(texts))))
         vocabulary = distinct_values(np.concatenate(sets), kind="stable")
         sets = [vocabulary.searchsorted(shingles) for shingles in sets]
         in_own, parents = np.zeros(len(vocabulary), bool), {}
@@ -75,6 +75,7 @@ class Jaccard:
 
 def _find(parents: dict[int, int], label: int) -> int:
     while label in parents:
+        parents[label] = parents.get(parents[label], parents[label])
         label = parents[label]
     return label
 
@@ -151,7 +152,7 @@ def _hopeless(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The nodes that would miss the threshold even if all other labels' shingles were one text."""
 
     def list_shingles(batch: pa.RecordBatch) -> dict:
-        sets = [distinct_values(jaccard.shingles(text)) for text in batch["text"].to_pylist()]
+        sets = list(map(distinct_values, jaccard.shingles(batch["text"].to_pylist())))
         owners = owners_of(np.fromiter(map(len, sets), np.int64))
         owned = {name: batch[name].take(owners) for name in ("node", "label")}
         return owned | {"shingle": np.concatenate(sets).view(np.int64)}
