@@ -32,9 +32,8 @@ def outputs(session, tmp_path_factory):
     """What each stage makes of the same odd documents, and what all stages in turn do."""
     folder = str(tmp_path_factory.mktemp("corpus"))
     added = {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
-    documents(session, _ROWS, _SCHEMA).withColumns(added).write.parquet(
-        f"{folder}/documents.parquet"
-    )
+    table = documents(session, _ROWS, _SCHEMA).withColumns(added)
+    table.write.parquet(f"{folder}/documents.parquet")
     docs = read_table(session, folder, "documents")
     steps = dict(
         corpus_pipeline.STAGES, all=lambda spark, _, source: corpus_pipeline.run(spark, source)

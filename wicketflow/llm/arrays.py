@@ -103,16 +103,20 @@ def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), np.diff(lists.offsets.to_numpy()).astype(np.int64)
 
 
+def eight_bytes_from(data: np.ndarray) -> np.ndarray:
+    """For each position, the eight bytes from there on as a little-endian integer."""
+    return np.ndarray(len(data), "<i8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, computed eight bytes at a time."""
     data, lengths = as_bytes(strings)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
     chunk_counts = (lengths + 7) >> 3
     owner, skipped = owners_of(chunk_counts), ranges(0, chunk_counts) << 3
     remaining = lengths[owner] - skipped
     foreign_bits = (np.maximum(8 - remaining, 0) << 3).view(np.uint64)
-    chunks = eight_from[starts_of(lengths)[owner] + skipped] << foreign_bits
+    chunks = eight_bytes_from(data)[starts_of(lengths)[owner] + skipped].view(np.uint64)
+    chunks <<= foreign_bits
     return segment_sums(mix(chunks + remaining.view(np.uint64) * GOLDEN_RATIO), chunk_counts)
 
 

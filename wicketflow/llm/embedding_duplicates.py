@@ -114,10 +114,11 @@ def _unit(vector: Column) -> Column:
 
 def _distinct_directions(rows: DataFrame) -> DataFrame:
     """Each usable vector once, as a ``node`` with its ``unit`` vector and its ``copies``."""
-    distinct = rows.dropna(subset="print").groupBy("print").agg(
-        F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias(
-            "first_id"
-        )
+    copies = rows.dropna(subset="print").groupBy("print")
+    distinct = copies.agg(
+        F.first("vector").alias("vector"),
+        F.count("*").alias("copies"),
+        F.min("vec_id").alias("first_id"),
     )
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
     return store(numbered.withColumn("unit", _unit(F.col("vector"))).drop("vector"))

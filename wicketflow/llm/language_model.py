@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wicketflow.llm.arrays import (
     Tally,
     as_bytes,
+    eight_bytes_from,
     ranges,
     segment_sums,
     slices_by_bytes,
@@ -133,12 +134,9 @@ def _tokens(texts: pa.Array, depth: int) -> dict[str, tuple[pa.Array, np.ndarray
     lists = split_words(pc.ascii_lower(texts))
     joined = pc.binary_join(lists, pa.scalar(" ", texts.type)).fill_null("").cast(pa.string())
     data, lengths = as_bytes(pc.binary_join_element_wise(_END * depth, joined, _END, ""))
-    eight_from = np.ndarray(
-        len(data), "<i8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1
-    )
     within_text = np.ones(len(data), bool)
     within_text[ranges(np.cumsum(lengths) - depth, np.full(len(lengths), depth))] = False
-    grams = eight_from[within_text]
+    grams = eight_bytes_from(data)[within_text]
     grams &= 256 ** (depth + 1) - 1
     return {
         "word": (lists.flatten(), np.diff(lists.offsets.to_numpy()).astype(np.int64)),
@@ -158,9 +156,7 @@ def _list_keys(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Rec
     for tally in tallies.values():
         sums = tally.take()
         columns = {field.name: pa.nulls(len(sums), field.type) for field in _REQUESTS}
-        columns |= {"block": pa.repeat(block, len(sums))} | dict(
-            zip(sums.column_names, sums.columns)
-        )
+        columns.update(zip(sums.column_names, sums.columns), block=pa.repeat(block, len(sums)))
         yield from pa.table(columns).cast(_REQUESTS).to_batches(2**16)
 
 
@@ -189,9 +185,8 @@ def _score_block(
     first_texts = head[-1].slice(head[-1]["text"].null_count)
     for batch in slices_by_bytes(chain([first_texts], batches), "text", 2 * _BATCH_BYTES):
         (words, n_words), (grams, n_bytes) = _tokens(batch["text"], depth).values()
-        counts, log_probability = look_up("word", words), segment_sums(
-            look_up("gram", grams), n_bytes
-        )
+        counts = look_up("word", words)
+        log_probability = segment_sums(look_up("gram", grams), n_bytes)
         log_counts = segment_sums(np.log10(counts + 0.5), n_words) + math.log10(end_count + 0.5)
         yield pa.record_batch(
             {

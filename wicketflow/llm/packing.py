@@ -60,13 +60,10 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary.path).read_text("utf-8"))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     tokenise = partial(_tokenise, definition=definition, vocabulary=vocabulary, seed=seed)
-    tokenised = store_numbered(
-        map_texts(texts, tokenise, _TOKENISED, _BATCH_BYTES).withColumn(
-            "content", F.xxhash64("ids")
-        )
-    )
+    tokenised = map_texts(texts, tokenise, _TOKENISED, _BATCH_BYTES)
+    numbered = store_numbered(tokenised.withColumn("content", F.xxhash64("ids")))
     order = ["curve_key", "doc_id", "content", "row_id"]
-    placed = running(tokenised, [], order, end=sum_so_far("doc_tokens"))
+    placed = running(numbered, [], order, end=sum_so_far("doc_tokens"))
     return map_partitions(placed, partial(_cut, sequence_length=sequence_length), _PIECES)
 
 

@@ -255,8 +255,7 @@ def _calibrate(margins: np.ndarray, sample: LabelledSample, documents: np.ndarra
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         odds = parameters[0] * margins + parameters[1]
         errors = weights * (sigmoid(odds) - targets)
-        return weights @ (np.logaddexp(0, odds) - targets * odds), np.r_[
-            errors @ margins, errors.sum()
-        ]
+        value = weights @ (np.logaddexp(0, odds) - targets * odds)
+        return value, np.r_[errors @ margins, errors.sum()]
 
     return minimise(loss, np.array([1.0, 0.0]))

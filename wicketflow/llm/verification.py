@@ -124,11 +124,8 @@ def _around_pivots(buckets: DataFrame, candidates: DataFrame) -> DataFrame:
 def _remaining(around_pivots: DataFrame, known_groups: DataFrame) -> DataFrame:
     """The members but the pivots, labelled by known group. The most common label is settled."""
     others = around_pivots.where("NOT is_open").select("group", "node", "weight", "bands")
-    labelled = store(
-        others.join(known_groups.toDF("node", "label"), "node", "left").withColumn(
-            "label", F.coalesce("label", "node")
-        )
-    )
+    grouped = others.join(known_groups.toDF("node", "label"), "node", "left")
+    labelled = store(grouped.withColumn("label", F.coalesce("label", "node")))
     sizes = labelled.groupBy("group", "label").count()
     common = sizes.groupBy("group").agg(F.max(F.struct("count", "label"))["label"].alias("common"))
     compared = salted_join(labelled, common, ["group"], "inner", spread_by=["node"])
