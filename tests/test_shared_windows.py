@@ -8,7 +8,7 @@ from tests.comparison import assert_same_rows
 from tests.tables import add_rows, at, message, window
 from wicketflow.catalogue import JOBS
 from wicketflow.runtime import concurrently
-from wicketflow.schemas import DISCIPLINES, Discipline
+from wicketflow.schemas import BATTING, BOWLING, DISCIPLINES, Discipline
 from wicketflow.storage import read_table
 
 _WRITERS = ["{}_windows_backfill", "stream_{}_windows", "{}_stats_compaction", "{}_sink_rejects"]
@@ -49,7 +49,8 @@ def outcomes(spark, tmp_path_factory):
 @pytest.mark.parametrize("case", _CASES, ids=lambda case: _WRITERS[case[1]].format(case[0].label))
 def test_careers_are_right_whichever_writer_comes_first(outcomes, case):
     careers, held_back = outcomes[case]
-    if case[1] < 2:
+    # A live job makes a table that takes any figure. A backfill widens the sums but not the rate.
+    if case in ((BATTING, 1), (BOWLING, 1), (BOWLING, 0)):
         assert_same_rows(careers, [("A", 15, 3), ("Scorer Test", 2 * _HUGE, 1)])
     else:
         assert_same_rows(careers, [("A", 15, 3)])
