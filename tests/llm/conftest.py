@@ -1,9 +1,13 @@
 """What the tests of the corpus operators share."""
 
+import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from wicketflow.llm import checkpoints
+from wicketflow.runtime import materialize
 
 
 @pytest.fixture(scope="package")
@@ -17,3 +21,15 @@ def session(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="package")
 def tables(data_folder: Path) -> Path:
     return data_folder / "sf0.01"
+
+
+@pytest.fixture
+def without_python_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fails the test if a step of an operator runs Python on the executors."""
+
+    def checked(rows: DataFrame) -> DataFrame:
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("EvalPython|InArrow|InPandas|ExistingRDD", plan)
+        return materialize(rows)
+
+    monkeypatch.setattr(checkpoints, "materialize", checked)

@@ -146,10 +146,11 @@ def test_held_out_grades_are_predicted_on_one_ordered_scale(session):
     assert not any(row.kept for row in graded if row.doc_id in (9001, 9002, 9003))
 
 
-def test_the_graded_selection_keeps_sound_documents_and_drops_junk(session, tables):
-    graded = queries.quality_grades(session, tables).join(
-        read_table(session, tables, "labels"), "doc_id"
-    )
+def test_unrated_documents_are_kept_if_sound_and_dropped_if_junk(session, tables):
+    labels, held_out = read_table(session, tables, "labels"), queries.in_fold(0, 3)
+    ratings = labels.where(~held_out).withColumnRenamed("quality", "grade")
+    graded = queries.select_above_junk(read_table(session, tables, "documents"), ratings)
+    graded = graded.join(labels.where(held_out), "doc_id")
     kept = dict(graded.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.05
 

@@ -10,6 +10,8 @@ from tests.llm.corpus import ODD_ROWS, documents, split
 from wicketflow.llm.mixing import mix_sources, named_weights, permuted
 from wicketflow.llm.queries import source_mix
 
+pytestmark = pytest.mark.usefixtures("without_python_tasks")
+
 _SCHEMA = "doc_id long, text string, source string"
 
 

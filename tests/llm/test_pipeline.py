@@ -83,6 +83,7 @@ def test_packing_takes_all_that_it_is_given_and_the_pipeline_only_what_was_kept(
 def test_every_query_gives_no_rows_for_none(session, tables, tmp_path):
     for name in ("documents", "embeddings", "labels"):
         read_table(session, tables, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    documents(session, [], "doc_id long, grade long").write.parquet(f"{tmp_path}/ratings.parquet")
     jobs = [*queries.JOBS, corpus_pipeline.run]
     results = concurrently(session, lambda job: job(session, str(tmp_path)).collect(), jobs)
     assert results == [[]] * len(jobs)

@@ -13,6 +13,8 @@ from wicketflow.llm.quality_rules import assess_quality
 from wicketflow.llm.queries import quality_verdicts
 from wicketflow.storage import read_table
 
+pytestmark = pytest.mark.usefixtures("without_python_tasks")
+
 
 def test_measurements_meet_their_statement(session, tmp_path):
     eight = "a b c d e f g h"

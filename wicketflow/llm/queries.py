@@ -98,15 +98,15 @@ def deduplicated_lines(spark: SparkSession, source: Location) -> DataFrame:
     return drop_repeated_lines(read_table(spark, source, "documents").select("doc_id", "text"))
 
 
+def select_above_junk(docs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Grade all documents by a model of the ``ratings``, and keep those probably above grade 0."""
+    return grade_quality(docs, fit_quality_model(docs, ratings), min_grade=1)
+
+
 def quality_grades(spark: SparkSession, source: Location) -> DataFrame:
-    """Each text's expected grade, and whether it is probably better than junk.
-
-    The raters' two verdicts make the scale: 0 is junk, 1 sound but abusive, 2 sound and civil.
-    """
-    docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
-    grade = F.col("quality") * (2 - F.col("toxic"))
-    model = fit_quality_model(docs, labels.select("doc_id", grade.alias("grade")))
-    return grade_quality(docs, model, min_grade=1)
+    """Each text's expected grade by the table ``ratings``, and whether it is better than junk."""
+    docs, ratings = (read_table(spark, source, name) for name in ("documents", "ratings"))
+    return select_above_junk(docs, ratings)
 
 
 JOBS = (
