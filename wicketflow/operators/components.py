@@ -4,8 +4,7 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 Every pass merges each node into one of its neighbours, so the graph shrinks geometrically and the
 number of passes grows with the logarithm of its size, however long its chains are.
 
-Every join here is between written tables. Spark therefore knows their true sizes, and adaptive
-execution can split the rows of a node that most others are linked to.
+The joins are salted, as contraction makes nodes that most others are linked to.
 """
 
 from itertools import count
@@ -13,6 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wicketflow.operators.joins import salted_join
 from wicketflow.runtime import materialize
 
 
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = merges.pop().withColumnRenamed("leader", "component")
     for merge in reversed(merges):
         of_leaders = components.withColumnRenamed("node", "leader")
-        joined = merge.join(of_leaders, "leader", "left")
+        joined = salted_join(merge, of_leaders, ["leader"], "left", spread_by=["node"])
         component = F.coalesce("component", "leader").alias("component")
         components = materialize(joined.select("node", component))
     return components
@@ -54,7 +54,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links with each end replaced by its leader."""
-    for end in "ab":
-        of_end = leaders.select(F.col("node").alias(end), F.col("leader").alias(f"{end}_leader"))
-        links = links.join(of_end, end)
+    of_a, of_b = leaders.toDF("a", "a_leader"), leaders.toDF("b", "b_leader")
+    links = materialize(salted_join(links, of_a, ["a"], "inner", spread_by=["b"]))
+    links = salted_join(links, of_b, ["b"], "inner", spread_by=["a"])
     return links.select(F.col("a_leader").alias("a"), F.col("b_leader").alias("b"))
