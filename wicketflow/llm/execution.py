@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import wicketflow
 from wicketflow.llm.arrays import slices_by_bytes
-from wicketflow.runtime import parallelism, scratch_folder
+from wicketflow.runtime import scratch_folder
 from wicketflow.storage.files import write_bytes
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -22,7 +22,7 @@ _shipping = threading.Lock()
 
 def shard_count(spark: SparkSession, total: int, per_shard: int) -> int:
     """Enough shards to keep each within ``per_shard`` on average, and all cores busy."""
-    return max(-(-total // per_shard), min(parallelism(spark), total), 1)
+    return max(-(-total // per_shard), min(spark.sparkContext.defaultParallelism, total), 1)
 
 
 def ship_package(spark: SparkSession) -> None:
