@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
 
+FINGERPRINT = ["node", "check"]
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """The text as valid UTF-8, with null as the empty text."""
@@ -22,9 +24,9 @@ def has_word(text: Column) -> Column:
     return text.rlike(f"[^{SPACE}]")
 
 
-def fingerprint(value: Column | str) -> tuple[Column, Column]:
-    """128 bits that identify a value: ``node`` names it in graphs, and ``check`` confirms it."""
-    return F.xxhash64(value).alias("node"), F.xxhash64(F.lit(1), value).alias("check")
+def fingerprint(*values: Column | str) -> tuple[Column, Column]:
+    """128 bits that identify values: ``node`` names them in graphs, and ``check`` confirms it."""
+    return F.xxhash64(*values).alias("node"), F.xxhash64(F.lit(1), *values).alias("check")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

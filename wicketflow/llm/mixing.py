@@ -14,7 +14,7 @@ Everything is done by built-in expressions on sizes and offsets. Texts move only
 for, and neither a large source nor the list of sources ever has to fit into one task.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from wicketflow.llm.checkpoints import store, store_numbered
 from wicketflow.llm.columns import (
+    FINGERPRINT,
     SPACE,
     WORD,
+    fingerprint,
     let,
     packed_row,
     quotient,
@@ -57,25 +59,28 @@ class Mixture:
     """A finished plan of a mix, which can be read as an account, as documents or as blocks.
 
     ``spans`` has a row for each run of words that a ``slot`` of a ``shard`` takes from a document.
+    ``texts`` is not stored with the plan, but read from the input again when it is needed.
     """
 
     documents: DataFrame
     sources: DataFrame
     spans: DataFrame
+    texts: DataFrame
 
     def usage(self) -> DataFrame:
-        """Each document with its ``size``, ``source_size``, ``target`` and the words ``taken``."""
+        """Each document with, for its text, ``size``, ``source_size``, ``target`` and ``taken``."""
         taken = self.spans.groupBy("row_id").agg(F.sum("length").alias("taken"))
         sources = self.sources.select("key", "source_size", "target")
         known = salted_join(self.documents, sources, ["key"], "inner", spread_by=["row_id"])
         counted = known.join(taken, "row_id", "left")
-        return unpack_row(counted, "size", "source_size", "target", taken=F.zeroifnull("taken"))
+        figures = unpack_row(counted, "size", "source_size", "target", taken=F.zeroifnull("taken"))
+        return figures.drop("text")
 
     def excerpts(self) -> DataFrame:
         """Each document once for every pass that takes from it, with only the words taken."""
         spans = F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans")
         passes = self.spans.groupBy("row_id", "epoch").agg(spans, F.sum("length").alias("taken"))
-        text = F.col("row.text")
+        text = F.col("text")
 
         def cut(spaced_words: Column) -> Column:
             parts = F.transform("spans", lambda s: F.slice(spaced_words, s.start + 1, s.length))
@@ -83,7 +88,7 @@ class Mixture:
 
         in_part = let(F.regexp_extract_all(text, F.lit(f"{WORD}[{SPACE}]*"), 0), cut)
         excerpt = F.when(F.col("taken") == F.col("size"), text).otherwise(in_part)
-        return unpack_row(self.documents.join(passes, "row_id"), text=excerpt)
+        return unpack_row(self._with_texts(passes), text=excerpt)
 
     def blocks(self) -> DataFrame:
         """The mix itself: the ``source`` and the ``words`` of each ``slot`` of each ``shard``."""
@@ -95,12 +100,17 @@ class Mixture:
                 "spans", lambda s: s.withField("words", F.slice(text_words, s.start + 1, s.length))
             )
 
-        parts = self.documents.join(wanted, "row_id").select(
-            "source", F.inline(let(words(F.col("row.text")), cut))
+        parts = self._with_texts(wanted).select(
+            "source", F.inline(let(words(F.col("text")), cut))
         )
         in_order = F.sort_array(F.collect_list(F.struct("offset", "words")))["words"]
         return parts.groupBy("shard", "slot", "source").agg(F.flatten(in_order).alias("words"))
 
+    def _with_texts(self, wanted: DataFrame) -> DataFrame:
+        documents = store(self.documents.join(wanted, "row_id"))
+        texts = self.texts.dropDuplicates(FINGERPRINT)
+        return salted_join(documents, texts, FINGERPRINT, "inner", spread_by=["row_id"])
+
 
 def mix_sources(
     docs: DataFrame,
@@ -110,7 +120,6 @@ def mix_sources(
     block_words: int = 1024,
     shard_blocks: int = 1024,
     seed: int = 0,
-    keep: Sequence[str] | None = None,
 ) -> Mixture:
     """Plan a mix of ``total_words`` (by default as many as there are) from ``docs`` by ``source``.
 
@@ -120,25 +129,26 @@ def mix_sources(
 
     Null is a source like any other. Nothing is taken from a source without a positive weight, or
     from a text without words. Repeated rows are separate documents. The mix depends only on the
-    rows and the ``seed``, not on their order or partitions. ``keep`` limits the columns that are
-    passed through; excerpts and blocks need ``text`` among them.
+    rows and the ``seed``, not on their order or partitions.
     """
     if min(max_epochs, block_words, shard_blocks) < 1:
         raise ValueError("The epochs and the sizes of blocks and shards must be positive.")
+    identity = fingerprint("doc_id", "text")
     documents = store_numbered(
         docs.select(
-            packed_row(docs, keep),
+            packed_row(docs).withField("text", F.lit("")).alias("row"),
+            *identity,
             "source",
             F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("key"),
             F.size(words(whole_text())).cast("long").alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
         )
     )
     targets = _with_targets(_weighted_sources(documents, weighting), total_words, max_epochs)
     sources = _with_slots(targets, block_words)
     counts = _draw_shard_counts(sources, shard_blocks, seed)
     slots = _assign_blocks(counts, sources, block_words, seed)
-    return Mixture(documents, sources, store(_fill(slots, _block_parts(documents, block_words))))
+    spans = store(_fill(slots, _block_parts(documents, block_words, seed)))
+    return Mixture(documents, sources, spans, docs.select(*identity, "text"))
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -240,9 +250,10 @@ def _assign_blocks(counts: DataFrame, sources: DataFrame, block_words: int, seed
     )
 
 
-def _block_parts(documents: DataFrame, block_words: int) -> DataFrame:
+def _block_parts(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The run of words that each document has in each ``block`` of its source."""
-    sized = documents.where("size > 0").select("key", "row_id", "draw", "size")
+    draw = F.xxhash64(F.lit(seed), *FINGERPRINT).alias("draw")
+    sized = documents.where("size > 0").select("key", "row_id", draw, "size")
     laid_out = running(sized, ["key"], ["draw", "row_id"], end=sum_so_far("size"))
     end = F.col("end")
     begin = end - F.col("size")
@@ -260,8 +271,7 @@ def _block_parts(documents: DataFrame, block_words: int) -> DataFrame:
 
 
 def _fill(slots: DataFrame, parts: DataFrame) -> DataFrame:
-    length = F.least("length", F.col("due") - F.col("offset")).alias("length")
-    spans = slots.join(parts, ["key", "block"])
-    return spans.select("shard", "slot", "offset", "epoch", "row_id", "start", length).where(
-        "length > 0"
-    )
+    room = F.col("due") - F.col("offset")
+    spans = slots.join(parts, ["key", "block"]).where(room > 0)
+    length = F.least("length", room).alias("length")
+    return spans.select("shard", "slot", "offset", "epoch", "row_id", "start", length)

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketflow.llm.arrays import (
@@ -26,8 +26,15 @@ from wicketflow.llm.arrays import (
     starts_of,
 )
 from wicketflow.llm.banding import Banding, shared_buckets
-from wicketflow.llm.checkpoints import store, store_numbered
-from wicketflow.llm.columns import fingerprint, packed_row, unpack_row, whole_text
+from wicketflow.llm.checkpoints import store
+from wicketflow.llm.columns import (
+    FINGERPRINT,
+    fingerprint,
+    has_word,
+    packed_row,
+    unpack_row,
+    whole_text,
+)
 from wicketflow.llm.execution import map_texts
 from wicketflow.llm.verification import Jaccard, similar_groups
 from wicketflow.operators.joins import salted_join
@@ -35,6 +42,7 @@ from wicketflow.operators.joins import salted_join
 _MOST_COORDINATES = 256
 _SHINGLES_AT_ONCE = 256
 _BLOCK_BYTES = 2 * 2**20
+_SKETCHES = "doc_id long, node long, check long, n_shingles long, buckets binary"
 
 # Odd multipliers, which define the two permutations of the 32-bit numbers.
 _FIRST_PERMUTATION = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
@@ -54,24 +62,13 @@ def find_near_duplicates(
     A null text, or one without words, has no shingles and no links. Repeated rows get equal
     results. A null id is never kept, and is the component's id only if the component has no other.
     """
-    banding = Banding.tuned(threshold, miss_rate, _MOST_COORDINATES)
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    texts = texts.select("doc_id", *fingerprint("text"), "text")
-    sketch = partial(_sketch, shingle_words=shingle_words, banding=banding)
-    sketches = store(
-        map_texts(
-            texts, sketch, "doc_id long, node long, check long, n_shingles long, buckets binary"
-        )
-    )
-    worded = sketches.where("n_shingles > 0")
-    buckets = shared_buckets(
-        worded.select("node", "buckets"), _stored_buckets, sketches.count() * banding.bands
-    )
-    jaccard = Jaccard(partial(word_shingles, size=shingle_words), threshold, _BLOCK_BYTES)
-    groups = similar_groups(texts, buckets, jaccard)
-
-    text_key, component = ["node", "check"], F.coalesce("component_id", "doc_id")
-    return salted_join(sketches, _components(worded, groups), text_key, "left", ["doc_id"]).select(
+    sketches, texts = _group_texts(docs, shingle_words, threshold, miss_rate)
+    linked = texts.dropna(subset="group")
+    least = linked.groupBy("group").agg(F.min("first_id").alias("first_id"))
+    renamed = salted_join(linked.drop("first_id"), least, ["group"], "inner", spread_by=["node"])
+    named = texts.where(F.isnull("group")).unionByName(renamed)
+    component = F.coalesce("first_id", "doc_id")
+    return salted_join(sketches, named, FINGERPRINT, "left", spread_by=["doc_id"]).select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -86,15 +83,39 @@ def drop_near_duplicates(
 
     The one with the least ``doc_id`` stays, nulls last. Texts without words all stay.
     """
-    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
-    numbered = store_numbered(docs.select(packed_row(docs), rank.alias("rank")))
-    by_row = numbered.select(F.col("row_id").alias("doc_id"), F.col("row.text").alias("text"))
-    found = find_near_duplicates(by_row, shingle_words, threshold, miss_rate)
-    ranked = found.select(F.col("doc_id").alias("row_id"), "component_id").join(numbered, "row_id")
-    staying = ranked.groupBy("component_id").agg(
-        F.min(F.struct("rank", "row_id"))["row_id"].alias("row_id")
+    _, texts = _group_texts(docs, shingle_words, threshold, miss_rate)
+    rank = F.struct(F.isnull("first_id"), "first_id", *FINGERPRINT)
+    alone = F.when(F.isnull("group"), F.struct(*FINGERPRINT))
+    firsts = texts.groupBy("group", alone).agg(F.min(rank).alias("first"))
+    staying = firsts.select(*fingerprint("first.first_id", "first.node", "first.check"))
+
+    rows = docs.select(packed_row(docs), *_identified_text())
+    worded = has_word(F.col("text"))
+    distinct = rows.where(worded).select("row", *fingerprint("doc_id", *FINGERPRINT))
+    chosen = distinct.dropDuplicates(FINGERPRINT).join(staying, FINGERPRINT)
+    return unpack_row(chosen.select("row").union(rows.where(~worded).select("row")))
+
+
+def _identified_text() -> tuple[Column, ...]:
+    return F.col("doc_id").cast("long"), *fingerprint("text"), whole_text().alias("text")
+
+
+def _group_texts(
+    docs: DataFrame, shingle_words: int, threshold: float, miss_rate: float
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' sketches, and each distinct text's ``first_id`` and ``group``, if any."""
+    banding = Banding.tuned(threshold, miss_rate, _MOST_COORDINATES)
+    texts = docs.select(*_identified_text())
+    sketch = partial(_sketch, shingle_words=shingle_words, banding=banding)
+    sketches = store(map_texts(texts, sketch, _SKETCHES))
+    worded = sketches.where("n_shingles > 0")
+    buckets = shared_buckets(
+        worded.select("node", "buckets"), _stored_buckets, sketches.count() * banding.bands
     )
-    return unpack_row(numbered.join(staying, "row_id", "left_semi"))
+    jaccard = Jaccard(partial(word_shingles, size=shingle_words), threshold, _BLOCK_BYTES)
+    groups = similar_groups(texts, buckets, jaccard)
+    distinct = worded.groupBy(FINGERPRINT).agg(F.min("doc_id").alias("first_id"))
+    return sketches, store(distinct.join(groups, FINGERPRINT, "left"))
 
 
 def circulant_signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
@@ -146,14 +167,3 @@ def _stored_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndar
     for batch in batches:
         buckets = as_bytes(batch["buckets"])[0].view(np.int64)
         yield batch["node"].to_numpy(), buckets.reshape(len(batch), -1)
-
-
-def _components(sketches: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``component_id`` of each distinct text."""
-    distinct = sketches.groupBy("node", "check").agg(F.min("doc_id").alias("first_id"))
-    linked = store(distinct.join(groups, ["node", "check"]))
-    least = linked.groupBy("group").agg(F.min("first_id").alias("least_id"))
-    renamed = salted_join(linked.drop("first_id"), least, ["group"], "inner", spread_by=["node"])
-    return distinct.join(renamed, ["node", "check"], "left").select(
-        "node", "check", F.coalesce("least_id", "first_id").alias("component_id")
-    )

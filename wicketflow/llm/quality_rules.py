@@ -4,7 +4,7 @@ Each rule calls a document good or bad, or abstains. The rules' accuracies are e
 they agree over the whole corpus, and the votes are weighed into a probability. One unlucky
 measurement thus no longer costs a good document.
 
-All work on rows is done by built-in expressions. The texts are read once and never shuffled.
+All work on rows is done by built-in expressions. Assessing reads the texts once, without a shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,8 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketflow.llm.checkpoints import store
-from wicketflow.llm.columns import SPACE, has_word, let, packed_row, unpack_row, whole_text, words
+from wicketflow.llm.columns import (
+    FINGERPRINT,
+    SPACE,
+    fingerprint,
+    has_word,
+    let,
+    packed_row,
+    unpack_row,
+    whole_text,
+    words,
+)
 from wicketflow.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
+from wicketflow.operators.joins import without_keys
 
 _WINDOW_WORDS = 8
 _FEWEST_WORDS = 20
@@ -115,6 +126,16 @@ def assess_quality(
     )
 
 
+def drop_low_quality(
+    docs: DataFrame, rules: Mapping[str, Rule] = PROSE_RULES, min_probability: float = 0.5
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`assess_quality` keeps, unchanged. No text is stored."""
+    identity = fingerprint("doc_id", "text")
+    verdicts = assess_quality(docs.select("text", *identity), rules, min_probability, FINGERPRINT)
+    rows = docs.select(packed_row(docs), *identity)
+    return unpack_row(without_keys(rows, verdicts.where("NOT kept"), FINGERPRINT))
+
+
 def fit_rules(voted: DataFrame) -> LabelModel:
     """The accuracies of the rules, in the order of the fields of ``votes``, from all documents."""
     patterns = voted.groupBy("votes").count().collect()

@@ -41,7 +41,7 @@ def word_vocabulary(folder: str | os.PathLike | None = None) -> Vocabulary:
 def source_mix(spark: SparkSession, source: Location) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document."""
     docs = read_table(spark, source, "documents")
-    usage = mix_sources(docs, cyclic_weight, keep=["doc_id", "source"]).usage()
+    usage = mix_sources(docs.select("doc_id", "source", "text"), cyclic_weight).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
