@@ -13,14 +13,14 @@ from wicketflow.llm.line_dedup import drop_repeated_lines
 from wicketflow.llm.mixing import mix_sources
 from wicketflow.llm.near_duplicates import drop_near_duplicates
 from wicketflow.llm.packing import pack_documents
-from wicketflow.llm.quality_rules import assess_quality
+from wicketflow.llm.quality_rules import drop_low_quality
 from wicketflow.llm.queries import cyclic_weight, word_vocabulary
 from wicketflow.storage import read_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, which include null and empty texts."""
-    return _as_documents(assess_quality(_operands(docs)).where("kept"), docs)
+    return drop_low_quality(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
