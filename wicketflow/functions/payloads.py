@@ -63,11 +63,6 @@ def read_iso_time(text: Column) -> Column:
     """The UTC time in an ISO-8601 text, which is taken as UTC if it names no zone."""
     for pattern, replacement in _TO_EXTENDED_FORMAT:
         text = F.regexp_replace(text, pattern, replacement)
-    # As the element of an array, the text is worked out once for all its uses.
-    return F.transform(F.array(text), _read_extended_time)[0]
-
-
-def _read_extended_time(text: Column) -> Column:
     # Spark reads a zone only after the seconds.
     zoned = F.regexp_replace(text, _OMITTED_SECONDS, ":00").try_cast("timestamp_ltz")
     return F.when(text.rlike(_ISO_WITH_ZONE), from_instant(zoned)).when(
