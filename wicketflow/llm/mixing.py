@@ -232,8 +232,11 @@ def _assign_blocks(counts: DataFrame, sources: DataFrame, block_words: int, seed
     numbered = store(running(counts, ["key"], ["shard"], end=sum_so_far("count")))
     sizes = sources.select("key", "source_size", "blocks", "quota")
     end, size, blocks = F.col("end"), F.col("source_size"), F.col("blocks")
-    slots = salted_join(numbered, sizes, ["key"], "inner", spread_by=["shard"]).withColumn(
-        "index", F.explode(F.sequence(end - F.col("count"), end - 1))
+    slots = (
+        salted_join(numbered, sizes, ["key"], "inner", spread_by=["shard"])
+        # A count is a few bytes but stands for many slots, so Spark would give it too few tasks.
+        .repartition(parallelism(counts.sparkSession), "shard")
+        .withColumn("index", F.explode(F.sequence(end - F.col("count"), end - 1)))
     )
     epoch, step = quotient("index", blocks), F.col("index") % blocks
     # The short block at the end of a source stays last, so that a slot knows the words before it.
