@@ -32,9 +32,15 @@ def deal_into_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     """
     is_open, weight = F.col("is_open"), F.least("weight", F.lit(block_weight))
     open_blocks, settled_blocks = F.col("open_blocks"), F.col("settled_blocks")
+    open_weight = F.sum(F.when(is_open, weight))
+    # Each settled block needs a copy of the open members. If they are few, small blocks cost
+    # little.
+    per_settled_block = F.least(
+        F.greatest(open_weight, F.lit(block_weight / 8)), F.lit(block_weight)
+    )
     sizes = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(is_open, weight)) / block_weight).alias("open_blocks"),
-        F.ceil(F.sum(F.when(is_open, 0).otherwise(weight)) / block_weight).alias("settled_blocks"),
+        F.ceil(open_weight / block_weight).alias("open_blocks"),
+        F.ceil((F.sum(weight) - open_weight) / per_settled_block).alias("settled_blocks"),
         F.count("*").alias("members"),
     )
     compared = sizes.where((open_blocks > 0) & (F.col("members") > 1))
