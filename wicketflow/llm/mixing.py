@@ -275,6 +275,7 @@ def _block_parts(documents: DataFrame, block_words: int, seed: int) -> DataFrame
 
 def _fill(slots: DataFrame, parts: DataFrame) -> DataFrame:
     room = F.col("due") - F.col("offset")
-    spans = slots.join(parts, ["key", "block"]).where(room > 0)
+    # Spark estimates both sides before they are exploded, and might broadcast a large one.
+    spans = slots.hint("merge").join(parts, ["key", "block"]).where(room > 0)
     length = F.least("length", room).alias("length")
     return spans.select("shard", "slot", "offset", "epoch", "row_id", "start", length)
