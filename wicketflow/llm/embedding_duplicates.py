@@ -28,16 +28,18 @@ from wicketflow.operators.joins import salted_join, union_all
 from wicketflow.operators.ordered import count_so_far, running
 
 _KEY_BITS = 63
-_PASSES_AT_ONCE = 8
 _SHARD_VECTORS = 2048
 _BLOCK_VECTORS = 1024
 
+_Rows = pa.RecordBatch | pa.Table
+
 
 def find_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.95,
     window: int = 128,
     miss_rate: float = 1e-3,
+    passes_at_once: int = 4,
     seed: int = 0,
 ) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
@@ -50,27 +52,31 @@ def find_duplicate_vectors(
     A vector that is null, empty or zero, or has a null or non-finite component, has no links, nor
     have two of different lengths. Repeated rows are linked and get equal results. A null id is
     never kept, and is the component's id only if the component has no other.
+
+    Each pass shuffles the vectors, so ``passes_at_once`` trades disk space against the number of
+    jobs.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1.")
     if not 0 < window <= _SHARD_VECTORS:
         raise ValueError(f"The window must be between 1 and {_SHARD_VECTORS} vectors.")
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     rows = embeddings.select(
         F.col("vec_id").cast("long"), F.when(_is_usable(vector), vector).alias("vector")
     )
     rows = rows.select(
         "*", F.when(F.isnotnull("vector"), F.struct(*fingerprint("vector"))).alias("print")
     )
-    vectors = _distinct_directions(rows)
+    vectors = _distinct_vectors(rows)
 
     passes = passes_needed(vectors.count(), threshold, window, miss_rate)
     compare = partial(_window_links, vectors, threshold=threshold, window=window, seed=seed)
     links = union_all(
-        store(compare(range(passes)[first : first + _PASSES_AT_ONCE]))
-        for first in range(0, passes, _PASSES_AT_ONCE)
+        store(compare(range(passes)[first : first + passes_at_once]))
+        for first in range(0, passes, passes_at_once)
     )
-    members = store(vectors.join(union_find(links), "node"))
+    unit = _unit(F.col("vector").cast("array<double>"))
+    members = store(vectors.join(union_find(links), "node").withColumn("unit", unit).drop("vector"))
 
     known = vectors.join(_components(members, threshold), "node", "left").select(
         "print",
@@ -112,26 +118,28 @@ def _unit(vector: Column) -> Column:
     return let(divided(vector, largest), lambda v: divided(v, F.sqrt(_dot(v, v))))
 
 
-def _distinct_directions(rows: DataFrame) -> DataFrame:
-    """Each usable vector once, as a ``node`` with its ``unit`` vector and its ``copies``."""
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    """Each usable ``vector`` once, as a ``node`` with the number of its ``copies``."""
     copies = rows.dropna(subset="print").groupBy("print")
     distinct = copies.agg(
         F.first("vector").alias("vector"),
         F.count("*").alias("copies"),
         F.min("vec_id").alias("first_id"),
     )
-    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
-    return store(numbered.withColumn("unit", _unit(F.col("vector"))).drop("vector"))
+    return store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _by_length(
-    rows: pa.RecordBatch | pa.Table
-) -> Iterator[tuple[pa.RecordBatch | pa.Table, np.ndarray]]:
-    """The rows with each length of ``unit``, and those vectors as a matrix."""
-    lengths = pc.list_value_length(rows["unit"])
+def _by_length(rows: _Rows) -> Iterator[tuple[_Rows, np.ndarray]]:
+    """The rows with each length of ``vector``, and those vectors at length 1 in double precision.
+
+    Until here they keep the type that they came in, which often halves what the passes shuffle.
+    """
+    lengths = pc.list_value_length(rows["vector"])
     for length in lengths.unique():
         alike = rows.filter(pc.equal(lengths, length))
-        yield alike, pc.list_flatten(alike["unit"]).to_numpy().reshape(len(alike), -1)
+        matrix = pc.list_flatten(alike["vector"]).to_numpy().astype(float).reshape(len(alike), -1)
+        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+        yield alike, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _window_links(
@@ -139,7 +147,7 @@ def _window_links(
 ) -> DataFrame:
     """Links that connect what these passes verify. Only keys are sorted; vectors follow by rank."""
     project = partial(_projection_keys, passes=passes, seed=seed)
-    narrow = vectors.select("node", F.col("print.node").alias("tie"), "unit")
+    narrow = vectors.select("node", F.col("print.node").alias("tie"), "vector")
     keys = store(
         map_partitions(narrow, project, "pass long, length long, key long, tie long, node long")
     )
@@ -153,10 +161,10 @@ def _window_links(
     )
     sharded = (
         vectors.join(places, "node")
-        .select("node", "unit", F.inline("places"))
+        .select("node", "vector", F.inline("places"))
         .withColumn("part", F.explode(reached_from))
         .select(
-            (F.col("part") * passes.stop + F.col("pass")).alias("shard"), "rank", "node", "unit"
+            (F.col("part") * passes.stop + F.col("pass")).alias("shard"), "rank", "node", "vector"
         )
     )
     compare = partial(_compare_windows, threshold=threshold, window=window)
