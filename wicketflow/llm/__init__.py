@@ -10,6 +10,7 @@ All operators follow the same conventions:
 - ``doc_id`` is carried along and breaks ties. It may be null or repeat: every row is a document.
 - Further columns are ignored or passed through. A result column replaces one of the same name.
 - An empty table gives an empty result with the usual columns.
+- The input may be read more than once, so it should be a table or a deterministic query on one.
 - Intermediate tables are written under ``spark.checkpoint.dir``, so lost executors cost only the
   tasks that they were running. Most of an operator's work is therefore done when it is called.
 """
