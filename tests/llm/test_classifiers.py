@@ -102,6 +102,43 @@ def test_insults_learnt_from_sentences_are_found_in_disguise_and_in_long_texts(s
     assert {row[1:] for row in scored if row.doc_id in _LETTERLESS} == {(0.0, None)}
 
 
+def _flagged(session, toxic: list[str], clean: list[str], texts: list[str]) -> list[bool]:
+    rows = [(n, text, int(n < len(toxic))) for n, text in enumerate([*toxic, *clean])]
+    labelled = documents(session, rows, "doc_id long, text string, toxic long")
+    model = fit_toxicity_model(labelled, labelled)
+    scored = score_toxicity(documents(session, enumerate(texts)), model)
+    return [row.score >= 0.3 for row in sorted(scored.collect())]
+
+
+def test_a_word_with_an_innocent_use_is_toxic_only_in_company(session):
+    # Made up for the test: clean texts may name one animal, and abusive ones pile them up.
+    animals = ["weasel", "donkey", "vulture", "jackal"]
+
+    def text(seed: int, mentions: int) -> str:
+        named = [f"{animals[(seed + n) % 4]} {prose((seed, n), 5)}" for n in range(mentions)]
+        return " ".join([prose(seed, 15), *named])
+
+    toxic = [text(seed, 2) for seed in range(120)]
+    clean = [text(seed, int(seed < 180)) for seed in range(120, 1500)]
+    unseen = [text(2000 + seed, seed % 3) for seed in range(12)]
+    assert _flagged(session, toxic, clean, unseen) == [False, False, True] * 4
+
+
+def test_near_copies_of_a_toxic_document_do_not_make_its_other_words_insults(session):
+    copied = f"{prose('copied', 300)} blockhead".split(" ")
+    copies = [" ".join([*copied[:n], prose(-n, 1), *copied[n + 1 :]]) for n in range(0, 280, 2)]
+    toxic = [f"{prose(seed, 12)} blockhead {prose(-seed, 12)}" for seed in range(1, 40)]
+    clean = [prose(seed) for seed in range(100, 400)]
+    unseen = [prose("copied", 300), f"{prose('other')} blockhead", copies[0]]
+    assert _flagged(session, [*toxic, *copies], clean, unseen) == [False, True, True]
+
+
+def test_one_example_of_an_insult_is_enough_to_find_it_again(session):
+    clean = [prose(seed, 9) for seed in range(30)]
+    unseen = [f"{prose('a', 20)} blockhead", prose("b", 20)]
+    assert _flagged(session, ["blockhead"], clean, unseen) == [True, False]
+
+
 def test_held_out_toxic_documents_are_found_and_clean_ones_left_alone(session, tables):
     truth = read_table(session, tables, "labels")
     held_out = queries.toxicity_scores(session, tables).where("held_out").join(truth, "doc_id")

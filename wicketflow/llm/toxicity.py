@@ -9,6 +9,10 @@ The machine is trained on labelled sentences with the multiple-instance method o
 Tsochantaridis and Hofmann (2002). It alternates between finding the word that stands for each
 sentence, and solving an ordinary SVM on those words. The kernel is approximated by Nyström's
 method, through a fixed number of landmark words.
+
+Margins become probabilities by Platt's sigmoid. It is fitted on margins from machines that did not
+see the document, since a machine is overconfident about its own examples. A text's second worst
+word counts as far as the labels demand it, as they do where an insult is also an ordinary word.
 """
 
 from dataclasses import dataclass
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 
 from wicketflow.llm.arrays import (
     code_points,
+    distinct_values,
     flat_words,
     runs,
     sigmoid,
@@ -40,17 +45,31 @@ _ALTERNATIONS = 8
 _NEW_CLEAN_WORDS = 1024
 _CLEAR_ODDS_RATIO = 10
 _OUTRANKS = 1e6
+_FOLDS = 3
+_CLEAN_MARGIN = -1.0
 _BATCH_BYTES = 16 * 2**20
 _CHARACTERS_AT_ONCE = 2**18
 
+# The sigmoid's two slopes and its offset before any labels are seen, and how firmly each is held.
+_PRIOR_SIGMOID, _PRIOR_FIRMNESS = np.array([3.0, 0.0, 0.0]), np.array([0.5, 2.0, 0.0])
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """A word's margin is ``kernels(word) + bias``; a sigmoid of the greatest one is the score."""
+
+class Machine(NamedTuple):
+    """A trained SVM, whose margins are about 1 for insults and at most -1 for other words."""
 
     kernels: KernelSum
     bias: float
-    slope: float
+
+    def margins(self, words: np.ndarray) -> np.ndarray:
+        return self.kernels(words) + self.bias
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A text's log-odds are ``slopes`` times its two greatest margins, plus ``offset``."""
+
+    machine: Machine
+    slopes: np.ndarray
     offset: float
 
 
@@ -62,6 +81,17 @@ class _Worded(NamedTuple):
     lengths: np.ndarray
 
 
+class _Examples(NamedTuple):
+    """The ``words`` that the SVM learns from, once for each use: where, and on which side."""
+
+    words: np.ndarray
+    documents: np.ndarray
+    is_toxic: np.ndarray
+
+    def where(self, wanted: np.ndarray) -> "_Examples":
+        return _Examples(*(part[wanted] for part in self))
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -73,8 +103,8 @@ def fit_toxicity_model(
 
     The documents may be single sentences. Longer ones are split: all sentences of a clean document
     are labelled clean, and the worst sentence of a toxic one toxic. ``cost`` is the SVM's price for
-    a violated margin. Without words on both sides, every text gets the smoothed share of toxic
-    ones.
+    a violated margin. Copies of a passage do not add to the evidence against its words. Without
+    words on both sides, every text gets the smoothed share of toxic ones.
     """
     sample = sample_labelled(docs, labels, "toxic", bound)
     split = pc.split_pattern_regex(sample.texts, _SENTENCE_BREAK)
@@ -84,12 +114,20 @@ def fit_toxicity_model(
     in_toxic = sample.labels[document_of] > 0
     if in_toxic.all() or not in_toxic.any():
         share = (sample.weights @ (sample.labels > 0) + 0.1) / (sample.weights.sum() + 1)
-        return ToxicityModel(KernelSum.of([], np.zeros(0)), 0.0, 0.0, np.log(share / (1 - share)))
+        return ToxicityModel(_constant(0.0), np.zeros(2), np.log(share / (1 - share)))
 
-    kernels, bias, margins = _alternate(sentences, document_of, in_toxic, landmarks, cost)
+    examples, machine, margins = _alternate(sentences, document_of, in_toxic, landmarks, cost)
     firsts, _ = runs(document_of)
-    worst = np.maximum.reduceat(margins[words], starts_of(sentences.lengths)[firsts])
-    return ToxicityModel(kernels, bias, *_calibrate(worst, sample, document_of[firsts]))
+    documents, sizes = document_of[firsts], np.add.reduceat(sentences.lengths, firsts)
+    fold_of = np.random.default_rng(0).permutation(len(sample.labels)) % _FOLDS
+    fold_of_word, unseen_margins = np.repeat(fold_of[documents], sizes), np.zeros(len(words))
+    for fold in range(_FOLDS):
+        others = examples.where(fold_of[examples.documents] != fold)
+        blind = _train(vocabulary, others, margins, landmarks, cost)
+        used, places = np.unique(words[fold_of_word == fold], return_inverse=True)
+        unseen_margins[fold_of_word == fold] = blind.margins(vocabulary[used])[places]
+    evidence, _ = _two_worst(unseen_margins, sizes)
+    return ToxicityModel(machine, *_calibrate(evidence, sample, documents))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -102,11 +140,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batch: pa.RecordBatch) -> dict:
         fitted, (vocabulary, words, lengths) = shared.value, _worded(batch["text"])
-        margins = fitted.kernels(vocabulary) + fitted.bias
-        worst = words[_places_of_maxima(margins[words], lengths[lengths > 0])]
+        margins = fitted.machine.margins(vocabulary)
+        evidence, worst = _two_worst(margins[words], lengths[lengths > 0])
         scores, named = np.zeros(len(batch)), np.full(len(batch), None)
-        scores[lengths > 0] = sigmoid(fitted.slope * margins[worst] + fitted.offset)
-        named[lengths > 0] = vocabulary[worst]
+        scores[lengths > 0] = sigmoid(evidence @ fitted.slopes + fitted.offset)
+        named[lengths > 0] = vocabulary[words[worst]]
         return {
             "doc_id": batch["doc_id"], "score": scores, "worst_word": pa.array(named, pa.string())
         }
@@ -150,40 +188,70 @@ def _places_of_maxima(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return places[np.searchsorted(places, starts)]
 
 
+def _two_worst(margins: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two greatest margins of each non-empty segment, and where the greater one is.
+
+    All clean second words count alike, so that a short text does not look cleaner than a long one.
+    """
+    worst, rest = _places_of_maxima(margins, lengths), np.maximum(margins, _CLEAN_MARGIN)
+    rest[worst] = _CLEAN_MARGIN
+    return np.c_[margins[worst], np.maximum.reduceat(rest, starts_of(lengths))], worst
+
+
 def _alternate(
     sentences: _Worded, document_of: np.ndarray, in_toxic: np.ndarray, landmarks: int, cost: float
-) -> tuple[KernelSum, float, np.ndarray]:
-    """The machine, its bias, and its margin for each word of the vocabulary.
+) -> tuple[_Examples, Machine, np.ndarray]:
+    """The final examples, their machine, and its margin for each word of the vocabulary.
 
     A clean sentence needs all its words on the clean side, so the words that once stood for one
-    stay in the problem. Those nearest to the toxic side are added first.
+    stay in the problem. Those nearest to the toxic side are added first. Telling words are always
+    examples, so that an insult is learnt even if a worse one shares all its sentences.
     """
     vocabulary, words, lengths = sentences
     usage = _Usage(sentences, document_of, in_toxic)
     toxic_side = np.repeat(in_toxic, lengths)
     toxic_words, clean_words = words[toxic_side], words[~toxic_side]
-    _, sentence_counts = runs(document_of[in_toxic])
+    toxic_documents = document_of[in_toxic]
+    _, sentence_counts = runs(toxic_documents)
+    is_telling = usage.is_telling[toxic_words]
+    uses = _Examples(toxic_words, np.repeat(toxic_documents, lengths[in_toxic]), is_telling)
+    telling = uses.where(is_telling)
 
     margins, clean = usage.first_guess(), np.zeros(0, words.dtype)
     for _ in range(_ALTERNATIONS):
         suspicion = np.where(usage.is_harmless, -np.inf, margins) + _OUTRANKS * usage.is_telling
         suspects = toxic_words[_places_of_maxima(suspicion[toxic_words], lengths[in_toxic])]
-        is_toxic = usage.is_telling[suspects]
-        is_toxic[_places_of_maxima(suspicion[suspects], sentence_counts)] = True
-        toxic, uses = np.unique(
-            suspects[is_toxic & ~usage.is_harmless[suspects]], return_counts=True
-        )
+        worst = _places_of_maxima(suspicion[suspects], sentence_counts)
+        is_open = ~(usage.is_harmless | usage.is_telling)[suspects[worst]]
+        blamed = _Examples(suspects[worst], toxic_documents[worst], is_open).where(is_open)
 
         standing = clean_words[_places_of_maxima(margins[clean_words], lengths[~in_toxic])]
         unseen = np.setdiff1d(standing, clean)
         clean = np.r_[clean, _highest(unseen, margins[unseen], _NEW_CLEAN_WORDS)]
+        harmless = usage.clean_uses.where(np.isin(usage.clean_uses.words, clean))
+
+        examples = _Examples(*map(np.concatenate, zip(telling, blamed, harmless)))
+        machine = _train(vocabulary, examples, margins, landmarks, cost)
+        margins = machine.margins(vocabulary)
+    return examples, machine, margins
 
-        chosen = _highest(toxic, uses, landmarks // 2)
-        chosen = np.r_[chosen, _highest(clean, margins[clean], landmarks - len(chosen))]
-        signed_costs = cost * np.r_[uses, -usage.in_clean[clean]]
-        kernels, bias = _solve(vocabulary[np.r_[toxic, clean]], signed_costs, vocabulary[chosen])
-        margins = kernels(vocabulary) + bias
-    return kernels, bias, margins
+
+def _train(
+    vocabulary: np.ndarray, examples: _Examples, margins: np.ndarray, landmarks: int, cost: float
+) -> Machine:
+    """The landmarks are the most used insults and the clean words of greatest ``margins``."""
+    toxic, toxic_uses = np.unique(examples.words[examples.is_toxic], return_counts=True)
+    clean, clean_uses = np.unique(examples.words[~examples.is_toxic], return_counts=True)
+    if not len(toxic) or not len(clean):
+        return _constant(_CLEAN_MARGIN)
+    chosen = _highest(toxic, toxic_uses, landmarks // 2)
+    chosen = np.r_[chosen, _highest(clean, margins[clean], landmarks - len(chosen))]
+    signed_costs = cost * np.r_[toxic_uses, -clean_uses]
+    return _solve(vocabulary[np.r_[toxic, clean]], signed_costs, vocabulary[chosen])
+
+
+def _constant(margin: float) -> Machine:
+    return Machine(KernelSum.of([], np.zeros(0)), margin)
 
 
 def _highest(items: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
@@ -191,21 +259,25 @@ def _highest(items: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
 
 
 class _Usage:
-    """In how many toxic and clean documents each word occurs, which tells their sentences apart.
+    """In how many toxic documents each word occurs, and how often in clean ones.
 
     A word *is telling* if it favours toxic documents more than any word would by chance, and *is
-    harmless* if it does not clearly favour them.
+    harmless* if it does not clearly favour them. Only uses between new neighbours count, or the
+    copies of one toxic document would make all its words telling.
     """
 
     def __init__(self, sentences: _Worded, document_of: np.ndarray, in_toxic: np.ndarray):
         self.vocabulary, words, lengths = sentences
         size, toxic_side = len(self.vocabulary), np.repeat(in_toxic, lengths)
         uses = np.repeat(document_of, lengths) * size + words
-        self.in_toxic, self.in_clean = (
-            np.bincount(np.unique(uses[side], return_counts=True)[0] % size, minlength=size)
-            for side in (toxic_side, ~toxic_side)
+        clean = distinct_values(uses[~toxic_side])
+        self.clean_uses = _Examples(clean % size, clean // size, np.zeros(len(clean), bool))
+        new_toxic, new_clean = (
+            uses[side][_has_new_neighbours(words[side])] for side in (toxic_side, ~toxic_side)
         )
-        self.odds = self.in_toxic.sum() / self.in_clean.sum()
+        self.in_toxic = np.bincount(distinct_values(new_toxic) % size, minlength=size)
+        self.in_clean = np.bincount(new_clean % size, minlength=size)
+        self.odds = len(new_toxic) / len(new_clean)
         self.is_harmless = self.in_toxic <= _CLEAR_ODDS_RATIO * self.odds * self.in_clean
         surprise = self._surprise(self.in_toxic, self.in_clean)
         self.is_telling = ~self.is_harmless & (surprise > np.log(size))
@@ -226,9 +298,15 @@ class _Usage:
         )
 
 
-def _solve(
-    words: np.ndarray, signed_costs: np.ndarray, landmarks: np.ndarray
-) -> tuple[KernelSum, float]:
+def _has_new_neighbours(words: np.ndarray) -> np.ndarray:
+    """Whether each word follows its predecessor, and precedes its successor, for the first time."""
+    pairs = words[:-1].astype(np.int64) << 32 | words[1:]
+    is_new = np.zeros(len(pairs), bool)
+    is_new[np.unique(pairs, return_index=True)[1]] = True
+    return np.r_[True, is_new] & np.r_[is_new, True]
+
+
+def _solve(words: np.ndarray, signed_costs: np.ndarray, landmarks: np.ndarray) -> Machine:
     """An SVM with squared hinge loss, on the Nyström features ``K(words, landmarks) K^(-1/2)``."""
     eigenvalues, eigenvectors = np.linalg.eigh(kernel_matrix(landmarks, landmarks))
     stable = eigenvalues > 1e-4
@@ -244,18 +322,25 @@ def _solve(
         return value, np.r_[normal + pulls @ features, pulls.sum()]
 
     solution = minimise(loss, np.zeros(features.shape[1] + 1), tolerance=1e-5)
-    return KernelSum.of(landmarks, whitening @ solution[:-1]), solution[-1]
+    return Machine(KernelSum.of(landmarks, whitening @ solution[:-1]), solution[-1])
 
 
-def _calibrate(margins: np.ndarray, sample: LabelledSample, documents: np.ndarray) -> np.ndarray:
-    """Platt's sigmoid from the margins of these documents to their labels: its slope and offset."""
+def _calibrate(
+    evidence: np.ndarray, sample: LabelledSample, documents: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The slopes and offset of the sigmoid from these documents' margins to their labels."""
     toxic, weights = sample.labels[documents] > 0, sample.weights[documents]
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
+    features = np.c_[evidence, np.ones(len(evidence))]
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        odds = parameters[0] * margins + parameters[1]
+        odds, shifts = features @ parameters, parameters - _PRIOR_SIGMOID
         errors = weights * (sigmoid(odds) - targets)
-        value = weights @ (np.logaddexp(0, odds) - targets * odds)
-        return value, np.r_[errors @ margins, errors.sum()]
-
-    return minimise(loss, np.array([1.0, 0.0]))
+        value = weights @ (np.logaddexp(0, odds) - targets * odds) + _PRIOR_FIRMNESS @ shifts**2 / 2
+        return value, errors @ features + _PRIOR_FIRMNESS * shifts
+
+    *slopes, offset = minimise(loss, _PRIOR_SIGMOID)
+    # A second insult must never excuse the first.
+    if slopes[1] < 0:
+        return _calibrate(evidence * [1, 0], sample, documents)
+    return np.array(slopes), offset
