@@ -189,9 +189,8 @@ def _compare_windows(shard: pa.Table, threshold: float, window: int) -> dict:
     for rows, matrix in _by_length(shard.sort_by("rank")):
         pairs = []
         for start in range(0, len(matrix), window):
-            linked = matrix[start : start + window] @ matrix[
-                start : start + 2 * window
-            ].T >= threshold
+            within_reach = matrix[start : start + 2 * window]
+            linked = within_reach[:window] @ within_reach.T >= threshold
             pairs.append(np.argwhere(np.tril(np.triu(linked, 1), window)) + start)
         nodes = rows["node"].to_numpy()
         roots = nodes[least_connected(*np.concatenate(pairs).T, len(nodes))]

@@ -66,9 +66,8 @@ def compare_in_tiles(
         *columns,
     )
     # Tiles cost far more than their bytes suggest, so their partitions are not to be coalesced.
-    together = tiled.repartition(
-        parallelism(dealt.sparkSession), *_TILE
-    ).sortWithinPartitions(_TILE)
+    tasks = parallelism(dealt.sparkSession)
+    together = tiled.repartition(tasks, *_TILE).sortWithinPartitions(_TILE)
 
     def each_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (pair for blocks in _tiles(batches) for pair in compare(*blocks))
