@@ -53,5 +53,22 @@ def test_pairs_at_the_threshold_are_recalled_and_those_below_never_linked(sessio
     assert_same_rows(unnamed, [(None, 1, -1, False), (None, 0, None, False)])
 
 
+def test_pairs_inside_a_dense_cluster_are_recalled(session, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "_BLOCK_VECTORS", 200)
+    random = np.random.default_rng(2)
+    centre = random.standard_normal(64)
+    # A third of the rows have a mutual cosine of about 0.9: close together, but not linked.
+    cluster = [_turned(centre, math.sqrt(0.9), random) for _ in range(2000)]
+    partners = [_turned(vector, 0.9501, random) for vector in cluster[:300]]
+    vectors = np.array([*cluster, *partners, *random.standard_normal((3700, 64))])
+    embeddings = documents(session, list(enumerate(vectors.tolist())), _SCHEMA)
+    found = sorted(find_duplicate_vectors(embeddings, window=16).collect())
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_links = np.array([np.count_nonzero(units @ unit >= 0.95) - 1 for unit in units])
+    missed = n_links - [row.n_links for row in found]
+    assert missed.min() == 0 and missed.sum() <= 0.005 * n_links.sum()
+
+
 def test_larger_tables_get_more_passes():
     assert passes_needed(10**4, 0.95, 128, 1e-3) < passes_needed(10**9, 0.95, 128, 1e-3) < 100

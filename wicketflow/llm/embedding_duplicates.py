@@ -4,6 +4,10 @@ In each pass, a vector's key says on which side of each of 63 random hyperplanes
 that key puts vectors at a small angle close together. Each is compared with a fixed number of
 successors, and the verified pairs of all passes are united into components.
 
+There are enough passes for a linked pair to share a prefix of its keys in one of them. Where more
+vectors have that prefix than a window holds, those that are still in different components are all
+compared, in tiles. So the chance of missing a pair does not grow with the crowd around it.
+
 A window sees only part of a large group, so the links within each component are then counted
 exactly. Vectors within half the greatest allowed angle of their component's centre are all linked,
 by the triangle inequality. Only the others have to be compared, which is done in tiles.
@@ -46,8 +50,9 @@ def find_duplicate_vectors(
 
     Vectors (``embedding``) are linked if their cosine, in double precision, is at least
     ``threshold``. No link is false. There are enough passes to miss a pair right at the threshold
-    with about ``miss_rate``. ``n_links`` counts the other rows that a row is linked with.
-    ``component_id`` is the least id that links lead to, and marks the ``kept`` one.
+    with at most ``miss_rate``, however crowded the vectors are. ``n_links`` counts the other rows
+    that a row is linked with. ``component_id`` is the least id that links lead to, and marks the
+    ``kept`` one.
 
     A vector that is null, empty or zero, or has a null or non-finite component, has no links, nor
     have two of different lengths. Repeated rows are linked and get equal results. A null id is
@@ -69,14 +74,17 @@ def find_duplicate_vectors(
     )
     vectors = _distinct_vectors(rows)
 
-    passes = passes_needed(vectors.count(), threshold, window, miss_rate)
-    compare = partial(_window_links, vectors, threshold=threshold, window=window, seed=seed)
+    count = vectors.count()
+    passes = range(passes_needed(count, threshold, window, miss_rate))
+    steps = [passes[first : first + passes_at_once] for first in passes[::passes_at_once]]
+    keys = {step: _keys(vectors, step, seed) for step in steps}
     links = union_all(
-        store(compare(range(passes)[first : first + passes_at_once]))
-        for first in range(0, passes, passes_at_once)
+        store(_window_links(vectors, keys[step], step, threshold, window)) for step in steps
     )
+    crowds = _crowds(union_all(keys.values()), _prefix_bits(count, window), window)
+    groups = _united_in_crowds(union_find(links), crowds, vectors, steps, threshold)
     unit = _unit(F.col("vector").cast("array<double>"))
-    members = store(vectors.join(union_find(links), "node").withColumn("unit", unit).drop("vector"))
+    members = store(vectors.join(groups, "node").withColumn("unit", unit).drop("vector"))
 
     known = vectors.join(_components(members, threshold), "node", "left").select(
         "print",
@@ -93,12 +101,16 @@ def find_duplicate_vectors(
 
 
 def passes_needed(vectors: int, threshold: float, window: int, miss_rate: float) -> int:
-    """A pair meets if it shares a prefix of its keys that fewer than ``window`` vectors have."""
-    prefix_bits = max(math.log2(max(vectors, 1) / window), 0) + 1
-    meets = (1 - math.acos(threshold) / math.pi) ** prefix_bits
+    """A pair meets, in a window or in a tile, if its keys of one pass have the same prefix."""
+    meets = (1 - math.acos(threshold) / math.pi) ** _prefix_bits(vectors, window)
     return math.ceil(math.log(miss_rate) / math.log1p(-meets))
 
 
+def _prefix_bits(vectors: int, window: int) -> int:
+    """So many that evenly spread vectors with one prefix would fill at most half a window."""
+    return math.ceil(math.log2(max(vectors / window, 1))) + 1
+
+
 def _is_usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda x: F.isnotnull(x) & (F.abs(x) < math.inf))
     return finite & F.exists(vector, lambda x: x != 0)
@@ -137,20 +149,28 @@ def _by_length(rows: _Rows) -> Iterator[tuple[_Rows, np.ndarray]]:
     lengths = pc.list_value_length(rows["vector"])
     for length in lengths.unique():
         alike = rows.filter(pc.equal(lengths, length))
-        matrix = pc.list_flatten(alike["vector"]).to_numpy().astype(float).reshape(len(alike), -1)
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-        yield alike, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        yield alike, _unit_rows(pc.list_flatten(alike["vector"]).to_numpy().reshape(len(alike), -1))
 
 
-def _window_links(
-    vectors: DataFrame, passes: range, threshold: float, window: int, seed: int
-) -> DataFrame:
-    """Links that connect what these passes verify. Only keys are sorted; vectors follow by rank."""
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    matrix = vectors.astype(float)
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _keys(vectors: DataFrame, passes: range, seed: int) -> DataFrame:
+    """The ``key`` of each ``node`` in each of these passes."""
     project = partial(_projection_keys, passes=passes, seed=seed)
     narrow = vectors.select("node", F.col("print.node").alias("tie"), "vector")
-    keys = store(
+    return store(
         map_partitions(narrow, project, "pass long, length long, key long, tie long, node long")
     )
+
+
+def _window_links(
+    vectors: DataFrame, keys: DataFrame, passes: range, threshold: float, window: int
+) -> DataFrame:
+    """Links that connect what these passes verify. Only keys are sorted; vectors follow by rank."""
     ranked = running(keys, ["pass"], ["length", "key", "tie"], rank=count_so_far())
     places = ranked.groupBy("node").agg(F.collect_list(F.struct("pass", "rank")).alias("places"))
 
@@ -198,6 +218,55 @@ def _compare_windows(shard: pa.Table, threshold: float, window: int) -> dict:
     return dict(zip("ab", np.ascontiguousarray(np.concatenate(links, axis=1))))
 
 
+def _crowds(keys: DataFrame, prefix_bits: int, window: int) -> DataFrame:
+    """As one ``group``, the nodes that share a prefix in a ``pass``, if they overfill a window."""
+    prefix = F.shiftright("key", _KEY_BITS - prefix_bits)
+    placed = keys.select("pass", "node", F.xxhash64("pass", "length", prefix).alias("group"))
+    crowded = placed.groupBy("group").count().where(F.col("count") > window).drop("count")
+    return salted_join(placed, crowded, ["group"], "inner", spread_by=["node"])
+
+
+def _united_in_crowds(
+    groups: DataFrame, crowds: DataFrame, vectors: DataFrame, steps: list[range], threshold: float
+) -> DataFrame:
+    """``groups`` as they are once all pairs within each crowd have been verified.
+
+    The members of a crowd are labelled by their group so far. The most common label is settled.
+    """
+    grouped = crowds.join(groups.toDF("node", "label"), "node", "left")
+    labelled = store(grouped.withColumn("label", F.coalesce("label", "node")))
+    if labelled.isEmpty():
+        return groups
+    sizes = labelled.groupBy("group", "label").count()
+    common = sizes.groupBy("group").agg(F.max(F.struct("count", "label"))["label"].alias("common"))
+    members = store(
+        salted_join(labelled, common, ["group"], "inner", spread_by=["node"])
+        .withColumns({"is_open": F.col("label") != F.col("common"), "weight": F.lit(1)})
+        .drop("common")
+    )
+    dealt = store(deal_into_blocks(members, _BLOCK_VECTORS))
+    connect = partial(_connect_labels, threshold=threshold)
+
+    def verified(passes: range) -> DataFrame:
+        due = dealt.where(F.col("pass").isin(*passes)).join(vectors, "node")
+        return store(compare_in_tiles(due, ["label", "vector"], connect, ("a", "b")))
+
+    links = union_all(map(verified, steps))
+    return groups if links.isEmpty() else union_find(links.union(groups))
+
+
+def _connect_labels(
+    first: list[tuple], second: list[tuple] | None, threshold: float
+) -> Iterator[tuple[int, int]]:
+    """Enough pairs of labels to connect the vectors of a tile that are linked."""
+    labels, vectors = map(np.array, zip(*first, *(second or ())))
+    names, places = np.unique(labels, return_inverse=True)
+    matrix, others = _unit_rows(vectors), len(first) if second else 0
+    a, b = np.nonzero(matrix[: len(first)] @ matrix[others:].T >= threshold)
+    roots = names[least_connected(places[a], places[others + b], len(names))]
+    return zip(names[names != roots], roots[names != roots])
+
+
 def _centres(members: DataFrame) -> DataFrame:
     """The mean direction of each ``group``."""
     return (
