@@ -1,6 +1,7 @@
 """Near-duplicate documents and lines against comparing every pair."""
 
 from functools import partial
+from inspect import signature
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_meets_specification, assert_same_rows
 from tests.llm.corpus import ODD_ROWS, components, documents, least_id, lower_ascii, prose, split
-from wicketflow.llm import banding, near_duplicates, verification
+from wicketflow.llm import banding, line_dedup, near_duplicates, verification
 from wicketflow.llm.banding import Banding
 from wicketflow.llm.line_dedup import drop_repeated_lines, line_signatures
 from wicketflow.llm.near_duplicates import circulant_signature, find_near_duplicates, word_shingles
@@ -145,3 +146,13 @@ def test_lines_at_the_threshold_share_a_bucket_as_often_as_promised(length):
     shorter = [line[: (length - 4) * 8 // 10 + 4] for line in lines]
     a, b = (tuned.buckets(line_signatures(some, 5, tuned.coordinates)) for some in (lines, shorter))
     assert (a == b).any(axis=1).mean() > 0.98
+
+
+@pytest.mark.parametrize("length", [24, 104, 1004])
+def test_by_default_hardly_any_lines_at_the_threshold_go_uncompared(length):
+    miss_rate = signature(drop_repeated_lines).parameters["miss_rate"].default
+    random, tuned = Random(1), Banding.tuned(0.8, miss_rate, line_dedup._MOST_COORDINATES)
+    lines = ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=length)) for _ in range(10_000)]
+    shorter = [line[: (length - 4) * 8 // 10 + 4] for line in lines]
+    a, b = (tuned.buckets(line_signatures(some, 5, tuned.coordinates)) for some in (lines, shorter))
+    assert (a != b).all(axis=1).mean() < 0.002

@@ -34,7 +34,7 @@ _STEP, _FINISH = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 
 
 def drop_repeated_lines(
-    docs: DataFrame, shingle_chars: int = 5, threshold: float = 0.8, miss_rate: float = 0.01
+    docs: DataFrame, shingle_chars: int = 5, threshold: float = 0.8, miss_rate: float = 7e-4
 ) -> DataFrame:
     """Each document with its repeated lines taken out of ``text``, ``n_lines`` and ``n_removed``.
 
