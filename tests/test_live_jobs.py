@@ -119,6 +119,16 @@ def test_late_events_are_counted_one_by_one(job, arrive, caplog):
     assert "dropped 1000 late rows" in caplog.text
 
 
+def test_late_events_are_all_counted_however_many_windows_they_span(job, arrive):
+    backlog = [_ball(-15 * number, 1) for number in range(20_000)]
+    for deliveries in ([[_ball(60, 1)]], [backlog, backlog[:500] + [_ball(59, 1)] * 7]):
+        for balls in deliveries:
+            arrive("feed_messages", balls)
+        supervise(job, {"batting": windows.start_batting_windows(job)})
+    assert trigger_history(job.spark, job.checkpoint).agg(F.sum("late_rows")).first()[0] == 20_500
+    assert_same_rows(_runs_per_window(job), [(at(45), 7), (at(60), 1)])
+
+
 def test_more_triggers_are_recorded_than_spark_remembers(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.numRecentProgressUpdates", "5")

@@ -12,11 +12,11 @@ from wicketflow.schemas import BATTING, RATE_TYPE, WINDOW_BOUNDS, Discipline
 
 CLOCK = "event_clock"
 
-# Each trigger reports under this name how many events it had for each end of a window. The counts
-# are exact unless one batch spans thousands of ends, as only a backlog does; and none of that is
-# late.
+# Each trigger reports under this name how many events (y) each task had for each end of a window
+# (x). A histogram merges bins only when it has too many, and no list in the JVM can exceed this
+# number, so the counts are exact. Only the bins in use take memory.
 WINDOW_ARRIVALS = "window_arrivals"
-_REPORTED_ENDS = 8_192
+_ALL_ENDS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,8 @@ def _in_live_windows(events: DataFrame, windowing: Windowing) -> DataFrame:
     placed = with_lateness_limit(events, windowing.lateness).withColumn(
         "window", F.window(CLOCK, windowing.length, windowing.slide)
     )
-    per_end = f"approx_top_k(unix_micros(window.end), {_REPORTED_ENDS}, {_REPORTED_ENDS})"
-    placed = placed.observe(WINDOW_ARRIVALS, F.expr(per_end).alias("per_end"))
+    per_end = F.histogram_numeric(F.unix_micros("window.end"), F.lit(_ALL_ENDS))
+    placed = placed.observe(WINDOW_ARRIVALS, per_end.alias("per_end"))
     start = F.unix_micros("window.start")
     into_window, length = epoch_micros("event_time") - start, F.unix_micros("window.end") - start
     earlier_by = F.pmod(into_window, length) - into_window

@@ -141,7 +141,7 @@ class ProgressLog(StreamingQueryListener):
         if not dropped or not arrivals:
             return dropped
         limit = (self._watermark_before(name, report) - _EPOCH) // timedelta(microseconds=1)
-        return sum(end["count"] for end in arrivals["per_end"] if end["item"] <= limit)
+        return sum(int(end["y"]) for end in arrivals["per_end"] if end["x"] <= limit)
 
     def _watermark_before(self, name: str, report: dict) -> datetime:
         if name not in self._last_recorded and self.table.exists():
