@@ -318,6 +318,39 @@ def test_a_copy_is_recognised_after_a_restart_and_an_old_event_is_late(job, arri
     assert_same_rows(passed_on.select("event_time"), [[at(0)], [at(30)], [at(31)]])
 
 
+def test_a_backlog_is_paired_without_becoming_state(job, arrive):
+    arrive("batting_events", [_event(minute) for minute in (0, *range(121))])
+    arrive("bowling_events", [*map(_event, range(101)), _event(500, match_id=None)])
+    query = events.start_delivery_pairs(job)
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 36 + 16
+
+    arrive("batting_events", map(_event, (3, 86)))
+    arrive("bowling_events", map(_event, (3, 101)))
+    pairs = job.finish(events.start_delivery_pairs(job), "delivery_pairs")
+    assert_same_rows(pairs.select("event_time"), [[at(minute)] for minute in (0, 86, *range(102))])
+
+
+def test_a_backlog_whose_write_stops_half_way_is_paired_once(job, arrive):
+    move = files.move
+
+    def move_and_fail(spark, path, destination):
+        move(spark, path, destination)
+        if path.startswith(job.folder.root):
+            raise OSError("this move fails on purpose")
+
+    for table in ("batting_events", "bowling_events"):
+        arrive(table, map(_event, (-(10**8), 0, 60)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "move", move_and_fail)
+        with pytest.raises(StreamingQueryException, match="on purpose"):
+            events.start_delivery_pairs(job).awaitTermination()
+    for table in ("batting_events", "bowling_events"):
+        arrive(table, map(_event, (0, 50, 600)))
+    pairs = job.finish(events.start_delivery_pairs(replace(job, start=LATEST)), "delivery_pairs")
+    assert_same_rows(pairs.select("event_time"), [[at(m)] for m in (-(10**8), 0, 50, 60, 600)])
+
+
 def test_flooded_balls_are_spread_and_paired_whichever_side_comes_first(job, arrive):
     for batted, bowled, copies in ((0, 1, 2000), (1, 0, 1)):
         arrive("batting_events", [_event(batted, runs=1)] * copies)

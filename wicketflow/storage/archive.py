@@ -17,17 +17,17 @@ _DAY = "received_day"
 class Archive:
     """The table ``<name>.parquet`` of a store, which batch jobs can read and streams can follow."""
 
-    def __init__(self, store: FolderStore, name: str):
-        self.spark = store.spark
+    def __init__(self, store: FolderStore, name: str, by_day: bool = True):
+        self.spark, self.by_day = store.spark, by_day
         self.path, self.incoming = store.path(f"{name}.parquet"), store.path(f"incoming/{name}")
         if files.exists(self.spark, f"{self.path}/_spark_metadata"):
             raise FileExistsError(f"Readers of {self.path} see only what its file sink has logged.")
         files.make_folder(self.spark, self.path)
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows with a ``received_at``, unless a batch with this label was added before."""
+        """Add rows, unless a batch with this label was added. Days go by their ``received_at``."""
         batch = self._written(label) or self._write(rows, label)
-        for day in self._visible(batch):
+        for day in self._visible(batch) if self.by_day else [""]:
             files.make_folder(self.spark, f"{self.path}/{day}")
             for file in self._visible(f"{batch}/{day}"):
                 files.move(self.spark, f"{batch}/{day}/{file}", f"{self.path}/{day}/{file}")
@@ -40,9 +40,10 @@ class Archive:
 
     def _write(self, rows: DataFrame, label: str) -> str:
         attempt = new_folder(f"{self.incoming}/{label}")
-        by_day = rows.withColumn(_DAY, F.to_date("received_at")).hint("rebalance", _DAY)
-        writer = by_day.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(_DAY).parquet(attempt)
+        if self.by_day:
+            rows = rows.withColumn(_DAY, F.to_date("received_at")).hint("rebalance", _DAY)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy([_DAY] if self.by_day else []).parquet(attempt)
         return attempt
 
     def _visible(self, folder: str) -> list[str]:

@@ -1,5 +1,7 @@
 """Live jobs that pass events on: landing them, removing copies, and pairing them by ball."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +13,15 @@ from wicketflow.runtime import concurrently
 from wicketflow.schemas import ARCHIVES, DISCIPLINES
 from wicketflow.storage import Location, read_table
 from wicketflow.storage.archive import Archive
+from wicketflow.streaming.backlog import settle_backlog, unsettled_events
 from wicketflow.streaming.job import LiveJob, TableStream
 
 _EVENT_IDENTITY = ["player_name", "runs", "balls", "match_id", "event_time", "event_type"]
 _BALL = ["match_id", "event_time"]
+_PAIRED_COLUMNS = {
+    "batting": ["player_name", "runs"],
+    "bowling": ["bowler_name", "wickets", "runs_conceded"],
+}
 
 
 def start_feed_landing(job: LiveJob) -> StreamingQuery:
@@ -78,28 +85,47 @@ def start_delivery_pairs(job: LiveJob, archive: Location | None = None) -> Strea
 
     The moment is part of the join key, so a busy match spreads over all tasks by itself. Where the
     job begins with the backlog in ``archive``, balls that were re-sent in floods are salted too.
+    Of a backlog, only the events whose partner may still come in time are kept as state.
     """
     stream = job.stream("delivery_pairs")
-    flooded = _flooded_balls(stream, archive)
+    pair = partial(_pairs, flooded=_flooded_balls(stream, archive))
+
+    def append(pairs: DataFrame, label: str) -> None:
+        Archive(job.folder, stream.table, by_day=False).append(pairs, label)
+
+    backlog = [
+        stream.events(kind).select("event_id", *_BALL, *columns).where(F.isnotnull("match_id"))
+        for kind, columns in _PAIRED_COLUMNS.items()
+    ]
+    horizon = settle_backlog(stream, backlog, partial(pair, on=_BALL), append)
+    batting, bowling = (
+        with_lateness_limit(unsettled_events(stream, kind, horizon), job.windowing.lateness)
+        for kind in _PAIRED_COLUMNS
+    )
+    pairs = pair(batting, bowling, on=[*_BALL, CLOCK])
+    if horizon is None:
+        return stream.append(pairs)
+    # Spark's file sink would hide the settled pairs, which are not in its log.
+    return stream.for_each_batch(pairs, append, mode="append")
+
 
+def _pairs(batting: DataFrame, bowling: DataFrame, on: list[str], flooded: list[Row]) -> DataFrame:
     def salts(kind: str) -> tuple[Column, Column]:
         hot = {ball.key_hash: ball.shares for ball in flooded if ball.kind == kind}
         return salt_columns(F.xxhash64(*_BALL), hot, spread_by=["event_id"])
 
-    def side(kind: str, other: str, *columns: str) -> DataFrame:
+    def side(events: DataFrame, kind: str, other: str) -> DataFrame:
         (own_salt, _), (_, all_salts) = salts(kind), salts(other)
-        return with_lateness_limit(stream.events(kind), job.windowing.lateness).select(
+        return events.select(
             F.col("event_id").alias(f"{kind}_event_id"),
             own_salt.alias(f"{kind}_salt"),
             all_salts.alias(f"{other}_salt"),
-            *_BALL,
-            CLOCK,
-            *columns,
+            *on,
+            *_PAIRED_COLUMNS[kind],
         )
 
-    batting = side("batting", "bowling", "player_name", "runs")
-    bowling = side("bowling", "batting", "bowler_name", "wickets", "runs_conceded")
-    pairs = batting.join(bowling, [*_BALL, CLOCK, "batting_salt", "bowling_salt"]).select(
+    faced, bowled = side(batting, "batting", "bowling"), side(bowling, "bowling", "batting")
+    return faced.join(bowled, [*on, "batting_salt", "bowling_salt"]).select(
         "batting_event_id",
         "bowling_event_id",
         "match_id",
@@ -110,7 +136,6 @@ def start_delivery_pairs(job: LiveJob, archive: Location | None = None) -> Strea
         "wickets",
         (F.col("runs_conceded").cast("long") - F.col("runs")).alias("extras"),
     )
-    return stream.append(pairs)
 
 
 def stream_feed_landing(

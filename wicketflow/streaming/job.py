@@ -93,7 +93,9 @@ class TableStream:
             raise FileExistsError(f"A stream would hide the rows that are already in {path}.")
         return self._writer(rows).format("parquet").partitionBy(*partition_by).start(path)
 
-    def for_each_batch(self, changes: DataFrame, write: BatchWriter) -> StreamingQuery:
+    def for_each_batch(
+        self, changes: DataFrame, write: BatchWriter, mode: str = "update"
+    ) -> StreamingQuery:
         """Start calling ``write(rows, label)`` with the rows that each batch changes.
 
         An error in ``write`` stops the query before the batch is committed. After a restart the
@@ -113,7 +115,7 @@ class TableStream:
         # Spark cannot reliably cache a batch that remembers how it was sorted and partitioned.
         # This coalesce merges nothing, but makes the batch forget both.
         writer = self._writer(changes.coalesce(_ALL_PARTITIONS))
-        query = writer.outputMode("update").foreachBatch(write_batch).start()
+        query = writer.outputMode(mode).foreachBatch(write_batch).start()
         query_id.set_result(query.id)
         return query
 

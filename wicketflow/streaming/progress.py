@@ -15,6 +15,7 @@ from wicketflow.functions.rates import ratio
 from wicketflow.functions.times import from_instant, micros_between
 from wicketflow.operators.windows import WINDOW_ARRIVALS
 from wicketflow.storage import FolderStore, FolderTable
+from wicketflow.streaming.backlog import BEFORE_HORIZON
 from wicketflow.streaming.job import LiveJob, await_all
 
 log = logging.getLogger(__name__)
@@ -134,10 +135,14 @@ class ProgressLog(StreamingQueryListener):
         """The events that a trigger dropped, once for each closed window that they belong to.
 
         Spark counts them after summing some together, so window jobs report their own counts. It
-        holds them against the watermark of the trigger before.
+        holds them against the watermark of the trigger before. Events before the horizon of a
+        backlog never reach the state, and are late in every trigger but the first.
         """
         dropped = sum(state["numRowsDroppedByWatermark"] for state in report["stateOperators"])
-        arrivals = report.get("observedMetrics", {}).get(WINDOW_ARRIVALS)
+        observed = report.get("observedMetrics", {})
+        if report["batchId"] > 0:
+            dropped += sum(metrics.get(BEFORE_HORIZON, 0) for metrics in observed.values())
+        arrivals = observed.get(WINDOW_ARRIVALS)
         if not dropped or not arrivals:
             return dropped
         limit = (self._watermark_before(name, report) - _EPOCH) // timedelta(microseconds=1)
