@@ -318,6 +318,20 @@ def test_a_copy_is_recognised_after_a_restart_and_an_old_event_is_late(job, arri
     assert_same_rows(passed_on.select("event_time"), [[at(0)], [at(30)], [at(31)]])
 
 
+def test_a_backlog_loses_its_copies_without_becoming_state(job, arrive):
+    arrive("batting_events", [_event(minute) for minute in range(101)] * 2)
+    query = events.start_batting_deduplication(job)
+    supervise(job, {"distinct": query})
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 16
+
+    arrive("batting_events", [_event(minute) for minute in (3, 84.5, 85, 86, 86.5, 100, 101)])
+    supervise(job, {"distinct": events.start_batting_deduplication(job)})
+    passed_on = job.target.read("distinct_batting_events").select("event_time")
+    assert_same_rows(passed_on, [[at(minute)] for minute in (*range(102), 86.5)])
+    triggers = trigger_history(job.spark, job.checkpoint).where("input_rows > 0")
+    assert_same_rows(triggers.select("input_rows", "late_rows"), [(202, 0), (7, 3)])
+
+
 def test_a_backlog_is_paired_without_becoming_state(job, arrive):
     arrive("batting_events", [_event(minute) for minute in (0, *range(121))])
     arrive("bowling_events", [*map(_event, range(101)), _event(500, match_id=None)])

@@ -46,18 +46,22 @@ def start_batting_deduplication(job: LiveJob) -> StreamingQuery:
     """Append each batting event to ``distinct_batting_events`` the first time it is seen.
 
     ``dropDuplicates`` would shuffle all copies of an event to one task, whereas an aggregation
-    folds them first. An event is new as long as all its copies have come in one batch.
+    folds them first. An event is new as long as all its copies have come in one batch. Of a
+    backlog, only the events within the lateness limit of its end are kept as state.
     """
     stream = job.stream("distinct_batting_events")
+    append = job.folder.table(stream.table).append
+    backlog = stream.events("batting").select(_EVENT_IDENTITY)
+    horizon = settle_backlog(stream, [backlog], lambda events: events.distinct(), append)
     new_events = (
-        with_lateness_limit(stream.events("batting"), job.windowing.lateness)
+        with_lateness_limit(unsettled_events(stream, "batting", horizon), job.windowing.lateness)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(CLOCK, *_EVENT_IDENTITY)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
         .select(_EVENT_IDENTITY)
     )
-    return stream.for_each_batch(new_events, job.folder.table(stream.table).append)
+    return stream.for_each_batch(new_events, append)
 
 
 def _flooded_balls(stream: TableStream, archive: Location | None) -> list[Row]:
