@@ -2,10 +2,13 @@
 
 from collections import defaultdict
 from datetime import date
+from random import Random
 
-from tests.comparison import fetch
+from tests.comparison import assert_same_rows, fetch
 from tests.tables import add_rows, at
+from wicketflow.analysis import commentary
 from wicketflow.analysis.commentary import match_commentary
+from wicketflow.runtime import materialize
 from wicketflow.schemas import ARCHIVES
 
 
@@ -91,3 +94,45 @@ def test_two_balls_in_one_second_and_a_third_innings_are_told(spark, tmp_path):
     assert not any("Bo" in line.commentary or "Cy" in line.commentary for line in lines)
     assert lines[3].commentary == "That is 50 for Ada, from 3 balls."
     assert lines[-2].commentary == "Innings 3 closes on 12."
+
+
+def test_balls_that_are_not_told_are_not_written(spark, tmp_path, monkeypatch):
+    balls = [{"match_id": f"m{n % 100}", "event_time": at(n)} for n in range(3000)]
+    for table in ARCHIVES.values():
+        add_rows(tmp_path, table, balls if table.endswith("_events") else [])
+    add_rows(tmp_path, "batting_events", [{**balls[0], "runs": 4}])
+    session, written = spark.newSession(), []
+
+    def recording(rows):
+        stored = materialize(rows)
+        if rows.sparkSession is session:
+            written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(commentary, "materialize", recording)
+    assert match_commentary(session, tmp_path).count() == 201
+    assert sum(written) == 1 + 201
+
+
+def test_a_match_is_told_alike_whether_or_not_it_is_spread_out(spark, tmp_path, monkeypatch):
+    random = Random(0)
+    choices = {
+        "match_id": ["m", "m", "n", None],
+        "event_time": [None, *map(at, range(150))],
+        "player_name": ["Ada", "Ada", "Al", "", None],
+        "bowler_name": ["Bo", "Bo", "Cy", None],
+        "runs": [None, -4, 0, 1, 4, 6, 30],
+        "wickets": [None, 0, 1],
+    }
+    for table in ARCHIVES.values():
+        rows = [{name: random.choice(some) for name, some in choices.items()} for _ in range(500)]
+        add_rows(tmp_path, table, rows + rows[:50] if table.endswith("_events") else [])
+
+    def all_matches(events, match_hash):
+        return {key: 2 for (key,) in events.select(match_hash).collect()}
+
+    monkeypatch.setattr(commentary, "hot_keys", all_matches)
+    spread = match_commentary(spark, tmp_path)
+    monkeypatch.setattr(commentary, "hot_keys", lambda events, match_hash: {})
+    assert_same_rows(match_commentary(spark, tmp_path), spread)
+    assert {"boundary", "milestone", "wicket"} < {line.kind for line in spread.collect()}

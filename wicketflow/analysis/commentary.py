@@ -1,11 +1,14 @@
 """Commentary in plain English, filled in from what the archives record about each match."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wicketflow.functions.names import is_named
 from wicketflow.functions.rates import OVERS_PER_INNINGS, projected_total
-from wicketflow.operators.joins import union_all
+from wicketflow.operators.cleaning import has_all
+from wicketflow.operators.joins import hot_keys, union_all
 from wicketflow.operators.matches import (
     EVENT_ORDER,
     current_details,
@@ -37,6 +40,7 @@ _WICKETS = (
 )
 
 _SECOND = ["match_id", "event_time"]
+_TOLD = ["player_name", "bowler_name", "runs", "wickets", "score", "faced", "milestone"]
 _MILESTONE_STEP = 50
 _OVERS_BETWEEN_SCORES = 5
 
@@ -110,27 +114,78 @@ def _notable_balls(batting: DataFrame, bowling: DataFrame) -> DataFrame:
 
     The two sides of a ball share only their match and second. An opponent is therefore named only
     if all of the other side's events in that second agree on the name.
+
+    A match is worked out within one task, so that its events are shuffled once and only the notable
+    ones are written. Only a match too large for that, such as a placeholder id, is spread out.
     """
+    sides = (side.withColumn("is_faced", F.lit(side is batting)) for side in (batting, bowling))
+    events = union_all(sides).where(has_all(*_SECOND))
+    match_hash = F.xxhash64("match_id")
+    large = list(hot_keys(events, match_hash))
+    is_large = match_hash.isin(large)
+    parts = [_balls_of_whole_matches(events.where(~is_large))]
+    if large:
+        parts.append(_balls_of_spread_matches(batting.where(is_large), bowling.where(is_large)))
+    return materialize(union_all(part.select(*_SECOND, *_TOLD) for part in parts))
+
+
+def _balls_of_whole_matches(events: DataFrame) -> DataFrame:
+    is_faced = F.col("is_faced")
+    batter = Window.partitionBy("match_id", "is_faced", "player_name").orderBy(EVENT_ORDER)
+    so_far = batter.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scored = without_resends(events.repartition("match_id")).withColumns(
+        {"score": F.zeroifnull(F.sum("runs").over(so_far)), "faced": F.count("*").over(so_far)}
+    )
+
+    def in_second(aggregate: Column) -> Column:
+        return aggregate.over(Window.partitionBy(_SECOND))
+
+    def own_or_agreed(name: str, is_own: Column) -> Column:
+        return F.when(is_own, F.col(name)).otherwise(_agreed(name, is_own, in_second))
+
+    latest_score = in_second(F.max_by("score", F.when(is_faced, F.col("event_id"))))
+    paired = scored.withColumns(
+        {
+            "milestone": _milestone(),
+            "player_name": own_or_agreed("player_name", is_faced),
+            "bowler_name": own_or_agreed("bowler_name", ~is_faced),
+            "score": F.when(is_faced, F.col("score")).otherwise(latest_score),
+        }
+    )
+    return paired.where(_is_notable_stroke() | (F.col("wickets") > 0))
+
+
+def _balls_of_spread_matches(batting: DataFrame, bowling: DataFrame) -> DataFrame:
     faced, bowled = (materialize(without_resends(events)) for events in (batting, bowling))
     figures = {"score": sum_so_far("runs"), "faced": count_so_far()}
     scored = materialize(running(faced, ["match_id", "player_name"], EVENT_ORDER, **figures))
-    score = F.col("score")
-    step = score - score % _MILESTONE_STEP
-    brought_up = is_named("player_name") & (step > 0) & (score - F.col("runs") < step)
 
-    strokes = scored.where(F.col("runs").isin(4, 6) | brought_up)
-    strokes = strokes.withColumn("milestone", F.when(brought_up, step))
-    bowlers = bowled.groupBy(_SECOND).agg(_agreed("bowler_name"))
+    def agreed(name: str) -> Column:
+        return _agreed(name, F.lit(True), lambda aggregate: aggregate).alias(name)
+
+    strokes = scored.withColumn("milestone", _milestone()).where(_is_notable_stroke())
+    bowlers = bowled.groupBy(_SECOND).agg(agreed("bowler_name"))
     batters = scored.groupBy(_SECOND).agg(
-        _agreed("player_name"), F.max_by(score, "event_id").alias("score")
+        agreed("player_name"), F.max_by("score", "event_id").alias("score")
     )
     wickets = bowled.where(F.col("wickets") > 0).join(batters, _SECOND, "left")
-    return materialize(union_all([strokes.join(bowlers, _SECOND, "left"), wickets]))
+    return union_all([strokes.join(bowlers, _SECOND, "left"), wickets])
+
+
+def _milestone() -> Column:
+    score = F.col("score")
+    step = score - score % _MILESTONE_STEP
+    return F.when(is_named("player_name") & (step > 0) & (score - F.col("runs") < step), step)
+
+
+def _is_notable_stroke() -> Column:
+    return F.col("runs").isin(4, 6) | F.isnotnull("milestone")
 
 
-def _agreed(name: str) -> Column:
-    is_agreed = (F.min(name) == F.max(name)) & F.every(F.isnotnull(name))
-    return F.when(is_agreed, F.min(name)).alias(name)
+def _agreed(name: str, has_say: Column, in_second: Callable[[Column], Column]) -> Column:
+    """The name that all events with a say give. ``in_second`` takes an aggregate over a second."""
+    least, greatest = in_second(F.min(name)), in_second(F.max(name))
+    return F.when((least == greatest) & in_second(F.every(F.isnotnull(name) | ~has_say)), least)
 
 
 def _ball_lines(balls: DataFrame) -> DataFrame:
