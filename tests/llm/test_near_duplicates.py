@@ -5,6 +5,7 @@ from inspect import signature
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,6 +130,19 @@ def test_a_crowded_bucket_sends_only_two_entries_to_its_own_shard():
     assert [len(batch["entries"][0].as_py()) // 16 for batch in (home, spare)] == [2, 1000]
 
 
+@pytest.mark.parametrize(("last", "shared"), [(192, []), (-64, [0, 2])])
+def test_a_shard_keeps_just_the_nodes_that_share_a_bucket(last, shared):
+    parcels = banding._parcels(np.arange(3), np.array([[-64], [128], [last]]), shards=1)
+    assert sorted(banding._shared_entries(pa.Table.from_batches(parcels))["node"]) == shared
+
+
+def test_all_candidates_but_few_other_texts_go_on_to_be_shuffled(session):
+    texts = session.range(20_000).select("id", F.xxhash64("id").alias("node"))
+    passed = texts.where(verification._may_be_among(texts.where("id < 1000"))).collect()
+    assert {row.id for row in passed} >= set(range(1000))
+    assert len(passed) < 2000
+
+
 @pytest.mark.parametrize("size", [10, 1000])
 def test_circulant_signatures_agree_as_often_as_the_sets_overlap(size):
     agreements = []

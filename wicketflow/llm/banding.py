@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wicketflow.llm.arrays import GOLDEN_RATIO, as_binaries, as_bytes, mix, ranges, runs
+from wicketflow.llm.arrays import GOLDEN_RATIO, as_binaries, as_bytes, distinct_values, mix, runs
 from wicketflow.llm.execution import map_partitions, map_shards, shard_count
 
 # A bucket's key ends in the number of its band, so that a set of bands fits into one 64-bit mask.
@@ -17,6 +17,7 @@ MOST_BANDS = 64
 _ENTRY = np.dtype([("bucket", "<i8"), ("node", "<i8")])
 _ENTRIES_AT_ONCE = 2**18
 _ENTRIES_PER_SHARD = 2**19
+_REPEAT_MARKS = 2**19
 
 # Turns the rows of a partition into nodes and their buckets, one row of buckets per node.
 Bucketing = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -95,21 +96,32 @@ def _parcels(nodes: np.ndarray, buckets: np.ndarray, shards: int) -> Iterator[pa
     order = np.argsort(keys)
     entries = np.empty(len(keys), _ENTRY)
     entries["bucket"], entries["node"] = keys[order], nodes[order // buckets.shape[1]]
-    _, crowds = runs(entries["bucket"])
+    surplus = np.flatnonzero(entries["bucket"][2:] == entries["bucket"][:-2]) + 2
+    is_witness = np.ones(len(entries), bool)
+    is_witness[surplus] = False
 
-    witnesses = entries[ranges(0, crowds) < 2]
+    witnesses = entries.compress(is_witness)
     homes = (witnesses["bucket"] >> 32) * shards >> 32
     firsts, counts = runs(homes)
     yield pa.record_batch(
         {"shard": homes[firsts] % shards, "entries": as_binaries(witnesses, counts)}
     )
-    if len(crowded := entries[np.repeat(crowds > 2, crowds)]):
+    if len(crowded := entries[distinct_values(np.r_[surplus - 2, surplus - 1, surplus])]):
         spare = np.bitwise_xor.reduce(nodes) % shards
         yield pa.record_batch({"shard": [spare], "entries": as_binaries(crowded, [len(crowded)])})
 
 
+def _may_repeat(buckets: np.ndarray) -> np.ndarray:
+    """The places of all repeated buckets and of few others. Values sort faster than places do."""
+    ordered = np.sort(buckets)
+    marked = np.zeros(_REPEAT_MARKS, bool)
+    marked[ordered[1:][ordered[1:] == ordered[:-1]] // MOST_BANDS & _REPEAT_MARKS - 1] = True
+    return np.flatnonzero(marked[buckets // MOST_BANDS & _REPEAT_MARKS - 1])
+
+
 def _shared_entries(shard: pa.Table) -> dict:
     entries = as_bytes(shard["entries"].combine_chunks())[0].view(_ENTRY)
+    entries = entries[_may_repeat(entries["bucket"])]
     order = np.argsort(entries["bucket"])
     buckets, nodes = entries["bucket"][order], entries["node"][order]
     firsts, counts = runs(buckets)

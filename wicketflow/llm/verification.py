@@ -19,7 +19,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketflow.llm.arrays import distinct_values, owners_of
@@ -31,6 +31,10 @@ from wicketflow.llm.union_find import union_find
 from wicketflow.operators.joins import salted_join
 
 _MOST_TEXTS_PER_BLOCK = 1024
+_MOST_BITMAP_WORDS = 2**20
+
+# Numbering a tile's shingles pays only if each text meets more than this many others.
+_FEW_TEXTS = 4
 
 
 @dataclass(frozen=True)
@@ -55,22 +59,42 @@ class Jaccard:
         numerator, denominator = self.ratio
         labels, bands, texts = zip(*first, *(second or ()))
         sets = list(map(distinct_values, self.shingles(list(texts))))
-        vocabulary = distinct_values(np.concatenate(sets), kind="stable")
-        sets = [vocabulary.searchsorted(shingles) for shingles in sets]
-        in_own, parents = np.zeros(len(vocabulary), bool), {}
-        for own in range(len(first)):
-            in_own[sets[own]] = True
+        overlaps = _by_merging(sets) if len(first) <= _FEW_TEXTS else _by_numbering(sets)
+        parents = {}
+        for own, shared_with in zip(range(len(first)), overlaps):
             for other in range(len(first) if second else own + 1, len(texts)):
                 if not bands[own] & bands[other]:
                     continue
                 a, b = _find(parents, labels[own]), _find(parents, labels[other])
                 if a == b:
                     continue
-                shared = int(np.count_nonzero(in_own[sets[other]]))
+                shared = shared_with(other)
                 if shared * denominator >= (len(sets[own]) + len(sets[other]) - shared) * numerator:
                     parents[max(a, b)] = min(a, b)
                     yield a, b
-            in_own[sets[own]] = False
+
+
+def _by_merging(sets: list[np.ndarray]) -> Iterator[Callable[[int], int]]:
+    """For each sorted set in turn, a function that counts what it shares with another."""
+
+    def shared_with(other: int) -> int:
+        both = np.concatenate((own, sets[other]))
+        both.sort(kind="stable")
+        return int(np.count_nonzero(both[1:] == both[:-1]))
+
+    for own in sets:
+        yield shared_with
+
+
+def _by_numbering(sets: list[np.ndarray]) -> Iterator[Callable[[int], int]]:
+    """Like :func:`_by_merging`, at a higher cost per set and a lower one per pair."""
+    vocabulary = distinct_values(np.concatenate(sets), kind="stable")
+    numbers = [vocabulary.searchsorted(shingles) for shingles in sets]
+    in_own = np.zeros(len(vocabulary), bool)
+    for own in numbers:
+        in_own[own] = True
+        yield lambda other: int(np.count_nonzero(in_own[numbers[other]]))
+        in_own[own] = False
 
 
 def _find(parents: dict[int, int], label: int) -> int:
@@ -87,9 +111,10 @@ def similar_groups(texts: DataFrame, buckets: DataFrame, jaccard: Jaccard) -> Da
     ``buckets`` is the result of :func:`wicketflow.llm.banding.shared_buckets`.
     """
     buckets = store(buckets)
-    degrees = buckets.groupBy("node").agg(F.count("*").alias("degree"))
+    degrees = store(buckets.groupBy("node").agg(F.count("*").alias("degree")))
     weight = F.greatest(F.octet_length("text"), F.lit(jaccard.block_bytes // _MOST_TEXTS_PER_BLOCK))
-    distinct = texts.select("node", "check", "text").dropDuplicates(["node"])
+    likely = texts.select("node", "check", "text").where(_may_be_among(degrees))
+    distinct = likely.dropDuplicates(["node"])
     candidates = store(distinct.join(degrees, "node").withColumn("weight", weight))
 
     def verified(members: DataFrame) -> DataFrame:
@@ -105,6 +130,20 @@ def similar_groups(texts: DataFrame, buckets: DataFrame, jaccard: Jaccard) -> Da
     return candidates.select("node", "check").join(groups, "node")
 
 
+def _may_be_among(nodes: DataFrame) -> Column:
+    """True for every ``node`` of a written table, and for some others, by a bitmap of bounded size.
+
+    Most texts share no bucket, and this spares them the shuffle to the join that would drop them.
+    """
+    words = min(nodes.count() // 2 + 1, _MOST_BITMAP_WORDS)
+    word, bit = F.pmod(F.shiftright("node", 6), words), F.pmod("node", 64).cast("int")
+    marks = nodes.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    blank = nodes.sparkSession.range(words).withColumn("bits", F.lit(0))
+    filled = blank.union(marks).groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    bitmap = filled.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"])
+    return F.getbit(F.get(bitmap.scalar(), word.cast("int")), bit) == 1
+
+
 def _around_pivots(buckets: DataFrame, candidates: DataFrame) -> DataFrame:
     """The members of all buckets of each pivot as one ``group``, with the ``bands`` they are in.
 
