@@ -14,6 +14,7 @@ from wicketflow.operators.components import connected_components
 from wicketflow.operators.joins import salted_join, without_keys
 from wicketflow.operators.matches import numbered_innings
 from wicketflow.operators.neighbours import nearest_neighbours
+from wicketflow.operators.sampling import task_sample
 
 
 @pytest.fixture
@@ -110,6 +111,15 @@ def test_a_table_with_a_hot_key_is_sampled_once_and_read_once(spark, operator):
     assert rows_read.value == 2 * 12_000
 
 
+def test_the_same_rows_give_the_same_sample(spark):
+    def sample():
+        with task_sample(spark.range(100_000), 16) as drawn:
+            return drawn.collect()
+
+    first = sample()
+    assert first and sample() == first
+
+
 def test_neighbours_are_seen_across_the_edges_of_blocks(spark):
     def around(in_order):
         return {"around": F.sum("id").over(in_order.rowsBetween(-4, 2))}

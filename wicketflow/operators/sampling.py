@@ -19,6 +19,7 @@ def task_sample(rows: DataFrame, per_task: int) -> Iterator[DataFrame]:
     The pass keeps a fixed share, which is then counted and thinned; so ``rows`` need no count.
     """
     wanted = min(parallelism(rows.sparkSession) * per_task, MAX_SAMPLE_ROWS // 2)
-    drawn = rows.sample(_FIRST_SHARE, seed=0)
+    # PySpark ignores a named seed unless the fraction is named too.
+    drawn = rows.sample(fraction=_FIRST_SHARE, seed=0)
     with counted_and_cached(drawn) as count:
-        yield drawn.sample(min(wanted / max(count, 1), 1.0), seed=1)
+        yield drawn.sample(fraction=min(wanted / max(count, 1), 1.0), seed=1)
