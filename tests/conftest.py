@@ -37,6 +37,10 @@ def data_folder() -> Path:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    # This runs once for each conftest that imports it. Building the session again would make its
+    # settings name a new event folder, while Spark goes on writing to the first.
+    if running := SparkSession.getActiveSession():
+        return running
     session = (
         session_builder("tests")
         .master("local[*]")

@@ -19,6 +19,7 @@ from wicketflow.llm.queries import near_duplicate_documents
 from wicketflow.llm.tiles import compare_in_tiles, deal_into_blocks
 from wicketflow.llm.union_find import union_find
 from wicketflow.llm.verification import Jaccard, similar_groups
+from wicketflow.runtime import materialize
 
 
 def _edited(text: str, edits: int, seed: int) -> str:
@@ -113,6 +114,8 @@ def test_each_pair_with_an_open_member_meets_in_exactly_one_small_tile(session):
     members = session.range(60).selectExpr(
         "0L AS group", "id AS node", "1 AS weight", "id < 20 AS is_open"
     )
+    # Unless the members are written, Spark folds the constant group away and joins without a key.
+    members = materialize(members)
     met = compare_in_tiles(deal_into_blocks(members, 6), ["node"], all_pairs, ("a", "b"))
     assert_same_rows(met, [(a, b) for a in range(20) for b in range(a + 1, 60)])
 
