@@ -2,6 +2,7 @@
 
 from functools import partial
 from inspect import signature
+from itertools import count
 from random import Random
 
 import numpy as np
@@ -13,6 +14,7 @@ from tests.comparison import assert_meets_specification, assert_same_rows
 from tests.llm.corpus import ODD_ROWS, components, documents, least_id, lower_ascii, prose, split
 from wicketflow.llm import banding, line_dedup, near_duplicates, verification
 from wicketflow.llm.banding import Banding
+from wicketflow.llm.columns import has_word
 from wicketflow.llm.line_dedup import drop_repeated_lines, line_signatures
 from wicketflow.llm.near_duplicates import circulant_signature, find_near_duplicates, word_shingles
 from wicketflow.llm.queries import near_duplicate_documents
@@ -139,6 +141,79 @@ def test_a_shard_keeps_just_the_nodes_that_share_a_bucket(last, shared):
     assert sorted(banding._shared_entries(pa.Table.from_batches(parcels))["node"]) == shared
 
 
+def test_buckets_with_the_same_nodes_count_once_but_crowded_ones_keep_all_members(session):
+    # The home of buckets 128 and 129 sees only two nodes of each, which may be the same two.
+    batches = [{0: [64, 65]}, {1: [64, 65]}, {6: [320, 321]}, {7: [320, 321]}, {8: [384, 321]}]
+    batches.append({2: [128, 129], 3: [128, 129], 4: [128, 193], 5: [256, 129]})
+    parts = [(np.array(list(batch)), np.array(list(batch.values()))) for batch in batches]
+
+    def bucketing(rows):
+        return (parts[number] for batch in rows for number in batch["id"].to_pylist())
+
+    shared = banding.shared_buckets(session.range(6, numPartitions=6), bucketing, 18)
+    members = shared.groupBy("bucket").agg(F.sort_array(F.collect_list("node"))).drop("bucket")
+    assert_same_rows(members, [([0, 1],), ([2, 3, 4],), ([2, 3, 5],), ([6, 7],), ([6, 7, 8],)])
+
+
+def test_a_small_bucket_is_verified_in_one_pass_even_if_its_pivot_has_no_link(session, monkeypatch):
+    rows = [(node << 8, 0, f"a b c {node // 2} -{node // 2}") for node in range(5)]
+    table = session.createDataFrame(rows, "node long, check long, text string")
+    one_bucket = table.select(F.lit(0).cast("long").alias("bucket"), "node")
+    compared = []
+
+    def counting(members, block_weight):
+        compared.append(members.count())
+        return deal_into_blocks(members, block_weight)
+
+    monkeypatch.setattr(verification, "deal_into_blocks", counting)
+    groups = similar_groups(table, one_bucket, Jaccard(partial(word_shingles, size=1), 0.8, 512))
+    members = groups.groupBy("group").agg(F.sort_array(F.collect_list("node"))).drop("group")
+    assert_same_rows(members, [([0, 256],), ([512, 768],)])
+    assert compared == [5, 0]
+
+
+def test_lines_that_clearly_differ_are_told_apart_without_sorting_their_shingles(monkeypatch):
+    monkeypatch.setattr(verification, "distinct_values", lambda _: pytest.fail("sorted"))
+    jaccard = Jaccard(partial(line_dedup.character_shingles, size=5), 0.8, 512)
+    tile = [(seed, 1, f"{prose('shared', 30)} {prose(seed, 30)}") for seed in range(4)]
+    assert not list(jaccard.links(tile, None))
+
+
+@pytest.mark.parametrize("size", [5, 50, 5000])
+def test_bitmaps_never_rule_out_a_pair_right_at_the_threshold(size):
+    jaccard = Jaccard(list, 0.8, 512)
+    for whole in np.random.default_rng(0).integers(2**64, size=(100, size), dtype=np.uint64):
+        for length, links in ((size * 4 // 5, [(1, 2)]), (size * 4 // 5 - 1, [])):
+            assert list(jaccard.links([(1, 1, whole)], [(2, 1, whole[:length])])) == links
+
+
+@pytest.mark.parametrize("bins", [1, 13, 144])
+def test_an_empty_bin_borrows_from_the_first_full_one_that_it_draws(bins):
+    def lender(full: list[int], own: int) -> int:
+        draws = (int(line_dedup._random_numbers(n * bins, bins)[own]) % bins for n in count())
+        return own if own in full else next(drawn for drawn in draws if drawn in full)
+
+    lines = [Random(size).sample(range(bins), size) for size in range(1, bins + 1)]
+    minima = [[n if n in full else line_dedup._EMPTY_BIN for n in range(bins)] for full in lines]
+    expected = [[lender(full, own) for own in range(bins)] for full in lines]
+    assert line_dedup._densified(np.array(minima, np.uint32)).tolist() == expected
+
+
+def test_signatures_see_lines_in_the_same_lower_case_as_the_exact_comparison():
+    lines = ["ΟΔΟΣ ΣΤΟ Σ", "İZ", "\u3000ÉCOLE ẞ ǅ \U00010400\r", "A", "\xa0"]
+    characters, lengths = line_dedup._comparable_code_points(lines, 5)
+    expected = [line_dedup._comparable(line, 5) for line in lines]
+    assert "".join(map(chr, characters)) == "".join(expected)
+    assert lengths.tolist() == list(map(len, expected))
+
+
+def test_a_word_is_anything_but_ascii_white_space(session):
+    texts = ["", " \t\n\v\f\r", "\r é", "\u3000", *map(chr, range(256))]
+    table = session.createDataFrame([(text,) for text in [None, *texts]], "text string")
+    expected = [(None, None), *((text, bool(split(text))) for text in texts)]
+    assert_same_rows(table.select("text", has_word(F.col("text")).alias("worded")), expected)
+
+
 def test_all_candidates_but_few_other_texts_go_on_to_be_shuffled(session):
     texts = session.range(20_000).select("id", F.xxhash64("id").alias("node"))
     passed = texts.where(verification._may_be_among(texts.where("id < 1000"))).collect()

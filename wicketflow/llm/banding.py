@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wicketflow.llm.arrays import GOLDEN_RATIO, as_binaries, as_bytes, distinct_values, mix, runs
 from wicketflow.llm.execution import map_partitions, map_shards, shard_count
@@ -60,6 +61,9 @@ def shared_buckets(rows: DataFrame, bucketing: Bucketing, entries: int) -> DataF
 
     Nearly all of the about ``entries`` pairs of bucket and node are alone in their bucket. They
     travel in packed arrays, at a fraction of the cost of a row each, and are sorted in shards.
+
+    Near copies meet in most bands. Of buckets that are known to hold the very same nodes, and so to
+    propose the same pairs, only one is given.
     """
     shards = shard_count(rows.sparkSession, entries, _ENTRIES_PER_SHARD)
 
@@ -68,7 +72,8 @@ def shared_buckets(rows: DataFrame, bucketing: Bucketing, entries: int) -> DataF
             yield from _parcels(nodes, buckets, shards)
 
     parcels = map_partitions(rows, scatter, "shard long, entries binary")
-    return map_shards(parcels, _shared_entries, "bucket long, node long").distinct()
+    shared = map_shards(parcels, _shared_entries, "bucket long, node long, company long")
+    return shared.groupBy("company", "node").agg(F.min("bucket").alias("bucket")).drop("company")
 
 
 def _gathered(
@@ -120,11 +125,21 @@ def _may_repeat(buckets: np.ndarray) -> np.ndarray:
 
 
 def _shared_entries(shard: pa.Table) -> dict:
-    entries = as_bytes(shard["entries"].combine_chunks())[0].view(_ENTRY)
-    entries = entries[_may_repeat(entries["bucket"])]
-    order = np.argsort(entries["bucket"])
-    buckets, nodes = entries["bucket"][order], entries["node"][order]
+    """The entries of the shared buckets. Buckets of the same ``company`` hold the same nodes."""
+    data, parcel_bytes = as_bytes(shard["entries"].combine_chunks())
+    entries = data.view(_ENTRY)
+    places = _may_repeat(entries["bucket"])
+    places = places[np.argsort(entries["bucket"][places], kind="stable")]
+    buckets, nodes = entries["bucket"][places], entries["node"][places]
     firsts, counts = runs(buckets)
     strangers = nodes != np.repeat(nodes[firsts], counts)
     shared = np.repeat(np.logical_or.reduceat(strangers, firsts), counts)
-    return {"bucket": buckets[shared], "node": nodes[shared]}
+
+    # Two entries from one parcel may stand for more, so such a bucket is a company of its own.
+    parcels = np.cumsum(parcel_bytes).searchsorted(places * _ENTRY.itemsize, side="right")
+    is_second = np.diff(parcels, prepend=-1) == 0
+    is_second[firsts] = False
+    by_nodes = np.add.reduceat(mix(nodes.view(np.uint64) + GOLDEN_RATIO), firsts).view(np.int64)
+    companies = np.where(np.logical_or.reduceat(is_second, firsts), buckets[firsts], by_nodes)
+    company = np.repeat(companies, counts)
+    return {"bucket": buckets[shared], "node": nodes[shared], "company": company[shared]}

@@ -21,7 +21,8 @@ def words(text: Column) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    return text.rlike(f"[^{SPACE}]")
+    # Trimming stops at the first word, where a regular expression would decode the whole text.
+    return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
 
 
 def fingerprint(*values: Column | str) -> tuple[Column, Column]:

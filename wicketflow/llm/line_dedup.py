@@ -9,8 +9,9 @@ into bins, and bins without a shingle are filled as in Shrivastava, "Optimal den
 and accurate minwise hashing" (2017). That costs one hash per shingle instead of one per coordinate.
 """
 
+import sys
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import count
 
 import numpy as np
@@ -23,12 +24,16 @@ from wicketflow.llm.banding import Banding, shared_buckets
 from wicketflow.llm.checkpoints import store, store_numbered
 from wicketflow.llm.columns import fingerprint, has_word, packed_row, unpack_row
 from wicketflow.llm.verification import Jaccard, similar_groups
+from wicketflow.runtime import default_settings
 
 _MOST_COORDINATES = 144
 _BATCH_BYTES = 2**18
 _BLOCK_BYTES = 2**19
 _EMPTY_BIN = np.iinfo(np.uint32).max
 
+# Most lines and hashes occur once, so Parquet would build its dictionaries only to give them up.
+_WITHOUT_DICTIONARIES = {"parquet.enable.dictionary": "false"}
+
 # Odd multipliers for hashing the characters of a shingle.
 _STEP, _FINISH = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 
@@ -49,14 +54,15 @@ def drop_repeated_lines(
     A null text stays null, and a document that loses all its lines stays with an empty text.
     """
     banding = Banding.tuned(threshold, miss_rate, _MOST_COORDINATES)
-    split = _split_into_lines(docs)
-    lines = split.select(F.explode("lines").alias("text")).where(has_word(F.col("text")))
-    lines = lines.select(*fingerprint("text"), "text")
-    line_count = split.agg(F.sum(F.size("prints"))).first()[0] or 0
     bucketing = partial(_line_buckets, shingle_chars=shingle_chars, banding=banding)
-    buckets = shared_buckets(lines.select("node", "text"), bucketing, line_count * banding.bands)
     jaccard = Jaccard(partial(character_shingles, size=shingle_chars), threshold, _BLOCK_BYTES)
-    survivors = store(_survivors(split, similar_groups(lines, buckets, jaccard)))
+    with default_settings(docs.sparkSession, _WITHOUT_DICTIONARIES):
+        split = _split_into_lines(docs)
+        lines = split.select(F.explode("lines").alias("text")).where(has_word(F.col("text")))
+        lines = lines.select(*fingerprint("text"), "text")
+        entries = (split.agg(F.sum(F.size("prints"))).first()[0] or 0) * banding.bands
+        buckets = shared_buckets(lines.select("node", "text"), bucketing, entries)
+        survivors = store(_survivors(split, similar_groups(lines, buckets, jaccard)))
 
     staying = F.coalesce("staying", F.array().cast("array<int>"))
     removed = F.array_except(F.col("prints.line_no"), staying)
@@ -78,7 +84,7 @@ def character_shingles(lines: list[str], size: int) -> Iterator[np.ndarray]:
 
 def line_signatures(lines: list[str], size: int, bins: int) -> np.ndarray:
     """For each line, the least hash among its shingles in each of ``bins`` ranges of hashes."""
-    characters, lengths = code_points([_comparable(line, size) for line in lines])
+    characters, lengths = _comparable_code_points(lines, size)
     hashes = np.zeros(len(characters), np.uint32)
     for step in range(size):
         hashes[: len(hashes) - step] += characters[step:]
@@ -93,35 +99,62 @@ def line_signatures(lines: list[str], size: int, bins: int) -> np.ndarray:
     hashes[overhanging] = _EMPTY_BIN
     minima = np.full(len(lines) * bins, _EMPTY_BIN, np.uint32)
     np.minimum.at(minima, cells, hashes)
-    return _densified(minima, bins).reshape(-1, bins)
+    return _densified(minima.reshape(-1, bins))
 
 
 def _comparable(line: str, size: int) -> str:
     return line.lower().strip().ljust(size, "\n")
 
 
+def _comparable_code_points(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_comparable` for many lines at once, with a table in place of the slow ``lower``."""
+    # The lower case of one letter is two characters, and that of the other depends on its place.
+    plain = (line.lower() if "İ" in line or "Σ" in line else line for line in lines)
+    characters, lengths = code_points([line.strip().ljust(size, "\n") for line in plain])
+    return _lower_case(int(characters.max(initial=0)).bit_length()).take(characters), lengths
+
+
+@cache
+def _lower_case(bits: int) -> np.ndarray:
+    """For each code point of at most so many bits, the one that its lower case starts with."""
+    points = range(min(2**bits, sys.maxunicode + 1))
+    return np.fromiter((ord(chr(point).lower()[0]) for point in points), np.uint32)
+
+
 @cache
 def _random_numbers(first: int, count: int) -> np.ndarray:
     return mix(np.arange(first, first + count, dtype=np.uint64))
 
 
 @cache
-def _jumps(attempt: int, bins: int) -> np.ndarray:
-    """For each bin, how far away the one is that it tries to borrow from."""
-    lenders = _random_numbers(attempt * bins, bins) % np.uint64(bins)
-    return lenders.view(np.int64) - np.arange(bins)
+def _lenders(bins: int) -> np.ndarray:
+    """For each bin, all bins in the order in which it first tries them, starting with itself."""
+    tried = [{own: None} for own in range(bins)]
+    for attempt in count():
+        if all(len(lenders) == bins for lenders in tried):
+            return np.array([list(lenders) for lenders in tried])
+        drawn = _random_numbers(attempt * bins, bins) % np.uint64(bins)
+        for lenders, lender in zip(tried, drawn.tolist()):
+            lenders.setdefault(lender)
+
 
+@cache
+def _first_turns(bins: int) -> np.ndarray:
+    """For every eight bins and each subset of them, as a byte: when each bin first tries one."""
+    turns = np.full((-(-bins // 8) * 8, bins), bins, np.min_scalar_type(bins))
+    turns[:bins] = np.argsort(_lenders(bins)).T
+    is_full = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8, 1)
+    return np.where(is_full, turns.reshape(-1, 1, 8, bins), bins).min(axis=2)
 
-def _densified(minima: np.ndarray, bins: int) -> np.ndarray:
+
+def _densified(minima: np.ndarray) -> np.ndarray:
     """Each empty bin borrows from the first full one in a sequence that all lines share."""
-    filled, empty = minima.copy(), np.flatnonzero(minima == _EMPTY_BIN)
-    own_bin = empty % bins
-    for attempt in count():
-        if not len(empty):
-            return filled
-        filled[empty] = borrowed = minima[empty + _jumps(attempt, bins)[own_bin]]
-        (unlucky,) = (borrowed == _EMPTY_BIN).nonzero()
-        empty, own_bin = empty[unlucky], own_bin[unlucky]
+    lines, bins = minima.shape
+    full = np.packbits(minima != _EMPTY_BIN, axis=1).T
+    turns = (table.take(byte, axis=0) for table, byte in zip(_first_turns(bins), full))
+    lenders = _lenders(bins).take(reduce(np.minimum, turns) + np.arange(bins) * bins)
+    lenders += np.arange(lines)[:, None] * bins
+    return minima.take(lenders)
 
 
 def _line_buckets(

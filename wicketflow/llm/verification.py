@@ -4,7 +4,8 @@ The groups are exactly those that verifying every pair in every bucket would giv
 are never looked at:
 
 1. Each bucket has a pivot, which is compared with the other members. That links nearly all near
-   copies, at a cost in proportion to their number.
+   copies, at a cost in proportion to their number. If a pivot has only a few members, they are
+   compared with each other right away, and skip the other steps.
 2. Where many members remain, as when texts share a long passage, their shingles are counted. A text
    leaves if too many of its shingles occur in no other group for it to reach the threshold.
 3. Members of a bucket that are still in different groups are compared with each other, in tiles.
@@ -33,8 +34,8 @@ from wicketflow.operators.joins import salted_join
 _MOST_TEXTS_PER_BLOCK = 1024
 _MOST_BITMAP_WORDS = 2**20
 
-# Numbering a tile's shingles pays only if each text meets more than this many others.
-_FEW_TEXTS = 4
+# Comparing with a pivot first, or numbering a tile's shingles, pays only for more texts than this.
+_FEW_TEXTS = 32
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Jaccard:
         """Enough pairs of labels to connect the texts of a tile that share a band and are alike."""
         numerator, denominator = self.ratio
         labels, bands, texts = zip(*first, *(second or ()))
-        sets = list(map(distinct_values, self.shingles(list(texts))))
+        sets = _ShingleSets(list(self.shingles(list(texts))))
         overlaps = _by_merging(sets) if len(first) <= _FEW_TEXTS else _by_numbering(sets)
         parents = {}
         for own, shared_with in zip(range(len(first)), overlaps):
@@ -66,7 +67,7 @@ class Jaccard:
                 if not bands[own] & bands[other]:
                     continue
                 a, b = _find(parents, labels[own]), _find(parents, labels[other])
-                if a == b:
+                if a == b or sets.clearly_differ(own, other, numerator, denominator):
                     continue
                 shared = shared_with(other)
                 if shared * denominator >= (len(sets[own]) + len(sets[other]) - shared) * numerator:
@@ -74,21 +75,50 @@ class Jaccard:
                     yield a, b
 
 
-def _by_merging(sets: list[np.ndarray]) -> Iterator[Callable[[int], int]]:
+class _ShingleSets:
+    """The sorted set of each text in a tile, made on demand, and bitmaps that often spare that."""
+
+    def __init__(self, shingles: list[np.ndarray]):
+        self.shingles, self.sets, self.bitmaps = shingles, {}, []
+        bits = (4 * sum(map(len, shingles)) // len(shingles) + 1).bit_length()
+        for hashes in shingles:
+            marks = np.zeros(2**bits, bool)
+            marks[hashes.view(np.int64) >> (64 - bits)] = True
+            self.bitmaps.append(int.from_bytes(np.packbits(marks).tobytes()))
+
+    def __len__(self) -> int:
+        return len(self.shingles)
+
+    def __getitem__(self, text: int) -> np.ndarray:
+        if text not in self.sets:
+            self.sets[text] = distinct_values(self.shingles[text])
+        return self.sets[text]
+
+    def clearly_differ(self, a: int, b: int, numerator: int, denominator: int) -> bool:
+        """True only if the Jaccard similarity is below the fraction.
+
+        Each bit that just one bitmap has proves a shingle that just one text has.
+        """
+        least_unshared = (self.bitmaps[a] ^ self.bitmaps[b]).bit_count()
+        most = len(self.shingles[a]) + len(self.shingles[b])
+        return (most - least_unshared) * denominator < (most + least_unshared) * numerator
+
+
+def _by_merging(sets: _ShingleSets) -> Iterator[Callable[[int], int]]:
     """For each sorted set in turn, a function that counts what it shares with another."""
 
     def shared_with(other: int) -> int:
-        both = np.concatenate((own, sets[other]))
+        both = np.concatenate((sets[own], sets[other]))
         both.sort(kind="stable")
         return int(np.count_nonzero(both[1:] == both[:-1]))
 
-    for own in sets:
+    for own in range(len(sets)):
         yield shared_with
 
 
-def _by_numbering(sets: list[np.ndarray]) -> Iterator[Callable[[int], int]]:
+def _by_numbering(sets: _ShingleSets) -> Iterator[Callable[[int], int]]:
     """Like :func:`_by_merging`, at a higher cost per set and a lower one per pair."""
-    vocabulary = distinct_values(np.concatenate(sets), kind="stable")
+    vocabulary = distinct_values(np.concatenate(list(sets)), kind="stable")
     numbers = [vocabulary.searchsorted(shingles) for shingles in sets]
     in_own = np.zeros(len(vocabulary), bool)
     for own in numbers:
@@ -110,19 +140,18 @@ def similar_groups(texts: DataFrame, buckets: DataFrame, jaccard: Jaccard) -> Da
     ``texts`` has those two columns and ``text``, and may repeat them any number of times.
     ``buckets`` is the result of :func:`wicketflow.llm.banding.shared_buckets`.
     """
-    buckets = store(buckets)
-    degrees = store(buckets.groupBy("node").agg(F.count("*").alias("degree")))
+    sharing = store(buckets.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
     weight = F.greatest(F.octet_length("text"), F.lit(jaccard.block_bytes // _MOST_TEXTS_PER_BLOCK))
-    likely = texts.select("node", "check", "text").where(_may_be_among(degrees))
+    likely = texts.select("node", "check", "text").where(_may_be_among(sharing))
     distinct = likely.dropDuplicates(["node"])
-    candidates = store(distinct.join(degrees, "node").withColumn("weight", weight))
+    candidates = store(distinct.join(sharing, "node").withColumn("weight", weight))
 
     def verified(members: DataFrame) -> DataFrame:
         dealt = deal_into_blocks(members, jaccard.block_bytes)
         with_texts = dealt.join(candidates.select("node", "text"), "node")
         return compare_in_tiles(with_texts, ["label", "bands", "text"], jaccard.links, ("a", "b"))
 
-    around_pivots = store(_around_pivots(buckets, candidates))
+    around_pivots = store(_opened(store(_around_pivots(candidates))))
     first_groups = union_find(verified(around_pivots))
     remaining = store(_remaining(around_pivots, first_groups))
     further_links = verified(_without_hopeless(remaining, candidates, jaccard))
@@ -144,24 +173,35 @@ def _may_be_among(nodes: DataFrame) -> Column:
     return F.getbit(F.get(bitmap.scalar(), word.cast("int")), bit) == 1
 
 
-def _around_pivots(buckets: DataFrame, candidates: DataFrame) -> DataFrame:
+def _around_pivots(candidates: DataFrame) -> DataFrame:
     """The members of all buckets of each pivot as one ``group``, with the ``bands`` they are in.
 
     The pivot is the member that shares most buckets, which tends to be the text that was copied.
     """
-    members = store(buckets.join(candidates.select("node", "degree", "weight"), "node"))
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("degree", "node"))["node"].alias("group"))
+    # One number, unlike a struct, can be aggregated without sorting. The node breaks ties.
+    degree = F.size("buckets").cast("long")
+    rank = F.shiftleft(degree, 56).bitwiseOR(F.shiftrightunsigned("node", 8))
+    ranked = candidates.withColumn("rank", rank)
+    members = ranked.select("node", "rank", "weight", F.explode("buckets").alias("bucket"))
+    pivots = members.groupBy("bucket").agg(F.max_by("node", "rank").alias("group"))
     band = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bucket", MOST_BANDS))
     return (
         salted_join(members, pivots, ["bucket"], "inner", spread_by=["node"])
         .groupBy("group", "node", "weight")
         .agg(F.bit_or(band).alias("bands"))
-        .withColumns({"label": F.col("node"), "is_open": F.col("node") == F.col("group")})
     )
 
 
+def _opened(members: DataFrame) -> DataFrame:
+    """Each member with its own ``label``. Pivots are open, and so are all of a small group."""
+    large = members.groupBy("group").count().where(F.col("count") > _FEW_TEXTS)
+    counted = salted_join(members, large, ["group"], "left", spread_by=["node"])
+    is_open = F.isnull("count") | (F.col("node") == F.col("group"))
+    return counted.withColumns({"label": F.col("node"), "is_open": is_open}).drop("count")
+
+
 def _remaining(around_pivots: DataFrame, known_groups: DataFrame) -> DataFrame:
-    """The members but the pivots, labelled by known group. The most common label is settled."""
+    """Those that met only their pivot, labelled by known group. The commonest label is settled."""
     others = around_pivots.where("NOT is_open").select("group", "node", "weight", "bands")
     grouped = others.join(known_groups.toDF("node", "label"), "node", "left")
     labelled = store(grouped.withColumn("label", F.coalesce("label", "node")))
