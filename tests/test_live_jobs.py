@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_meets_specification, assert_same_rows
 from tests.odd_tables import odd_tables
+from tests.scans import rows_read
 from tests.tables import add_rows, at, message, window
 from wicketflow.catalogue import JOBS, LIVE_QUERIES
 from wicketflow.operators.windows import Windowing
@@ -230,6 +231,27 @@ def test_a_replay_counts_in_full_after_a_start_at_the_latest_message(job, arrive
     assert_same_rows(_runs_per_window(job), [(at(0), 2)])
 
 
+@pytest.mark.parametrize("folder", ["feed", "caf\N{LATIN SMALL LETTER E WITH ACUTE} %20+#"])
+def test_a_start_at_the_latest_message_does_not_read_what_it_skips(spark, tmp_path, folder):
+    job = replace(LiveJob.catching_up(spark, tmp_path / folder, tmp_path / "target"), start=LATEST)
+    add_rows(job.source.root, "feed_messages", [_ball(0, 1)] * 1000)
+    assert 0 < rows_read(spark, lambda: windows.start_batting_windows(job).awaitTermination()) < 100
+    assert_same_rows(_runs_per_window(job), [])
+
+
+@pytest.mark.parametrize("named_files", [2, 4, 5])
+def test_exactly_the_first_files_are_skipped_however_many(job, arrive, monkeypatch, named_files):
+    monkeypatch.setattr("wicketflow.sources.feed.MAX_NAMED_FILES", named_files)
+    repeated = [{**_ball(0, 1), "message_id": 1}] * 2
+    deliveries = [repeated, [_ball(0, 4, name=None)], [], [{"topic": "batting"}, {"topic": None}]]
+    for _ in range(2):
+        for messages in deliveries:
+            arrive("feed_messages", messages)
+        windows.start_batting_windows(replace(job, start=LATEST)).awaitTermination()
+    totals = job.target.read("batting_stats").select("player_name", "total_runs")
+    assert_same_rows(totals, [("A", 2), (None, 4)])
+
+
 def test_a_restart_skips_nothing_whatever_its_start_position(job, arrive):
     arrive("feed_messages", [_ball(0, 1)])
     windows.start_batting_windows(job).awaitTermination()

@@ -19,6 +19,11 @@ from wicketflow.storage import FolderStore, FolderTable, Location, files, read_t
 EARLIEST = "earliest"
 LATEST = "latest"
 
+# The file that a row comes from. A scan never opens the files that a filter on it rules out, but
+# their names travel with every task, so a filter names no more than this many.
+FILE_PATH = "_metadata.file_path"
+MAX_NAMED_FILES = 10_000
+
 # A Kafka record's id is its offset followed by this many bits for its partition.
 _PARTITION_BITS = 16
 
@@ -63,6 +68,22 @@ def _with_kinds(messages: DataFrame, topics: Mapping[str, str]) -> DataFrame:
     return messages.withColumn("topic", _renamed_topic({v: k for k, v in topics.items()}))
 
 
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """Each ``file`` of a scan as ``FILE_PATH`` spells it, from Spark's listing and not its rows."""
+    names = F.lit([path.replace(":///", ":/", 1) for path in scan.inputFiles()])
+    one_row = scan.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.explode(names.cast("array<string>")).alias("file"))
+
+
+def _without_files(scan: DataFrame, skipped: DataFrame) -> DataFrame:
+    """The rows of a scan that come from no ``file`` in ``skipped``."""
+    names = [row.file for row in skipped.take(MAX_NAMED_FILES)]
+    rows = scan.where(~F.col(FILE_PATH).isin(names))
+    if len(names) < MAX_NAMED_FILES:
+        return rows
+    return rows.withColumn("file", F.col(FILE_PATH)).join(skipped, "file", "left_anti").drop("file")
+
+
 def read_messages(spark: SparkSession, source: Location) -> DataFrame:
     """The whole feed as a batch."""
     return read_table(spark, source, "feed_messages")
@@ -152,16 +173,12 @@ class FileFeed:
         if start.position == EARLIEST and not start.remembers(spark, f"{table}_skipped"):
             return rows
 
-        def with_file(scan: DataFrame) -> DataFrame:
-            return scan.withColumn("file", F.col("_metadata.file_path"))
-
         def present_files() -> DataFrame:
             # A restart that finds nothing remembered continues a stream that skipped nothing.
-            present = with_file(store.read(table)).where(F.lit(not start.is_restart))
-            return present.select("file").distinct()
+            return _listed_files(store.read(table)).where(F.lit(not start.is_restart))
 
         skipped = start.remembered(spark, f"{table}_skipped", present_files)
-        return with_file(rows).join(skipped, "file", "left_anti").select(column_names(table))
+        return _without_files(rows, skipped).select(column_names(table))
 
 
 Feed = KafkaFeed | FileFeed
