@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
+from tests.scans import rows_read
 from tests.tables import add_rows, at, window
 from wicketflow.operators.joins import look_up
 from wicketflow.runtime import materialize, shared_folder
@@ -67,6 +68,22 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(store, totals):
     assert_same_rows(table.read(), [("A", 5), ("B", 3), ("B", 3), (None, 6), ("", 7)])
 
 
+def test_rows_upserted_into_an_empty_table_are_read_in_one_scan(spark, table, totals):
+    rows = [("A", 1), ("A", 1), (None, 2), ("", 3)]
+    table.upsert(totals(*rows).limit(0))
+    table.upsert(totals(*rows).select(F.col("runs").cast("long"), "player_name"))
+    assert rows_read(spark, table.read().collect) == len(rows)
+    assert table.read().dtypes == [("player_name", "string"), ("runs", "int")]
+    assert_same_rows(table.read(), rows)
+
+
+def test_an_empty_upsert_does_not_make_the_next_one_replace_the_table(table, totals):
+    for rows in (totals(("A", 1), (None, 2)), totals((None, 3))):
+        table.upsert(rows.limit(0))
+        table.upsert(rows)
+    assert_same_rows(table.read(), [("A", 1), (None, 3)])
+
+
 def test_a_replacement_is_all_or_nothing(store, totals):
     table = store.table("career_totals")
     table.replace(totals(("A", 1), ("B", 2)))

@@ -115,7 +115,10 @@ class FolderTable:
 
         number = writes[-1].number + 1 if writes else 1
         if not is_whole and (latest := self._newest_complete(writes)):
-            self._save(_conformed(rows, self._merge([latest]).schema), number, 1, label)
+            stored = self._merge([latest])
+            # An upsert into an empty table is all of it. As a snapshot, readers need not merge it.
+            is_whole = bool(self.key) and latest.follows == 0 and stored.isEmpty()
+            self._save(_conformed(rows, stored.schema), number, number if is_whole else 1, label)
             self._fold_if_due(number)
         elif not is_whole and files.exists(self.spark, f"{self.path}.parquet"):
             raise FileExistsError(f"A new table would hide the rows of {self.path}.parquet.")
