@@ -367,6 +367,26 @@ def test_a_backlog_is_paired_without_becoming_state(job, arrive):
     assert_same_rows(pairs.select("event_time"), [[at(minute)] for minute in (0, 86, *range(102))])
 
 
+def test_each_side_of_a_backlog_is_joined_without_reading_the_other(job, arrive):
+    for table in ("batting_events", "bowling_events"):
+        arrive(table, map(_event, range(1000)))
+    read = rows_read(job.spark, lambda: events.start_delivery_pairs(job).awaitTermination())
+    # One pass each finds the horizon, pairs the events before it, and takes in those after it.
+    assert 0 < read < 3.1 * 2000
+    assert job.target.read("delivery_pairs").count() == 1000
+
+
+def test_a_backlog_pairs_all_copies_and_no_null_keys(job, arrive):
+    copies = [_event(0, event_id=1), _event(0, event_id=1), _event(0), _event(1, match_id="")]
+    no_ball = [_event(2, match_id=None), _event(3, event_time=None), {}]
+    for table in ("batting_events", "bowling_events"):
+        for rows in (copies, no_ball, [], [_event(60)] * 2):
+            arrive(table, rows)
+    pairs = events.stream_delivery_pairs(job.spark, job.source.root)
+    assert pairs.count() == 9 + 1 + 4
+    assert_meets_specification(pairs.dtypes, pairs, events.stream_delivery_pairs, job.source.root)
+
+
 def test_a_backlog_whose_write_stops_half_way_is_paired_once(job, arrive):
     move = files.move
 

stream_delivery_pairs: join each side of a backlog without reading the other

Symptom: Pairing a backlog read both event tables once for the batting side of the join and again for the bowling side.
Evidence: Both map stages read all 4,979,490 events. The backlog came as one batch of the two streams' union, and no filter reaches the scans behind a batch.
Fix: Give each side a stream of its own. The second runs within the batch of the first, so neither is committed unless the pairs are written. A first start that failed before this change needs a new checkpoint and target; jobs that have gone live resume as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 922 -> 930 s, shuffle 2.48 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.26 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2418 -> 2296 s, shuffle 14.89 -> 14.89 GB, spill 0.00 -> 0.00 GB, read 22.07 -> 15.36 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 880 -> 909 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.05 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -8,6 +8,7 @@ go through a stream without state, once, and only the others through the job's s
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,24 +36,19 @@ def settle_backlog(
     """
     job, folder = stream.job, f"{stream.checkpoint}/backlog"
     kept = FolderTable(job.spark, f"{folder}/horizon")
-    query_id: Future[str] = Future()
 
-    def write_batch(rows: DataFrame, batch_id: int) -> None:
-        if batch_id == 0 and (horizon := _horizon(rows, len(sides), job.windowing.lateness)):
+    def settle(*batches: DataFrame, label: str) -> None:
+        events = union_all(batch.withColumn("side", F.lit(n)) for n, batch in enumerate(batches))
+        if horizon := _horizon(events, len(sides), job.windowing.lateness):
             if not kept.exists():
                 kept.replace(job.spark.range(horizon, horizon + 1, numPartitions=1))
-            settled, number = rows.where(_is_before(kept.read().first()[0])), F.col("side")
-            parts = (settled.where(number == n).select(s.columns) for n, s in enumerate(sides))
-            write(operator(*parts), f"{query_id.result()}-{batch_id}")
+            is_settled = _is_before(kept.read().first()[0])
+            write(operator(*(batch.where(is_settled) for batch in batches)), label)
 
     has_backlog = isinstance(job.source, FileFeed) and job.start == EARLIEST
     has_gone_live = files.exists(job.spark, f"{stream.checkpoint}/offsets")
     if not has_gone_live and (has_backlog or files.exists(job.spark, folder)):
-        events = union_all(side.withColumn("side", F.lit(n)) for n, side in enumerate(sides))
-        writer = events.writeStream.trigger(availableNow=True).foreachBatch(write_batch)
-        query = writer.start(checkpointLocation=folder)
-        query_id.set_result(query.id)
-        query.awaitTermination()
+        _with_first_batches(sides, folder, settle)
     return kept.read().first()[0] if kept.exists() else None
 
 
@@ -65,6 +61,32 @@ def unsettled_events(stream: TableStream, kind: str, horizon: int | None) -> Dat
     return events.observe(kind, F.count_if(is_before).alias(BEFORE_HORIZON)).where(~is_before)
 
 
+def _with_first_batches(
+    sides: Sequence[DataFrame], checkpoint: str, work: Callable[..., None]
+) -> None:
+    """Call ``work(*batches, label=...)`` with the first batch of each side, and wait for it.
+
+    No filter reaches the scans behind a batch, so a batch of the sides' union would be read whole
+    for each use of one side. Instead, each side is a stream of its own. It runs within the batch of
+    the side before, so that none is committed unless ``work`` succeeds.
+    """
+    side, *others = sides
+    query_id: Future[str] = Future()
+
+    def hand_on(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            return
+        if others:
+            _with_first_batches(others, f"{checkpoint}/next_side", partial(work, batch))
+        else:
+            work(batch, label=f"{query_id.result()}-{batch_id}")
+
+    writer = side.writeStream.trigger(availableNow=True).foreachBatch(hand_on)
+    query = writer.start(checkpointLocation=checkpoint)
+    query_id.set_result(query.id)
+    query.awaitTermination()
+
+
 def _is_before(horizon: int) -> Column:
     return F.col("event_time") < from_epoch_micros(F.lit(horizon))
 
