@@ -376,6 +376,21 @@ def test_each_side_of_a_backlog_is_joined_without_reading_the_other(job, arrive)
     assert job.target.read("delivery_pairs").count() == 1000
 
 
+def test_settled_files_are_not_read_again_and_late_ones_still_are(job, arrive):
+    old_files = [[_event(0), _event(1)], [_event(84.5), _event(500, match_id=None), {}]]
+    open_files = [[_event(2), _event(85)], [_event(100)]]
+    for deliveries in ([*old_files, *open_files], [[_event(3)], [_event(90)]]):
+        for rows in deliveries:
+            arrive("batting_events", rows)
+            arrive("bowling_events", rows)
+        supervise(job, {"pairs": events.start_delivery_pairs(job)})
+
+    pairs = job.target.read("delivery_pairs").select("event_time")
+    assert_same_rows(pairs, [[at(minute)] for minute in (0, 1, 2, 84.5, 85, 90, 100)])
+    triggers = trigger_history(job.spark, job.checkpoint).where("input_rows > 0")
+    assert_same_rows(triggers.select("input_rows", "late_rows"), [(6, 0), (4, 2)])
+
+
 def test_a_backlog_pairs_all_copies_and_no_null_keys(job, arrive):
     copies = [_event(0, event_id=1), _event(0, event_id=1), _event(0), _event(1, match_id="")]
     no_ball = [_event(2, match_id=None), _event(3, event_time=None), {}]

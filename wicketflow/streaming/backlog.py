stream_delivery_pairs: do not reopen backlog files that are already paired

Symptom: After the backlog was paired, the stateful join read all of it again to keep its last 15 minutes.
Evidence: The first trigger scanned 4,979,490 events and passed 45 on.
Fix: The pass that finds the horizon now keeps each file's oldest and newest event time in the checkpoint. The first trigger leaves out, by name, up to 10,000 files that end before the horizon, so its progress row no longer counts them. Files that arrive later are still read and their late events counted. stream_dedup_batting shares this step and was not timed.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 922 -> 930 s, shuffle 2.48 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.26 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2418 -> 2296 s, shuffle 14.89 -> 14.89 GB, spill 0.00 -> 0.00 GB, read 22.07 -> 15.36 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 880 -> 909 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.05 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -9,13 +9,14 @@ go through a stream without state, once, and only the others through the job's s
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketflow.functions.times import epoch_micros, from_epoch_micros
 from wicketflow.operators.joins import union_all
-from wicketflow.sources.feed import EARLIEST, FileFeed
+from wicketflow.sources.feed import EARLIEST, FILE_PATH, MAX_NAMED_FILES, FileFeed
 from wicketflow.storage import FolderTable, files
 from wicketflow.streaming.job import BatchWriter, TableStream
 
@@ -23,41 +24,57 @@ from wicketflow.streaming.job import BatchWriter, TableStream
 BEFORE_HORIZON = "before_horizon"
 
 
+class Horizon(NamedTuple):
+    """A horizon in microseconds since the epoch, and files known to hold only settled events."""
+
+    micros: int
+    settled_files: Sequence[str] = ()
+
+
 def settle_backlog(
     stream: TableStream,
     sides: Sequence[DataFrame],
     operator: Callable[..., DataFrame],
     write: BatchWriter,
-) -> int | None:
+) -> Horizon | None:
     """Write ``operator(*sides)`` for the settled events, unless that is done, and wait for it.
 
-    Returns the horizon in microseconds since the epoch, or None if no event was settled. It is kept
-    in the stream's checkpoint, as is the list of files, so a failed start is redone with the same.
+    Returns the horizon, or None if no event was settled. It is kept in the stream's checkpoint, as
+    is the list of files, so a failed start is redone with the same.
     """
     job, folder = stream.job, f"{stream.checkpoint}/backlog"
     kept = FolderTable(job.spark, f"{folder}/horizon")
+    spans = FolderTable(job.spark, f"{folder}/file_spans")
 
     def settle(*batches: DataFrame, label: str) -> None:
-        events = union_all(batch.withColumn("side", F.lit(n)) for n, batch in enumerate(batches))
-        if horizon := _horizon(events, len(sides), job.windowing.lateness):
+        spans.replace(_file_spans(batches), label)
+        if horizon := _horizon(spans.read(), len(sides), job.windowing.lateness):
             if not kept.exists():
                 kept.replace(job.spark.range(horizon, horizon + 1, numPartitions=1))
             is_settled = _is_before(kept.read().first()[0])
-            write(operator(*(batch.where(is_settled) for batch in batches)), label)
+            write(operator(*(batch.where(is_settled).drop("file") for batch in batches)), label)
 
     has_backlog = isinstance(job.source, FileFeed) and job.start == EARLIEST
     has_gone_live = files.exists(job.spark, f"{stream.checkpoint}/offsets")
     if not has_gone_live and (has_backlog or files.exists(job.spark, folder)):
-        _with_first_batches(sides, folder, settle)
-    return kept.read().first()[0] if kept.exists() else None
+        _with_first_batches([s.withColumn("file", F.col(FILE_PATH)) for s in sides], folder, settle)
+    if not kept.exists():
+        return None
+    micros = kept.read().first()[0]
+    # Only the job's first batch is offered the backlog's files.
+    if has_gone_live or not spans.exists():
+        return Horizon(micros)
+    settled = spans.read().where(epoch_micros("newest") < micros).take(MAX_NAMED_FILES)
+    return Horizon(micros, [span.file for span in settled])
 
 
-def unsettled_events(stream: TableStream, kind: str, horizon: int | None) -> DataFrame:
+def unsettled_events(stream: TableStream, kind: str, horizon: Horizon | None) -> DataFrame:
     """The events from the horizon on. Earlier ones were settled, or have come late."""
     events = stream.events(kind)
     if horizon is None:
         return events
-    is_before = _is_before(horizon)
+    events = events.where(~F.col(FILE_PATH).isin(list(horizon.settled_files)))
+    is_before = _is_before(horizon.micros)
     return events.observe(kind, F.count_if(is_before).alias(BEFORE_HORIZON)).where(~is_before)
 
 
@@ -91,16 +108,25 @@ def _is_before(horizon: int) -> Column:
     return F.col("event_time") < from_epoch_micros(F.lit(horizon))
 
 
-def _horizon(batch: DataFrame, sides: int, lateness: str) -> int | None:
-    """The watermark after ``batch``, if it passes any event. It follows the side that lags most."""
+def _file_spans(batches: Sequence[DataFrame]) -> DataFrame:
+    """The ``oldest`` and the ``newest`` event time per ``side`` and ``file``."""
+    return (
+        union_all(batch.withColumn("side", F.lit(n)) for n, batch in enumerate(batches))
+        .where(F.isnotnull("event_time"))
+        .groupBy("side", "file")
+        .agg(F.min("event_time").alias("oldest"), F.max("event_time").alias("newest"))
+    )
+
+
+def _horizon(file_spans: DataFrame, sides: int, lateness: str) -> int | None:
+    """The watermark after the files, if it passes any event. It follows the side that lags most."""
     # Watermarks count whole milliseconds, and 31 days to a month.
     limit = F.lit(lateness).cast("interval")
     months = F.extract(F.lit("year"), limit) * 12 + F.extract(F.lit("month"), limit)
     limit += F.make_interval(months=-months, days=months * 31)
     spans = (
-        batch.where(F.isnotnull("event_time"))
-        .groupBy("side")
-        .agg(F.min("event_time").alias("oldest"), (F.max("event_time") - limit).alias("closed"))
+        file_spans.groupBy("side")
+        .agg(F.min("oldest").alias("oldest"), (F.max("newest") - limit).alias("closed"))
         .select(epoch_micros("oldest"), epoch_micros("closed"))
         .collect()
     )
