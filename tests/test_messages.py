@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.tables import NOON, add_rows, epoch_seconds, message
-from wicketflow.operators.messages import decode, faulty_messages, sent_fields
+from wicketflow.operators.messages import decode, decode_all, faulty_messages, sent_fields
 from wicketflow.plans.feed import encode_event_messages
 from wicketflow.schemas import ARCHIVES, TABLE_COLUMNS
 from wicketflow.sources.feed import FileFeed, KafkaFeed, Start, read_messages
@@ -91,6 +92,37 @@ def test_a_payload_is_parsed_once_however_many_fields_are_filtered_on(spark):
     assert filtered._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
+def test_a_time_text_is_extracted_once_by_code_that_the_jvm_compiles(spark, tmp_path, capsys):
+    add_rows(tmp_path, "feed_messages", [message("batting", 0)])
+    decoded = decode_all(read_messages(spark, tmp_path))
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("from_json"), plan.count("get_json_object")) == (1, 1)
+
+    decoded.explain("codegen")
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only ever interprets a method of more bytes than this.
+    assert max(map(int, method_sizes)) <= 8000
+
+
+def test_odd_and_repeated_messages_keep_their_time_or_get_a_reason(spark):
+    as_text = b'{"timestamp": "20260408T1300+01"}'
+    readings = [
+        ("batting", as_text, NOON, None),
+        ("batting", as_text, NOON, None),
+        ("bowling", message("bowling", 0)["payload"], NOON, None),
+        ("match_stats", b'{"timestamp": ""}', None, None),
+        ("match_stats", b'{"timestamp": null}', None, None),
+        ("match_details", b"{}", None, None),
+        ("batting", as_text + b" x", None, "not_an_object"),
+        ("batting", b"", None, "not_an_object"),
+        ("batting", None, None, "not_an_object"),
+        (None, b"{}", None, "unknown_topic"),
+    ]
+    rows = [(1, topic, NOON, payload) for topic, payload, *_ in readings]
+    decoded = decode_all(spark.createDataFrame(rows, TABLE_COLUMNS["feed_messages"]))
+    assert decoded.select("event_time", "reason").collect() == [row[2:] for row in readings]
+
+
 def test_a_faulty_message_gets_the_first_reason_that_applies(spark):
     payloads = [
         "[]",

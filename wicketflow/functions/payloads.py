stream_feed_landing: extract a message's time text once

Symptom: Decoding took three quarters of the landing's CPU, although the feed is read only once.
Evidence: The plan held four copies of the step that extracts and respells an ISO time (4 get_json_object, 13 regexp_replace). They made one generated method 11,247 bytes long; the JVM compiles none over 8,000, so it was interpreted for every message.
Fix: Compute the text in a column of its own, only for objects without epoch seconds. The method shrinks to 6,751 bytes. All jobs that decode payloads share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 678 -> 512 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 7.41 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2825 -> 1800 s, shuffle 3.38 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 43.53 -> 43.81 GB, longest task 90 -> 52 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 714 -> 534 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 7.41 GB, longest task 40 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -59,10 +59,15 @@ def read_epoch_seconds(seconds: Column) -> Column:
     return F.when(seconds.between(*_EPOCH_SECONDS_RANGE), from_epoch_micros(seconds * 1_000_000))
 
 
-def read_iso_time(text: Column) -> Column:
-    """The UTC time in an ISO-8601 text, which is taken as UTC if it names no zone."""
+def in_extended_format(text: Column) -> Column:
+    """An ISO-8601 text with its hyphens and colons, and a point before any fraction."""
     for pattern, replacement in _TO_EXTENDED_FORMAT:
         text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
+def read_iso_time(text: Column) -> Column:
+    """The UTC time in a text from :func:`in_extended_format`, taken as UTC if it names no zone."""
     # Spark reads a zone only after the seconds.
     zoned = F.regexp_replace(text, _OMITTED_SECONDS, ":00").try_cast("timestamp_ltz")
     return F.when(text.rlike(_ISO_WITH_ZONE), from_instant(zoned)).when(

@@ -34,23 +34,33 @@ def _parse(messages: DataFrame, types: dict[str, str]) -> DataFrame:
     text, values = payloads.payload_text("payload"), F.col("_values")
     declared = [f"{field} {_PARSED_AS.get(kind, kind)}" for field, kind in types.items()]
     object_type = f"struct<{', '.join([*declared, payloads.END_MARK + ' string'])}>"
-    first = F.get(values, 0)
+    first, is_object = F.get(values, 0), payloads.is_one_object(values)
+
+    def time_text(field: str) -> Column:
+        # Only the few payloads without epoch seconds are looked at a second time.
+        as_text = payloads.in_extended_format(F.get_json_object(text, f"$.{field}"))
+        return F.when(is_object & payloads.read_epoch_seconds(first[field]).isNull(), as_text)
 
     def read(field: str) -> Column:
         if types[field] == "date":
             return payloads.read_date(first[field])
         if types[field] == "timestamp":
-            # Only the few payloads without epoch seconds are looked at a second time.
-            as_text = payloads.read_iso_time(F.get_json_object(text, f"$.{field}"))
+            as_text = payloads.read_iso_time(F.col(f"_{field}_text"))
             return F.coalesce(payloads.read_epoch_seconds(first[field]), as_text)
         return first[field]
 
+    # Reading a time uses its text four times. As a column of its own, the text is extracted once,
+    # and the generated code stays small enough for the JVM to compile.
+    times = [field for field, kind in types.items() if kind == "timestamp"]
+    time_texts = {f"_{field}_text": time_text(field) for field in times}
+
     # Spark pushes a filter through a projection by copying its expressions, and would parse the
     # payload again for every field that is filtered on. No filter is pushed through an explode.
     fields = F.struct(*[read(field).alias(field) for field in types])
-    one_or_none = F.when(payloads.is_one_object(values), F.array(fields))
+    one_or_none = F.when(is_object, F.array(fields))
     return (
         messages.withColumn("_values", payloads.parse_values(text, object_type))
+        .withColumns(time_texts)
         .select(*messages.columns, F.explode_outer(one_or_none).alias("_fields"))
         .withColumn("is_object", F.isnotnull("_fields"))
     )
